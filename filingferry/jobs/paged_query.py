@@ -17,7 +17,14 @@ from filingferry.functions.dates import SECOND_MICROS, micros_between
 from filingferry.functions.fields import FILING_FIELDS, Field
 from filingferry.functions.numbers import sum_or_zero, total_amount
 from filingferry.operators.pages import complete_pages, latest_pages, stop_pages
-from filingferry.operators.replies import explode_records, failure_reason, is_good, read_replies
+from filingferry.operators.replies import (
+    explode_records,
+    failure_reason,
+    is_good,
+    raw_records,
+    read_replies,
+    with_own_schema,
+)
 from filingferry.sources.paged_source import read_pages
 from filingferry.sources.paging import (
     DEFAULT_PAGE_SIZE,
@@ -62,12 +69,13 @@ def query_service(
     table: str,
     filters: Mapping[str, Any],
     *,
-    fields: Sequence[Field] = FILING_FIELDS,
+    fields: Sequence[Field] | None = FILING_FIELDS,
     page_size: int = DEFAULT_PAGE_SIZE,
     n_slices: int = DEFAULT_SLICES,
     split_by: str | None = None,
     pages_per_task: int = 32,
     max_workers: int | None = None,
+    quiet: bool = False,
 ) -> QueryResult:
     """Fetch all pages of a query on the executors, now, and read their records as ``fields``.
 
@@ -76,7 +84,8 @@ def query_service(
     twice as many tasks for its next pages, and so on. Of these, each that starts past the end
     wastes one request. Replies are saved as they arrive, so reading the rows again costs nothing.
 
-    A page that isn't good fails the query with a ``ValueError``.
+    With ``fields=None`` the columns are inferred from all records. Unless ``quiet``, the cost is
+    logged. A page that isn't good fails the query with a ``ValueError``.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
@@ -93,11 +102,17 @@ def query_service(
         new_runs = F.sequence(F.lit(runs_done), F.lit(2 * runs_done))
         runs = unfinished.select(slice_no, F.explode(new_runs).alias("run_no"))
         tasks = Concurrency(max_workers).spread(runs, "slice_no", "run_no")
-        replies = read_replies(tasks.mapInArrow(fetch, schema), fields).drop("body", "envelope")
-        waves.append(materialize(replies, "pages"))
+        replies = read_replies(tasks.mapInArrow(fetch, schema), fields)
+        if not fields:
+            replies = replies.withColumn("records", raw_records())
+        waves.append(materialize(replies.drop("body", "envelope"), "pages"))
         ended = waves[-1].groupBy(slice_no).agg(F.bool_or("is_last").alias("ended"))
         unfinished, runs_done = ended.where(~F.col("ended")), 2 * runs_done + 1
-    return _query_result(reduce(DataFrame.union, waves))
+
+    result = _query_result(reduce(DataFrame.union, waves), is_typed=bool(fields))
+    if not quiet:
+        _log.info("The query of %s returned %s", table, result)
+    return result
 
 
 def _fetch_runs(
@@ -116,7 +131,7 @@ def _fetch_runs(
             yield pa.RecordBatch.from_pylist([run | vars(page)], schema)
 
 
-def _query_result(replies: DataFrame) -> QueryResult:
+def _query_result(replies: DataFrame, is_typed: bool) -> QueryResult:
     # One row per slice, and there are no more slices than the caller asked for.
     ends = replies.where("is_last").groupBy("slice_no").agg(F.min("page_no").alias("last_page"))
     replies = replies.join(F.broadcast(ends), "slice_no")
@@ -132,9 +147,8 @@ def _query_result(replies: DataFrame) -> QueryResult:
     ).first()
     if failure is not None:
         raise ValueError(failure)
-    result = QueryResult(replies.where(is_needed).select(F.inline("records")), *usage)
-    _log.info("Query returned %s", result)
-    return result
+    records = replies.where(is_needed).select(F.explode("records").alias("record"))
+    return QueryResult(records.select("record.*") if is_typed else with_own_schema(records), *usage)
 
 
 def scan_service(

@@ -1,5 +1,6 @@
 """Reading the JSON envelopes in which the service answers a lookup."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,6 +97,21 @@ def read_replies(
     return replies
 
 
+def raw_records() -> Column:
+    """The records of a row of :func:`read_replies` as variants, for want of a declared schema."""
+    return F.when(is_good(), _records(F.col("envelope"), "variant"))
+
+
+def with_own_schema(records: DataFrame) -> DataFrame:
+    """Spread a variant column ``record`` into columns, in types that fit all of its values."""
+    record = F.col("record")
+    found = records.agg(F.schema_of_variant_agg(record)).first()[0]
+    if not found.startswith("OBJECT<"):
+        return records.select(record)
+    struct_type = re.sub(r"\bVOID(?=[,>])", "STRING", found.replace("OBJECT<", "STRUCT<"))
+    return records.select(record.try_cast(struct_type).alias("typed")).select("typed.*")
+
+
 def is_good() -> Column:
     """Whether a row of :func:`read_replies` is a good reply."""
     return F.col("status") == "ok"
