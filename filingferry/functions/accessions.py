@@ -4,22 +4,25 @@ One number has three spellings: an integer, 18 digits, or 10-2-6 digits with das
 form is a bigint, never a double, because 18 digits exceed 2^53.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingferry.functions.numbers import whole_number
+from filingferry.functions.numbers import floor_div
+from filingferry.functions.text import whole_match
 
 ARCHIVE_URL = "https://archive.example/"
 ACCESSION_DIGITS = 18
 DOCUMENT_SUFFIX = ".sgml"
 
-_ASCII_WHITE_SPACE = " \t\n\r\f\v"
+_PADDED_DIGITS = r"\s*([0-9]+)\s*"
 
 
 def parse_accession(text: Column, strict: bool = False) -> Column:
     """The number that any spelling stands for. Invalid text is null, or an error if ``strict``."""
     text = text.cast("string")
-    number = whole_number(F.btrim(F.replace(text, F.lit("-")), F.lit(_ASCII_WHITE_SPACE)))
+    number = whole_match(F.replace(text, F.lit("-")), _PADDED_DIGITS, 1).try_cast("bigint")
     if not strict:
         return number
     failure = F.raise_error(F.concat(F.lit("Invalid accession number: "), text))
@@ -28,10 +31,10 @@ def parse_accession(text: Column, strict: bool = False) -> Column:
 
 def accession_value(accession: str | int) -> int:
     """:func:`parse_accession` for the argument of a call. Invalid text raises ``ValueError``."""
-    digits = str(accession).replace("-", "").strip(_ASCII_WHITE_SPACE)
-    if not (digits.isascii() and digits.isdigit() and int(digits).bit_length() < 64):
+    found = re.fullmatch(_PADDED_DIGITS, str(accession).replace("-", ""), re.ASCII)
+    if not found or int(found[1]).bit_length() > 63:
         raise ValueError(f"Invalid accession number: {accession}")
-    return int(digits)
+    return int(found[1])
 
 
 def padded_accession(number: Column) -> Column:
@@ -71,7 +74,7 @@ def accession_year(number: Column) -> Column:
     They never change and new filings share them, which makes them a good partition column for
     tables that are updated by accession.
     """
-    return F.substring(padded_accession(number), -8, 2).cast("int")
+    return (floor_div(number, 1_000_000) % 100).cast("int")
 
 
 def object_name(number: Column) -> Column:
@@ -81,8 +84,8 @@ def object_name(number: Column) -> Column:
 
 def accession_of_name(name: Column) -> Column:
     """The inverse of :func:`object_name`; null for a name that no filing has."""
-    number = whole_number(F.substring_index(name, ".", 1))
-    return F.when(object_name(number) == name, number)
+    pattern = f"([1-9]?[0-9]{{{ACCESSION_DIGITS}}}){re.escape(DOCUMENT_SUFFIX)}"
+    return whole_match(name, pattern, 1).try_cast("bigint")
 
 
 def object_url(number: Column, base_url: str = ARCHIVE_URL) -> Column:

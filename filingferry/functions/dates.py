@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filingferry.functions.numbers import floor_div
+from filingferry.functions.text import whole_match
 
 SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3600 * SECOND_MICROS
@@ -16,23 +17,19 @@ _LOOSE_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _INSTANT = _PADDED_DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def _cast_if_shaped(text: Column, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(text, rf"\A{pattern}\z", 0).try_cast(data_type)
-
-
 def parse_day(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd, else null."""
-    return _cast_if_shaped(text, _PADDED_DAY, "date")
+    return whole_match(text, _PADDED_DAY).try_cast("date")
 
 
 def parse_loose_day(text: Column) -> Column:
     """Like :func:`parse_day`, but month and day may lack their leading zero."""
-    return _cast_if_shaped(text, _LOOSE_DAY, "date")
+    return whole_match(text, _LOOSE_DAY).try_cast("date")
 
 
 def parse_instant(text: Column) -> Column:
     """A real ISO 8601 time with seconds and an offset, else null."""
-    return _cast_if_shaped(text, _INSTANT, "timestamp")
+    return whole_match(text, _INSTANT).try_cast("timestamp")
 
 
 def days_between(first: Column, last: Column) -> Column:

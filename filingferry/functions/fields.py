@@ -39,15 +39,22 @@ class Field:
 
     def from_json(self, value: Column) -> Column:
         """The typed value of a variant; null if it can't be read or has the wrong JSON type."""
+        from_string = F.when(has_json_type(value, "string"), self.from_text(value.cast("string")))
         if self.quoted or self.kind in _TEXT_KINDS:
-            accepted = has_json_type(value, "string")
-        elif self.kind in _WHOLE_KINDS:
-            accepted = has_json_type(value, "string", "integer")
-        elif self.kind.startswith(("decimal", "double", "float")):
+            return from_string
+        if self.kind in _WHOLE_KINDS:
+            from_integer = self._from_integer(value)
+            return F.when(has_json_type(value, "integer"), from_integer).otherwise(from_string)
+        if self.kind.startswith(("decimal", "double", "float")):
             return json_number(value, self.kind)
-        else:
-            return value.try_cast(self.kind)
-        return F.when(accepted, self.from_text(value.try_cast("string")))
+        return value.try_cast(self.kind)
+
+    def _from_integer(self, value: Column) -> Column:
+        """As :meth:`from_text` would read its digits: to an accession, a minus is just a dash."""
+        is_accession = self.kind == "accession"
+        number = value.try_cast("bigint" if is_accession else self.kind)
+        negative = F.try_subtract(F.lit(0), number) if is_accession else None
+        return F.when(number >= 0, number).otherwise(negative)
 
 
 # The fields of the filings index as the service names them.

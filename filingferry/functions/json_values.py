@@ -7,6 +7,8 @@ numbers exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingferry.functions.text import computed_once
+
 # Spark's parser stops after the first value. Inside this frame, trailing text is a syntax error.
 _FRAME_OPEN, _FRAME_CLOSE, _FRAME_PATH = '[[[{"body":', "}]]]", "$[0][0][0].body"
 
@@ -36,11 +38,6 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     return rows.withColumn(name, computed_once(parsed))
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` behind a generator, so that later filters use it instead of computing it again."""
-    return F.explode(F.array(value))
-
-
 def member(document: Column, path: str, data_type: str = "variant") -> Column:
     """The member of a parsed object at a dotted path; null if it is absent."""
     return F.try_variant_get(document, f"{_FRAME_PATH}.{path}", data_type)

@@ -3,21 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filingferry.functions.text import byte_text
+
 MAX_SEGMENT_BYTES = 255
 
 # Scheme and host are matched by hand because parse_url gives up on spaces and other raw characters.
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)"
-_UNSAFE_KEY = rf"\x00|(?:\A|/)(?:\.{{0,2}}(?:/|\z)|[^/]{{{MAX_SEGMENT_BYTES + 1}}})"
-
-
-def byte_text(data: Column) -> Column:
-    """Bytes as a string of one character per byte, so that text functions work on raw bytes."""
-    return F.decode(data.cast("binary"), "ISO-8859-1")
-
-
-def text_bytes(text: Column) -> Column:
-    """The inverse of :func:`byte_text`."""
-    return F.encode(text, "ISO-8859-1")
 
 
 def last_segment(path: Column) -> Column:
@@ -42,7 +33,11 @@ def is_safe_key(key: Column) -> Column:
 
     It must hold no NUL, and no segment may be empty, ``.``, ``..`` or over 255 bytes.
     """
-    return ~byte_text(key).rlike(_UNSAFE_KEY)
+    framed = F.concat(F.lit("/"), key, F.lit("/"))
+    is_long = F.octet_length(key) > MAX_SEGMENT_BYTES
+    has_long_segment = is_long & byte_text(framed).rlike(f"/[^/]{{{MAX_SEGMENT_BYTES + 1}}}")
+    faults = [framed.contains(fault) for fault in ("//", "/./", "/../", "\0")]
+    return ~F.greatest(*faults, has_long_segment)
 
 
 def _form_decode(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filingferry.functions.text import whole_match
+
 MIB = 1 << 20
 GIB = 1 << 30
 
@@ -12,7 +14,7 @@ TOTAL_AMOUNT = "decimal(28,8)"
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """The value of a run of ASCII digits; null for any other text or if it doesn't fit."""
-    return F.nullif(F.regexp_extract(text, r"\A[0-9]+\z", 0), F.lit("")).try_cast(data_type)
+    return whole_match(text, "[0-9]+").try_cast(data_type)
 
 
 def sum_or_zero(value: Column | str) -> Column:

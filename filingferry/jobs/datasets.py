@@ -14,6 +14,7 @@ from filingferry.jobs.reports import TransferReport, report_transfer
 from filingferry.operators.chunks import copy_files
 from filingferry.operators.copying import CopySettings
 from filingferry.operators.tickets import read_tickets, resolve_datasets
+from filingferry.sources.scratch import materialize
 from filingferry.sources.service import DatasetService
 from filingferry.stores import ObjectStore
 
@@ -88,7 +89,7 @@ class DatasetTransfer:
             .withColumnsRenamed({"name": "object_key", "declared": "declared_bytes"})
             .unionByName(unknown, allowMissingColumns=True)
         )
-        return report_transfer(results, self.errors_path)
+        return report_transfer(materialize(results, "datasets"), self.errors_path)
 
     def _requests(self, datasets: Sequence[str], **options: Column) -> DataFrame:
         numbered = list(enumerate(datasets, start=1))

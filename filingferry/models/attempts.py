@@ -53,7 +53,7 @@ def predict_failures(
         F.col("started_at") < utc_midnight(cutoff),
         "attempt_id",
     )
-    estimator = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4, family="binomial")
+    estimator = LogisticRegression(regParam=0.005, tol=1e-4, family="binomial", weightCol="weight")
     scored = fit_and_score(table, features, estimator, model_path)
     rows = scored.select(
         "attempt_id",

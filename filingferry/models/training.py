@@ -47,10 +47,17 @@ def examples(
 def fit_and_score(
     table: DataFrame, features: Mapping[str, Column], estimator: Estimator, model_path: str
 ) -> DataFrame:
-    """Fit on the training :func:`examples`, save the model, and score the rest with a loaded copy."""
+    """Fit on the training :func:`examples`, save the model, and score the rest with a loaded copy.
+
+    An estimator that has a weight column gets equal examples as one weighted row, which spares an
+    iterative fit from reading them all in every iteration.
+    """
     training = table.where("is_training").dropna(subset="label")
     if training.isEmpty():
         raise ValueError("There are no labelled rows before the cutoff to learn from")
+    if estimator.isSet("weightCol"):
+        alike = training.groupBy(*features, "label").agg(F.count("*").alias(estimator.getWeightCol()))
+        training = materialize(alike, "examples")
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     Pipeline(stages=[hasher, estimator]).fit(training).save(model_path)
     return PipelineModel.load(model_path).transform(table.where(~F.col("is_training")))

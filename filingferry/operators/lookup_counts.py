@@ -31,7 +31,7 @@ _READERS = {
 
 # The cell sizes of each kind of field, and the values that stand in for an open end.
 _IDS = (cells.ID_SHIFTS, -(2**63), 2**63 - 1)
-_DAYS = (cells.DAY_SHIFTS, -(2**24), 2**24 - 1)
+_DAYS = (cells.DAY_SHIFTS, -(2**23), 2**23 - 1)
 
 # A scope says which id a lookup is narrowed by, and whether it also has to check the filer.
 _SCOPE = ["by_accession", "checks_cik", "id_cell"]
@@ -45,16 +45,8 @@ def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
         ),
         "lookups",
     )
-    scoped = _with_scopes(conditions.where("valid"))
-    probes = scoped.select(
-        "query_id",
-        *_SCOPE,
-        F.explode(_cells_of("filingDate", *_DAYS)).alias("day_cell"),
-        F.when(F.col("checks_cik"), F.col("cik")).alias("cik"),
-        "submissionType",
-        "containsXBRL",
-    )
-    totals = _index_totals(filings, materialize(scoped.select(_SCOPE).distinct(), "scopes"))
+    probes = materialize(_probes(conditions.where("valid")), "probes")
+    totals = _index_totals(filings, probes.select(_SCOPE).distinct())
     counts = (
         salted_join(probes, totals, [*_SCOPE, "day_cell"], spread_by=["query_id"])
         .where(_allows("cik", F.col("filer")))
@@ -130,15 +122,19 @@ def _cells_of(name: str, shifts: tuple[int, ...], lowest: int, highest: int) ->
     )
 
 
-def _with_scopes(conditions: DataFrame) -> DataFrame:
+def _probes(conditions: DataFrame) -> DataFrame:
+    """One row per lookup, scope and date cell, with the conditions that cells don't settle."""
     by_accession = F.col("accessionNumber").isNotNull()
-    id_cells = F.when(by_accession, _cells_of("accessionNumber", *_IDS))
-    return conditions.select(
-        "*",
+    in_cells = conditions.withColumn("id", F.coalesce("accessionNumber", "cik")).select(
+        *("query_id", "submissionType", "containsXBRL"),
+        F.when(by_accession, F.col("cik")).alias("cik"),
         by_accession.alias("by_accession"),
         (by_accession & F.col("cik").isNotNull()).alias("checks_cik"),
-        F.explode(id_cells.otherwise(_cells_of("cik", *_IDS))).alias("id_cell"),
+        _cells_of("id", *_IDS).alias("id_cell"),
+        _cells_of("filingDate", *_DAYS).alias("day_cell"),
     )
+    per_scope = in_cells.withColumn("id_cell", F.explode_outer("id_cell"))
+    return per_scope.withColumn("day_cell", F.explode_outer("day_cell")).dropna(subset="id_cell")
 
 
 def _index_totals(filings: DataFrame, scopes: DataFrame) -> DataFrame:

@@ -7,12 +7,31 @@ from pyspark.sql import functions as F
 
 from filingferry.functions.numbers import ceil_div
 
-ROWS_PER_SLICE = 200_000
+# The session setting for how many rows of one key a task may take before the key is split.
+ROWS_PER_SLICE_SETTING = "spark.filingferry.rowsPerSlice"
+
+_ROWS_PER_SLICE = 50_000
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4096
 _RANKING_SLICES = 256
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need more than one slice, with their number of ``_slices``.
+
+    Only the hottest are listed, so the list can be broadcast. Any key that is left out holds less
+    than a ten-thousandth of the rows and is handled like an ordinary one.
+    """
+    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.least(ceil_div(F.count("*"), rows_per_slice), F.lit(_MAX_SLICES)).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -20,27 +39,19 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are split over tasks.
 
     Adaptive execution can't split a skewed join with a side that was just grouped by the join key,
     which is the case whenever rows are joined with facts about their own group. Here the rows of a
-    hot key are sliced by a hash of ``spread_by`` and only its ``lookup`` rows are repeated. The
-    list of the hottest keys has a fixed size and is broadcast; all others are joined as usual.
+    hot key are sliced by a hash of ``spread_by``, and only its ``lookup`` rows are repeated.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.least(ceil_div(F.count("*"), rows_per_slice), F.lit(_MAX_SLICES)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = rows.join(hot_keys, list(keys), "left").select(
+    sliced = rows.join(hot, list(keys), "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
     )
-    repeated = lookup.join(hot_keys, list(keys), "left").select(
+    repeated = lookup.join(hot, list(keys), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
@@ -51,13 +62,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Slices of a group are ranked first, so the task that ranks the group sees a bounded number of
-    rows however large the group is.
+    Each task passes on only its own best rows, and those of many tasks are ranked in slices first.
+    So the task that ranks a group sees a bounded number of rows however large the group is.
     """
 
     def first_rows(candidates: DataFrame, *partition: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
 
-    finalists = first_rows(rows, *group, F.pmod(F.xxhash64(*rows.columns), _RANKING_SLICES))
-    return first_rows(finalists.drop(rank), *group)
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % _RANKING_SLICES)
+    return first_rows(first_rows(sliced, *group, "_slice").drop(rank, "_slice"), *group)

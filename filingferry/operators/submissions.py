@@ -8,29 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingferry.functions.accessions import parse_accession
-from filingferry.functions.keys import byte_text, text_bytes
+from filingferry.functions.text import byte_text, text_bytes
 
 _LINE_FEED = "\n"
 
 
+def _as_lines(payload: Column) -> Column:
+    """A payload in which a line feed leads every line, so a tag is found by a literal search."""
+    return F.concat(F.lit(_LINE_FEED), byte_text(payload))
+
+
 def _tag_value(lines: Column, tag: str) -> Column:
     """The rest of the first line that starts with a tag; null if there is none."""
-    line = F.regexp_substr(lines, F.lit(rf"(?dm)^<{tag}>.*"))
-    return F.substr(line, F.lit(len(tag) + 3))
+    return F.substring_index(F.get(F.split(lines, rf"\n<{tag}>", 2), 1), _LINE_FEED, 1)
+
+
+def _split_at_line(lines: Column, tag: str, limit: int = -1) -> Column:
+    """Cut text at the lines that are exactly ``tag``."""
+    return F.split(lines, rf"\n{tag}(?![^\n])", limit)
 
 
 def check_integrity(objects: DataFrame) -> DataFrame:
     """Whether each payload is a whole submission, and the one that its accession number claims."""
     payload, header = F.col("payload"), F.col("header_accession")
-    text = byte_text(payload)
+    lines = _as_lines(payload)
     verdict = (
         F.when(F.octet_length(payload) == 0, "empty")
-        .when(~text.startswith("<SUBMISSION>"), "not_sgml")
-        .when(~text.rlike(r"</SUBMISSION>[\r\n]*+\z"), "truncated")
+        .when(~lines.startswith("\n<SUBMISSION>"), "not_sgml")
+        .when(~lines.rlike(r"</SUBMISSION>[\r\n]*+\z"), "truncated")
         .when(header == F.col("accession_number"), "ok")
         .otherwise("wrong_accession")
     )
-    stated = parse_accession(_tag_value(text, "ACCESSION-NUMBER"))
+    stated = parse_accession(_tag_value(lines, "ACCESSION-NUMBER"))
     return objects.withColumn("header_accession", stated).select(
         "accession_number",
         verdict.alias("verdict"),
@@ -40,18 +49,12 @@ def check_integrity(objects: DataFrame) -> DataFrame:
     )
 
 
-def _split_at_line(lines: Column, tag: str, limit: int = -1) -> Column:
-    """Cut text at the lines that are exactly ``tag``. Every line, in and out, ends in LF."""
-    return F.split(lines, rf"(?dm)^{tag}\n", limit)
-
-
 def split_documents(objects: DataFrame) -> DataFrame:
     """One row per closed ``<DOCUMENT>`` block, with its type, file name and text.
 
-    ``text`` holds the raw bytes of the lines inside ``<TEXT>``, each ending in one line feed.
+    ``text`` holds the raw bytes of the lines inside ``<TEXT>``, joined by single line feeds.
     """
-    unix_text = F.replace(byte_text(F.col("payload")), F.lit("\r\n"), F.lit(_LINE_FEED))
-    pieces = _split_at_line(F.concat(unix_text, F.lit(_LINE_FEED)), "</DOCUMENT>")
+    lines = F.replace(_as_lines(F.col("payload")), F.lit("\r\n"), F.lit(_LINE_FEED))
     # What follows the last closing line is closed by nothing.
     closed = F.slice("pieces", 1, F.array_size("pieces") - 1)
     documents = F.array_compact(
@@ -60,23 +63,24 @@ def split_documents(objects: DataFrame) -> DataFrame:
 
     parts, text = F.col("parts"), F.col("text")
     until_closed = _split_at_line(F.get(parts, 1), "</TEXT>", 2)[0]
-    without_line_feeds = F.length(F.replace(text, F.lit(_LINE_FEED))).cast("bigint")
+    size = F.octet_length(text).cast("bigint")
+    size_without_line_feeds = F.octet_length(F.replace(text.cast("string"), F.lit(_LINE_FEED)))
 
     def head_value(tag: str) -> Column:
         return F.make_valid_utf8(text_bytes(_tag_value(parts[0], tag)).cast("string"))
 
     return (
-        objects.select("accession_number", pieces.alias("pieces"))
+        objects.withColumn("pieces", _split_at_line(lines, "</DOCUMENT>"))
         .select("accession_number", F.posexplode(documents).alias("pos", "document"))
         .withColumn("parts", _split_at_line(F.col("document"), "<TEXT>", 2))
-        .withColumn("text", F.coalesce(until_closed, F.lit("")))
+        .withColumn("text", text_bytes(F.coalesce(until_closed, F.lit(""))))
         .select(
             "accession_number",
             (F.col("pos") + 1).alias("document_no"),
             head_value("TYPE").alias("document_type"),
             head_value("FILENAME").alias("file_name"),
-            (F.length(text) - without_line_feeds).alias("text_lines"),
-            without_line_feeds.alias("text_bytes"),
-            text_bytes(text).alias("text"),
+            (size - size_without_line_feeds).alias("text_lines"),
+            size_without_line_feeds.cast("bigint").alias("text_bytes"),
+            F.substr(text, F.lit(2)).alias("text"),
         )
     )

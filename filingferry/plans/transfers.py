@@ -13,6 +13,7 @@ from filingferry.plans.lookups import COMPANY_REPORTS, FOUR_YEARS, LARGEST_FILER
 from filingferry.sources.documents import ArchiveSource
 from filingferry.sources.scratch import materialize, scratch_folder
 from filingferry.sources.tables import load_table, load_tables
+from filingferry.tasks import fill_slots
 
 # A table has no latency for threads to hide, and needs no time to recover between attempts.
 FROM_TABLE = CopySettings(threads_per_task=1, first_wait_seconds=0, read_back=True)
@@ -102,7 +103,8 @@ def object_fetch(spark: SparkSession, lake: str) -> DataFrame:
 
 def object_sink(spark: SparkSession, lake: str) -> DataFrame:
     """Unpack the table of documents into one object each, with provenance."""
-    objects = with_mirror_key(load_table(spark, lake, "filing_objects"), "raw///").select(
+    documents = fill_slots(load_table(spark, lake, "filing_objects"), "accession_number")
+    objects = with_mirror_key(documents, "raw///").select(
         *("object_key", "payload", "content_type"),
         object_url(F.col("accession_number")).alias("source_url"),
     )

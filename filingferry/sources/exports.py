@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingferry.functions.fields import Field
-from filingferry.functions.json_values import computed_once, is_missing, member, with_json_object
+from filingferry.functions.json_values import is_missing, member, with_json_object
 from filingferry.functions.keys import last_segment
+from filingferry.functions.text import computed_once
 from filingferry.sources.lines import read_lines
 from filingferry.sources.transports import Transport
 

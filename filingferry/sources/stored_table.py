@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingferry.sources.folders import Folder
+from filingferry.tasks import task_count
 
 _COMMITS = "_commits"
 _WRITE_COLUMN = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MANY_PARTITIONS = 64
 
 Notes = Mapping[str, Any]
 
@@ -63,14 +65,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
-        self._commit(rows, lambda name: False, notes)
+        self._commit(rows, set(), notes)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Any] | None = None, notes: Notes | None = None
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
-        names = None if partitions is None else self._partition_names(partitions)
-        self._commit(rows, lambda name: names is None or name in names, notes)
+        self._commit(rows, None if partitions is None else self._partition_names(partitions), notes)
 
     def merge(
         self,
@@ -136,14 +137,24 @@ class StoredTable:
             return [""]
         return [n for n in self._folder.names(write) if n.startswith(f"{self._partition_by}=")]
 
-    def _commit(self, rows: DataFrame, replaces: Callable[[str], bool], notes: Notes | None) -> None:
+    def _arranged(self, rows: DataFrame, n_partitions: int) -> DataFrame:
+        """Gather each partition into few files, while still splitting a very large one."""
+        if self._partition_by is None:
+            return rows
+        if n_partitions <= _MANY_PARTITIONS:
+            return rows.hint("rebalance", self._partition_by)
+        # Rebalancing goes by bytes alone, and would leave all small partitions to one task.
+        within = F.xxhash64(*rows.columns)
+        return rows.repartitionByRange(task_count(self._spark), self._partition_by, within)
+
+    def _commit(self, rows: DataFrame, replaced: set[str] | None, notes: Notes | None) -> None:
         previous = self._latest()
         write = f"{_WRITE_COLUMN}=w{uuid4().hex}"
-        # Rebalancing gathers each partition into few files and still splits a very large one.
-        arranged = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+        arranged = self._arranged(rows, len(replaced or ()))
         arranged.write.parquet(f"{self._folder.uri}/{write}", partitionBy=self._partition_by)
 
-        writes = {n: w for n, w in previous.get("writes", {}).items() if not replaces(n)}
+        earlier = {} if replaced is None else previous.get("writes", {})
+        writes = {name: folders for name, folders in earlier.items() if name not in replaced}
         for name in self._partitions_written(write):
             writes.setdefault(name, []).append(write)
         commit = {

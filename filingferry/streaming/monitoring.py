@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.functions.accessions import accession_of_name, accession_year
+from filingferry.functions.accessions import accession_of_name
 from filingferry.functions.dates import micros_between, utc_midnight, utc_month
 from filingferry.functions.keys import url_key
 from filingferry.functions.numbers import sum_or_zero
+from filingferry.functions.text import computed_once
 from filingferry.operators.attempts import copied_bytes, was_reachable
 from filingferry.operators.ordered import max_before, running_max, scan_in_order
 from filingferry.operators.skew import salted_join
@@ -133,8 +134,9 @@ class CopyLag(StreamJob):
     """For each filing first indexed since a day, its first copy within ``deadline`` of that time.
 
     A late index row can move a filing's first time back, and with it the copies that count, so a
-    stream-to-stream join with a watermark would not do. Both streams are reduced to narrow events
-    in ``<workspace>/events``, from which the filings that a batch touches are worked out again.
+    stream-to-stream join with a watermark would not do. Spark's state keeps each filing's first
+    time and ``<workspace>/copies`` keeps the copies by month. The filings that a batch touches,
+    from either side, are then worked out again.
     """
 
     partition_by = "month"
@@ -142,39 +144,47 @@ class CopyLag(StreamJob):
     def __init__(self, workspace: str, since: date, deadline: timedelta = timedelta(hours=72)):
         super().__init__(workspace)
         self._since = since
-        self._deadline_micros = deadline // _MICROSECOND
+        self._deadline = deadline
 
     def changes(self, filings: DataFrame, attempts: DataFrame) -> DataFrame:
-        copied = accession_of_name(url_key(F.col("url"))).alias("accession_number")
-        copies = attempts.where("success").select(copied, "finished_at").dropna()
-        listings = filings.select("accession_number", "indexed_at")
-        return listings.unionByName(copies, allowMissingColumns=True).withColumn(
-            "accession_year", accession_year(F.col("accession_number"))
+        copied = computed_once(accession_of_name(url_key(F.col("url")))).alias("accession_number")
+        may_count = F.col("success") & (F.col("finished_at") >= utc_midnight(self._since))
+        copies = attempts.where(may_count).select(copied, "finished_at").dropna()
+        return (
+            filings.select("accession_number", "indexed_at")
+            .unionByName(copies, allowMissingColumns=True)
+            .groupBy("accession_number", "finished_at")
+            .agg(F.min("indexed_at").alias("first_indexed_at"))
         )
 
     def apply(self, changes: DataFrame, table: StoredTable, notes: Notes) -> None:
-        log = StoredTable(changes.sparkSession, f"{self.workspace}/events", "accession_year")
-        # Only minimums are taken from the events, so appending a batch twice does no harm.
-        log.append(changes)
-        touched = changes.select("accession_number").distinct()
-        events = log.read(log.partitions_of(changes)).join(touched, "accession_number", "left_semi")
-        earlier = table.read().join(touched, "accession_number", "left_semi") if table.exists() else None
-        table.upsert(materialize(self._lags(events)), ["accession_number"], earlier, notes)
-
-    def _lags(self, events: DataFrame) -> DataFrame:
         first, finished = F.col("first_indexed_at"), F.col("finished_at")
-        listed = (
-            events.groupBy("accession_number")
-            .agg(F.min("indexed_at").alias("first_indexed_at"))
-            .where(first >= utc_midnight(self._since))
-        )
-        copies = events.select("accession_number", finished).dropna()
+        copies = StoredTable(changes.sparkSession, f"{self.workspace}/copies", self.partition_by)
+        # Only minimums are taken from the copies, so appending a batch twice does no harm.
+        copies.append(self._by_month(changes.select("accession_number", finished).dropna(), finished))
+
+        listed, earlier = changes.select("accession_number", first), None
+        if table.exists():
+            touched = changes.select("accession_number").distinct()
+            earlier = materialize(table.read().join(touched, "accession_number", "left_semi"))
+            listed = listed.union(earlier.select(listed.columns))
+        listed = listed.groupBy("accession_number").agg(F.min(first).alias("first_indexed_at"))
+        lags = self._lags(listed.where(first >= utc_midnight(self._since)), copies)
+        table.upsert(materialize(self._by_month(lags, first)), ["accession_number"], earlier, notes)
+
+    def _by_month(self, rows: DataFrame, instant: Column) -> DataFrame:
+        return rows.withColumn(self.partition_by, utc_month(instant))
+
+    def _lags(self, listed: DataFrame, copies: StoredTable) -> DataFrame:
+        first, finished = F.col("first_indexed_at"), F.col("finished_at")
+        due = F.timestamp_micros(F.unix_micros(first) + self._deadline // _MICROSECOND)
+        months = F.explode(F.sequence(utc_month(first), utc_month(due), F.expr("INTERVAL 1 MONTH")))
+        in_reach = copies.read(copies.partitions_of(listed.select(months.alias(self.partition_by))))
         return (
-            salted_join(copies, listed, ["accession_number"], spread_by=["finished_at"])
-            .where(micros_between(first, finished).between(0, self._deadline_micros))
+            salted_join(in_reach, listed, ["accession_number"], spread_by=["finished_at"])
+            .where(finished.between(first, due))
             .unionByName(listed, allowMissingColumns=True)
             .groupBy("accession_number", first)
             .agg(F.min(finished).alias("copied_at"))
             .withColumn("lag_micros", micros_between(first, F.col("copied_at")))
-            .withColumn(self.partition_by, utc_month(first))
         )

@@ -6,13 +6,28 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every slot busy, or as many as the session gives a shuffle if more."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def fill_slots(scan: DataFrame, *by: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has slots, before heavy work per row.
+
+    Such a scan is small, so the shuffle is cheap. A large scan is left as it is.
+    """
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(slots, *by) if scan.rdd.getNumPartitions() < slots else scan
+
+
 @dataclass(frozen=True)
 class Concurrency:
     """How many requests may be in flight.
@@ -34,11 +49,7 @@ class Concurrency:
         The number of tasks is stated because short rows stand for much work, and adaptive
         execution would otherwise merge them into a few tasks.
         """
-        if self.max_workers is not None:
-            return rows.repartition(self.max_workers, *by)
-        spark = rows.sparkSession
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+        return rows.repartition(self.max_workers or task_count(rows.sparkSession), *by)
 
     def map(self, action: Callable[[Any], Any], items: Sequence[Any]) -> list[Any]:
         """Inside a task: apply ``action`` to all items on the task's threads, keeping order."""
