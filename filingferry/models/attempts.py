@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from filingferry.functions.dates import micros_between, utc_hour, utc_midnight
 from filingferry.models.training import (
     Predictions,
-    examples,
-    fit_and_score,
+    fit_and_save,
     fit_log_scale,
     reported,
+    split_examples,
+    with_prior,
 )
 from filingferry.operators.attempts import was_reachable, with_job_columns
 from filingferry.operators.job_queue import worker_limit
+from filingferry.sources.scratch import materialize
 
 # Sizes at which the curve of time over size may bend: latency rules below, bandwidth above.
 _SIZE_KNOTS = (100, 1_000, 10_000)
@@ -46,15 +48,17 @@ def predict_failures(
     """
     first_tries = attempts.where((F.col("attempt_no") == 1) & was_reachable())
     features = _circumstances()
-    table = examples(
+    training, held_out = split_examples(
         _with_settings(first_tries, jobs, "success"),
         features,
         ~F.col("success"),
         F.col("started_at") < utc_midnight(cutoff),
         "attempt_id",
     )
-    estimator = LogisticRegression(regParam=0.005, tol=1e-4, family="binomial", weightCol="weight")
-    scored = fit_and_score(table, features, estimator, model_path)
+    # Equal examples become one weighted row, so the iterations of the fit never read the log.
+    weighted = with_prior(training, [0.0, 1.0]).groupBy(*features, "label").count()
+    estimator = LogisticRegression(regParam=0.005, tol=1e-4, weightCol="count")
+    scored = fit_and_save(materialize(weighted), features, estimator, model_path).transform(held_out)
     rows = scored.select(
         "attempt_id",
         F.col("label").cast("boolean").alias("failed"),
@@ -81,13 +85,13 @@ def predict_durations(
         "size_unknown": F.col("size_bytes").isNull(),
         **{f"size_over_{knot}": F.log1p(size / knot) for knot in _SIZE_KNOTS},
     }
-    table = examples(
+    training, held_out = split_examples(
         _with_settings(copies, jobs, "size_bytes", "actual_micros"),
         features,
         F.log("actual_micros"),
         F.col("started_at") < utc_midnight(cutoff),
         *("attempt_id", "actual_micros"),
     )
-    scored, quality = fit_log_scale(table, features, model_path)
+    scored, quality = fit_log_scale(training, held_out, features, model_path)
     rows = scored.select("attempt_id", "actual_micros", F.exp("prediction").alias("predicted_micros"))
     return reported("duration", rows, quality)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.models.training import Predictions, examples, fit_log_scale, reported
+from filingferry.models.training import Predictions, fit_log_scale, reported, split_examples
 from filingferry.operators.index import current_accessions
 
 
@@ -19,13 +19,13 @@ def predict_sizes(filings: DataFrame, sizes: DataFrame, cutoff: date, model_path
         "xbrl": F.coalesce(F.col("contains_xbrl").cast("string"), F.lit("unknown")),
         "age_years": F.datediff(F.lit(cutoff), "filing_date") / 365.25,
     }
-    table = examples(
+    training, held_out = split_examples(
         current_accessions(filings).join(sizes, "accession_number", "left"),
         features,
         F.log1p("size_bytes"),
         F.col("filing_date") < cutoff,
         "accession_number",
     )
-    scored, quality = fit_log_scale(table, features, model_path)
+    scored, quality = fit_log_scale(training, held_out, features, model_path)
     rows = scored.select("accession_number", F.expm1("prediction").alias("predicted_bytes"))
     return reported("document size", rows, quality)

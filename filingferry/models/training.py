@@ -1,7 +1,7 @@
 """Fitting a model on the past, saving it, and judging the saved copy on held-out rows."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -32,52 +32,57 @@ def reported(name: str, rows: DataFrame, quality: Mapping[str, float | None]) ->
     return Predictions(rows, quality)
 
 
-def examples(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, is_training: Column, *keep: str
-) -> DataFrame:
-    """A saved table of features, ``label`` and ``is_training``, as fitting reads it many times.
+def split_examples(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, is_past: Column, *keep: str
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled past rows and all later ones, as features and ``label`` in a saved table.
 
     Text features are categories and numeric ones are used as they are.
     """
-    columns = {**features, "label": label.cast("double"), "is_training": is_training}
-    named = (column.alias(name) for name, column in columns.items())
-    return materialize(rows.select(*keep, *named).dropna(subset="is_training"), "examples")
+    columns = {**features, "label": label.cast("double"), "is_past": is_past}
+    table = materialize(rows.withColumns(columns).select(*keep, *columns), "examples")
+    return table.where("is_past").dropna(subset="label"), table.where(~F.col("is_past"))
 
 
-def fit_and_score(
-    table: DataFrame, features: Mapping[str, Column], estimator: Estimator, model_path: str
-) -> DataFrame:
-    """Fit on the training :func:`examples`, save the model, and score the rest with a loaded copy.
+def with_prior(training: DataFrame, labels: Sequence[float]) -> DataFrame:
+    """Add an example without features for each label, so that there is always something to fit."""
+    prior = training.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(labels))).alias("label")
+    )
+    return training.unionByName(prior, allowMissingColumns=True)
 
-    An estimator that has a weight column gets equal examples as one weighted row, which spares an
-    iterative fit from reading them all in every iteration.
-    """
-    training = table.where("is_training").dropna(subset="label")
-    if training.isEmpty():
-        raise ValueError("There are no labelled rows before the cutoff to learn from")
-    if estimator.isSet("weightCol"):
-        alike = training.groupBy(*features, "label").agg(F.count("*").alias(estimator.getWeightCol()))
-        training = materialize(alike, "examples")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+
+def fit_and_save(
+    training: DataFrame, features: Iterable[str], estimator: Estimator, model_path: str
+) -> PipelineModel:
+    """Fit a model, save it, and return it as it is loaded from ``model_path``."""
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     Pipeline(stages=[hasher, estimator]).fit(training).save(model_path)
-    return PipelineModel.load(model_path).transform(table.where(~F.col("is_training")))
+    return PipelineModel.load(model_path)
 
 
 def fit_log_scale(
-    table: DataFrame, features: Mapping[str, Column], model_path: str
+    training: DataFrame, held_out: DataFrame, features: Iterable[str], model_path: str
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """Ridge regression of a logarithmic label, solved exactly in one pass over the rows.
 
     Returns the held-out rows with a ``prediction`` inside the range of the training labels, and its
     mean absolute error beside that of always predicting the training median.
     """
-    scored = fit_and_score(table, features, LinearRegression(regParam=1e-3, solver="normal"), model_path)
-    label = F.col("label")
-    low, median, high = (
-        table.where("is_training").agg(F.min(label), F.percentile_approx(label, 0.5), F.max(label)).first()
-    )
-    scored = scored.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-    return scored, absolute_errors(scored, label, F.col("prediction"), F.lit(median))
+    label, prediction = F.col("label"), F.col("prediction")
+    low, median, high = training.agg(
+        F.min(label), F.percentile_approx(label, 0.5), F.max(label)
+    ).first()
+    if median is None:
+        _log.warning("There are no past rows to learn from; all predictions are the least possible")
+        training = with_prior(training, [0.0])
+    estimator = LinearRegression(regParam=1e-3, solver="normal")
+    scored = fit_and_save(training, features, estimator, model_path).transform(held_out)
+    in_range = F.least(F.greatest(prediction, F.lit(low)), F.lit(high))
+    scored = scored.withColumn("prediction", in_range)
+    return scored, absolute_errors(scored, label, prediction, F.lit(median))
 
 
 def absolute_errors(
