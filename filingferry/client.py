@@ -78,7 +78,10 @@ class Ferry:
         errors_name: str | None = "errors",
         **settings: Any,
     ) -> TransferReport:
-        """Look up filings and copy their documents to ``destination``."""
+        """Look up filings and copy their documents to ``destination``.
+
+        ``accession_number`` may be a table, which is then joined with the local index.
+        """
         check_source_name(source_bucket)
         transfer = Transfer(
             self.documents or ArchiveSource(open_table(self.spark, "filing_objects", self.lake)),
@@ -116,7 +119,8 @@ class Ferry:
     def _lookup(self, cik: Any, types: Any, dates: Any, accessions: Any) -> DataFrame:
         check_filing_filters(cik, types, dates, accessions)
         if self.service is None or isinstance(accessions, DataFrame):
-            return lookup_filings(self.query_database(FILINGS_LOOKUP), cik, types, dates, accessions)
+            index = open_table(self.spark, FILINGS_LOOKUP, self.lake)
+            return lookup_filings(index, cik, types, dates, accessions)
         return self.query_database(
             FILINGS_LOOKUP,
             cik=cik,

@@ -10,7 +10,7 @@ from filingferry.functions.dates import parse_day
 from filingferry.functions.json_values import has_json_type, json_number
 from filingferry.functions.numbers import whole_number
 
-_WHOLE_KINDS = ("accession", "bigint", "int")
+WHOLE_KINDS = ("accession", "bigint", "int")
 _TEXT_KINDS = ("string", "date", "timestamp")
 
 
@@ -33,7 +33,7 @@ class Field:
         """The typed value of a text; null if it can't be read."""
         if self.kind == "accession":
             return parse_accession(text)
-        if self.kind in _WHOLE_KINDS:
+        if self.kind in WHOLE_KINDS:
             return whole_number(text, self.kind)
         return parse_day(text) if self.kind == "date" else text.try_cast(self.kind)
 
@@ -42,7 +42,7 @@ class Field:
         from_string = F.when(has_json_type(value, "string"), self.from_text(value.cast("string")))
         if self.quoted or self.kind in _TEXT_KINDS:
             return from_string
-        if self.kind in _WHOLE_KINDS:
+        if self.kind in WHOLE_KINDS:
             from_integer = self._from_integer(value)
             return F.when(has_json_type(value, "integer"), from_integer).otherwise(from_string)
         if self.kind.startswith(("decimal", "double", "float")):

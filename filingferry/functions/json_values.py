@@ -49,7 +49,9 @@ def _type_code(value: Column) -> Column:
 
 def has_json_type(value: Column, *json_types: str) -> Column:
     """Whether a value has one of the JSON types, where ``'number'`` leaves out ``'integer'``."""
-    return _type_code(value).isin([code for code, name in _JSON_TYPES.items() if name in json_types])
+    return _type_code(value).isin(
+        [code for code, name in _JSON_TYPES.items() if name in json_types]
+    )
 
 
 def json_type(value: Column) -> Column:

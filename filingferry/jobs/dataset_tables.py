@@ -78,12 +78,16 @@ class DatasetTable:
 
         load_id = uuid4().hex
         this_load = F.lit(load_id).alias("load_id")
-        self._files.append(new_files.select("file_id", "url", "size_bytes", "published_at", this_load))
+        self._files.append(
+            new_files.select("file_id", "url", "size_bytes", "published_at", this_load)
+        )
         new_files = self._files.read().where(F.col("load_id") == load_id)
 
         lines = parse_once(self._binding, new_files)
         is_good = F.col("reason").isNull()
-        self._quarantine.append(lines.where(~is_good).select("file_id", "line", "reason", this_load))
+        self._quarantine.append(
+            lines.where(~is_good).select("file_id", "line", "reason", this_load)
+        )
         good = lines.where(is_good).select("file_id", *self._binding.columns)
         commit(good, new_files, {load_id: True})
         return self.read()

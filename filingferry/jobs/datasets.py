@@ -19,7 +19,12 @@ from filingferry.sources.service import DatasetService
 from filingferry.stores import ObjectStore
 
 # What a request may state besides its request_id and dataset.
-_OPTIONS = {"file_name": "string", "key_prefix": "string", "retry_errors": "int", "folder": "string"}
+_OPTIONS = {
+    "file_name": "string",
+    "key_prefix": "string",
+    "retry_errors": "int",
+    "folder": "string",
+}
 
 # What a request carries from one attempt to the next.
 _CARRIED = [
@@ -94,14 +99,17 @@ class DatasetTransfer:
     def _requests(self, datasets: Sequence[str], **options: Column) -> DataFrame:
         numbered = list(enumerate(datasets, start=1))
         spark = self.catalog.sparkSession
-        return spark.createDataFrame(numbered, "request_id bigint, dataset string").withColumns(options)
+        requests = spark.createDataFrame(numbered, "request_id bigint, dataset string")
+        return requests.withColumns(options)
 
     def _with_options(self, requests: DataFrame) -> DataFrame:
         options = {
             name: (F.col(name) if name in requests.columns else F.lit(None)).cast(data_type)
             for name, data_type in _OPTIONS.items()
         }
-        options["retry_errors"] = F.coalesce(options["retry_errors"], F.lit(self.settings.retry_errors))
+        options["retry_errors"] = F.coalesce(
+            options["retry_errors"], F.lit(self.settings.retry_errors)
+        )
         return requests.withColumns(options).select("request_id", "dataset", *options)
 
     def _attempt(self, pending: DataFrame, attempt_no: int) -> DataFrame:

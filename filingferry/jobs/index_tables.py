@@ -57,7 +57,9 @@ class CurrentIndex:
             }
         )
         key, first = [*INDEX_KEY, "accession_year"], F.min("first_indexed_at")
-        self._table.merge(changes, lambda rows: newest_rows(rows, key, first_indexed_at=first), notes)
+        self._table.merge(
+            changes, lambda rows: newest_rows(rows, key, first_indexed_at=first), notes
+        )
 
     def catch_up(self, filings: DataFrame, first_load_before: date) -> list[str]:
         """Merge the rows indexed before a day as one batch, and later ones month by month.

@@ -37,7 +37,9 @@ def sync_mirror(
     results = transfer.copy(compared.where(is_due))
     report_transfer(results, transfer.errors_path)
 
-    written = results.where(success).withColumns({"provider": F.lit(provider), "etag": F.col("md5")})
+    written = results.where(success).withColumns(
+        {"provider": F.lit(provider), "etag": F.col("md5")}
+    )
     stored.upsert(check_schema(written, "mirror_listing"), ["provider", "object_key"])
 
     action = (

@@ -29,6 +29,7 @@ from filingferry.sources.paged_source import read_pages
 from filingferry.sources.paging import (
     DEFAULT_PAGE_SIZE,
     DEFAULT_SLICES,
+    divisible_fields,
     encode_filters,
     follow_pages,
     slice_filters,
@@ -79,17 +80,19 @@ def query_service(
 ) -> QueryResult:
     """Fetch all pages of a query on the executors, now, and read their records as ``fields``.
 
-    The query is cut into slices that are paged side by side (see :func:`slice_filters`). A slice
-    that still has more after ``pages_per_task`` pages, such as a whole unfiltered table, is given
-    twice as many tasks for its next pages, and so on. Of these, each that starts past the end
-    wastes one request. Replies are saved as they arrive, so reading the rows again costs nothing.
+    A filter on a date or integer field, or else on ``split_by``, is cut into slices that are paged
+    side by side. A slice that still has more after ``pages_per_task`` pages, such as a whole
+    unfiltered table, is given twice as many tasks for its next pages, and so on. Of these, each
+    that starts past the end wastes one request. Replies are saved as they arrive, so reading the
+    rows again costs nothing.
 
     With ``fields=None`` the columns are inferred from all records. Unless ``quiet``, the cost is
     logged. A page that isn't good fails the query with a ``ValueError``.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    slices = [encode_filters(part) for part in slice_filters(filters, n_slices, split_by)]
+    divisible = [split_by] if split_by else divisible_fields(fields)
+    slices = [encode_filters(part) for part in slice_filters(filters, n_slices, divisible)]
     schema = StructType.fromDDL(_PAGE_COLUMNS)
     fetch = partial(
         _fetch_runs, service, table, slices, page_size, pages_per_task, to_arrow_schema(schema)
@@ -165,7 +168,8 @@ def scan_service(
 
     Every action fetches, and is charged, anew. It suits a result that is written straight on.
     """
-    pages = read_pages(spark, service, table, filters, page_size, n_slices)
+    slices = slice_filters(filters, n_slices, divisible_fields(fields))
+    pages = read_pages(spark, service, table, slices, page_size)
     return read_replies(pages, fields, strict=True).select(F.inline("records"))
 
 

@@ -45,13 +45,17 @@ def score_usage(usage: DataFrame, threshold: float = 3.5, min_days: int = 5) ->
 
     Usual is the median over the account's active days, and the spread is the median absolute
     deviation, both on a log scale; the outliers themselves barely move either. An account with
-    fewer than ``min_days`` is judged against all accounts instead. ``score`` is the greatest excess,
-    in spreads, over the measures, and ``top_measure`` names it. An anomaly's ``suspicion`` is a
+    fewer than ``min_days`` is judged against all accounts instead. ``score`` is the greatest excess
+    of any measure, in spreads, and ``top_measure`` names it. An anomaly's ``suspicion`` is a
     ``runaway_script`` if lookups or pages stand out, and a ``leaked_key`` if downloads or cost do.
     """
     usage = materialize(usage, "usage")
-    levels = {name: F.log1p(F.greatest(F.col(name) / unit, F.lit(0))) for name, unit in _UNITS.items()}
-    overall = usage.agg(*(F.percentile_approx(levels[name], 0.5).alias(name) for name in _UNITS)).first()
+    levels = {
+        name: F.log1p(F.greatest(F.col(name) / unit, F.lit(0))) for name, unit in _UNITS.items()
+    }
+    overall = usage.agg(
+        *(F.percentile_approx(levels[name], 0.5).alias(name) for name in _UNITS)
+    ).first()
 
     # An account has at most one row per calendar day, so its window stays small.
     account = Window.partitionBy("account_id")

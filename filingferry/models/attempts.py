@@ -42,7 +42,7 @@ def _circumstances() -> dict[str, Column]:
 def predict_failures(
     attempts: DataFrame, jobs: DataFrame, cutoff: date, model_path: str
 ) -> Predictions:
-    """The ``failure_probability`` of the first attempts since ``cutoff``, learned from earlier ones.
+    """The ``failure_probability`` of the first attempts since ``cutoff``, learned from the past.
 
     A 404 says nothing about the hour or the load, so those attempts are left out.
     """
@@ -58,7 +58,8 @@ def predict_failures(
     # Equal examples become one weighted row, so the iterations of the fit never read the log.
     weighted = with_prior(training, [0.0, 1.0]).groupBy(*features, "label").count()
     estimator = LogisticRegression(regParam=0.005, tol=1e-4, weightCol="count")
-    scored = fit_and_save(materialize(weighted), features, estimator, model_path).transform(held_out)
+    model = fit_and_save(materialize(weighted), features, estimator, model_path)
+    scored = model.transform(held_out)
     rows = scored.select(
         "attempt_id",
         F.col("label").cast("boolean").alias("failed"),
@@ -76,7 +77,7 @@ def predict_failures(
 def predict_durations(
     attempts: DataFrame, jobs: DataFrame, cutoff: date, model_path: str
 ) -> Predictions:
-    """``predicted_micros`` for the successful copies since ``cutoff``, learned from earlier ones."""
+    """``predicted_micros`` for the successful copies since ``cutoff``, learned from the past."""
     duration = micros_between(F.col("started_at"), F.col("finished_at"))
     copies = attempts.withColumn("actual_micros", duration).where(F.col("success") & (duration > 0))
     size = F.greatest("size_bytes", F.lit(0))
@@ -93,5 +94,7 @@ def predict_durations(
         *("attempt_id", "actual_micros"),
     )
     scored, quality = fit_log_scale(training, held_out, features, model_path)
-    rows = scored.select("attempt_id", "actual_micros", F.exp("prediction").alias("predicted_micros"))
+    rows = scored.select(
+        "attempt_id", "actual_micros", F.exp("prediction").alias("predicted_micros")
+    )
     return reported("duration", rows, quality)

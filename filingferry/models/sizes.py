@@ -9,7 +9,9 @@ from filingferry.models.training import Predictions, fit_log_scale, reported, sp
 from filingferry.operators.index import current_accessions
 
 
-def predict_sizes(filings: DataFrame, sizes: DataFrame, cutoff: date, model_path: str) -> Predictions:
+def predict_sizes(
+    filings: DataFrame, sizes: DataFrame, cutoff: date, model_path: str
+) -> Predictions:
     """Learn from the filings dated before ``cutoff``, and give later ones ``predicted_bytes``."""
     form = F.upper(F.trim(F.coalesce("submission_type", F.lit(""))))
     features = {

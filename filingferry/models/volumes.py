@@ -21,7 +21,7 @@ _PRIOR_FILINGS = 1.0
 
 
 def forecast_volumes(filings: DataFrame, first_day: date, last_day: date) -> Predictions:
-    """The ``predicted`` and ``actual`` filings of each day in a period, learned from the days before.
+    """The ``predicted`` and ``actual`` filings of each day in a period, learned from the past.
 
     The forecast is the last year's mean, carried on at the growth of recent years, times a factor
     for the weekday and one for the place in the quarter, as reports fall due at the same point of
@@ -64,7 +64,7 @@ def _trend(history: DataFrame, first_day: date) -> tuple[float, float]:
 
 
 def _seasonal_factor(history: DataFrame, place: Column, period: int, smoothing: int) -> Column:
-    """How much busier than average a day is, given its place in a cycle and the places beside it."""
+    """How much busier than average a day is, given its place in a cycle and those beside it."""
     nearby = F.explode(F.sequence(place - smoothing, place + smoothing))
     totals = dict(
         history.withColumn("place", nearby)

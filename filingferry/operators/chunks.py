@@ -14,10 +14,10 @@ from filingferry.operators.copying import (
     expect_bytes,
     store_object,
 )
-from filingferry.tasks import Record, error_text, with_outcomes
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Transport
 from filingferry.stores import ObjectStore, Provenance, open_store
+from filingferry.tasks import Record, error_text, with_outcomes
 
 _FILE_COLUMNS = {"success": "boolean", "error": "string", **STORED_COLUMNS}
 _PROVENANCE = ("content_type", "source_url", "transfer_date")
@@ -34,7 +34,7 @@ def plan_chunks(
     threshold_bytes: int = CopySettings.chunk_threshold_bytes,
     chunk_bytes: Column | int = CopySettings.chunk_bytes,
 ) -> DataFrame:
-    """One row per file and chunk, with ``chunk_no``, ``byte_offset``, ``byte_length``, ``n_chunks``.
+    """One row per file and chunk: ``chunk_no``, ``byte_offset``, ``byte_length``, ``n_chunks``.
 
     The chunks of a file cover each byte once; only the last may be short.
     """
@@ -90,7 +90,9 @@ def _copy_chunks(
     chunk_bytes = F.lit(settings.chunk_bytes)
     if store.max_chunks:
         chunk_bytes = F.greatest(chunk_bytes, ceil_div(size, store.max_chunks))
-    chunks = plan_chunks(uploads.select("upload_id", "object_key", "link", size), size, 0, chunk_bytes)
+    chunks = plan_chunks(
+        uploads.select("upload_id", "object_key", "link", size), size, 0, chunk_bytes
+    )
     staged = with_outcomes(
         settings.spread(chunks, "upload_id", "chunk_no"),
         partial(settings.map, partial(_copy_chunk, transport, store)),

@@ -22,7 +22,9 @@ _BATCHES_PER_MERGE = 200
 def filer_groups(filings: DataFrame) -> DataFrame:
     """Each filer's connected group, named by its least cik, with the group's filers and filings."""
     pairs = materialize(filings.select(INDEX_KEY).distinct(), "filer-pairs")
-    leads = pairs.groupBy("accession_number").agg(F.min("cik").alias("parent"), F.count("*").alias("n"))
+    leads = pairs.groupBy("accession_number").agg(
+        F.min("cik").alias("parent"), F.count("*").alias("n")
+    )
     links = (
         salted_join(pairs, leads.where("n > 1"), ["accession_number"], spread_by=["cik"])
         .where(F.col("cik") != F.col("parent"))

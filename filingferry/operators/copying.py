@@ -8,15 +8,14 @@ from functools import partial
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filingferry.functions.numbers import MIB
-from filingferry.tasks import Concurrency, Record, error_text, with_outcomes
 from filingferry.sources.documents import DocumentSource, Fetch
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused
 from filingferry.stores import ObjectStore, Provenance, open_store
 from filingferry.stores.base import DEFAULT_CONTENT_TYPE
+from filingferry.tasks import Concurrency, Record, error_text, with_outcomes
 
 STORED_COLUMNS = {
     "size_bytes": "bigint",
@@ -146,7 +145,8 @@ def _copy_batch(
     for attempt_no in range(1, settings.retry_errors + 2):
         settings.wait_before(attempt_no)
         attempt = partial(_copy_once, fetch, store, settings.read_back, attempt_no)
-        outcomes.update(zip(pending, settings.map(attempt, [rows[i] for i in pending]), strict=True))
+        tried = settings.map(attempt, [rows[i] for i in pending])
+        outcomes.update(zip(pending, tried, strict=True))
         pending = [i for i in pending if not outcomes[i]["success"]]
         if not pending:
             break

@@ -91,7 +91,9 @@ def maybe_listed(rows: DataFrame, words: DataFrame) -> DataFrame:
     return (
         rows.withColumn("word_no", _word_no(key, any_word.n_words if any_word else 1))
         .join(words, "word_no", "left")
-        .select(*rows.columns, (F.zeroifnull("word").bitwiseAND(bits) == bits).alias("maybe_mirrored"))
+        .select(
+            *rows.columns, (F.zeroifnull("word").bitwiseAND(bits) == bits).alias("maybe_mirrored")
+        )
     )
 
 

@@ -25,7 +25,9 @@ def newest_rows(filings: DataFrame, key: list[str], **others: Column) -> DataFra
 
 def current_accessions(filings: DataFrame, **others: Column) -> DataFrame:
     """One row per accession with its current type, date and flag, and ``first_indexed_at``."""
-    return newest_rows(filings, ["accession_number"], first_indexed_at=F.min("indexed_at"), **others)
+    return newest_rows(
+        filings, ["accession_number"], first_indexed_at=F.min("indexed_at"), **others
+    )
 
 
 def accession_master(filings: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def version_history(filings: DataFrame) -> DataFrame:
 def index_as_of(history: DataFrame, instant: Column) -> DataFrame:
     """The versions of :func:`version_history` that were in force at an instant."""
     valid_to = F.col("valid_to")
-    return history.where((F.col("valid_from") <= instant) & (valid_to.isNull() | (valid_to > instant)))
+    return history.where(
+        (F.col("valid_from") <= instant) & (valid_to.isNull() | (valid_to > instant))
+    )
 
 
 def top_filers_by_bytes(filings: DataFrame, sizes: DataFrame, limit: int = 10) -> DataFrame:
@@ -89,8 +93,9 @@ def top_filers_by_bytes(filings: DataFrame, sizes: DataFrame, limit: int = 10) -
         .dropna()
         .join(sizes.select("accession_number", "size_bytes"), "accession_number")
     )
+    pairs = filings.select(INDEX_KEY).distinct()
     totals = (
-        salted_join(filings.select(INDEX_KEY).distinct(), dated, ["accession_number"], spread_by=["cik"])
+        salted_join(pairs, dated, ["accession_number"], spread_by=["cik"])
         .groupBy("filing_year", "cik")
         .agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("total_bytes"))
     )
@@ -104,7 +109,9 @@ def compare_with_index(links: DataFrame, filings: DataFrame) -> DataFrame:
     ``finding`` is ``unindexed``, ``equal`` or ``different``, judged by the pair's newest row.
     """
     compared = ["submission_type", "filing_date"]
-    newest = newest_rows(filings, INDEX_KEY).select(*INDEX_KEY, F.struct(*compared).alias("indexed"))
+    newest = newest_rows(filings, INDEX_KEY).select(
+        *INDEX_KEY, F.struct(*compared).alias("indexed")
+    )
     indexed = F.col("indexed")
     finding = (
         F.when(indexed.isNull(), "unindexed")

@@ -65,7 +65,8 @@ def lookup_filings(
     """
     check_filing_filters(cik, submission_type, filing_date, accession_number)
     if isinstance(accession_number, DataFrame):
-        return filings.join(wanted_numbers(accession_number), "accession_number", "left_semi")
+        wanted = wanted_numbers(accession_number).select("accession_number").distinct()
+        return filings.join(wanted, "accession_number", "left_semi")
     return filter_table(
         filings,
         cik=cik,

@@ -38,7 +38,9 @@ def stated_error(envelope: Column, lead: str, default: str) -> Column:
 
 def _records(envelope: Column, element_type: str) -> Column:
     """The array at ``data`` or, in a nested reply, at ``data.data``."""
-    return F.coalesce(*(member(envelope, at, f"array<{element_type}>") for at in ("data", "data.data")))
+    return F.coalesce(
+        *(member(envelope, at, f"array<{element_type}>") for at in ("data", "data.data"))
+    )
 
 
 def _record_count(envelope: Column) -> Column:

@@ -112,7 +112,8 @@ COPIES = f"""{SOURCE}, copies AS (
            CASE WHEN success THEN source_bytes END AS size_bytes,
            CASE WHEN success THEN source_sha256 END AS sha256,
            CASE WHEN success THEN source_type END AS content_type
-    FROM (SELECT DISTINCT accession_number FROM filings) LEFT JOIN source USING (accession_number))"""
+    FROM (SELECT DISTINCT accession_number FROM filings)
+    LEFT JOIN source USING (accession_number))"""
 
 LISTING = """listing AS (
     SELECT *, string_split(object_key, '/')[-1] AS name,
@@ -129,7 +130,8 @@ OUTCOMES = """outcomes AS (
 
 REPLIES = f"""parsed_replies AS (
     SELECT *, CASE WHEN json_type(doc, '$.data') = 'OBJECT' AND json_exists(doc, '$.data.data')
-                   THEN json_extract(doc, '$.data.data') ELSE json_extract(doc, '$.data') END AS data
+                   THEN json_extract(doc, '$.data.data')
+                       ELSE json_extract(doc, '$.data') END AS data
     FROM (SELECT DISTINCT *, {_DOCUMENT} AS doc FROM api_pages)),
 replies AS (
     SELECT * EXCLUDE (body, doc, data),

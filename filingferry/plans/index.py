@@ -30,7 +30,9 @@ def index_publish(spark: SparkSession, lake: str) -> DataFrame:
         .withColumn("verdict", F.lit("published"))
         .unionByName(quarantine.read())
         .groupBy("filing_year", "verdict")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("accession_number").alias("n_accessions"))
+        .agg(
+            F.count("*").alias("n_rows"), F.count_distinct("accession_number").alias("n_accessions")
+        )
     )
 
 

@@ -35,7 +35,8 @@ _PAIRS = "pairs AS (SELECT DISTINCT accession_number, cik FROM filings)"
 
 _LINKS = f"""{_PAIRS},
 links AS (
-    SELECT DISTINCT a.cik, b.cik AS other FROM pairs AS a JOIN pairs AS b USING (accession_number))"""
+    SELECT DISTINCT a.cik, b.cik AS other
+    FROM pairs AS a JOIN pairs AS b USING (accession_number))"""
 
 ACCESSION_MASTER = f"""
 WITH {ACCESSIONS}, {_PAIRS}
@@ -53,7 +54,8 @@ totals AS (
     FROM accessions JOIN source USING (accession_number) JOIN pairs USING (accession_number)
     WHERE filing_date IS NOT NULL GROUP BY ALL)
 SELECT filing_year,
-       (row_number() OVER (PARTITION BY filing_year ORDER BY total_bytes DESC, cik))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY filing_year
+           ORDER BY total_bytes DESC, cik))::INTEGER AS place,
        cik, n_objects, total_bytes
 FROM totals QUALIFY place <= 10
 """
@@ -65,7 +67,8 @@ reach(cik, start) AS (
     UNION SELECT other, start FROM reach JOIN links USING (cik) WHERE other > start),
 members AS (SELECT cik, min(start) AS group_id FROM reach GROUP BY cik),
 sizes AS (
-    SELECT group_id, count(DISTINCT cik) AS n_filers, count(DISTINCT accession_number) AS n_accessions
+    SELECT group_id, count(DISTINCT cik) AS n_filers,
+           count(DISTINCT accession_number) AS n_accessions
     FROM members JOIN pairs USING (cik) GROUP BY group_id)
 SELECT * FROM members JOIN sizes USING (group_id)
 """

@@ -71,7 +71,9 @@ def open_range_query(spark: SparkSession, lake: str) -> DataFrame:
         started_at=(datetime(2024, 8, 1, tzinfo=UTC), None),
         attempt_no=(None, 3),
     )
-    return throttled.select("attempt_id", "job_id", "url", "attempt_no", "started_at", "http_status")
+    return throttled.select(
+        "attempt_id", "job_id", "url", "attempt_no", "started_at", "http_status"
+    )
 
 
 def filings_lookup(spark: SparkSession, lake: str) -> DataFrame:
@@ -122,4 +124,6 @@ def request_params(spark: SparkSession, lake: str) -> DataFrame:
 
 def repeated_lookups(spark: SparkSession, lake: str) -> DataFrame:
     """Lookups that an account repeated within a day, and what each repeat cost."""
-    return stored_lookups.repeated_lookups(*load_tables(spark, lake, "lookup_requests", "api_pages"))
+    return stored_lookups.repeated_lookups(
+        *load_tables(spark, lake, "lookup_requests", "api_pages")
+    )

@@ -75,7 +75,8 @@ sound AS (
 def _field_holds(field_name: str, value: str) -> str:
     return f"""len([c FOR c IN conditions IF c.field_name = '{field_name}' AND NOT coalesce(
         CASE WHEN c.kind = 'range'
-             THEN {value} >= coalesce(c.vals[1], {value}) AND {value} <= coalesce(c.vals[2], {value})
+             THEN {value} >= coalesce(c.vals[1], {value})
+                 AND {value} <= coalesce(c.vals[2], {value})
              ELSE list_contains(c.vals, {value}) END, false)]) = 0"""
 
 
@@ -117,7 +118,8 @@ WITH {_FILTERS},
 params(query_id, place, param_name, param_value) AS (
     SELECT query_id, place, field_name, coalesce(array_to_string(vals, ','), '')
     FROM given WHERE kind <> 'range'
-    UNION ALL SELECT query_id, place, field_name || '_START', vals[1] FROM given WHERE kind = 'range'
+    UNION ALL SELECT query_id, place, field_name || '_START', vals[1]
+    FROM given WHERE kind = 'range'
     UNION ALL SELECT query_id, place, field_name || '_END', vals[2] FROM given WHERE kind = 'range'
     UNION ALL SELECT query_id, len(filters) + 1, 'page', '1' FROM sound
     UNION ALL SELECT query_id, len(filters) + 1, 'pageSize', coalesce(page_size, 25000)::VARCHAR

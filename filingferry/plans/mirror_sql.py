@@ -12,7 +12,8 @@ holdings AS (
 
 MIRROR_RECONCILE = f"""
 WITH {SOURCE}, {LISTING},
-expected AS (SELECT DISTINCT accession_number, 'filings/' || {OBJECT_NAME} AS object_key FROM filings),
+expected AS (SELECT DISTINCT accession_number, 'filings/' || {OBJECT_NAME} AS object_key
+    FROM filings),
 held AS (SELECT * FROM listing WHERE provider = 's3' AND starts_with(object_key, 'filings/'))
 SELECT object_key, accession_number,
        CASE WHEN accession_number IS NULL THEN 'orphan' WHEN source_bytes IS NULL THEN 'unavailable'
@@ -47,7 +48,8 @@ MIRROR_PROVENANCE_AUDIT = rf"""
 WITH {SOURCE}, {LISTING},
 audited AS (
     SELECT *, try_cast(regexp_extract(transfer_date,
-        '^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ) AS copied
+        '^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ)
+            AS copied
     FROM listing LEFT JOIN source USING (name)),
 found AS (
     SELECT provider, object_key, unnest([
@@ -85,7 +87,8 @@ GROUP BY provider, digest, size_bytes HAVING n_copies > 1
 MIRROR_AUDIT_SAMPLE = f"""
 WITH {SOURCE}, {LISTING}
 SELECT provider, object_key,
-       (row_number() OVER (PARTITION BY provider ORDER BY sha256('audit:' || object_key), object_key)
+       (row_number() OVER (PARTITION BY provider
+           ORDER BY sha256('audit:' || object_key), object_key)
        )::INTEGER AS draw_no,
        CASE WHEN source_bytes IS NULL THEN 'no_source' WHEN {_IS_STALE} THEN 'stale' ELSE 'ok'
        END AS verdict

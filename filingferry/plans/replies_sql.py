@@ -21,7 +21,8 @@ complete_pages AS (
 
 CALLS = f"""{REPLIES}, {TICKETS},
 calls AS (
-    SELECT 'page' AS call_kind, reply_id AS call_id, account_id, received_at, total_charge AS charge,
+    SELECT 'page' AS call_kind, reply_id AS call_id, account_id, received_at,
+           total_charge AS charge,
            remaining_balance
     FROM replies WHERE good
     UNION ALL SELECT 'ticket', ticket_id, account_id, received_at, total_charge, remaining_balance
@@ -51,7 +52,8 @@ QUERY_COMPLETENESS = f"""
 WITH {_PAGES}
 SELECT query_id,
        CASE any_value(good) FILTER (page_no = stop_page)
-            WHEN true THEN 'complete' WHEN false THEN 'failed_page' ELSE 'missing_page' END AS status,
+            WHEN true THEN 'complete' WHEN false THEN 'failed_page'
+                ELSE 'missing_page' END AS status,
        stop_page,
        coalesce(sum(n_records) FILTER (page_no BETWEEN 1 AND stop_page), 0)::BIGINT AS n_records,
        count(*) FILTER (page_no > stop_page) AS n_later_pages

@@ -39,7 +39,9 @@ def dataset_ticket(spark: SparkSession, lake: str) -> DataFrame:
 
 def size_units(spark: SparkSession, lake: str) -> DataFrame:
     """The volume that each account's tickets declare, in bytes and in GiB for display."""
-    tickets = ticket_facts(load_table(spark, lake, "dataset_tickets"), "account_id", "declared_bytes")
+    tickets = ticket_facts(
+        load_table(spark, lake, "dataset_tickets"), "account_id", "declared_bytes"
+    )
     total = F.sum("declared_bytes")
     return (
         tickets.dropna()

@@ -4,7 +4,8 @@ from filingferry.plans.common_sql import TICKETS, is_safe, link_name
 
 CATALOG_RESOLVE = """
 SELECT request_id, title, 'dataset/' || replace(url_encode(title), '%2F', '/') AS locator,
-       CASE WHEN title IS NULL THEN 'Unknown dataset: ' || coalesce(dataset, 'None') END AS error_text
+       CASE WHEN title IS NULL THEN 'Unknown dataset: ' || coalesce(dataset, 'None') END
+           AS error_text
 FROM dataset_requests LEFT JOIN dataset_catalog USING (dataset)
 """
 
@@ -43,7 +44,8 @@ CHUNK_PLAN = f"""
 WITH {TICKETS},
 starts AS (
     SELECT ticket_id, declared_bytes,
-           unnest(if(declared_bytes > 104857600, range(0, declared_bytes, 8388608), [0])) AS byte_offset
+           unnest(if(declared_bytes > 104857600, range(0, declared_bytes, 8388608), [0]))
+               AS byte_offset
     FROM tickets WHERE size_gb IS NOT NULL)
 SELECT ticket_id, (row_number() OVER in_order)::INTEGER AS chunk_no, byte_offset,
        coalesce(lead(byte_offset) OVER in_order, declared_bytes) - byte_offset AS byte_length,

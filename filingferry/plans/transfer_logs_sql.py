@@ -16,7 +16,8 @@ _JOBS = f"""parsed_jobs AS (
     FROM transfer_jobs),
 jobs AS (
     SELECT *, coalesce(len(dates) = list_count(dates) AND CASE date_kind WHEN 'list' THEN true
-               WHEN 'day' THEN len(dates) = 1 WHEN 'range' THEN len(dates) = 2 END, false) AS readable,
+               WHEN 'day' THEN len(dates) = 1 WHEN 'range' THEN len(dates) = 2 END, false)
+                   AS readable,
            CASE WHEN readable AND date_kind = 'range'
                 THEN generate_series(dates[1], dates[2], INTERVAL 1 DAY)::DATE[]
                 WHEN readable THEN dates END AS days,

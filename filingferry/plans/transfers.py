@@ -55,21 +55,25 @@ def accession_transfer(spark: SparkSession, lake: str) -> DataFrame:
     """Copy the wanted accessions, and tell what became of each."""
     wanted, filings = load_tables(spark, lake, "wanted_accessions", "filings")
     outcomes = lake_transfer(spark, lake).copy_wanted(wanted, filings)
-    return outcomes.select("accession_number", "n_lines", "status", "object_key", "size_bytes", "sha256")
+    return outcomes.select(
+        "accession_number", "n_lines", "status", "object_key", "size_bytes", "sha256"
+    )
 
 
 def copy_objects(spark: SparkSession, lake: str) -> DataFrame:
     """Rebuild a mirror from its provenance: copy every source URL that its listing names."""
     urls = load_table(spark, lake, "mirror_listing").select(F.col("source_url").alias("url"))
     results = lake_transfer(spark, lake, MAIN_PREFIX).copy_urls(urls).results
-    return results.select("url", "object_key", "success", "attempts", "http_status", "size_bytes", "sha256")
+    return results.select(
+        "url", "object_key", "success", "attempts", "http_status", "size_bytes", "sha256"
+    )
 
 
 def transfer_resume(spark: SparkSession, lake: str) -> DataFrame:
-    """Stop a backfill of the whole index halfway, then finish it from the recorded results."""
+    """Stop a backfill of the index after a third, then finish it from the recorded results."""
     transfer, filings = lake_transfer(spark, lake, "filings"), load_table(spark, lake, "filings")
-    transfer.resume(filings, n_slices=2, max_slices=1)
-    transfer.resume(filings, n_slices=2)
+    transfer.resume(filings, n_slices=3, stop_after=1)
+    transfer.resume(filings)
     return transfer.results_table(spark).read().select(*RECEIPT, "run_no")
 
 
@@ -84,7 +88,9 @@ def retry_rounds(spark: SparkSession, lake: str) -> DataFrame:
 
 def mirror_sync(spark: SparkSession, lake: str) -> DataFrame:
     """Copy only what the S3 mirror lacks or holds stale, and update its listing."""
-    filings, objects, listing = load_tables(spark, lake, "filings", "filing_objects", "mirror_listing")
+    filings, objects, listing = load_tables(
+        spark, lake, "filings", "filing_objects", "mirror_listing"
+    )
     transfer = lake_transfer(spark, lake, MAIN_PREFIX)
     return sync_mirror(transfer, filings, source_inventory(objects), listing)
 

@@ -23,10 +23,12 @@ DAILY_TRANSFER = f"""
 WITH {COPIES},
 days AS (SELECT DATE '2020-01-01' + i::INTEGER AS filing_date FROM range(1462) AS numbers(i)),
 batches AS (
-    SELECT accession_number, min(filing_date) AS filing_date FROM filings JOIN days USING (filing_date)
+    SELECT accession_number, min(filing_date) AS filing_date
+    FROM filings JOIN days USING (filing_date)
     WHERE submission_type IN ('10-K', '10-Q', '8-K') GROUP BY accession_number)
 SELECT filing_date, count(success) AS n_total, count(*) FILTER (success) AS n_success,
-       count(*) FILTER (NOT success) AS n_failed, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
+       count(*) FILTER (NOT success) AS n_failed,
+       coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
 FROM days LEFT JOIN batches USING (filing_date) LEFT JOIN copies USING (accession_number)
 GROUP BY filing_date
 """
@@ -37,7 +39,8 @@ wanted AS (
     SELECT {accession_number("accession_text")} AS accession_number, count(*) AS n_lines
     FROM wanted_accessions GROUP BY ALL)
 SELECT accession_number, n_lines,
-       CASE success WHEN true THEN 'copied' WHEN false THEN 'failed' ELSE 'not_indexed' END AS status,
+       CASE success WHEN true THEN 'copied' WHEN false THEN 'failed'
+           ELSE 'not_indexed' END AS status,
        CASE WHEN success IS NOT NULL THEN {OBJECT_NAME} END AS object_key, size_bytes, sha256
 FROM wanted LEFT JOIN copies USING (accession_number) WHERE accession_number IS NOT NULL
 """
@@ -76,7 +79,8 @@ ending AS (
     WHERE NOT EXISTS (FROM selected WHERE due_pass = pass)
        OR NOT EXISTS (FROM selected WHERE due_pass IS NULL OR due_pass > pass))
 SELECT accession_number, coalesce(due_pass <= last_pass, false) AS success,
-       if(success, due_pass, last_pass) AS last_round, if(success, needed, 4 * last_pass) AS attempts,
+       if(success, due_pass, last_pass) AS last_round,
+       if(success, needed, 4 * last_pass) AS attempts,
        CASE WHEN success THEN source_bytes END AS size_bytes
 FROM (SELECT *, (FROM ending) AS last_pass FROM selected)
 """
@@ -87,7 +91,8 @@ decided AS (
     SELECT accession_number, 'filings/' || {OBJECT_NAME} AS wanted_key, source_bytes, source_md5,
            held.size_bytes AS held_bytes, held.digest AS held_digest,
            CASE WHEN held_bytes IS NOT NULL
-                 AND (held_bytes <> source_bytes OR held_digest <> source_md5) IS NOT TRUE THEN 'kept'
+                 AND (held_bytes <> source_bytes OR held_digest <> source_md5) IS NOT TRUE
+                     THEN 'kept'
                 WHEN NOT success THEN 'failed'
                 WHEN held_bytes IS NULL THEN 'added' ELSE 'replaced' END AS action
     FROM copies LEFT JOIN source USING (accession_number)

@@ -9,12 +9,13 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.functions.accessions import ARCHIVE_URL, object_name
+from filingferry.functions.accessions import ARCHIVE_URL, accession_of_name, object_name
 from filingferry.functions.keys import url_key
-from filingferry.tasks import Concurrency
+from filingferry.functions.numbers import sum_or_zero
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused, Transport, transport_for
 from filingferry.stores import Download
+from filingferry.tasks import Concurrency
 
 # The two names under which the bucket of filing documents is known.
 SOURCE_NAMES = ("filings_sgml_r2", "sec_filings_sgml_r2")
@@ -84,31 +85,39 @@ class ArchiveSource:
     ):
         check_source_name(name)
         self.base_url = base_url
-        refusals = F.col("fail_first") if "fail_first" in objects.columns else F.lit(0)
-        self._objects = objects.select(
-            object_name(F.col("accession_number")).alias("_name"),
-            F.col("payload").alias("_payload"),
-            F.col("content_type").alias("_content_type"),
-            refusals.alias("_refusals"),
-        )
+        self._objects = objects
 
     def request(self, manifest: DataFrame, concurrency: Concurrency) -> Requests:
         """Join the manifest with the payloads, which are shuffled only once.
 
         A manifest that is measured to be small is broadcast, so that only the payloads that it
         names leave the scan. A large one is joined by shuffle and copied where the join ends.
+        Either way, the scan skips the parts of the table outside the manifest's range of numbers.
         """
         wanted = materialize(manifest.withColumn("_name", url_key(F.col("url"))), "manifest")
-        size = wanted.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        is_small = (size or 0) <= self.max_broadcast_bytes
-
-        found = self._objects.join(wanted.hint("broadcast" if is_small else "merge"), "_name")
-        absent = wanted.join(self._objects.select("_name"), "_name", "left_anti")
+        number = accession_of_name(F.col("_name"))
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        size, low, high = wanted.agg(sum_or_zero(row_bytes), F.min(number), F.max(number)).first()
+        is_small = size <= self.max_broadcast_bytes
+
+        objects = self._objects_between(low, high)
+        found = objects.join(wanted.hint("broadcast" if is_small else "merge"), "_name")
+        absent = wanted.join(objects.select("_name"), "_name", "left_anti")
         rows = found.unionByName(absent, allowMissingColumns=True).drop("_name")
         if is_small or concurrency.max_workers is not None:
             rows = concurrency.spread(rows, "url")
         return Requests(rows, _serve_row, ("_payload", "_content_type", "_refusals"))
 
+    def _objects_between(self, low: int | None, high: int | None) -> DataFrame:
+        number = F.col("accession_number")
+        refusals = F.col("fail_first") if "fail_first" in self._objects.columns else F.lit(0)
+        return self._objects.where(number.between(low, high)).select(
+            object_name(number).alias("_name"),
+            F.col("payload").alias("_payload"),
+            F.col("content_type").alias("_content_type"),
+            F.zeroifnull(refusals).alias("_refusals"),
+        )
+
 
 def _serve_row(row: Mapping[str, Any], request_no: int) -> AbstractContextManager[Download]:
     payload = row["_payload"]

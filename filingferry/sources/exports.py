@@ -113,7 +113,9 @@ def _parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         with_json_object(lines, F.col("line"), "record")
         .withColumns({f.column: f.from_json(v) for f, v in zip(fields, values, strict=True)})
-        .withColumn("reason", _first_fault(record.isNull(), fields, [is_missing(v) for v in values]))
+        .withColumn(
+            "reason", _first_fault(record.isNull(), fields, [is_missing(v) for v in values])
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system, with the credentials that Spark has."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,3 +50,13 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove that same one after the block."""
+        own = self._resolve(f"{label}-{uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._files.delete(own, True)

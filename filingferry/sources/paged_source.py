@@ -4,7 +4,6 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
-from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,13 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from filingferry.sources.paging import (
-    DEFAULT_PAGE_SIZE,
-    DEFAULT_SLICES,
-    encode_filters,
-    follow_pages,
-    slice_filters,
-)
+from filingferry.sources.paging import DEFAULT_PAGE_SIZE, Filters, encode_filters, follow_pages
 from filingferry.sources.service import PagedService, WebService
 
 
@@ -73,11 +66,10 @@ def read_pages(
     spark: SparkSession,
     service: PagedService,
     table: str,
-    filters: Mapping[str, Any],
+    slices: Sequence[Filters],
     page_size: int = DEFAULT_PAGE_SIZE,
-    n_slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """:class:`PagedSource` for keyword filters and any service object."""
+    """:class:`PagedSource` for slices of keyword filters and any service object."""
     name = f"{PagedSource.name()}_{uuid4().hex}"
 
     class BoundSource(PagedSource):
@@ -89,5 +81,5 @@ def read_pages(
             return service
 
     spark.dataSource.register(BoundSource)
-    slices = [encode_filters(part) for part in slice_filters(filters, n_slices)]
-    return spark.read.load(format=name, table=table, slices=json.dumps(slices), page_size=page_size)
+    encoded = json.dumps([encode_filters(filters) for filters in slices])
+    return spark.read.load(format=name, table=table, slices=encoded, page_size=page_size)

@@ -5,13 +5,14 @@ into *slices* instead, disjoint parts of one filter that are paged independently
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import batched, pairwise
 from math import ceil
 from typing import Any
 
+from filingferry.functions.fields import WHOLE_KINDS, Field
 from filingferry.functions.filters import LIST_TYPES, active_filters
 from filingferry.sources.service import PagedService
 
@@ -44,19 +45,23 @@ def encode_filters(filters: Filters) -> dict[str, str]:
     return params
 
 
-def slice_filters(filters: Filters, n_slices: int, split_by: str | None = None) -> list[Filters]:
+def divisible_fields(fields: Iterable[Field] | None) -> list[str]:
+    """The fields that hold dates or integers, so that no value can fall between two slices."""
+    return [field.name for field in fields or () if field.kind in ("date", *WHOLE_KINDS)]
+
+
+def slice_filters(filters: Filters, n_slices: int, divisible: Collection[str]) -> list[Filters]:
     """Up to ``n_slices`` sets of filters whose results are disjoint and together are the whole.
 
-    The filter that is divided is ``split_by``, or else the one that divides best: a list, or a
-    closed range of dates or integers. An empty list or reversed range leaves nothing to ask.
+    Of the filters on ``divisible`` fields, the list or closed range that gives most parts is
+    divided. An empty list or reversed range leaves nothing to ask.
     """
     filters = active_filters(filters)
-    if split_by is not None and split_by not in filters:
-        raise ValueError(f"split_by must name one of the filters, not {split_by}")
     parts = {name: _divide(value, n_slices) for name, value in filters.items()}
     if not all(parts.values()):
         return []
-    name = split_by or max(parts, key=lambda candidate: len(parts[candidate]), default=None)
+    candidates = [name for name in parts if name in divisible]
+    name = max(candidates, key=lambda candidate: len(parts[candidate]), default=None)
     return [filters] if name is None else [filters | {name: part} for part in parts[name]]
 
 

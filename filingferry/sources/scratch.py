@@ -3,6 +3,9 @@
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from filingferry.sources.tables import save_table
 
 _log = logging.getLogger(__name__)
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,9 +40,22 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     Later steps neither repeat the work, which matters when it copies files or costs money, nor
     lose it with an executor. They also see its true size when Spark picks a join.
     """
+    if parent := _short_lived.get():
+        return save_table(rows, f"{parent}/{label}-{uuid4().hex}")
     return save_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the tables that are materialized in a block end with it, so a stream piles up none."""
+    with Folder(spark, _shared_folder(spark)).temporary_subfolder("filingferry/batch") as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
 def set_aside(rows: DataFrame, label: str) -> str:
     """Save rows that need someone's attention as a new table; log and return where it is."""
     path = scratch_folder(rows.sparkSession, label)

@@ -33,7 +33,7 @@ class DatasetService(Protocol):
 
 
 class WebService:
-    """A service at ``base_url`` that offers tables as ``<table>`` and tickets as ``dataset/...``."""
+    """A service with tables at ``<base_url>/<table>`` and tickets under ``<base_url>/dataset``."""
 
     def __init__(
         self, base_url: str, api_key: str | None = None, transport: Transport | None = None

@@ -1,6 +1,7 @@
 """Parquet tables that jobs update in place, all at once or not at all."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 from filingferry.sources.folders import Folder
 from filingferry.tasks import task_count
 
-_COMMITS = "_commits"
 _WRITE_COLUMN = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MANY_PARTITIONS = 64
@@ -22,6 +22,10 @@ _MANY_PARTITIONS = 64
 Notes = Mapping[str, Any]
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 class StoredTable:
     """A Parquet table whose current folders are named by its latest commit file.
 
@@ -36,6 +40,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._last_seen: dict[str, Any] = {}
         self._partition_by = self._latest().get("partition_by", partition_by)
 
     def exists(self) -> bool:
@@ -44,7 +49,7 @@ class StoredTable:
 
     def notes(self) -> dict[str, Any]:
         """The notes of all commits so far; the latest of each name."""
-        return self._latest().get("notes", {})
+        return dict(self._latest().get("notes", {}))
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -126,8 +131,18 @@ class StoredTable:
         ]
 
     def _latest(self) -> dict[str, Any]:
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        """Versions count up without gaps, so a search finds the last without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        known, step = self._last_seen.get("version", 0), 1
+        while not is_unused(known + step):
+            step *= 2
+        if step > 1:
+            newest = known + bisect_left(range(known + 1, known + step), True, key=is_unused)
+            self._last_seen = json.loads(self._folder.read_text(_commit_file(newest)))
+        return self._last_seen
 
     def _partition_names(self, values: Iterable[Any]) -> set[str]:
         return {f"{self._partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
@@ -156,7 +171,7 @@ class StoredTable:
         earlier = {} if replaced is None else previous.get("writes", {})
         writes = {name: folders for name, folders in earlier.items() if name not in replaced}
         for name in self._partitions_written(write):
-            writes.setdefault(name, []).append(write)
+            writes[name] = [*writes.get(name, ()), write]
         commit = {
             "version": previous.get("version", 0) + 1,
             "schema": rows.schema.toNullable().jsonValue(),
@@ -164,4 +179,4 @@ class StoredTable:
             "writes": writes,
             "notes": {**previous.get("notes", {}), **(notes or {})},
         }
-        self._folder.create_text(f"{_COMMITS}/{commit['version']:012d}.json", json.dumps(commit))
+        self._folder.create_text(_commit_file(commit["version"]), json.dumps(commit))

@@ -40,7 +40,9 @@ class ArrowStore(ObjectStore):
     def put_chunk(self, key: str, upload_id: str, chunk_no: int, offset: int, data: bytes) -> None:
         self._publish(f".{upload_id}.chunks/{chunk_no}", [data])
 
-    def commit_upload(self, key: str, upload_id: str, n_chunks: int, provenance: Provenance) -> None:
+    def commit_upload(
+        self, key: str, upload_id: str, n_chunks: int, provenance: Provenance
+    ) -> None:
         chunks = (f".{upload_id}.chunks/{number}" for number in range(1, n_chunks + 1))
         self.put(key, (block for chunk in chunks for block in self._read(chunk)), provenance)
         self.abort_upload(key, upload_id)

@@ -83,7 +83,9 @@ class ObjectStore(ABC):
         """Stage one chunk, numbered from 1. Staging it again is harmless."""
 
     @abstractmethod
-    def commit_upload(self, key: str, upload_id: str, n_chunks: int, provenance: Provenance) -> None:
+    def commit_upload(
+        self, key: str, upload_id: str, n_chunks: int, provenance: Provenance
+    ) -> None:
         """Publish the staged chunks as one object."""
 
     @abstractmethod
@@ -122,4 +124,6 @@ def optional_module(name: str, extra: str) -> ModuleType:
     try:
         return import_module(name)
     except ImportError as error:
-        raise ImportError(f"{name} is missing; install filingferry[{extra}] on all nodes") from error
+        raise ImportError(
+            f"{name} is missing; install filingferry[{extra}] on all nodes"
+        ) from error

@@ -58,7 +58,9 @@ class GcsStore(BucketStore):
     def put_chunk(self, key: str, upload_id: str, chunk_no: int, offset: int, data: bytes) -> None:
         self._blob(f"{self._staging(upload_id)}/{chunk_no}").upload_from_string(data)
 
-    def commit_upload(self, key: str, upload_id: str, n_chunks: int, provenance: Provenance) -> None:
+    def commit_upload(
+        self, key: str, upload_id: str, n_chunks: int, provenance: Provenance
+    ) -> None:
         staging = self._staging(upload_id)
         pieces = [self._blob(f"{staging}/{number}") for number in range(1, n_chunks + 1)]
         while len(pieces) > _MAX_COMPOSED:

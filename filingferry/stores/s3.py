@@ -57,7 +57,9 @@ class S3Store(BucketStore):
         upload = self._address(key) | {"UploadId": upload_id}
         self._client.upload_part(**upload, PartNumber=chunk_no, Body=data)
 
-    def commit_upload(self, key: str, upload_id: str, n_chunks: int, provenance: Provenance) -> None:
+    def commit_upload(
+        self, key: str, upload_id: str, n_chunks: int, provenance: Provenance
+    ) -> None:
         upload = self._address(key) | {"UploadId": upload_id}
         pages = self._client.get_paginator("list_parts").paginate(**upload)
         parts = [

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filingferry.sources.scratch import materialize
+from filingferry.sources.scratch import materialize, short_lived_scratch
 from filingferry.sources.stored_table import Notes, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -69,11 +69,12 @@ class StreamJob(ABC):
         return StoredTable(spark, f"{self.workspace}/results", self.partition_by)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is skipped must be computed, or its state would not be saved.
-        changes = materialize(batch, "batch")
         table = self._table(batch.sparkSession)
-        if batch_id > table.notes().get("batch_id", -1):
-            self.apply(changes, table, {"batch_id": batch_id})
+        with short_lived_scratch(batch.sparkSession):
+            # Even a batch that is skipped must be computed, or its state would not be saved.
+            changes = materialize(batch, "changes")
+            if batch_id > table.notes().get("batch_id", -1):
+                self.apply(changes, table, {"batch_id": batch_id})
 
 
 @contextmanager

@@ -62,13 +62,14 @@ class FailureWindows(StreamJob):
 
         def add_up(windows: DataFrame) -> DataFrame:
             grouped = windows.groupBy("provider", "window_start", self.partition_by)
-            return grouped.agg(*(F.sum(name).alias(name) for name in counts)).withColumn("alert", alert)
+            totals = grouped.agg(*(F.sum(name).alias(name) for name in counts))
+            return totals.withColumn("alert", alert)
 
         table.merge(materialize(additions.withColumn("alert", alert)), add_up, notes)
 
 
 class FailureBursts(StreamJob):
-    """Groups each job's transient failures into bursts, in which none is over ``gap`` from the next.
+    """Groups each job's transient failures into bursts, which end at a pause over ``gap``.
 
     Spark's session windows close for good once a watermark passes. Here a new failure is a burst
     of its own that is merged with the stored bursts near it, so a late one can still join two.
@@ -161,7 +162,8 @@ class CopyLag(StreamJob):
         first, finished = F.col("first_indexed_at"), F.col("finished_at")
         copies = StoredTable(changes.sparkSession, f"{self.workspace}/copies", self.partition_by)
         # Only minimums are taken from the copies, so appending a batch twice does no harm.
-        copies.append(self._by_month(changes.select("accession_number", finished).dropna(), finished))
+        new_copies = changes.select("accession_number", finished).dropna()
+        copies.append(self._by_month(new_copies, finished))
 
         listed, earlier = changes.select("accession_number", first), None
         if table.exists():

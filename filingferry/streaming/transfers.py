@@ -42,7 +42,7 @@ class IncrementalTransfer(StreamJob):
 
 
 class DatasetMirror(StreamJob):
-    """Follows the exports and keeps each catalog dataset's latest as ``<prefix>/<key>.download``."""
+    """Follows the exports and keeps each known dataset's latest as ``<prefix>/<key>.download``."""
 
     def __init__(
         self,
@@ -77,7 +77,7 @@ class DatasetMirror(StreamJob):
             prefixed_key(self._prefix, fallback_filename(F.col("dataset"))).alias("object_key"),
             dataset_locator(F.col("title")).alias("source_url"),
         )
-        objects = write_objects(newer, self._destination, self._settings).dropDuplicates(version)
+        objects = write_objects(newer, self._destination, self._settings)
         if table.exists():
-            objects = objects.union(table.read().select(objects.columns).join(objects, version, "anti"))
-        table.replace(latest.join(objects, version), notes=notes)
+            objects = objects.union(table.read().select(objects.columns))
+        table.replace(latest.join(objects.dropDuplicates(version), version), notes=notes)

@@ -38,7 +38,9 @@ def _some(rng, values, most=3):
 
 def _spelling(rng):
     padded = f"{rng.choice(ACCESSIONS):018d}"
-    good = [padded, str(int(padded)), f"{padded[:10]}-{padded[10:12]}-{padded[12:]}", f"\t-{padded} "]
+    good = [
+        padded, str(int(padded)), f"{padded[:10]}-{padded[10:12]}-{padded[12:]}", f"\t-{padded} "
+    ]
     return rng.choice(good * 6 + [None, "", "1.0", "1 2", "9223372036854775808", "١٢", "77"])
 
 
@@ -48,7 +50,9 @@ def _payload(number):
 
 def _url(rng, among=len(ACCESSIONS)):
     name = document_name(rng.choice(ACCESSIONS[:among]))
-    return rng.choice([f"https://archive.example/{name}{end}" for end in URL_ENDS] + ["", "https://h"])
+    return rng.choice(
+        [f"https://archive.example/{name}{end}" for end in URL_ENDS] + ["", "https://h"]
+    )
 
 
 def _filings(rng):
@@ -84,16 +88,21 @@ def _listing(rng):
         row(f"{folder}{document_name(number)}", provider, number)
         for number in [*ACCESSIONS, 77]
         for provider in ("s3", "gcs")
-        for folder, share in (("filings/", 0.6), ("filings/old/", 0.1), ("Filings/", 0.1), ("", 0.1))
+        for folder, share in (
+            ("filings/", 0.6), ("filings/old/", 0.1), ("Filings/", 0.1), ("", 0.1)
+        )
         if rng.random() < share
     ]
 
 
 def _jobs(rng):
+    def any_dates():
+        return rng.choice([_some(rng, DAY_TEXTS), None])
+
     def row(job_id):
         kind = rng.choice([None, None, "day", "list", "range", "range", "range", "month"])
         count = {"day": 1, "range": 2}.get(kind) if rng.random() < 0.9 else None
-        dates = rng.choices(DAY_TEXTS, k=count) if count else rng.choice([_some(rng, DAY_TEXTS), None])
+        dates = rng.choices(DAY_TEXTS, k=count) if count else any_dates()
         by_filters = {
             "cik": rng.choice([None, rng.choice(FILERS)]),
             "submission_types": rng.choice([None, _some(rng, FORMS, 5)]),
@@ -104,7 +113,9 @@ def _jobs(rng):
         return {
             "job_id": job_id,
             "submitted_at": at(days=rng.choice([-200, -185, 0])),
-            "source_bucket": rng.choice(["filings_sgml_r2", "sec_filings_sgml_r2"] * 6 + ["x", None]),
+            "source_bucket": rng.choice(
+                ["filings_sgml_r2", "sec_filings_sgml_r2"] * 6 + ["x", None]
+            ),
             "provider": rng.choice(["s3", "gcs"]),
             "key_prefix": rng.choice(PREFIXES),
             "force_daily": rng.choice([True, False, None]),
@@ -140,7 +151,9 @@ def _lookups(rng):
     def one_filter():
         name, kind = rng.choice(list(values)), rng.choice(["scalar", "list", "range"])
         count = {"scalar": 1, "range": 2}.get(kind, rng.randint(0, 4))
-        vals = [None if kind == "range" and rng.random() < 0.3 else values[name]() for _ in range(count)]
+        vals = [
+            None if kind == "range" and rng.random() < 0.3 else values[name]() for _ in range(count)
+        ]
         sound = {"field_name": name, "kind": kind, "vals": vals}
         faults = [{"kind": "none"}, {"kind": None}, {"vals": None}, {"field_name": "page"}]
         return rng.choice([sound] * 40 + [sound | fault for fault in faults] + [None])
@@ -181,10 +194,14 @@ def _pages(rng):
 
     def row(reply_id):
         records = [record() for _ in range(rng.choice([0, 1, 3, 70]))]
-        data = rng.choice([records, {"data": records}] * 12 + [None, {"data": None}, {"a": 1}, "[]"])
+        data = rng.choice(
+            [records, {"data": records}] * 12 + [None, {"data": None}, {"a": 1}, "[]"]
+        )
         page = rng.randint(1, 4)
         more = rng.choice([True, 1, "no"] * (5 - page) + [False, 0, "", None])
-        body = _envelope(rng, data, hasMore=more, currentPageRecords=rng.choice([7, "7", 7.0, None]))
+        body = _envelope(
+            rng, data, hasMore=more, currentPageRecords=rng.choice([7, "7", 7.0, None])
+        )
         received = at(days=rng.choice([0, 0, 31]), seconds=rng.choice([-1, 0, 1]))
         query = rng.choice([0] * 10 + [500, *range(1, 20)])
         return reply_id, query, rng.choice([1, 1, 2, 3]), page, at(-5), received, body
@@ -193,13 +210,16 @@ def _pages(rng):
 
 
 def _tickets(rng):
-    paths = ["a%2Fb%2520c.bin", "a+b%2Bc", "100%25", "%zz%", "&path=z", "dir/", "..%252Fx", "%FFa", "%00"]
+    paths = [
+        "a%2Fb%2520c.bin", "a+b%2Bc", "100%25", "%zz%", "&path=z", "dir/", "..%252Fx", "%FFa", "%00"
+    ]
 
     def row(ticket_id):
         url = rng.choice([f"https://h/d?subpath=x&path={path}#top" for path in paths] + ["", 5])
         size = rng.choice([0, 0.1, 0.125, 0.375, 0.09765625, 1, -1, 5120.5, "1", None])
         body = _envelope(rng, {"download_url": url, "size_gb": size})
-        link = rng.randrange(7), rng.choice([200] * 4 + [403, None]), rng.choice([None] * 9 + [0, 10**9])
+        statuses, breaks = [200] * 4 + [403, None], [None] * 9 + [0, 10**9]
+        link = rng.randrange(7), rng.choice(statuses), rng.choice(breaks)
         return ticket_id, rng.randrange(45), rng.choice([1, 2]), at(rng.choice([0, 1])), body, *link
 
     return _with_repeats(rng, [row(ticket_id) for ticket_id in range(120)])
@@ -223,7 +243,9 @@ TABLES = {
     "lookup_requests": _lookups,
     "api_pages": _pages,
     "dataset_catalog": lambda rng: [("a", "a b/c~d*e"), ("b", "5% + Ü?")],
-    "dataset_files": lambda rng: [(i, "abc"[i % 3], at(i // 6), None, b"z" * i**6) for i in range(9)],
+    "dataset_files": lambda rng: [
+        (i, "abc"[i % 3], at(i // 6), None, b"z" * i**6) for i in range(9)
+    ],
     "dataset_requests": _dataset_requests,
     "dataset_tickets": _tickets,
 }

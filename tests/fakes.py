@@ -147,7 +147,8 @@ class FakeWeb(requests.adapters.BaseAdapter):
             return _response(404, b'{"success": false, "error": "No such thing"}')
         data = self._files[path]
         headers = {"Accept-Ranges": "bytes", "Content-Type": "text/plain"}
-        headers |= {"Content-Range": f"bytes */{len(data)}"} if span else {"Content-Length": len(data)}
+        size = len(data)
+        headers |= {"Content-Range": f"bytes */{size}"} if span else {"Content-Length": size}
         sent = _in_range(data[:-1] if path in self._cut else data, span)
         return _response(206 if span else 200, sent, headers)
 

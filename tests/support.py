@@ -105,7 +105,9 @@ def files_in(folder):
 
 
 def json_lines(folder):
-    lines = (line for path in Path(folder).rglob("*.json") for line in path.read_text().splitlines())
+    lines = (
+        line for path in Path(folder).rglob("*.json") for line in path.read_text().splitlines()
+    )
     return [json.loads(line) for line in lines]
 
 

@@ -13,7 +13,13 @@ from tests.support import assert_matches_sql, bag, document_name, files_in, repl
 @pytest.fixture
 def ferry(spark, tmp_path):
     records = [
-        {"accessionNumber": n, "cik": 7, "submissionType": form, "filingDate": f"202{n}-06-01", "containsXBRL": 1}
+        {
+            "accessionNumber": n,
+            "cik": 7,
+            "submissionType": form,
+            "filingDate": f"202{n}-06-01",
+            "containsXBRL": 1,
+        }
         for n, form in enumerate(["10-K", "10-Q", "10-K", "10-K", "10-K"])
     ]
     ticket = reply({"download_url": f"{FakeWeb.base_url}/export?path=x%2Findex.parquet"}, charge=1)
@@ -24,12 +30,18 @@ def ferry(spark, tmp_path):
         files={"export": b"PAR1"} | {document_name(n): b"text" for n in range(5)},
     )
     transport = WebTransport(connect=web.connect)
-    return Ferry(spark, None, WebService(web.base_url, None, transport), UrlSource(web.base_url, transport))
+    return Ferry(
+        spark, None, WebService(web.base_url, None, transport), UrlSource(web.base_url, transport)
+    )
 
 
 def test_querying_the_service(ferry):
     rows = ferry.query_database(
-        "sec-filings-lookup", cik=7, submissionType="10-K", filingDate=("2024-01-01", "2024-12-31"), containsXBRL=1
+        "sec-filings-lookup",
+        cik=7,
+        submissionType="10-K",
+        filingDate=("2024-01-01", "2024-12-31"),
+        containsXBRL=1,
     )
     assert bag(rows, "accession_number") == bag([(4,)])
 
@@ -59,25 +71,38 @@ def test_transfers_check_their_arguments(ferry, tmp_path):
 
 def test_standard_datasets(ferry, tmp_path):
     assert ferry.download_dataset("sec_accessions", f"{tmp_path}/bucket").size_bytes == 4
-    report = ferry.datasets_transfer(["sec_accessions", "sec_documents_table"], f"{tmp_path}/bucket", prefix="p")
+    report = ferry.datasets_transfer(
+        ["sec_accessions", "sec_documents_table"], f"{tmp_path}/bucket", prefix="p"
+    )
     assert (report.n_success, report.n_failed) == (1, 1)
     assert files_in(tmp_path / "bucket") == {"index.parquet": b"PAR1", "p/index.parquet": b"PAR1"}
 
 
 def test_command_line_filters():
-    assert [filter_value(text) for text in ("a", "a,b", "1..2", "..2")] == ["a", ["a", "b"], ("1", "2"), (None, "2")]
+    assert [filter_value(text) for text in ("a", "a,b", "1..2", "..2")] == [
+        "a", ["a", "b"], ("1", "2"), (None, "2")
+    ]
 
 
 def test_the_query_command(spark, lake, tmp_path):
-    filters = ["cik=9000001", "submissionType=10-K", "filing_date=2024-01-01..2024-12-31", "contains_xbrl=1"]
+    filters = [
+        "cik=9000001",
+        "submissionType=10-K",
+        "filing_date=2024-01-01..2024-12-31",
+        "contains_xbrl=1",
+    ]
     assert main(["--lake", lake, "query", "filings", *filters, "--output", f"{tmp_path}/out"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), lake, lookups_sql.TABLE_QUERY)
 
 
 def test_the_transfer_command_reports_failures_in_its_status(spark, lake, tmp_path):
     filters = ["--cik=9000001", "--submission-type=10-K", "--filing-date=2001-01-01..2024-01-01"]
-    assert main(["--lake", lake, "transfer", str(tmp_path), *filters, "--one-batch", "--retry-errors=0"]) == 1
-    _, expected = run_sql(lake, f"SELECT accession_number FROM ({transfers_sql.BUCKET_TRANSFER}) WHERE attempts = 1")
+    assert main(
+        ["--lake", lake, "transfer", str(tmp_path), *filters, "--one-batch", "--retry-errors=0"]
+    ) == 1
+    _, expected = run_sql(
+        lake, f"SELECT accession_number FROM ({transfers_sql.BUCKET_TRANSFER}) WHERE attempts = 1"
+    )
     assert set(files_in(tmp_path)) == {document_name(number) for (number,) in expected}
 
 

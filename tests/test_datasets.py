@@ -28,7 +28,9 @@ def ticket(file, name):
 
 def route(spark, tmp_path, tickets):
     tickets = {f"dataset/All {key}": bodies for key, bodies in tickets.items()}
-    web = FakeWeb(tmp_path / "calls", tickets=tickets, files={"good": DATA, "cut": DATA}, cut=["cut"])
+    web = FakeWeb(
+        tmp_path / "calls", tickets=tickets, files={"good": DATA, "cut": DATA}, cut=["cut"]
+    )
     service = WebService(web.base_url, transport=WebTransport(connect=web.connect))
     catalog = dataset_catalog(spark, {key: f"All {key}" for key in "abcd"})
     return DatasetTransfer(service, catalog, f"{tmp_path}/bucket", IN_CHUNKS, f"{tmp_path}/errors")
@@ -36,7 +38,9 @@ def route(spark, tmp_path, tickets):
 
 def test_each_retry_gets_a_fresh_link_but_keeps_the_key(spark, tmp_path):
     tickets = {
-        "a": [ticket("expired", "first.bin"), ticket("cut", "second.bin"), ticket("good", "third.bin")],
+        "a": [
+            ticket("expired", "first.bin"), ticket("cut", "second.bin"), ticket("good", "third.bin")
+        ],
         "b": [ticket("cut", "b.bin")] * 4,
         "c": [ticket("expired", "c.bin"), json.dumps({"success": False, "error": "No credit"})],
         "d": [ticket("good", "..%252Fx")],
@@ -59,9 +63,12 @@ def test_each_retry_gets_a_fresh_link_but_keeps_the_key(spark, tmp_path):
 
 
 def test_a_single_download_reports_its_cost_or_raises(spark, tmp_path):
-    transfer = route(spark, tmp_path, {"a": [ticket("good", "")] * 2, "b": [ticket("cut", "b.bin")]})
+    transfer = route(
+        spark, tmp_path, {"a": [ticket("good", "")] * 2, "b": [ticket("cut", "b.bin")]}
+    )
     result = transfer.download("a")
-    assert (result.object_key, result.total_charge, result.remaining_balance) == ("a.download", 1.5, 7)
+    assert result.object_key == "a.download"
+    assert (result.total_charge, result.remaining_balance) == (1.5, 7)
     assert transfer.download("a", "my/copy.bin").declared_bytes == 107374182
     with pytest.raises(OSError, match="Received"):
         transfer.download("b")
@@ -92,4 +99,5 @@ def test_only_large_files_travel_in_chunks_and_a_commit_may_be_retried(spark, tm
     assert files_in(tmp_path / "bucket") == files
     expected = [(name, True, sha256(data).hexdigest()) for name, data in files.items()]
     assert bag(results, "object_key", "success", "sha256") == bag(expected)
-    assert bag(call["path"] for call in web.calls() if call["range"]) == {"101": 3, "120": 3, "250": 5}
+    range_requests = bag(call["path"] for call in web.calls() if call["range"])
+    assert range_requests == {"101": 3, "120": 3, "250": 5}

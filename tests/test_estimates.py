@@ -45,7 +45,9 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, large_lake):
 
 
 def test_the_key_filter_is_small_and_misses_nothing(spark, tmp_path):
-    keys = spark.range(400_000).withColumn("object_key", F.format_string("filings/%018d.sgml", "id"))
+    keys = spark.range(400_000).withColumn(
+        "object_key", F.format_string("filings/%018d.sgml", "id")
+    )
     words = save_table(key_filter(keys.where("id < 300000")), f"{tmp_path}/filter")
     assert sum(file.stat().st_size for file in Path(tmp_path).rglob("*.parquet")) <= 4 * 300_000
     hits = maybe_listed(keys, words).where("maybe_mirrored")
@@ -59,9 +61,13 @@ def test_an_empty_mirror_holds_nothing(spark):
 
 
 def test_membership_of_the_wanted_filings(spark, lake):
-    held = {row["object_key"] for row in lake_rows(lake, "mirror_listing") if row["provider"] == "s3"}
+    held = {
+        row["object_key"] for row in lake_rows(lake, "mirror_listing") if row["provider"] == "s3"
+    }
     answers = mirror.approx_mirror_membership(spark, lake).collect()
-    outcomes = Counter((f"filings/{document_name(number)}" in held, maybe) for number, maybe in answers)
+    outcomes = Counter(
+        (f"filings/{document_name(number)}" in held, maybe) for number, maybe in answers
+    )
     assert outcomes[True, False] == 0 < outcomes[True, True]
     assert outcomes[False, True] <= 0.02 * (outcomes[False, True] + outcomes[False, False]) + 5
 

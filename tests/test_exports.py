@@ -17,7 +17,9 @@ from tests.support import bag, filing, frame
 
 HEADER = "accession,cik,form,filed,filer_name"
 GOOD_LINES = {
-    '0-1,7,10-K,2024-01-02,"Kel, ""Nord"" Ltd."': (1, 7, "10-K", date(2024, 1, 2), 'Kel, "Nord" Ltd.'),
+    '0-1,7,10-K,2024-01-02,"Kel, ""Nord"" Ltd."': (
+        1, 7, "10-K", date(2024, 1, 2), 'Kel, "Nord" Ltd.'
+    ),
     '" 2 ",007,"",, Société\\ ': (2, 7, None, None, " Société\\ "),
     "3,7,4,,": (3, 7, "4", None, None),
 }
@@ -52,7 +54,9 @@ def test_every_line_is_read_once_wherever_splits_fall(spark, exports, split_byte
     for i, content in enumerate(contents):
         (exports / str(i)).write_bytes(content)
     rows = [(i, f"{exports}/{i}", len(content)) for i, content in enumerate(contents)]
-    found, damaged = read_lines(frame(spark, "file_id long, url string, size_bytes long", rows), None, split_bytes)
+    found, damaged = read_lines(
+        frame(spark, "file_id long, url string, size_bytes long", rows), None, split_bytes
+    )
     assert damaged.isEmpty()
     expected = [(i, line == "first", line) for i in (0, 1) for line in [*lines, "last"]]
     assert bag(found.where("line <> ''")) == bag(expected)
@@ -92,15 +96,25 @@ def test_a_load_that_stopped_is_done_again(spark, exports, tmp_path, monkeypatch
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_restated_facts_win_in_any_order_of_merging(spark, exports, tmp_path, order):
     def fact(concept, amount, **other):
-        fields = {"accession": "0-1", "concept": concept, "period_end": "2023-12-31", "amount": amount}
+        fields = {
+            "accession": "0-1", "concept": concept, "period_end": "2023-12-31", "amount": amount
+        }
         return json.dumps(fields | other)
 
-    bad = [fact("d", "1"), fact("d", 1e18), fact(None, 1), fact("d", 1, accession=1), fact("d", 1) + "x"]
+    bad = [
+        fact("d", "1"),
+        fact("d", 1e18),
+        fact(None, 1),
+        fact("d", 1, accession=1),
+        fact("d", 1) + "x",
+    ]
     files = [
         [fact("a", 5), fact("b", 5), fact("c", -1.005), fact("c", None), *bad],
         [fact("a", None), fact("b", 1), fact("b", 2), fact("B", 1e3)],
     ]
-    table = DatasetTable(spark, ExportBinding("facts", str(exports), "jsonl", REPORTED_FACT_FIELDS), str(tmp_path))
+    table = DatasetTable(
+        spark, ExportBinding("facts", str(exports), "jsonl", REPORTED_FACT_FIELDS), str(tmp_path)
+    )
     for i in order:
         (exports / str(i)).write_text("\ufeff" + "\n".join(files[i]))
         os.utime(exports / str(i), (1000 * i, 1000 * i))
@@ -119,4 +133,6 @@ def test_links_are_checked_against_the_index(spark, exports, tmp_path):
     counts = reconcile_links(binding, binding.list_files(spark), filings, str(tmp_path))
     assert bag(counts.drop("file_id")) == bag([(4, 1, 2, 1), (0, 0, 0, 0)])
     mismatches = StoredTable(spark, f"{tmp_path}/mismatches").read()
-    assert bag(mismatches, "accession_number", "finding") == bag([(1, "different"), (2, "unindexed")])
+    assert bag(mismatches, "accession_number", "finding") == bag(
+        [(1, "different"), (2, "unindexed")]
+    )

@@ -19,7 +19,9 @@ SPELLINGS = {
     "32019324000123": (32019324000123, "000032019324000123", "0000320193-24-000123", "int"),
     "0": (0, "000000000000000000", "0000000000-00-000000", "int"),
     "\t-5\r\n": (5, "000000000000000005", "0000000000-00-000005", "dash"),
-    "1234567890123456789": (1234567890123456789, "1234567890123456789", "1234567890-12-3456789", "int"),
+    "1234567890123456789": (
+        1234567890123456789, "1234567890123456789", "1234567890-12-3456789", "int"
+    ),
     "9223372036854775808": (None, None, None, "int"),
     "12–34": (None, None, None, "int"),
     "1.0": (None, None, None, "int"),

@@ -81,7 +81,9 @@ def test_accessions_are_found_in_any_spelling(filings):
     assert numbers(lookup_filings(filings, accession_number=("0-3", None))) == [3, 4]
 
 
-@pytest.mark.parametrize("other", [{"cik": 0}, {"submission_type": []}, {"filing_date": "2024-01-01"}])
+@pytest.mark.parametrize(
+    "other", [{"cik": 0}, {"submission_type": []}, {"filing_date": "2024-01-01"}]
+)
 def test_accessions_exclude_other_filters(filings, other):
     with pytest.raises(ValueError, match="can't be combined"):
         lookup_filings(filings, accession_number=[1], **other)

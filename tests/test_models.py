@@ -21,7 +21,8 @@ def test_sizes(spark, lake):
     _, known = run_sql(
         lake,
         f"""WITH {ACCESSIONS}, {SOURCE} SELECT accession_number, source_bytes, year(filing_date)
-            FROM accessions LEFT JOIN source USING (accession_number) WHERE filing_date IS NOT NULL""",
+            FROM accessions LEFT JOIN source USING (accession_number)
+            WHERE filing_date IS NOT NULL""",
     )
     predicted = dict(forecasts.object_size_model(spark, lake).collect())
     assert set(predicted) == {number for number, _, year in known if year >= 2024}
@@ -36,15 +37,20 @@ def test_failures(spark, large_lake):
     rows = forecasts.transfer_failure_model(spark, large_lake).collect()
     failed = np.array([row.failure_probability for row in rows if row.failed])
     passed = np.sort([row.failure_probability for row in rows if not row.failed])
-    beaten = (np.searchsorted(passed, failed, "left") + np.searchsorted(passed, failed, "right")) / 2
+    beaten = (
+        np.searchsorted(passed, failed, "left") + np.searchsorted(passed, failed, "right")
+    ) / 2
     assert beaten.mean() / len(passed) >= 0.6
-    assert mean(row.failure_probability for row in rows) == pytest.approx(len(failed) / len(rows), abs=0.05)
+    assert mean(row.failure_probability for row in rows) == pytest.approx(
+        len(failed) / len(rows), abs=0.05
+    )
 
 
 def test_durations(spark, lake):
     _, [(usual,)] = run_sql(
         lake,
-        f"""WITH {ATTEMPTS} SELECT median(epoch_us(finished_at) - epoch_us(started_at)) FROM attempts
+        f"""WITH {ATTEMPTS}
+            SELECT median(epoch_us(finished_at) - epoch_us(started_at)) FROM attempts
             WHERE success AND finished_at > started_at AND started_at < '2024-11-01'""",
     )
     rows = forecasts.transfer_duration_model(spark, lake).collect()
@@ -53,7 +59,9 @@ def test_durations(spark, lake):
 
 
 def test_volumes(spark, lake):
-    _, days = run_sql(lake, f"WITH {ACCESSIONS} SELECT filing_date, count(*) FROM accessions GROUP BY 1")
+    _, days = run_sql(
+        lake, f"WITH {ACCESSIONS} SELECT filing_date, count(*) FROM accessions GROUP BY 1"
+    )
     volumes, start = dict(days), date(2024, 10, 1)
     usual = mean(volumes.get(start - timedelta(back), 0) for back in range(1, 366))
     rows = forecasts.daily_volume_forecast(spark, lake).collect()
@@ -65,10 +73,14 @@ def test_volumes(spark, lake):
 
 def test_the_forecast_ignores_its_own_period(spark):
     start = date(2024, 3, 1)
-    rows = [filing(i, day=start + timedelta(i - 900)) for i in range(0, 930, 3)] + [filing(1, day=None)]
+    rows = [filing(i, day=start + timedelta(i - 900)) for i in range(0, 930, 3)]
+    rows.append(filing(1, day=None))
     past = [row for row in rows if row[3] and row[3] < start]
     with_future, without, unknown = (
-        bag(forecast_volumes(frame(spark, "filings", some), start, date(2024, 3, 9)).rows, "predicted")
+        bag(
+            forecast_volumes(frame(spark, "filings", some), start, date(2024, 3, 9)).rows,
+            "predicted",
+        )
         for some in (rows, past, [])
     )
     assert with_future == without
@@ -77,7 +89,9 @@ def test_the_forecast_ignores_its_own_period(spark):
 
 def test_odd_filings_get_a_size_that_ignores_their_own(spark, tmp_path):
     past = [filing(i, form="AB"[i % 2], day=date(2023, 1, 1)) for i in range(20)]
-    new = [filing(20, form="B"), filing(21, form=None, xbrl=None), filing(22, form="?", day=date.max)]
+    new = [
+        filing(20, form="B"), filing(21, form=None, xbrl=None), filing(22, form="?", day=date.max)
+    ]
     sizes = [(i, 1000 * (i % 2)) for i in range(20)] + [(20, 10**9)]
     predictions = predict_sizes(
         frame(spark, "filings", [*past, *new, filing(23, day=None)]),
@@ -107,10 +121,17 @@ def test_attempts_of_unknown_jobs_are_scored(spark, tmp_path, predict, n_past):
 
 def test_planted_abuse_is_flagged_and_a_busy_account_is_not(spark):
     rng = random.Random(4)
-    usual = [(a, day) for a, size in ((1, 3), (2, 60)) for day in range(40) for _ in range(rng.randint(size, 2 * size))]
+    usual = [
+        (a, day)
+        for a, size in ((1, 3), (2, 60))
+        for day in range(40)
+        for _ in range(rng.randint(size, 2 * size))
+    ]
     asked = usual + [(1, 10)] * 80 + [(3, 5)] * 2
     lookups = [(i, account, at(days=day), None, []) for i, (account, day) in enumerate(asked)]
-    pages = [(i, i, 1, 1, at(), at(days=i), rng.choice([reply(charge=0.001), None])) for i in range(40)]
+    pages = [
+        (i, i, 1, 1, at(), at(days=i), rng.choice([reply(charge=0.001), None])) for i in range(40)
+    ]
     body = reply({"download_url": "u"}, charge=0.5)
     tickets = [(i, i, 2, at(days=20), body, None, None, None) for i in range(30)] * 2
     usage = daily_usage(

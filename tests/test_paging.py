@@ -7,12 +7,12 @@ import pytest
 import requests
 from pyspark.errors import SparkRuntimeException
 
-from filingferry import StoredTable, WebService, query_service
+from filingferry import Field, StoredTable, WebService, query_service
 from filingferry.jobs.paged_query import ingest_pages, scan_service
 from filingferry.operators.replies import field_profile, read_replies
 from filingferry.operators.tickets import resolve_datasets
 from filingferry.sources.catalog import dataset_catalog
-from filingferry.sources.paging import encode_filters, slice_filters
+from filingferry.sources.paging import divisible_fields, encode_filters, slice_filters
 from filingferry.sources.transports import WebTransport
 from tests.fakes import FakeWeb
 from tests.support import at, bag, frame, reply
@@ -41,28 +41,49 @@ def log(spark, *pages):
 
 
 def test_filters_become_request_parameters():
-    filters = {"a": 0, "b": None, "c": [1, "x"], "d": [], "e": (date(2024, 1, 5), None), "quiet": True}
+    filters = {
+        "a": 0, "b": None, "c": [1, "x"], "d": [], "e": (date(2024, 1, 5), None), "quiet": True
+    }
     assert encode_filters(filters) == {"a": "0", "c": "1,x", "d": "", "e_START": "2024-01-05"}
 
 
-def test_slices_are_disjoint_and_whole():
-    assert slice_filters({}, 4) == [{}]
-    assert slice_filters({"a": (1, None), "b": "x"}, 4) == [{"a": (1, None), "b": "x"}]
-    assert slice_filters({"a": (1, 10)}, 3) == [{"a": (1, 3)}, {"a": (4, 6)}, {"a": (7, 10)}]
-    assert slice_filters({"a": [7, 8, "007"]}, 4) == [{"a": [7, "007"]}, {"a": [8]}]
-    assert slice_filters({"a": [], "b": 1}, 4) == slice_filters({"a": (2, 1)}, 4) == []
+@pytest.mark.parametrize(
+    ("value", "parts"),
+    [
+        ((1, 10), [(1, 3), (4, 6), (7, 10)]),
+        ((1, None), [(1, None)]),
+        ([7, 8, "007"], [[7, "007"], [8]]),
+        ("x", ["x"]),
+        ([], []),
+        ((2, 1), []),
+    ],
+)
+def test_slices_are_disjoint_and_whole(value, parts):
+    assert slice_filters({"a": value, "b": 1}, 3, ["a"]) == [{"a": part, "b": 1} for part in parts]
+
+
+def test_a_range_that_may_hold_fractions_is_not_sliced():
+    divisible = divisible_fields([Field("amount", "amount", "double"), Field("n", "n", "int")])
+    assert slice_filters({"amount": (1, 10)}, 3, divisible) == [{"amount": (1, 10)}]
+    assert slice_filters({}, 3, divisible) == [{}]
 
 
 @pytest.mark.parametrize("page_size", [1, 7, 25_000])
 def test_the_rows_do_not_depend_on_the_page_size(spark, service, web, page_size):
     filters = {"cik": [0, 2], "filingDate": ("2024-01-02", "2024-01-08")}
     result = query_service(spark, service, "index", filters, page_size=page_size, n_slices=3)
-    expected = [(r["accessionNumber"],) for r in RECORDS if r["cik"] != 1 and r["filingDate"][-1] not in "19"]
-    assert bag(result.rows, "accession_number") == bag(result.rows, "accession_number") == bag(expected)
+    expected = [
+        (r["accessionNumber"],)
+        for r in RECORDS
+        if r["cik"] != 1 and r["filingDate"][-1] not in "19"
+    ]
+    for _ in range(2):
+        assert bag(result.rows, "accession_number") == bag(expected)
     calls = web.calls()
     assert (result.n_records, result.n_pages) == (len(expected), len(calls))
     assert result.total_charge == Decimal("0.25") * len(calls)
-    assert {(call["params"]["cik"], call["params"]["api_key"]) for call in calls} == {("0,2", "made-up-key")}
+    sent = {(call["params"]["cik"], call["params"]["api_key"]) for call in calls}
+    assert sent == {("0,2", "made-up-key")}
 
 
 def test_a_long_slice_is_shared_among_tasks(spark, service, web):
@@ -120,20 +141,28 @@ def test_strict_modes_fail_on_the_first_fault(spark):
 
 def test_of_a_repeated_member_the_last_counts(spark):
     pages = log(spark, (1, 1, '{"success":0,"success":1,"data":[{"a":1,"a":"x","A":null}]}'))
-    assert bag(field_profile(pages), "field_name", "json_type") == bag([("a", "string"), ("A", "null")])
+    assert bag(field_profile(pages), "field_name", "json_type") == bag(
+        [("a", "string"), ("A", "null")]
+    )
 
 
 def test_amounts_keep_every_digit(spark):
-    body = reply(charge="X", balance="Y").replace('"X"', "620e-6").replace('"Y"', "1234567890.12345678")
+    body = reply(charge="X", balance="Y")
+    body = body.replace('"X"', "620e-6").replace('"Y"', "1234567890.12345678")
     found = read_replies(log(spark, (1, 1, body))).first()
-    assert (found.total_charge, found.remaining_balance) == (Decimal("0.00062"), Decimal("1234567890.12345678"))
+    assert (found.total_charge, found.remaining_balance) == (
+        Decimal("0.00062"), Decimal("1234567890.12345678")
+    )
 
 
 def test_ingesting_again_adds_only_newly_complete_queries(spark, tmp_path):
-    pages = [(1, 1, reply([{"cik": 1}])), (2, 1, reply([{"cik": 2}], has_more=True)), (2, 2, "<html>")]
+    pages = [
+        (1, 1, reply([{"cik": 1}])), (2, 1, reply([{"cik": 2}], has_more=True)), (2, 2, "<html>")
+    ]
     assert bag(ingest_pages(log(spark, *pages), str(tmp_path)), "cik") == bag([(1,)])
     assert bag(StoredTable(spark, f"{tmp_path}/incomplete").read()) == bag([(2, "failed_page", 2)])
-    assert bag(StoredTable(spark, f"{tmp_path}/quarantine").read(), "status") == bag([("unreadable",)])
+    quarantine = StoredTable(spark, f"{tmp_path}/quarantine").read()
+    assert bag(quarantine, "status") == bag([("unreadable",)])
 
     pages.append((2, 2, reply([{"cik": 3}])))
     assert bag(ingest_pages(log(spark, *pages), str(tmp_path)), "cik") == bag([(1,), (2,), (3,)])

@@ -78,7 +78,11 @@ def test_running_values_cross_block_borders(spark, skewed):
 def test_long_chains_and_large_stars_are_connected(spark):
     ids = random.Random(2).sample(range(-500, 500), 400)
     chain, star, ring = ids[:250], ids[250:390], ids[390:]
-    links = [*pairwise(chain), *((star[0], other) for other in star[1:]), *pairwise(ring + ring[:1])]
-    found = connected_roots(frame(spark, "child long, parent long", [(max(p), min(p)) for p in links]))
+    links = [
+        *pairwise(chain), *((star[0], other) for other in star[1:]), *pairwise(ring + ring[:1])
+    ]
+    found = connected_roots(
+        frame(spark, "child long, parent long", [(max(p), min(p)) for p in links])
+    )
     expected = [(i, min(group)) for group in (chain, star, ring) for i in group if i != min(group)]
     assert bag(found) == bag(expected)

@@ -1,7 +1,9 @@
 """Tables that are updated in place, and the shared scratch folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from filingferry import StoredTable
 from filingferry.jobs.index_tables import CurrentIndex, publish_index
 from filingferry.operators.index import index_as_of, version_history
-from filingferry.sources.scratch import scratch_folder
+from filingferry.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support import at, bag, files_in, filing, frame
 
 SCHEMA = "key string, part int, value int"
@@ -52,6 +54,23 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "x")
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    before = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        files = [Path(urlsplit(file).path) for file in materialize(before).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert materialize(before).count() == 3
+
+
+def test_a_reader_finds_the_latest_of_many_commits(spark, tmp_path):
+    writer, old_reader = (StoredTable(spark, str(tmp_path)) for _ in range(2))
+    for version in range(1, 10):
+        writer.replace(spark.range(0), notes={"version": version})
+        assert StoredTable(spark, str(tmp_path)).notes() == {"version": version}
+    assert old_reader.notes() == {"version": 9}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -76,7 +95,9 @@ def test_an_index_of_the_wrong_shape_is_not_published(spark, tmp_path):
 
 
 def test_the_current_index_goes_on_where_it_stopped(spark, tmp_path):
-    june, july, august = filing(1, indexed=at(-1)), filing(2), filing(1, form=None, indexed=at(days=31))
+    june, july, august = filing(1, indexed=at(-1)), filing(2), filing(
+        1, form=None, indexed=at(days=31)
+    )
     index, start = CurrentIndex(spark, str(tmp_path)), date(2024, 7, 1)
 
     def catch_up(*rows):

@@ -16,13 +16,14 @@ ORIGIN = Provenance.now(None, "https://archive.example/a.sgml")
 def stored(request, tmp_path, monkeypatch):
     """A store, and a function that lists all that it holds apart from provenance."""
     if request.param in ("s3", "gcs"):
-        client, kind = (FakeS3Client(), S3Store) if request.param == "s3" else (FakeGcsClient(), GcsStore)
+        clouds = {"s3": (FakeS3Client(), S3Store), "gcs": (FakeGcsClient(), GcsStore)}
+        client, kind = clouds[request.param]
         monkeypatch.setattr(kind, "buffer_bytes", 4)
         return kind("bucket", connect=lambda: client), client.contents
     if request.param == "bare folder":
         for feature in ("O_TMPFILE", "setxattr", "getxattr"):
             monkeypatch.delattr(os, feature, raising=False)
-    store = ArrowStore(tmp_path.as_uri()) if request.param == "arrow" else FolderStore(str(tmp_path))
+    store = (ArrowStore if request.param == "arrow" else FolderStore)(str(tmp_path))
     return store, lambda: {k: v for k, v in files_in(tmp_path).items() if "_provenance" not in k}
 
 

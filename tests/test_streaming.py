@@ -43,7 +43,9 @@ def deliver(spark, tmp_path, monkeypatch):
                 apply(*batch)
                 raise InterruptedError("lost")
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="lost"
+            ):
                 patch.setattr(job, "apply", apply_and_die)
                 job.catch_up(*streams)
         return job.catch_up(*streams)
@@ -66,8 +68,12 @@ def test_a_filing_is_copied_once_when_it_is_first_listed(deliver, tmp_path):
     job = IncrementalTransfer(transfer, submission_type="10-K")
 
     deliver(job, filings=[filing(1), filing(1, cik=2), filing(2), filing(3, form="4")], crash=True)
-    results = deliver(job, filings=[filing(1), filing(2), filing(3, indexed=at(days=-999)), filing(4)])
-    assert bag(results, "accession_number", "success") == bag([(n, n % 2 == 1) for n in (1, 2, 3, 4)])
+    results = deliver(
+        job, filings=[filing(1), filing(2), filing(3, indexed=at(days=-999)), filing(4)]
+    )
+    assert bag(results, "accession_number", "success") == bag(
+        [(n, n % 2 == 1) for n in (1, 2, 3, 4)]
+    )
     assert [len(web.calls(document_name(n))) for n in (1, 2, 3, 4)] == [1, 4, 1, 4]
     assert len(json_lines(tmp_path / "job" / "errors")) == 2
 
@@ -100,7 +106,9 @@ def test_an_older_export_never_replaces_a_newer_one(spark, deliver, tmp_path):
     latest = deliver(job, dataset_files=[(9, "a", at(-1), None, b"old"), (5, "b", at(), None, b"")])
     assert files_in(tmp_path / "bucket") == {"latest/a.download": b"new", "latest/b.download": b""}
     assert (tmp_path / "bucket/latest/a.download").stat().st_mtime_ns == written.st_mtime_ns
-    assert bag(latest, "dataset", "file_id", "n_files", "size_bytes") == bag([("a", 2, 2, 3), ("b", 5, 2, 0)])
+    assert bag(latest, "dataset", "file_id", "n_files", "size_bytes") == bag(
+        [("a", 2, 2, 3), ("b", 5, 2, 0)]
+    )
 
 
 def test_late_attempts_correct_their_windows(spark, deliver, tmp_path):
@@ -108,7 +116,9 @@ def test_late_attempts_correct_their_windows(spark, deliver, tmp_path):
     failures = [attempt(1, at()), attempt(2, at(899))]
     windows = deliver(job, transfer_attempts=failures, crash=True)
     assert bag(windows, "alert") == bag([(True,)] * 4)
-    windows = deliver(job, transfer_attempts=[*failures, attempt(3, at(-1), True), attempt(4, at(-1), True)])
+    windows = deliver(
+        job, transfer_attempts=[*failures, attempt(3, at(-1), True), attempt(4, at(-1), True)]
+    )
     corrected = [(None, at(minutes=m), 4, 2, 20, False) for m in (-45, -30, -15)]
     edges = [(None, at(minutes=-60), 2, 0, 20, False), (None, at(), 2, 2, 0, True)]
     assert bag(windows) == bag(corrected + edges)
@@ -116,10 +126,16 @@ def test_late_attempts_correct_their_windows(spark, deliver, tmp_path):
 
 def test_a_late_failure_joins_two_bursts_across_a_month_end(deliver, as_if_large, tmp_path):
     job = FailureBursts(f"{tmp_path}/job")
-    first = [attempt(1, at(-3), status=429), attempt(2, at(3), status=None), attempt(3, at(6.000001))]
+    first = [
+        attempt(1, at(-3), status=429), attempt(2, at(3), status=None), attempt(3, at(6.000001))
+    ]
     ignored = [attempt(4, at(), status=404), attempt(5, at(), success=True)]
-    assert deliver(job, transfer_attempts=[*first, *ignored, attempt(6, at(), job_id=2)]).count() == 4
-    bursts = deliver(job, transfer_attempts=[*first, attempt(7, at()), attempt(8, at(1))], crash=True)
+    assert deliver(
+        job, transfer_attempts=[*first, *ignored, attempt(6, at(), job_id=2)]
+    ).count() == 4
+    bursts = deliver(
+        job, transfer_attempts=[*first, attempt(7, at()), attempt(8, at(1))], crash=True
+    )
     assert bag(bursts) == bag(
         [(1, at(-3), at(3), 4, 1), (1, at(6.000001), at(6.000001), 1, 0), (2, at(), at(), 1, 0)]
     )
@@ -131,7 +147,9 @@ def test_copy_lags_follow_whichever_side_comes_late(deliver, tmp_path):
 
     job = CopyLag(f"{tmp_path}/job", since=date(2024, 7, 1))
     listed = [filing(1, indexed=at(days=40)), filing(2), filing(3), filing(5)]
-    deliver(job, filings=listed, transfer_attempts=[copy(1, 1), copy(1, 961), copy(4, 750)], crash=True)
+    deliver(
+        job, filings=listed, transfer_attempts=[copy(1, 1), copy(1, 961), copy(4, 750)], crash=True
+    )
     late = [filing(1), filing(2, indexed=at(-1)), filing(4, indexed=at(hours=740))]
     lags = deliver(job, filings=late, transfer_attempts=[copy(2, 1), copy(3, 72), copy(5, 72.001)])
     hour = 3600 * 10**6

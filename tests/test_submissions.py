@@ -12,8 +12,22 @@ from tests.support import bag, frame, lake_rows
 # Lines from which deliberately damaged submissions are made up.
 LINES = [
     *[b"<DOCUMENT>", b"</DOCUMENT>", b"<TEXT>", b"</TEXT>"] * 3,
-    *[b"<TYPE> 4 ", b"<TYPE>", b"<FILENAME>\xc3\xa9\xff\x85", b"</DOCUMENT> ", b"x<TEXT>", b"<TEXT>\r"],
-    *[b"<ACCESSION-NUMBER>0-1", b"<ACCESSION-NUMBER>x", b"", b"\xe2", b"\xf0\x9f", b"caf\xc3\xa9\r.\x00"],
+    *[
+        b"<TYPE> 4 ",
+        b"<TYPE>",
+        b"<FILENAME>\xc3\xa9\xff\x85",
+        b"</DOCUMENT> ",
+        b"x<TEXT>",
+        b"<TEXT>\r",
+    ],
+    *[
+        b"<ACCESSION-NUMBER>0-1",
+        b"<ACCESSION-NUMBER>x",
+        b"",
+        b"\xe2",
+        b"\xf0\x9f",
+        b"caf\xc3\xa9\r.\x00",
+    ],
 ]
 
 
@@ -46,7 +60,8 @@ def integrity(objects):
             "wrong_accession": header != number,
         }
         verdict = next((name for name, applies in faults.items() if applies), "ok")
-        yield number, verdict, header, len(payload), payload.decode(errors="ignore").encode() == payload
+        is_utf8 = payload.decode(errors="ignore").encode() == payload
+        yield number, verdict, header, len(payload), is_utf8
 
 
 def until(lines, tag):
@@ -66,7 +81,8 @@ def documents(objects):
                 text = until(block[len(head) + 1 :], b"</TEXT>")
                 names = tag_value(head, b"<TYPE>"), tag_value(head, b"<FILENAME>")
                 count, block = count + 1, None
-                yield row["accession_number"], count, *names, len(text), sum(map(len, text)), b"\n".join(text)
+                sizes = len(text), sum(map(len, text))
+                yield row["accession_number"], count, *names, *sizes, b"\n".join(text)
 
 
 def test_integrity_of_damaged_submissions(spark, made_up):
@@ -80,7 +96,9 @@ def test_documents_of_damaged_submissions(spark, made_up):
 def test_the_sample_lake(spark, lake):
     objects = lake_rows(lake, "filing_objects")
     assert bag(mirror.object_integrity(spark, lake)) == bag(integrity(objects))
-    assert bag(mirror.submission_documents(spark, lake)) == bag(row[:-1] for row in documents(objects))
+    assert bag(mirror.submission_documents(spark, lake)) == bag(
+        row[:-1] for row in documents(objects)
+    )
 
 
 def test_a_huge_submission_is_read_to_its_end(spark):

@@ -26,7 +26,9 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
 @pytest.fixture
 def filings(spark):
-    rows = [filing(n, day=MONDAY) for n in (1, 1, 2, 4)] + [filing(n, day=WEDNESDAY) for n in (1, 3, 5)]
+    rows = [filing(n, day=MONDAY) for n in (1, 1, 2, 4)] + [
+        filing(n, day=WEDNESDAY) for n in (1, 3, 5)
+    ]
     return frame(spark, "filings", rows)
 
 
@@ -64,7 +66,8 @@ def test_each_document_is_copied_once_with_retries(filings, objects, web, tmp_pa
     assert bag(report.results, "accession_number", "attempts", "http_status") == bag(
         [(1, 1, 200), (2, 1, 200), (3, 4, 200), (4, 4, 503), (5, 4, 404)]
     )
-    assert sorted(entry["error"] for entry in json_lines(tmp_path / "errors")) == ["HTTP 404", "HTTP 503"]
+    errors = json_lines(tmp_path / "errors")
+    assert sorted(entry["error"] for entry in errors) == ["HTTP 404", "HTTP 503"]
     origin = open_store(f"{tmp_path}/bucket").provenance(f"in/{document_name(1)}")
     assert origin.content_type == "text/plain"
     assert origin.source_url == f"{web.base_url}/{document_name(1)}"
@@ -98,14 +101,19 @@ def test_waits_double(monkeypatch):
 def test_a_worker_limit_bounds_the_tasks(spark, objects, web):
     manifest = spark.range(50).selectExpr("cast(id AS string) AS url")
     for source in (ArchiveSource(objects), UrlSource(web.base_url)):
-        assert source.request(manifest, CopySettings(max_workers=3)).rows.rdd.getNumPartitions() == 3
+        assert source.request(
+            manifest, CopySettings(max_workers=3)
+        ).rows.rdd.getNumPartitions() == 3
 
 
 def test_running_a_day_again_replaces_only_its_results(spark, filings, web, tmp_path):
     transfer = route(web, tmp_path)
     report = transfer.copy_matching(filings, filing_date=("2024-01-01", "2024-01-03"))
-    assert bag(report.by_day) == bag([(MONDAY, 3, 2, 1, 6), (TUESDAY, 0, 0, 0, 0), (WEDNESDAY, 2, 1, 1, 5)])
-    assert {entry["filing_date"] for entry in json_lines(tmp_path / "errors")} == {"2024-01-01", "2024-01-03"}
+    assert bag(report.by_day) == bag(
+        [(MONDAY, 3, 2, 1, 6), (TUESDAY, 0, 0, 0, 0), (WEDNESDAY, 2, 1, 1, 5)]
+    )
+    errors = json_lines(tmp_path / "errors")
+    assert {entry["filing_date"] for entry in errors} == {"2024-01-01", "2024-01-03"}
 
     transfer.copy_matching(filings, filing_date=["2024-01-01"])
     recorded = transfer.daily_results_table(spark).read()
@@ -120,12 +128,13 @@ def test_a_wanted_list_is_copied_and_its_bad_lines_kept(spark, filings, web, tmp
         [(1, 2, "copied"), (5, 1, "failed"), (9, 1, "not_indexed")]
     )
     assert not web.calls(document_name(9))
-    assert bag(StoredTable(spark, f"{tmp_path}/invalid_lines").read(), "line_id") == bag([(4,), (5,)])
+    invalid = StoredTable(spark, f"{tmp_path}/invalid_lines").read()
+    assert bag(invalid, "line_id") == bag([(4,), (5,)])
 
 
 def test_a_resumed_run_requests_nothing_that_was_recorded(spark, filings, web, tmp_path):
     transfer = route(web, tmp_path)
-    first = transfer.resume(filings, n_slices=3, max_slices=1)
+    first = transfer.resume(filings, n_slices=3, stop_after=1)
     assert 0 < first.n_total < 5
     assert transfer.resume(filings, n_slices=1).n_total == 5 - first.n_total
     assert transfer.resume(filings).n_total == 0
@@ -148,7 +157,9 @@ def test_error_files_of_both_layouts_are_retried(spark, web, tmp_path):
         return [{"success": False, "url": url, "error": '[\n"ü"'} for url in urls]
 
     old = tmp_path / "old errors"
-    assert write_error_file(frame(spark, "success boolean, url string, error string", entries(1, 5)), str(old))
+    assert write_error_file(
+        frame(spark, "success boolean, url string, error string", entries(1, 5)), str(old)
+    )
     (old / "indented.json").write_text(json.dumps(entries(1, 2), indent=2))
     (old / "compact.json").write_text(json.dumps(entries(1)))
     (old / "none.json").write_text("[]")
@@ -161,9 +172,13 @@ def test_error_files_of_both_layouts_are_retried(spark, web, tmp_path):
 
 def test_a_second_sync_copies_nothing(spark, filings, objects, tmp_path):
     def listed(number, size, provider="s3"):
-        return {"object_key": f"m/{document_name(number)}", "provider": provider, "size_bytes": size}
+        return {
+            "object_key": f"m/{document_name(number)}", "provider": provider, "size_bytes": size
+        }
 
-    listing = frame(spark, "mirror_listing", [listed(1, 6), listed(2, 9), listed(4, 9), listed(3, 9, "gcs")])
+    listing = frame(
+        spark, "mirror_listing", [listed(1, 6), listed(2, 9), listed(4, 9), listed(3, 9, "gcs")]
+    )
     transfer = route(ArchiveSource(objects), tmp_path, "m")
 
     def actions():
