@@ -5,7 +5,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from filingferry.sources.tables import save_table
 
 _log = logging.getLogger(__name__)
 
-_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+# The folder of each thread that is inside short_lived_scratch; every stream has its own thread.
+_short_lived: dict[int, str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,7 +41,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     Later steps neither repeat the work, which matters when it copies files or costs money, nor
     lose it with an executor. They also see its true size when Spark picks a join.
     """
-    if parent := _short_lived.get():
+    if parent := _short_lived.get(get_ident()):
         return save_table(rows, f"{parent}/{label}-{uuid4().hex}")
     return save_table(rows, scratch_folder(rows.sparkSession, label))
 
@@ -49,11 +50,11 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the tables that are materialized in a block end with it, so a stream piles up none."""
     with Folder(spark, _shared_folder(spark)).temporary_subfolder("filingferry/batch") as folder:
-        token = _short_lived.set(folder)
+        _short_lived[get_ident()] = folder
         try:
             yield
         finally:
-            _short_lived.reset(token)
+            del _short_lived[get_ident()]
 
 
 def set_aside(rows: DataFrame, label: str) -> str:
