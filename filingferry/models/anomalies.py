@@ -1,8 +1,10 @@
 """Finding days on which an account was used far more than is usual for it."""
 
+from collections.abc import Callable
 from functools import reduce
+from math import log1p
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from filingferry.functions.dates import utc_day
@@ -13,9 +15,11 @@ from filingferry.sources.scratch import materialize
 
 # Each daily measure, with the amount of it that counts as one unit of use.
 _UNITS = {"n_lookups": 1, "n_pages": 5, "n_downloads": 1, "total_charge": 0.02}
+_ONE_UNIT = log1p(1)
 
-# Scales a median absolute deviation to the standard deviation of normal data.
+# These scale a median absolute deviation and an upper decile to a normal standard deviation.
 _MAD_TO_SIGMA = 1.4826
+_DECILE_TO_SIGMA = 0.7803
 
 # The least spread that is assumed, so that a steady account isn't flagged for a small change.
 _MIN_SPREAD = 0.4
@@ -43,40 +47,61 @@ def daily_usage(lookups: DataFrame, pages: DataFrame, tickets: DataFrame) -> Dat
 def score_usage(usage: DataFrame, threshold: float = 3.5, min_days: int = 5) -> DataFrame:
     """Score each row of :func:`daily_usage` against what is usual for its account.
 
-    Usual is the median over the account's active days, and the spread is the median absolute
-    deviation, both on a log scale; the outliers themselves barely move either. An account with
-    fewer than ``min_days`` is judged against all accounts instead. ``score`` is the greatest excess
-    of any measure, in spreads, and ``top_measure`` names it. An anomaly's ``suspicion`` is a
-    ``runaway_script`` if lookups or pages stand out, and a ``leaked_key`` if downloads or cost do.
-    """
-    usage = materialize(usage, "usage")
-    levels = {
-        name: F.log1p(F.greatest(F.col(name) / unit, F.lit(0))) for name, unit in _UNITS.items()
-    }
-    overall = usage.agg(
-        *(F.percentile_approx(levels[name], 0.5).alias(name) for name in _UNITS)
-    ).first()
+    Measures are compared on a log scale, and only over the days on which they aren't zero, so an
+    occasional download is no surprise but an unusually large one is. Usual is the account's median
+    and the spread is its median absolute deviation, which outliers barely move; the spread is never
+    less than accounts show in general. An account with under ``min_days`` such days is judged
+    against all accounts.
 
-    # An account has at most one row per calendar day, so its window stays small.
-    account = Window.partitionBy("account_id")
-    is_known = F.count("*").over(account) >= min_days
-
-    def excess(name: str) -> Column:
-        usual = F.when(is_known, F.median(levels[name]).over(account)).otherwise(overall[name])
-        return levels[name] - usual
+    ``score`` is the greatest excess of any measure, in spreads, and ``top_measure`` names it. An
+    anomaly's ``suspicion`` is a ``runaway_script`` if lookups or pages stand out, and a
+    ``leaked_key`` if downloads or cost do.
+    """
+    excesses = _with_excesses(materialize(usage, "usage"), min_days)
+    deciles = _across_accounts(excesses, lambda name: F.col(f"excess_{name}"), 0.9, min_days)
 
     def scored(name: str) -> Column:
-        gap = F.col(f"excess_{name}")
-        spread = F.when(is_known, F.median(F.abs(gap)).over(account) * _MAD_TO_SIGMA)
-        score = gap / F.greatest(spread, F.lit(_MIN_SPREAD))
+        excess = F.col(f"excess_{name}")
+        own_spread = _own_median(F.abs(excess), min_days) * _MAD_TO_SIGMA
+        least_spread = max((deciles[name] or 0) * _DECILE_TO_SIGMA, _MIN_SPREAD)
+        score = excess / F.greatest(own_spread, F.lit(least_spread))
         return F.struct(score.alias("score"), F.lit(name).alias("top_measure"))
 
     is_anomaly = F.col("score") > threshold
     by_script = F.col("top_measure").isin("n_lookups", "n_pages")
     suspicion = F.when(is_anomaly, F.when(by_script, "runaway_script").otherwise("leaked_key"))
     return (
-        usage.withColumns({f"excess_{name}": excess(name) for name in _UNITS})
-        .withColumn("top", F.greatest(*map(scored, _UNITS)))
+        excesses.withColumn("top", F.greatest(*map(scored, _UNITS)))
         .select(*usage.columns, "top.*")
         .withColumns({"is_anomaly": is_anomaly, "suspicion": suspicion})
     )
+
+
+def _level(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.log1p(F.col(name) / _UNITS[name]))
+
+
+def _own_median(value: Column, min_days: int) -> Column:
+    """An account has at most one row per calendar day, so its window stays small."""
+    account = Window.partitionBy("account_id")
+    return F.when(F.count(value).over(account) >= min_days, F.median(value).over(account))
+
+
+def _across_accounts(
+    usage: DataFrame, value_of: Callable[[str], Column], share: float, min_days: int
+) -> Row:
+    """A quantile of each measure's value over all accounts; null where too few days have one."""
+
+    def quantile(value: Column) -> Column:
+        return F.when(F.count(value) >= min_days, F.percentile_approx(value, share))
+
+    return usage.agg(*(quantile(value_of(name)).alias(name) for name in _UNITS)).first()
+
+
+def _with_excesses(usage: DataFrame, min_days: int) -> DataFrame:
+    common = _across_accounts(usage, _level, 0.5, min_days)
+
+    def usual(name: str) -> Column:
+        return F.coalesce(_own_median(_level(name), min_days), F.lit(common[name] or _ONE_UNIT))
+
+    return usage.withColumns({f"excess_{name}": _level(name) - usual(name) for name in _UNITS})

@@ -1,6 +1,7 @@
 """Learning from the log of copies how likely one is to fail and how long it takes."""
 
 from datetime import date
+from math import tau
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +24,7 @@ from filingferry.sources.scratch import materialize
 
 # Sizes at which the curve of time over size may bend: latency rules below, bandwidth above.
 _SIZE_KNOTS = (100, 1_000, 10_000)
+_WAVES_PER_DAY = (1, 2)
 
 
 def _with_settings(attempts: DataFrame, jobs: DataFrame, *columns: str) -> DataFrame:
@@ -31,16 +33,22 @@ def _with_settings(attempts: DataFrame, jobs: DataFrame, *columns: str) -> DataF
 
 
 def _circumstances() -> dict[str, Column]:
-    """What is known about any copy before it starts."""
+    """What is known about any copy before it starts.
+
+    The time of day enters as smooth waves. A job's copies share one hour, so a weight for each
+    hour would mostly learn the luck of single jobs.
+    """
+    angle = utc_hour(F.col("started_at")) * (tau / 24)
     return {
         "provider": F.coalesce("provider", F.lit("unknown")),
-        "hour": utc_hour(F.col("started_at")).cast("string"),
+        **{f"hour_sin_{n}": F.sin(angle * n) for n in _WAVES_PER_DAY},
+        **{f"hour_cos_{n}": F.cos(angle * n) for n in _WAVES_PER_DAY},
         "log_workers": F.log2(F.greatest(worker_limit(), F.lit(1))),
     }
 
 
 def predict_failures(
-    attempts: DataFrame, jobs: DataFrame, cutoff: date, model_path: str
+    attempts: DataFrame, jobs: DataFrame, cutoff: date, workspace: str
 ) -> Predictions:
     """The ``failure_probability`` of the first attempts since ``cutoff``, learned from the past.
 
@@ -58,7 +66,7 @@ def predict_failures(
     # Equal examples become one weighted row, so the iterations of the fit never read the log.
     weighted = with_prior(training, [0.0, 1.0]).groupBy(*features, "label").count()
     estimator = LogisticRegression(regParam=0.005, tol=1e-4, weightCol="count")
-    model = fit_and_save(materialize(weighted), features, estimator, model_path)
+    model = fit_and_save(materialize(weighted), features, estimator, workspace)
     scored = model.transform(held_out)
     rows = scored.select(
         "attempt_id",
@@ -71,11 +79,11 @@ def predict_failures(
         F.avg("failure_probability").alias("mean_probability"),
     ).first()
     area = BinaryClassificationEvaluator().evaluate(scored) if quality.n_rows else None
-    return reported("failure", rows, {**quality.asDict(), "area_under_roc": area})
+    return reported(rows, {**quality.asDict(), "area_under_roc": area}, workspace)
 
 
 def predict_durations(
-    attempts: DataFrame, jobs: DataFrame, cutoff: date, model_path: str
+    attempts: DataFrame, jobs: DataFrame, cutoff: date, workspace: str
 ) -> Predictions:
     """``predicted_micros`` for the successful copies since ``cutoff``, learned from the past."""
     duration = micros_between(F.col("started_at"), F.col("finished_at"))
@@ -93,8 +101,8 @@ def predict_durations(
         F.col("started_at") < utc_midnight(cutoff),
         *("attempt_id", "actual_micros"),
     )
-    scored, quality = fit_log_scale(training, held_out, features, model_path)
+    scored, quality = fit_log_scale(training, held_out, features, workspace)
     rows = scored.select(
         "attempt_id", "actual_micros", F.exp("prediction").alias("predicted_micros")
     )
-    return reported("duration", rows, quality)
+    return reported(rows, quality, workspace)

@@ -10,7 +10,7 @@ from filingferry.operators.index import current_accessions
 
 
 def predict_sizes(
-    filings: DataFrame, sizes: DataFrame, cutoff: date, model_path: str
+    filings: DataFrame, sizes: DataFrame, cutoff: date, workspace: str
 ) -> Predictions:
     """Learn from the filings dated before ``cutoff``, and give later ones ``predicted_bytes``."""
     form = F.upper(F.trim(F.coalesce("submission_type", F.lit(""))))
@@ -28,6 +28,6 @@ def predict_sizes(
         F.col("filing_date") < cutoff,
         "accession_number",
     )
-    scored, quality = fit_log_scale(training, held_out, features, model_path)
+    scored, quality = fit_log_scale(training, held_out, features, workspace)
     rows = scored.select("accession_number", F.expm1("prediction").alias("predicted_bytes"))
-    return reported("document size", rows, quality)
+    return reported(rows, quality, workspace)

@@ -1,5 +1,6 @@
 """Fitting a model on the past, saving it, and judging the saved copy on held-out rows."""
 
+import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingferry.sources.folders import Folder
 from filingferry.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -26,9 +28,11 @@ class Predictions:
     quality: Mapping[str, float | None]
 
 
-def reported(name: str, rows: DataFrame, quality: Mapping[str, float | None]) -> Predictions:
-    """Log a model's held-out quality and return it with the rows."""
-    _log.info("Held-out quality of the %s model: %s", name, dict(quality))
+def reported(rows: DataFrame, quality: Mapping[str, float | None], workspace: str) -> Predictions:
+    """Log a model's held-out quality, save it as ``<workspace>/quality.json``, and return both."""
+    report = json.dumps(quality)
+    Folder(rows.sparkSession, workspace).create_text("quality.json", report)
+    _log.info("Held-out quality of %s: %s", workspace, report)
     return Predictions(rows, quality)
 
 
@@ -53,18 +57,18 @@ def with_prior(training: DataFrame, labels: Sequence[float]) -> DataFrame:
 
 
 def fit_and_save(
-    training: DataFrame, features: Iterable[str], estimator: Estimator, model_path: str
+    training: DataFrame, features: Iterable[str], estimator: Estimator, workspace: str
 ) -> PipelineModel:
-    """Fit a model, save it, and return it as it is loaded from ``model_path``."""
+    """Fit a model, save it, and return it as it is loaded from ``<workspace>/model``."""
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    Pipeline(stages=[hasher, estimator]).fit(training).save(model_path)
-    return PipelineModel.load(model_path)
+    Pipeline(stages=[hasher, estimator]).fit(training).save(f"{workspace}/model")
+    return PipelineModel.load(f"{workspace}/model")
 
 
 def fit_log_scale(
-    training: DataFrame, held_out: DataFrame, features: Iterable[str], model_path: str
+    training: DataFrame, held_out: DataFrame, features: Iterable[str], workspace: str
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """Ridge regression of a logarithmic label, solved exactly in one pass over the rows.
 
@@ -79,7 +83,7 @@ def fit_log_scale(
         _log.warning("There are no past rows to learn from; all predictions are the least possible")
         training = with_prior(training, [0.0])
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    scored = fit_and_save(training, features, estimator, model_path).transform(held_out)
+    scored = fit_and_save(training, features, estimator, workspace).transform(held_out)
     in_range = F.least(F.greatest(prediction, F.lit(low)), F.lit(high))
     scored = scored.withColumn("prediction", in_range)
     return scored, absolute_errors(scored, label, prediction, F.lit(median))

@@ -20,7 +20,9 @@ _SMOOTHING_DAYS = 3
 _PRIOR_FILINGS = 1.0
 
 
-def forecast_volumes(filings: DataFrame, first_day: date, last_day: date) -> Predictions:
+def forecast_volumes(
+    filings: DataFrame, first_day: date, last_day: date, workspace: str
+) -> Predictions:
     """The ``predicted`` and ``actual`` filings of each day in a period, learned from the past.
 
     The forecast is the last year's mean, carried on at the growth of recent years, times a factor
@@ -49,7 +51,8 @@ def forecast_volumes(filings: DataFrame, first_day: date, last_day: date) -> Pre
         .join(volumes, "filing_date", "left")
         .select(day, F.zeroifnull(actual).alias("actual"), predicted.alias("predicted"))
     )
-    return reported("volume", rows, absolute_errors(rows, actual, F.col("predicted"), F.lit(level)))
+    quality = absolute_errors(rows, actual, F.col("predicted"), F.lit(level))
+    return reported(rows, quality, workspace)
 
 
 def _trend(history: DataFrame, first_day: date) -> tuple[float, float]:

@@ -36,7 +36,8 @@ def transfer_duration_model(spark: SparkSession, lake: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, lake: str) -> DataFrame:
     """The forecast filings of each day in the last quarter of 2024."""
     filings = load_table(spark, lake, "filings")
-    return forecast_volumes(filings, date(2024, 10, 1), date(2024, 12, 31)).rows
+    quarter = date(2024, 10, 1), date(2024, 12, 31)
+    return forecast_volumes(filings, *quarter, scratch_folder(spark, "forecast")).rows
 
 
 def usage_anomalies(spark: SparkSession, lake: str) -> DataFrame:

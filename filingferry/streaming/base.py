@@ -30,6 +30,7 @@ class StreamJob(ABC):
     """
 
     partition_by: str | None = None
+    has_state: bool = True
 
     def __init__(self, workspace: str):
         self.workspace = workspace
@@ -72,7 +73,7 @@ class StreamJob(ABC):
         table = self._table(batch.sparkSession)
         with short_lived_scratch(batch.sparkSession):
             # Even a batch that is skipped must be computed, or its state would not be saved.
-            changes = materialize(batch, "changes")
+            changes = materialize(batch, "changes") if self.has_state else batch
             if batch_id > table.notes().get("batch_id", -1):
                 self.apply(changes, table, {"batch_id": batch_id})
 

@@ -44,6 +44,8 @@ class IncrementalTransfer(StreamJob):
 class DatasetMirror(StreamJob):
     """Follows the exports and keeps each known dataset's latest as ``<prefix>/<key>.download``."""
 
+    has_state = False
+
     def __init__(
         self,
         workspace: str,

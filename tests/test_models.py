@@ -1,5 +1,6 @@
 """The models beat their baselines on rows that they haven't seen."""
 
+import json
 import random
 from datetime import date, timedelta
 from math import isfinite, log, log1p
@@ -71,20 +72,17 @@ def test_volumes(spark, lake):
     assert error <= 0.85 * mean(abs(usual - actual) for _, actual, _ in rows)
 
 
-def test_the_forecast_ignores_its_own_period(spark):
+def test_the_forecast_ignores_its_own_period(spark, tmp_path):
     start = date(2024, 3, 1)
-    rows = [filing(i, day=start + timedelta(i - 900)) for i in range(0, 930, 3)]
-    rows.append(filing(1, day=None))
-    past = [row for row in rows if row[3] and row[3] < start]
-    with_future, without, unknown = (
-        bag(
-            forecast_volumes(frame(spark, "filings", some), start, date(2024, 3, 9)).rows,
-            "predicted",
-        )
-        for some in (rows, past, [])
-    )
-    assert with_future == without
-    assert unknown == bag([(0.0,)] * 9)
+
+    def predicted(rows):
+        filings, workspace = frame(spark, "filings", rows), f"{tmp_path}/{len(rows)}"
+        return bag(forecast_volumes(filings, start, date(2024, 3, 9), workspace).rows, "predicted")
+
+    past = [filing(i, day=start - timedelta(i)) for i in range(1, 900, 3)]
+    future = [filing(1000 + i, day=start + timedelta(i)) for i in range(30)]
+    assert predicted([*past, *future, filing(0, day=None)]) == predicted(past)
+    assert predicted([]) == bag([(0.0,)] * 9)
 
 
 def test_odd_filings_get_a_size_that_ignores_their_own(spark, tmp_path):
@@ -97,13 +95,14 @@ def test_odd_filings_get_a_size_that_ignores_their_own(spark, tmp_path):
         frame(spark, "filings", [*past, *new, filing(23, day=None)]),
         frame(spark, "accession_number long, size_bytes long", sizes),
         date(2024, 1, 1),
-        f"{tmp_path}/model",
+        str(tmp_path),
     )
     predicted = dict(predictions.rows.collect())
     assert set(predicted) == {20, 21, 22}
     assert predicted[20] == pytest.approx(1000, rel=0.05)
     assert all(0 <= size <= 1001 for size in predicted.values())
     assert predictions.quality["n_rows"] == 1
+    assert json.loads((tmp_path / "quality.json").read_text()) == predictions.quality
 
 
 @pytest.mark.parametrize("predict", [predict_failures, predict_durations])
@@ -114,7 +113,7 @@ def test_attempts_of_unknown_jobs_are_scored(spark, tmp_path, predict, n_past):
 
     attempts = [attempt(i, -9) for i in range(n_past)] + [attempt(7, 0)] * 2
     logs = frame(spark, "transfer_attempts", attempts), frame(spark, "transfer_jobs", [])
-    [(attempt_id, _, value)] = predict(*logs, date(2024, 7, 1), f"{tmp_path}/model").rows.collect()
+    [(attempt_id, _, value)] = predict(*logs, date(2024, 7, 1), str(tmp_path)).rows.collect()
     assert attempt_id == 7
     assert isfinite(value) and value >= 0
 
