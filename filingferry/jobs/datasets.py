@@ -28,8 +28,8 @@ _OPTIONS = {
 
 # What a request carries from one attempt to the next.
 _CARRIED = [
-    *("request_id", "dataset", "locator", "retry_errors", "folder"),
-    *("name", "declared", "attempts", "total_charge"),
+    "request_id", "dataset", "locator", "retry_errors", "folder",
+    "name", "declared", "attempts", "total_charge",
 ]
 
 
@@ -72,7 +72,7 @@ class DatasetTransfer:
         )
         is_known = F.col("error_text").isNull()
         unknown = resolved.where(~is_known).select(
-            *("request_id", "dataset", "attempts", "total_charge"),
+            "request_id", "dataset", "attempts", "total_charge",
             F.lit(False).alias("success"),
             F.lit("unknown_dataset").alias("status"),
             F.col("error_text").alias("error"),
@@ -126,7 +126,7 @@ class DatasetTransfer:
         link = F.col("link") if "link" in tickets.columns else url
         spent = (F.col("charged") + F.zeroifnull("total_charge")).cast(TOTAL_AMOUNT)
         files = tickets.withColumn("total_charge", spent).select(
-            *(*_CARRIED, "remaining_balance", "error_text"),
+            *_CARRIED, "remaining_balance", "error_text",
             F.when(has_ticket & is_safe_key(name), link).alias("link"),
             prefixed_key(F.col("folder"), name).alias("object_key"),
             without_tokens(url).alias("source_url"),

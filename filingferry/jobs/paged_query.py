@@ -185,7 +185,7 @@ def ingest_pages(
     spark = log.sparkSession
     replies = materialize(
         read_replies(log, fields).select(
-            *("reply_id", "query_id", "page_no", "status", "error_text", "has_more", "records"),
+            "reply_id", "query_id", "page_no", "status", "error_text", "has_more", "records",
             F.when(~is_good(), F.col("body")).alias("body"),
         ),
         "replies",

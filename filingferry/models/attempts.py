@@ -99,7 +99,7 @@ def predict_durations(
         features,
         F.log("actual_micros"),
         F.col("started_at") < utc_midnight(cutoff),
-        *("attempt_id", "actual_micros"),
+        "attempt_id", "actual_micros",
     )
     scored, quality = fit_log_scale(training, held_out, features, workspace)
     rows = scored.select(

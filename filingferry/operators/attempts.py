@@ -105,7 +105,7 @@ def open_failures(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
     tried = with_job_columns(attempts, jobs, "provider").select(
         # As a struct, an unknown provider joins like any other.
         F.struct("provider", "url").alias("target"),
-        *("attempt_id", "job_id", "finished_at", "success", "http_status", "error_text"),
+        "attempt_id", "job_id", "finished_at", "success", "http_status", "error_text",
     )
     last_success = tried.where("success").groupBy("target").agg(F.max(moment).alias("succeeded"))
     failures = tried.where(~F.col("success")).distinct()
@@ -147,8 +147,8 @@ def retry_effectiveness(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
     is *early* if it didn't sit out the default wait of 1, 2, 4... seconds.
     """
     tried = with_job_columns(attempts, jobs, "provider").select(
-        *("attempt_id", "job_id", "url", "provider"),
-        *("attempt_no", "started_at", "finished_at", "success"),
+        "attempt_id", "job_id", "url", "provider",
+        "attempt_no", "started_at", "finished_at", "success",
     )
     before = {"previous": last_before(F.struct("attempt_no", "success", "finished_at"))}
     scanned = scan_in_order(tried.distinct(), ["job_id", "url"], ["attempt_id"], before)

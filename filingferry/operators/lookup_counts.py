@@ -126,7 +126,7 @@ def _probes(conditions: DataFrame) -> DataFrame:
     """One row per lookup, scope and date cell, with the conditions that cells don't settle."""
     by_accession = F.col("accessionNumber").isNotNull()
     in_cells = conditions.withColumn("id", F.coalesce("accessionNumber", "cik")).select(
-        *("query_id", "submissionType", "containsXBRL"),
+        "query_id", "submissionType", "containsXBRL",
         F.when(by_accession, F.col("cik")).alias("cik"),
         by_accession.alias("by_accession"),
         (by_accession & F.col("cik").isNotNull()).alias("checks_cik"),

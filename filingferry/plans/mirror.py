@@ -17,7 +17,7 @@ def mirror_reconcile(spark: SparkSession, lake: str) -> DataFrame:
     """Missing, stale and orphaned copies in the S3 mirror."""
     filings, listing = load_tables(spark, lake, "filings", "mirror_listing")
     return mirror.reconcile(filings, _inventory(spark, lake), listing).select(
-        *("object_key", "accession_number", "status"),
+        "object_key", "accession_number", "status",
         F.col("source.size_bytes").alias("source_bytes"),
         F.col("listed.size_bytes").alias("listed_bytes"),
     )

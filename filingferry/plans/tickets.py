@@ -25,15 +25,15 @@ def dataset_ticket(spark: SparkSession, lake: str) -> DataFrame:
     """Each ticket's link, declared size in several units, and billing."""
     tickets = ticket_facts(
         load_table(spark, lake, "dataset_tickets"),
-        *("error_text", "download_url", "size_gb", "declared_bytes"),
-        *("total_charge", "remaining_balance"),
+        "error_text", "download_url", "size_gb", "declared_bytes",
+        "total_charge", "remaining_balance",
     )
     return tickets.select(
-        *("ticket_id", "error_text", "download_url", "size_gb"),
+        "ticket_id", "error_text", "download_url", "size_gb",
         gib_to_mib(F.col("size_gb")).alias("size_mib"),
         "declared_bytes",
         bytes_to_gib(F.col("declared_bytes")).alias("shown_gib"),
-        *("total_charge", "remaining_balance"),
+        "total_charge", "remaining_balance",
     )
 
 

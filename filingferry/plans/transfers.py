@@ -38,8 +38,8 @@ def bucket_transfer(spark: SparkSession, lake: str) -> DataFrame:
         force_daily=False,
     )
     return report.results.select(
-        *("accession_number", "url", "object_key", "success", "attempts", "http_status"),
-        *("size_bytes", "sha256", "content_type"),
+        "accession_number", "url", "object_key", "success", "attempts", "http_status",
+        "size_bytes", "sha256", "content_type",
     )
 
 
@@ -101,7 +101,7 @@ def object_fetch(spark: SparkSession, lake: str) -> DataFrame:
     manifest = with_urls(filings.select("accession_number").distinct())
     fetched = materialize(fetch_objects(manifest, ArchiveSource(objects), FROM_TABLE), "fetched")
     return fetched.select(
-        *("accession_number", "url", "http_status", "content_type"),
+        "accession_number", "url", "http_status", "content_type",
         F.octet_length("payload").cast("bigint").alias("size_bytes"),
         F.sha2("payload", 256).alias("sha256"),
     )
@@ -111,7 +111,7 @@ def object_sink(spark: SparkSession, lake: str) -> DataFrame:
     """Unpack the table of documents into one object each, with provenance."""
     documents = fill_slots(load_table(spark, lake, "filing_objects"), "accession_number")
     objects = with_mirror_key(documents, "raw///").select(
-        *("object_key", "payload", "content_type"),
+        "object_key", "payload", "content_type",
         object_url(F.col("accession_number")).alias("source_url"),
     )
     written = write_objects(objects, scratch_folder(spark, "bucket"), FROM_TABLE)

@@ -23,7 +23,8 @@ from filingferry.tasks import Concurrency, Record
 
 SPLIT_BYTES = 128 * MIB
 
-_BLOCK_BYTES = 256 << 10
+# Small, because Spark reads thousands of rows at a time.
+_BLOCK_BYTES = 32 << 10
 _GZIP_START = b"\x1f\x8b"
 _BLOCK_COLUMNS = "file_id bigint, starts_file boolean, block binary, damage string"
 _BLOCK_SCHEMA = pa.schema(
@@ -42,7 +43,7 @@ def read_lines(
     """
     last_split = ceil_div(F.col("size_bytes"), split_bytes) - 1
     splits = files.where(F.col("size_bytes") > 0).select(
-        *("file_id", "url", "size_bytes"),
+        "file_id", "url", "size_bytes",
         F.explode(F.sequence(F.lit(0), last_split)).alias("split_no"),
     )
     read = partial(_read_splits, transport or StorageTransport(), split_bytes)
@@ -55,7 +56,7 @@ def read_lines(
     lines = (
         blocks.join(damaged, "file_id", "left_anti")
         .select(
-            *("file_id", "starts_file"),
+            "file_id", "starts_file",
             F.posexplode(F.split(F.col("block").cast("string"), r"\r?\n")).alias("pos", "line"),
         )
         .select(

@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import logging
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingferry.sources.folders import Folder
 from filingferry.sources.tables import save_table
+from filingferry.tasks import is_local
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="filingferry-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filingferry.sources.scratch import materialize, short_lived_scratch
 from filingferry.sources.stored_table import Notes, StoredTable
+from filingferry.tasks import task_count
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -81,9 +83,10 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the user hasn't, just while a query starts and takes its copy of the settings."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

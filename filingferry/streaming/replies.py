@@ -27,7 +27,7 @@ class PageRecords(StreamJob):
 
     def changes(self, pages: DataFrame) -> DataFrame:
         replies = read_replies(pages, self._fields).select(
-            *("reply_id", "query_id", "page_no", "status", "error_text", "records"),
+            "reply_id", "query_id", "page_no", "status", "error_text", "records",
             F.when(~is_good(), F.col("body")).alias("body"),
         )
         return replies.dropDuplicates(["reply_id"])

@@ -75,7 +75,7 @@ class DatasetMirror(StreamJob):
             .select("latest.*", "n_files")
         )
         newer = changes.join(F.broadcast(latest), version, "left_semi").select(
-            *(*version, "payload", "content_type"),
+            *version, "payload", "content_type",
             prefixed_key(self._prefix, fallback_filename(F.col("dataset"))).alias("object_key"),
             dataset_locator(F.col("title")).alias("source_url"),
         )

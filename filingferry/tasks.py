@@ -13,10 +13,17 @@ from pyspark.sql.types import StructType
 Record = dict[str, Any]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every slot busy, or as many as the session gives a shuffle if more."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Enough tasks to keep every slot busy. A cluster may still grow, so it can get more."""
+    slots = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return slots
+    return max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fill_slots(scan: DataFrame, *by: str) -> DataFrame:

@@ -11,7 +11,7 @@ ACCESSIONS = [0, 5, 2**63 - 1, 10**18, 2**53 + 1, *range(32019324000100, 3201932
 FILERS = [9000001] * 6 + [0, -3, 15, 16, 17, 255, 256, 2**40, *range(100, 130)]
 FORMS = ["10-K", "10-K", "10-Q", "8-K", "4", "10-k", " ", "", "a,b", "é", None]
 DAYS = [
-    *(date(2019, 12, 31), date(2020, 1, 1), date(1969, 12, 31), date(2031, 5, 5), None),
+    date(2019, 12, 31), date(2020, 1, 1), date(1969, 12, 31), date(2031, 5, 5), None,
     *(date(2023, 12, 25) + timedelta(days=offset) for offset in range(12)),
 ]
 DAY_TEXTS = [str(day) for day in DAYS if day] * 2 + ["2024-1-2", "2023-02-29", "soon", None]
@@ -131,9 +131,9 @@ def _attempts(rng):
         url, start = _url(rng, among=3), rng.randrange(40)
         error = rng.choice([None, "", f"503 at {url} and {url}", 'line "1"\r\nline 2', "ü 12.50"])
         return (
-            *(attempt_id, rng.choice([1] * 8 + [999, *range(2, 12)]), rng.choice(DAYS[4:8]), url),
-            *(rng.randint(1, 3), at(start), at(start + rng.randint(-1, 5)), rng.random() < 0.3),
-            *(rng.choice([None, 200, 404, 429]), rng.choice([None, 0, 10, 2**40]), error),
+            attempt_id, rng.choice([1] * 8 + [999, *range(2, 12)]), rng.choice(DAYS[4:8]), url,
+            rng.randint(1, 3), at(start), at(start + rng.randint(-1, 5)), rng.random() < 0.3,
+            rng.choice([None, 200, 404, 429]), rng.choice([None, 0, 10, 2**40]), error,
         )
 
     return _with_repeats(rng, [row(attempt_id) for attempt_id in range(300)])
