@@ -10,6 +10,7 @@ import os
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException, DateTimeException, IllegalArgumentException
 from pyspark.sql import DataFrame
 
 from filingferry.client import Ferry
@@ -130,5 +131,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     documents = UrlSource(args.documents) if args.documents else None
     try:
         return args.action(Ferry(build_session(), args.lake, service, documents), args)
-    except ValueError as error:
-        parser.error(str(error))
+    except (ValueError, AnalysisException, IllegalArgumentException, DateTimeException) as error:
+        parser.error(str(error).splitlines()[0])

@@ -54,7 +54,7 @@ class DatasetTransfer:
         return result
 
     def copy_datasets(self, datasets: Sequence[str], prefix: str | None = None) -> TransferReport:
-        """Copy the named datasets under ``prefix``. An unknown key is a failure like any other."""
+        """Copy each named dataset once, under ``prefix``. An unknown key is just one failure."""
         return self.copy_requests(self._requests(datasets, key_prefix=F.lit(prefix)))
 
     def copy_requests(self, requests: DataFrame) -> TransferReport:
@@ -97,7 +97,7 @@ class DatasetTransfer:
         return report_transfer(materialize(results, "datasets"), self.errors_path)
 
     def _requests(self, datasets: Sequence[str], **options: Column) -> DataFrame:
-        numbered = list(enumerate(datasets, start=1))
+        numbered = list(enumerate(dict.fromkeys(datasets), start=1))
         spark = self.catalog.sparkSession
         requests = spark.createDataFrame(numbered, "request_id bigint, dataset string")
         return requests.withColumns(options)

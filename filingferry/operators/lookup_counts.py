@@ -21,6 +21,7 @@ from filingferry.sources.paging import DEFAULT_PAGE_SIZE
 from filingferry.sources.scratch import materialize
 
 # How the values of each field are read. Days are counted from 1970, so that they have cells.
+# Each reader takes one argument, as Spark would pass a second one the position in the array.
 _READERS = {
     "accessionNumber": lambda text: parse_accession(text),
     "cik": lambda text: whole_number(text),
@@ -133,6 +134,7 @@ def _probes(conditions: DataFrame) -> DataFrame:
         _cells_of("id", *_IDS).alias("id_cell"),
         _cells_of("filingDate", *_DAYS).alias("day_cell"),
     )
+    # An inner explode would make Spark compute the cells twice, first to see if there are any.
     per_scope = in_cells.withColumn("id_cell", F.explode_outer("id_cell"))
     return per_scope.withColumn("day_cell", F.explode_outer("day_cell")).dropna(subset="id_cell")
 
@@ -147,7 +149,7 @@ def _index_totals(filings: DataFrame, scopes: DataFrame) -> DataFrame:
             F.lit(checks_cik).alias("checks_cik"),
             _id_cell(F.col("accession_number" if by_accession else "cik"), shift).alias("id_cell"),
         )
-        for by_accession, checks_cik, shift in kinds or [(False, False, -1)]
+        for by_accession, checks_cik, shift in kinds or [(False, False, cells.EVERYTHING_SHIFT)]
     ]
     group = [*_SCOPE, "filer", "submission_type", "contains_xbrl"]
     day_cells = cells.cells_holding(F.unix_date("filing_date"), cells.DAY_SHIFTS)
@@ -164,4 +166,6 @@ def _index_totals(filings: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def _id_cell(value: Column, shift: int) -> Column:
-    return cells.cell_of(value, shift) if shift >= 0 else cells.everything_cell()
+    if shift == cells.EVERYTHING_SHIFT:
+        return cells.everything_cell()
+    return cells.cell_of(value, shift)

@@ -96,6 +96,8 @@ def day_table(spark: SparkSession, selection: Any) -> DataFrame:
     ``batch_no`` is the day's first place in the selection, from 1. A reversed range has no days.
     """
     if isinstance(selection, tuple) and len(selection) == 2:
+        if None in selection:
+            raise ValueError("Working day by day needs both ends of the range; or use one batch")
         days = days_between(*(F.lit(as_day(end)) for end in selection))
     else:
         listed = selection if isinstance(selection, LIST_TYPES) else [selection]

@@ -1,5 +1,6 @@
 """Sources of filing documents: a server or bucket that is read by URL, or a table of bytes."""
 
+import os
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from filingferry.functions.numbers import sum_or_zero
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused, Transport, transport_for
 from filingferry.stores import Download
+from filingferry.stores.base import split_location
 from filingferry.tasks import Concurrency
 
 # The two names under which the bucket of filing documents is known.
@@ -61,7 +63,8 @@ class UrlSource:
         self, base_url: str, transport: Transport | None = None, name: str = SOURCE_NAMES[0]
     ):
         check_source_name(name)
-        self.base_url = base_url
+        scheme, _, _ = split_location(base_url)
+        self.base_url = base_url if scheme else os.path.abspath(base_url)
         self._transport = transport or transport_for(base_url)
 
     def request(self, manifest: DataFrame, concurrency: Concurrency) -> Requests:

@@ -45,7 +45,7 @@ def test_each_retry_gets_a_fresh_link_but_keeps_the_key(spark, tmp_path):
         "c": [ticket("expired", "c.bin"), json.dumps({"success": False, "error": "No credit"})],
         "d": [ticket("good", "..%252Fx")],
     }
-    report = route(spark, tmp_path, tickets).copy_datasets([*"abcd", "A"], prefix="sets/")
+    report = route(spark, tmp_path, tickets).copy_datasets([*"abcda", "A"], prefix="sets/")
 
     assert files_in(tmp_path / "bucket") == {"sets/first.bin": DATA}
     assert bag(report.results, "dataset", "status", "attempts", "total_charge", "error") == bag(

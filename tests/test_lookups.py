@@ -97,6 +97,8 @@ def test_day_selections(spark):
     assert day_table(spark, ("2024-01-03", "2024-01-01")).isEmpty()
     with pytest.raises(ValueError, match="Expected a day"):
         day_table(spark, 20240101)
+    with pytest.raises(ValueError, match="both ends"):
+        day_table(spark, ("2024-01-01", None))
 
 
 @pytest.mark.parametrize("max_top_rows", [1000, 0], ids=["shallow", "deep"])

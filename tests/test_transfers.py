@@ -14,8 +14,10 @@ from filingferry.jobs.mirror_sync import sync_mirror
 from filingferry.operators import copying
 from filingferry.operators.mirror import source_inventory
 from filingferry.sources.error_files import read_error_files, write_error_file
+from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import StoredTable
 from filingferry.sources.transports import StorageTransport, WebTransport
+from filingferry.stores import Provenance
 from tests.fakes import FakeWeb
 from tests.support import NO_WAIT, at, bag, document_name, files_in, filing, frame, json_lines
 
@@ -74,6 +76,29 @@ def test_each_document_is_copied_once_with_retries(filings, objects, web, tmp_pa
     assert datetime.fromisoformat(origin.transfer_date).utcoffset() == timedelta(0)
 
 
+def test_fetched_bytes_can_be_written_out_unchanged_and_twice(spark, web, tmp_path):
+    source = UrlSource(web.base_url, WebTransport(connect=web.connect))
+    rows = [(f"{web.base_url}/{document_name(n)}", document_name(n)) for n in range(1, 6)]
+    manifest = frame(spark, "url string, object_key string", rows)
+    fetched = materialize(copying.fetch_objects(manifest, source, NO_WAIT))
+    assert bag(fetched, "http_status") == {(200,): 2, (503,): 2, (404,): 1}
+
+    objects = fetched.dropna(subset="payload").withColumnRenamed("url", "source_url")
+    as_sent, as_read = (
+        copying.write_objects(objects, f"{tmp_path}/bucket", settings).drop("transfer_date")
+        for settings in (CopySettings(max_workers=1), NO_WAIT)
+    )
+    assert bag(as_sent) == bag(as_read)
+    assert files_in(tmp_path / "bucket") == copied(1, 2)
+
+
+def test_a_source_folder_may_be_relative(filings, tmp_path, monkeypatch):
+    open_store(f"{tmp_path}/source").put(document_name(1), [PAYLOADS[1]], Provenance())
+    monkeypatch.chdir(tmp_path)
+    route(UrlSource("source"), tmp_path).copy_matching(filings)
+    assert files_in(tmp_path / "bucket") == copied(1)
+
+
 def test_error_files_are_written_only_when_needed_and_wanted(filings, web, tmp_path):
     route(web, tmp_path).copy_matching(filings, accession_number=[1, 2])
     assert route(web, tmp_path, errors_name=None).copy_matching(filings).n_failed == 2
