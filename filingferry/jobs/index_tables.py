@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filingferry.functions.accessions import accession_year
 from filingferry.functions.dates import utc_midnight, utc_month
-from filingferry.operators.index import INDEX_KEY, judge_rows, newest_rows
+from filingferry.operators.index import INDEX_KEY, with_verdicts, newest_rows
 from filingferry.sources.stored_table import Notes, StoredTable
 from filingferry.sources.tables import check_schema
 
@@ -24,13 +24,13 @@ def publish_index(
     filings = check_schema(filings, "filings")
     if years is not None:
         filings = filings.where(F.year("filing_date").isin(list(years)))
-    judged, is_sound = judge_rows(filings), F.col("verdict") == "published"
+    checked, is_sound = with_verdicts(filings), F.col("verdict") == "published"
     published, quarantine = (
         StoredTable(filings.sparkSession, f"{workspace}/{name}", partition_by="filing_year")
         for name in ("published", "quarantine")
     )
-    published.replace(judged.where(is_sound).drop("verdict"), years)
-    quarantine.replace(judged.where(~is_sound), years)
+    published.replace(checked.where(is_sound).drop("verdict"), years)
+    quarantine.replace(checked.where(~is_sound), years)
     return published, quarantine
 
 

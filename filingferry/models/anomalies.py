@@ -50,7 +50,7 @@ def score_usage(usage: DataFrame, threshold: float = 3.5, min_days: int = 5) ->
     Measures are compared on a log scale, and only over the days on which they aren't zero, so an
     occasional download is no surprise but an unusually large one is. Usual is the account's median
     and the spread is its median absolute deviation, which outliers barely move; the spread is never
-    less than accounts show in general. An account with under ``min_days`` such days is judged
+    less than accounts show in general. An account with under ``min_days`` such days is measured
     against all accounts.
 
     ``score`` is the greatest excess of any measure, in spreads, and ``top_measure`` names it. An

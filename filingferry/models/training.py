@@ -1,4 +1,4 @@
-"""Fitting a model on the past, saving it, and judging the saved copy on held-out rows."""
+"""Fitting a model on the past, saving it, and measuring the saved copy on held-out rows."""
 
 import json
 import logging

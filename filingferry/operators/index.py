@@ -42,7 +42,7 @@ def accession_master(filings: DataFrame) -> DataFrame:
     )
 
 
-def judge_rows(filings: DataFrame) -> DataFrame:
+def with_verdicts(filings: DataFrame) -> DataFrame:
     """The distinct rows with their ``filing_year`` and ``verdict``, ``published`` if sound."""
     day = F.col("filing_date")
     verdict = (
@@ -106,7 +106,7 @@ def top_filers_by_bytes(filings: DataFrame, sizes: DataFrame, limit: int = 10) -
 def compare_with_index(links: DataFrame, filings: DataFrame) -> DataFrame:
     """Add to rows ``(accession_number, cik, submission_type, filing_date)`` what the index says.
 
-    ``finding`` is ``unindexed``, ``equal`` or ``different``, judged by the pair's newest row.
+    ``finding`` is ``unindexed``, ``equal`` or ``different``, going by the pair's newest row.
     """
     compared = ["submission_type", "filing_date"]
     newest = newest_rows(filings, INDEX_KEY).select(

@@ -1,4 +1,4 @@
-"""Models that learn from the lake's past and are judged on its latest months."""
+"""Models that learn from the lake's past and are measured on its latest months."""
 
 from datetime import date
 

@@ -7,6 +7,7 @@ from filingferry.operators import estimates, mirror, submissions
 from filingferry.operators.lookups import wanted_numbers, with_urls
 from filingferry.sources.scratch import materialize, set_aside
 from filingferry.sources.tables import load_table, load_tables
+from filingferry.tasks import fill_slots
 
 
 def _inventory(spark: SparkSession, lake: str) -> DataFrame:
@@ -73,5 +74,5 @@ def object_integrity(spark: SparkSession, lake: str) -> DataFrame:
 
 def submission_documents(spark: SparkSession, lake: str) -> DataFrame:
     """The documents inside each submission, saved as a table with their text."""
-    documents = submissions.split_documents(load_table(spark, lake, "filing_objects"))
-    return materialize(documents, "documents").drop("text")
+    objects = fill_slots(load_table(spark, lake, "filing_objects"), "accession_number")
+    return materialize(submissions.split_documents(objects), "documents").drop("text")

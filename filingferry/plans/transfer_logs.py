@@ -17,9 +17,9 @@ def _log_and_jobs(spark: SparkSession, lake: str) -> list[DataFrame]:
 
 def transfer_job_validation(spark: SparkSession, lake: str) -> DataFrame:
     """The verdict on each queued job's arguments. Rejected jobs are set aside."""
-    judged = job_queue.validate_jobs(load_table(spark, lake, "transfer_jobs"))
-    set_aside(judged.where(F.col("verdict") != "valid"), "rejected-jobs")
-    return judged.select("job_id", "verdict", "n_batches")
+    checked = job_queue.validate_jobs(load_table(spark, lake, "transfer_jobs"))
+    set_aside(checked.where(F.col("verdict") != "valid"), "rejected-jobs")
+    return checked.select("job_id", "verdict", "n_batches")
 
 
 def date_spine(spark: SparkSession, lake: str) -> DataFrame:

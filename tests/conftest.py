@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # The tests run many tiny queries, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
