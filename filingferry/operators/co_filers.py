@@ -3,21 +3,14 @@
 The filers of a filing are never paired with each other, as one filing may have very many.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingferry.operators.components import connected_roots
 from filingferry.operators.index import INDEX_KEY
 from filingferry.operators.skew import salted_join
 from filingferry.sources.scratch import materialize
 
-# About two million links, at Spark's default size of an Arrow batch.
-_BATCHES_PER_MERGE = 200
-
 
 def filer_groups(filings: DataFrame) -> DataFrame:
     """Each filer's connected group, named by its least cik, with the group's filers and filings."""
@@ -49,65 +42,6 @@ def filer_groups(filings: DataFrame) -> DataFrame:
     return sized.select("cik", "group_id", "n_filers", "n_accessions")
 
 
-def connected_roots(links: DataFrame) -> DataFrame:
-    """Turn links ``(child, parent)``, with ``child > parent``, into links to each group's least id.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add links and shorten chains geometrically. After
-    each, tasks also merge the links that they happen to hold, as a partial aggregation would.
-    """
-    links = _merged_in_tasks(links)
-    while not _is_flat(links):
-        links = _merged_in_tasks(_small_star(_merged_in_tasks(_large_star(links))))
-    return links
-
-
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent on to that parent's least parent."""
-    above = _least_parents(links).withColumnRenamed("child", "parent")
-    joined = salted_join(links, above, ["parent"], "left", spread_by=["child"])
-    return joined.select("child", F.coalesce("least", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each child, and all its other parents, to its least parent."""
-    parent, least = F.col("parent"), F.col("least")
-    joined = salted_join(links, _least_parents(links), ["child"], spread_by=["parent"])
-    moved = F.when(parent == least, F.col("child")).otherwise(parent)
-    return joined.select(moved.alias("child"), least.alias("parent"))
-
-
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every child has one parent and no children of its own."""
-    ends = links.select(F.posexplode(F.array("child", "parent")).alias("end", "id"))
-    uses = ends.groupBy("id").agg(F.count("*").alias("n"), (F.min("end") == 0).alias("is_child"))
-    return uses.where(F.col("is_child") & (F.col("n") > 1)).isEmpty()
-
-
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_merge_links, links.schema), "links")
-
-
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace bounded runs of links by direct links to the least id that each run connects."""
-    for run in batched(batches, _BATCHES_PER_MERGE):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(run).columns])
-        ids, places = np.unique(ends, return_inverse=True)
-        one, other = places.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[one] != root[other]).any():
-            low, high = np.sort([root[one], root[other]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
-        is_child = ids[root] != ids
-        yield pa.record_batch([ids[is_child], ids[root][is_child]], ["child", "parent"])
-
-
 def related_filings(filings: DataFrame, cik: int, max_distance: int = 3) -> DataFrame:
     """The filings of all filers within ``max_distance`` links of ``cik``.
 

@@ -2,30 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingferry.functions.numbers import ceil_div
+from filingferry.functions.numbers import MIB, ceil_div
 
 # The session setting for how many rows of one key a task may take before the key is split.
 ROWS_PER_SLICE_SETTING = "spark.filingferry.rowsPerSlice"
+# The session setting for the largest measured table that is broadcast, in bytes.
+BROADCAST_BYTES_SETTING = "spark.filingferry.broadcastBytes"
 
 _ROWS_PER_SLICE = 50_000
+_BROADCAST_BYTES = 32 * MIB
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4096
 _RANKING_SLICES = 256
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task may take."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure a written table, and mark it for broadcast if it fits. Otherwise a join shuffles."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= broadcast_bytes(table.sparkSession) else table
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """The keys that need more than one slice, with their number of ``_slices``.
 
     Only the hottest are listed, so the list can be broadcast. Any key that is left out holds less
-    than a ten-thousandth of the rows and is handled like an ordinary one.
+    than a ten-thousandth of the rows and is handled like an ordinary one. ``weight`` is the number
+    of rows that each row stands for, if they are counted already.
     """
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
+    slices = ceil_div(F.sum(F.lit(weight)), rows_per_slice(rows.sparkSession))
     return (
         rows.groupBy(*keys)
-        .agg(F.least(ceil_div(F.count("*"), rows_per_slice), F.lit(_MAX_SLICES)).alias("_slices"))
+        .agg(F.least(slices, F.lit(_MAX_SLICES)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), *keys)
         .limit(_MAX_HOT_KEYS)
@@ -39,14 +59,16 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are split over tasks.
 
     Adaptive execution can't split a skewed join with a side that was just grouped by the join key,
     which is the case whenever rows are joined with facts about their own group. Here the rows of a
     hot key are sliced by a hash of ``spread_by``, and only its ``lookup`` rows are repeated.
+    ``hot`` saves a pass over ``rows`` where their :func:`hot_keys` are known.
     """
-    hot = F.broadcast(hot_keys(rows, keys))
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, list(keys), "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")

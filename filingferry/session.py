@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,23 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by ``settings``."""
-    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session with the recommended settings and any ``overrides``."""
+    chosen = RECOMMENDED_SETTINGS | dict(overrides or {})
     return SparkSession.builder.appName("filingferry").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

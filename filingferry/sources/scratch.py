@@ -48,13 +48,16 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Let the tables that are materialized in a block end with it, so a stream piles up none."""
+    """Let the tables that are materialized in a block end with it, so that none pile up."""
     with Folder(spark, _shared_folder(spark)).temporary_subfolder("filingferry/batch") as folder:
+        enclosing = _short_lived.get(get_ident())
         _short_lived[get_ident()] = folder
         try:
             yield
         finally:
             del _short_lived[get_ident()]
+            if enclosing:
+                _short_lived[get_ident()] = enclosing
 
 
 def set_aside(rows: DataFrame, label: str) -> str:

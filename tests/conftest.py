@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from filingferry import build_session
-from filingferry.operators.skew import ROWS_PER_SLICE_SETTING
-from tests.support import settings
+from filingferry.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SLICE_SETTING
+from filingferry.session import settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,7 @@ def as_if_large(spark):
         spark,
         {
             ROWS_PER_SLICE_SETTING: "3",
+            BROADCAST_BYTES_SETTING: "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "4",

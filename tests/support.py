@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -109,19 +108,3 @@ def json_lines(folder):
         line for path in Path(folder).rglob("*.json") for line in path.read_text().splitlines()
     )
     return [json.loads(line) for line in lines]
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

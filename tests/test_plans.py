@@ -7,8 +7,9 @@ import pytest
 
 from filingferry.plans import transfers, transfers_sql
 from filingferry.plans.registry import all_plans
+from filingferry.session import settings
 from tests import awkward_lake
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import assert_matches_sql, bag
 
 PLANS = all_plans()
 

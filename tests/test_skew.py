@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from filingferry.operators.co_filers import connected_roots
+from filingferry.operators.components import connected_roots
 from filingferry.operators.ordered import (
     last_before,
     max_before,
