@@ -4,13 +4,13 @@ Bodies are parsed into variants, which keep ``1``, ``1.0``, ``"1"`` and ``true``
 numbers exactly.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingferry.functions.text import computed_once
-
-# Spark's parser stops after the first value. Inside this frame, trailing text is a syntax error.
-_FRAME_OPEN, _FRAME_CLOSE, _FRAME_PATH = '[[[{"body":', "}]]]", "$[0][0][0].body"
+from filingferry.session import REPEATED_NAMES_SETTING
 
 _OFF_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -30,17 +30,24 @@ _JSON_TYPES = {
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add a column to be read with :func:`member`; null unless ``text`` is one whole JSON object.
 
-    This lets the session's variants accept repeated member names, of which the last counts.
+    Spark's parser stops after the first value. So the text is parsed as the first item of an array,
+    whose second item is a random marker that no text can foresee, and must be found there.
+
+    Of repeated member names the last counts. Spark offers that only as a session setting, which is
+    turned on here unless the session has chosen a value.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.concat(F.lit(_FRAME_OPEN), text, F.lit(_FRAME_CLOSE))
+    if rows.sparkSession.conf.get(REPEATED_NAMES_SETTING, None) is None:
+        rows.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
+    marker = f"end-{uuid4().hex}"
+    framed = F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))
     parsed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(framed))
-    return rows.withColumn(name, computed_once(parsed))
+    whole = F.when(F.try_variant_get(F.col(name), "$[1]", "string") == marker, F.col(name))
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, computed_once(whole))
 
 
 def member(document: Column, path: str, data_type: str = "variant") -> Column:
     """The member of a parsed object at a dotted path; null if it is absent."""
-    return F.try_variant_get(document, f"{_FRAME_PATH}.{path}", data_type)
+    return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
 def _type_code(value: Column) -> Column:

@@ -5,8 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_NAMES_SETTING: "true",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs run many small queries, and repeat them for each batch or attempt.
