@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system, with the credentials that Spark has."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -7,10 +8,16 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers won't take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that Spark can read. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._context = spark.sparkContext
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,8 +35,11 @@ class Folder:
         """The entries of the folder or of one of its subfolders, sorted."""
         if not self.exists(subfolder):
             return []
-        entries = self._files.listStatus(self._resolve(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths are joined in the JVM, as each call into it takes long.
+        jvm, entries = self._context._jvm, self._files.listStatus(self._resolve(subfolder))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -51,6 +61,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give the file ``draft`` a name in the folder, in one step, even if that name is taken."""
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._root.toUri(), self._files.getConf())
+        files.rename(self._path_class(draft), self._resolve(name), options)
+
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:
         """Make a subfolder with a new random name, and remove that same one after the block."""

@@ -2,7 +2,7 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import get_ident
 from uuid import uuid4
@@ -10,7 +10,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from filingferry.sources.folders import Folder
-from filingferry.sources.tables import save_table
 from filingferry.tasks import is_local
 
 _log = logging.getLogger(__name__)
@@ -41,9 +40,21 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     Later steps neither repeat the work, which matters when it copies files or costs money, nor
     lose it with an executor. They also see its true size when Spark picks a join.
     """
-    if parent := _short_lived.get(get_ident()):
-        return save_table(rows, f"{parent}/{label}-{uuid4().hex}")
-    return save_table(rows, scratch_folder(rows.sparkSession, label))
+    return materialize_parts([rows], label)
+
+
+def materialize_parts(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize`, for at least one part, of which only one is computed at a time."""
+    path = None
+    for rows in parts:
+        path = path or _table_folder(rows.sparkSession, label)
+        rows.write.parquet(path, "append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _table_folder(spark: SparkSession, label: str) -> str:
+    parent = _short_lived.get(get_ident())
+    return f"{parent}/{label}-{uuid4().hex}" if parent else scratch_folder(spark, label)
 
 
 @contextmanager
