@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from filingferry.operators.copying import (
     store_object,
 )
 from filingferry.sources.scratch import materialize
-from filingferry.sources.transports import Transport
-from filingferry.stores import ObjectStore, Provenance, open_store
+from filingferry.sources.transports import Refused, Transport
+from filingferry.stores import ObjectStore, Provenance
+from filingferry.stores.shared import shared_store
 from filingferry.tasks import Record, error_text, with_outcomes
 
 _FILE_COLUMNS = {"success": "boolean", "error": "string", **STORED_COLUMNS}
@@ -38,12 +40,12 @@ def plan_chunks(
 
     The chunks of a file cover each byte once; only the last may be short.
     """
-    number, count = F.col("chunk_no"), F.col("n_chunks")
+    number, total = F.col("chunk_no"), F.col("n_chunks")
     offset = (number - 1).cast("bigint") * chunk_bytes
-    length = F.when(number < count, chunk_bytes).otherwise(size - offset)
+    length = F.when(number < total, chunk_bytes).otherwise(size - offset)
     return (
         files.withColumn("n_chunks", chunk_count(size, threshold_bytes, chunk_bytes))
-        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), count)))
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), total)))
         .withColumns({"byte_offset": offset, "byte_length": length})
     )
 
@@ -55,10 +57,14 @@ def copy_files(
 
     Small files, and those whose source can't serve byte ranges, stream through one task each.
     The chunks of all others are spread over the cluster, and a file is published only when all
-    its chunks have arrived; otherwise they are discarded. Returns the rows with their outcome
-    and ``source_bytes``, the real size. A row with a null ``link`` is passed on as a failure.
+    its chunks have arrived; otherwise they are discarded. It is then read once for its size and
+    hashes, since those of the chunks can't be combined. A chunk that fails for a passing reason is
+    tried again as often as the row's ``retry_errors``, or else the settings, allow.
+
+    Returns the rows with their outcome and ``source_bytes``, the real size. A row with a null
+    ``link`` is passed on as a failure.
     """
-    store = open_store(destination)
+    store = shared_store(files.sparkSession, destination)
     opened = with_outcomes(
         settings.spread(files, "object_key", "link"),
         partial(settings.map, partial(_copy_or_start, transport, store, settings)),
@@ -74,8 +80,8 @@ def copy_files(
     arrivals = _copy_chunks(uploads, transport, store, settings)
     finished = with_outcomes(
         settings.spread(uploads.join(arrivals, "upload_id"), "upload_id"),
-        partial(settings.map, partial(_commit_or_abort, store, settings.read_back)),
-        inputs=["object_key", "source_bytes", *arrivals.columns, *_PROVENANCE],
+        partial(settings.map, partial(_commit_or_abort, store)),
+        inputs=["object_key", *arrivals.columns, *_PROVENANCE],
         outputs=_FILE_COLUMNS,
         drop=["n_chunks", "chunk_error"],
     )
@@ -90,12 +96,13 @@ def _copy_chunks(
     chunk_bytes = F.lit(settings.chunk_bytes)
     if store.max_chunks:
         chunk_bytes = F.greatest(chunk_bytes, ceil_div(size, store.max_chunks))
-    chunks = plan_chunks(
-        uploads.select("upload_id", "object_key", "link", size), size, 0, chunk_bytes
-    )
+    if "retry_errors" not in uploads.columns:
+        uploads = uploads.withColumn("retry_errors", F.lit(settings.retry_errors))
+    uploads = uploads.select("upload_id", "object_key", "link", "retry_errors", size)
+    chunks = plan_chunks(uploads, size, 0, chunk_bytes)
     staged = with_outcomes(
         settings.spread(chunks, "upload_id", "chunk_no"),
-        partial(settings.map, partial(_copy_chunk, transport, store)),
+        partial(settings.map, partial(_copy_chunk, transport, store, settings)),
         inputs=chunks.columns,
         outputs={"error": "string"},
     )
@@ -125,17 +132,22 @@ def _copy_or_start(
     return {"source_bytes": size, "success": True, **stored}
 
 
-def _copy_chunk(transport: Transport, store: ObjectStore, row: Record) -> Record:
+def _copy_chunk(
+    transport: Transport, store: ObjectStore, settings: CopySettings, row: Record
+) -> Record:
     span = range(row["byte_offset"], row["byte_offset"] + row["byte_length"])
-    try:
-        with transport.get(row["link"], span) as download:
-            if download.size_bytes not in (None, row["source_bytes"]):
-                raise OSError("The file changed while it was being copied")
-            data = b"".join(expect_bytes(download.blocks, len(span)))
-        store.put_chunk(row["object_key"], row["upload_id"], row["chunk_no"], span.start, data)
-    except Exception as error:
-        return {"error": error_text(error)}
-    return {}
+    for attempt_no in count(1):
+        settings.wait_before(attempt_no)
+        try:
+            with transport.get(row["link"], span) as download:
+                if download.size_bytes not in (None, row["source_bytes"]):
+                    return {"error": "The file changed while it was being copied"}
+                data = b"".join(expect_bytes(download.blocks, len(span)))
+            store.put_chunk(row["object_key"], row["upload_id"], row["chunk_no"], span.start, data)
+            return {}
+        except Exception as error:
+            if attempt_no > row["retry_errors"] or isinstance(error, Refused) and error.is_final:
+                return {"error": error_text(error)}
 
 
 def _is_published(store: ObjectStore, key: str, provenance: Provenance) -> bool:
@@ -145,7 +157,7 @@ def _is_published(store: ObjectStore, key: str, provenance: Provenance) -> bool:
     return False
 
 
-def _commit_or_abort(store: ObjectStore, read_back: bool, row: Record) -> Record:
+def _commit_or_abort(store: ObjectStore, row: Record) -> Record:
     key, upload_id = row["object_key"], row["upload_id"]
     provenance = Provenance(*(row[name] for name in _PROVENANCE))
     try:
@@ -153,8 +165,7 @@ def _commit_or_abort(store: ObjectStore, read_back: bool, row: Record) -> Record
             raise OSError(row["chunk_error"])
         if not _is_published(store, key, provenance):
             store.commit_upload(key, upload_id, row["n_chunks"], provenance)
-        sent = {"size_bytes": row["source_bytes"], **vars(provenance)}
-        return {"success": True, **(describe_object(store, key) if read_back else sent)}
+        return {"success": True, **describe_object(store, key)}
     except Exception as error:
         store.abort_upload(key, upload_id)
         return {"success": False, "error": error_text(error)}

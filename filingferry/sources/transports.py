@@ -21,6 +21,12 @@ class Refused(OSError):
         self.status = int(status)
         self.body = body
 
+    @property
+    def is_final(self) -> bool:
+        """Whether the same request would only be refused again."""
+        passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+        return self.status < HTTPStatus.INTERNAL_SERVER_ERROR and self.status not in passing
+
 
 class Transport(Protocol):
     """A picklable reader of URLs. Pass your own to reach a source in another way."""

@@ -9,6 +9,8 @@ from typing import Any
 from filingferry.functions.numbers import MIB
 from filingferry.stores.base import ObjectStore, Provenance, check_key
 
+_CHUNKS_PER_SIZE = 250
+
 
 class BucketStore(ObjectStore):
     """A path in a cloud bucket. ``connect`` may build the client in place of ``credentials``."""
@@ -46,12 +48,13 @@ class BucketStore(ObjectStore):
         return f"{self.root}/{check_key(key)}".removeprefix("/")
 
     def _buffers(self, blocks: Iterable[bytes]) -> Iterator[bytes]:
-        buffer = bytearray()
+        """Chunks that slowly grow, so that 10,000 of them hold the largest object there can be."""
+        buffer, n_sent = bytearray(), 0
         for block in blocks:
             buffer += block
-            if len(buffer) >= self.buffer_bytes:
+            if len(buffer) >= self.buffer_bytes * (1 + n_sent // _CHUNKS_PER_SIZE):
                 yield bytes(buffer)
-                buffer.clear()
+                buffer, n_sent = bytearray(), n_sent + 1
         if buffer:
             yield bytes(buffer)
 

@@ -2,22 +2,22 @@
 
 import json
 import os
-from dataclasses import replace
+from contextlib import contextmanager
 from decimal import Decimal
-from hashlib import sha256
+from hashlib import md5, sha256
 
 import pytest
 
-from filingferry import DatasetTransfer, WebService, open_store
+from filingferry import CopySettings, DatasetTransfer, WebService, open_store
 from filingferry.operators.chunks import copy_files
 from filingferry.sources.catalog import dataset_catalog
-from filingferry.sources.transports import WebTransport
+from filingferry.sources.transports import Refused, WebTransport
 from filingferry.stores import FolderStore
 from tests.fakes import FakeWeb
-from tests.support import NO_WAIT, bag, files_in, frame, json_lines, reply
+from tests.support import bag, files_in, frame, json_lines, reply
 
 DATA = bytes(range(250))
-IN_CHUNKS = replace(NO_WAIT, chunk_threshold_bytes=100, chunk_bytes=40)
+IN_CHUNKS = CopySettings(first_wait_seconds=0, chunk_threshold_bytes=100, chunk_bytes=40)
 
 
 def ticket(file, name):
@@ -97,7 +97,33 @@ def test_only_large_files_travel_in_chunks_and_a_commit_may_be_retried(spark, tm
     results = copy_files(manifest, WebTransport(connect=web.connect), store, IN_CHUNKS)
 
     assert files_in(tmp_path / "bucket") == files
-    expected = [(name, True, sha256(data).hexdigest()) for name, data in files.items()]
-    assert bag(results, "object_key", "success", "sha256") == bag(expected)
+    expected = [(True, len(d), sha256(d).hexdigest(), md5(d).hexdigest()) for d in files.values()]
+    assert bag(results, "success", "size_bytes", "sha256", "md5") == bag(expected)
     range_requests = bag(call["path"] for call in web.calls() if call["range"])
     assert range_requests == {"101": 3, "120": 3, "250": 5}
+
+
+class RefusesOneChunkOnce(WebTransport):
+    def __init__(self, web):
+        super().__init__(connect=web.connect)
+        self._has_refused = False
+
+    @contextmanager
+    def get(self, url, span=None):
+        if span and span.start == 80 and not self._has_refused:
+            self._has_refused = True
+            raise Refused(503)
+        with super().get(url, span) as download:
+            yield download
+
+
+@pytest.mark.parametrize("retry_errors", [0, 1])
+def test_a_passing_error_repeats_only_its_chunk_if_retries_are_allowed(
+    spark, tmp_path, retry_errors
+):
+    web = FakeWeb(tmp_path / "calls", files={"file": DATA})
+    schema = "link string, object_key string, source_url string, retry_errors int"
+    files = frame(spark, schema, [(f"{web.base_url}/file", "file", None, retry_errors)])
+    copy_files(files, RefusesOneChunkOnce(web), f"{tmp_path}/bucket", IN_CHUNKS)
+    assert files_in(tmp_path / "bucket") == ({"file": DATA} if retry_errors else {})
+    assert max(bag(call["range"] for call in web.calls()).values()) == 1

@@ -76,6 +76,17 @@ def test_chunks_may_come_in_any_order_and_twice(stored):
     assert store.provenance("a/k") == ORIGIN
 
 
+@pytest.mark.parametrize("arrived", [(1, 3), (1, 2)])
+def test_an_upload_with_a_missing_chunk_is_not_published(stored, arrived):
+    store, contents = stored
+    upload = store.start_upload("k", ORIGIN)
+    for number in arrived:
+        store.put_chunk("k", upload, number, 3 * (number - 1), b"abc")
+    with pytest.raises((OSError, KeyError)):
+        store.commit_upload("k", upload, 3, ORIGIN)
+    assert "k" not in contents()
+
+
 def test_an_aborted_upload_leaves_nothing(stored):
     store, contents = stored
     upload = store.start_upload("k", ORIGIN)
