@@ -6,17 +6,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from filingferry.functions.fields import FILING_FIELDS, Field
+from filingferry.functions.fields import INDEX_FIELDS, Field
+from filingferry.functions.filters import accession_filter
 from filingferry.jobs.datasets import DatasetTransfer
 from filingferry.jobs.paged_query import query_service
 from filingferry.jobs.reports import TransferReport
+from filingferry.jobs.service_lookups import resolve_accessions
 from filingferry.jobs.transfers import Transfer
 from filingferry.operators.copying import CopySettings
-from filingferry.operators.lookups import accession_filter, check_filing_filters, lookup_filings
+from filingferry.operators.lookups import check_filing_filters, lookup_filings
 from filingferry.sources.catalog import FILINGS_LOOKUP, dataset_catalog, open_table, query_table
 from filingferry.sources.documents import ArchiveSource, DocumentSource, check_source_name
 from filingferry.sources.folders import Folder
-from filingferry.sources.paging import DEFAULT_PAGE_SIZE
+from filingferry.sources.paging import Paging
 from filingferry.sources.scratch import scratch_folder
 from filingferry.sources.service import WebService
 from filingferry.sources.tables import table_path
@@ -46,22 +48,33 @@ class Ferry:
         database: str,
         /,
         *,
-        page_size: int = DEFAULT_PAGE_SIZE,
+        page_size: int = Paging.page_size,
+        n_slices: int = Paging.n_slices,
+        max_workers: int | None = None,
         quiet: bool = False,
         fields: Sequence[Field] | None = None,
         **filters: Any,
     ) -> DataFrame:
         """The rows of a table that meet all keyword filters: a value, a list or a range each.
 
-        The service's records are read as ``fields``. Without them, the filings index has its five
-        usual columns and any other table the columns that its records turn out to have.
+        The service's records are read as just ``fields``, if they are given. Otherwise every field
+        becomes a column, with the usual five of the filings index first and typed. A result that
+        fits a page costs one request; :class:`Paging` tells how a longer one is fetched.
         """
         if self.service is None:
             return query_table(self.spark, database, self.lake, **filters)
-        if fields is None and database == FILINGS_LOOKUP:
-            fields = FILING_FIELDS
-        options = {"fields": fields, "page_size": page_size, "quiet": quiet}
-        return query_service(self.spark, self.service, database, filters, **options).rows
+        return query_service(
+            self.spark,
+            self.service,
+            database,
+            filters,
+            fields=fields or (INDEX_FIELDS if database == FILINGS_LOOKUP else None),
+            keep_others=not fields,
+            quiet=quiet,
+            page_size=page_size,
+            n_slices=n_slices,
+            max_workers=max_workers,
+        ).rows
 
     def bucket_transfer(
         self,
@@ -80,7 +93,7 @@ class Ferry:
     ) -> TransferReport:
         """Look up filings and copy their documents to ``destination``.
 
-        ``accession_number`` may be a table, which is then joined with the local index.
+        ``accession_number`` may also be a table, of any length.
         """
         check_source_name(source_bucket)
         transfer = Transfer(
@@ -91,14 +104,19 @@ class Ferry:
             CopySettings(**settings),
             errors_name,
         )
-        selected = self._lookup(cik, submission_type, filing_date, accession_number)
+        selected = self._lookup(transfer, cik, submission_type, filing_date, accession_number)
         return transfer.copy_filings(selected, filing_date if force_daily else None)
 
     def download_dataset(
-        self, dataset: str, destination: str | ObjectStore, filename: str | None = None
+        self,
+        dataset: str,
+        destination: str | ObjectStore,
+        filename: str | None = None,
+        **settings: Any,
     ) -> Row:
-        """Download one dataset into ``destination``; return its name, size, charge and balance."""
-        return self._datasets(destination, CopySettings(), None).download(dataset, filename)
+        """Download one dataset into ``destination``; return its name, size, hashes and cost."""
+        transfer = self._datasets(destination, CopySettings(**settings), None)
+        return transfer.download(dataset, filename)
 
     def datasets_transfer(
         self,
@@ -116,13 +134,19 @@ class Ferry:
         transfer = self._datasets(destination, CopySettings(**settings), errors_path)
         return transfer.copy_datasets(datasets, prefix)
 
-    def _lookup(self, cik: Any, types: Any, dates: Any, accessions: Any) -> DataFrame:
+    def _lookup(
+        self, transfer: Transfer, cik: Any, types: Any, dates: Any, accessions: Any
+    ) -> DataFrame:
         check_filing_filters(cik, types, dates, accessions)
-        if self.service is None or isinstance(accessions, DataFrame):
+        if self.service is None:
             index = open_table(self.spark, FILINGS_LOOKUP, self.lake)
             return lookup_filings(index, cik, types, dates, accessions)
+        if isinstance(accessions, DataFrame):
+            found = resolve_accessions(self.spark, self.service, accessions, transfer.workspace)
+            return found.rows.where("n_records > 0")
         return self.query_database(
             FILINGS_LOOKUP,
+            fields=INDEX_FIELDS,
             cik=cik,
             submissionType=types,
             filingDate=dates,

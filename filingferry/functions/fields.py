@@ -1,6 +1,6 @@
 """Declared schemas for records that arrive as text or JSON."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from filingferry.functions.accessions import parse_accession
 from filingferry.functions.dates import parse_day
 from filingferry.functions.json_values import has_json_type, json_number
 from filingferry.functions.numbers import whole_number
+from filingferry.functions.text import whole_match
 
 WHOLE_KINDS = ("accession", "bigint", "int")
 _TEXT_KINDS = ("string", "date", "timestamp")
@@ -19,8 +20,8 @@ class Field:
     """One field of a record: its name at the source, its column, and how it is read.
 
     ``kind`` is a Spark type name, or ``'accession'`` for an accession number in any spelling.
-    ``bigint`` and ``int`` are ids and counts, so they are digits only. A record without a
-    ``required`` field is bad, and a ``quoted`` field counts only when JSON gives it as a string.
+    ``bigint`` and ``int`` are ids and counts, so they are digits only unless ``signed``. A record
+    without a ``required`` field is bad, and a ``quoted`` field counts only as a JSON string.
     """
 
     name: str
@@ -28,11 +29,14 @@ class Field:
     kind: str
     required: bool = False
     quoted: bool = False
+    signed: bool = False
 
     def from_text(self, text: Column) -> Column:
         """The typed value of a text; null if it can't be read."""
         if self.kind == "accession":
             return parse_accession(text)
+        if self.kind in WHOLE_KINDS and self.signed:
+            return whole_match(text, "-?[0-9]+").try_cast(self.kind)
         if self.kind in WHOLE_KINDS:
             return whole_number(text, self.kind)
         return parse_day(text) if self.kind == "date" else text.try_cast(self.kind)
@@ -53,8 +57,9 @@ class Field:
         """As :meth:`from_text` would read its digits: to an accession, a minus is just a dash."""
         is_accession = self.kind == "accession"
         number = value.try_cast("bigint" if is_accession else self.kind)
-        negative = F.try_subtract(F.lit(0), number) if is_accession else None
-        return F.when(number >= 0, number).otherwise(negative)
+        if is_accession:
+            return F.when(number >= 0, number).otherwise(F.try_subtract(F.lit(0), number))
+        return number if self.signed else F.when(number >= 0, number)
 
 
 # The fields of the filings index as the service names them.
@@ -65,3 +70,6 @@ FILING_FIELDS = (
     Field("filingDate", "filing_date", "date"),
     Field("containsXBRL", "contains_xbrl", "int"),
 )
+
+# The same for a live query, which returns whatever numbers the index holds.
+INDEX_FIELDS = tuple(replace(field, signed=True) for field in FILING_FIELDS)

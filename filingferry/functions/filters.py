@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
+from filingferry.functions.accessions import accession_value
 from filingferry.functions.fields import FILING_FIELDS
 
 LIST_TYPES = (list, set, frozenset)
@@ -33,6 +34,15 @@ def active_filters(filters: Mapping[str, Any]) -> dict[str, Any]:
     return active
 
 
+def accession_filter(accessions: Any) -> Any:
+    """A keyword filter on accession numbers, with every spelling turned into the number."""
+    if isinstance(accessions, LIST_TYPES):
+        return [accession_value(item) for item in accessions]
+    if isinstance(accessions, tuple):
+        return tuple(accession_filter(end) for end in accessions)
+    return None if accessions is None else accession_value(accessions)
+
+
 def _literal(value: Any, data_type: DataType) -> Column:
     """A constant of the column's type, so that the comparison can be pushed into the scan."""
     is_number = isinstance(value, (int, float, Decimal)) and not isinstance(value, bool)
@@ -68,5 +78,7 @@ def matches_all(schema: StructType, filters: Mapping[str, Any]) -> Column:
     conditions = []
     for keyword, value in active_filters(filters).items():
         name = _column_for(keyword, schema)
+        if name == "accession_number" and isinstance(schema[name].dataType, NumericType):
+            value = accession_filter(value)
         conditions.append(matches(F.col(f"`{name}`"), schema[name].dataType, value))
     return reduce(and_, conditions, F.lit(True))

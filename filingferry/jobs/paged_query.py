@@ -1,20 +1,20 @@
 """Reading a filtered table from the paged service, and ingesting replies that were logged."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingferry.functions.dates import SECOND_MICROS, micros_between
-from filingferry.functions.fields import FILING_FIELDS, Field
+from filingferry.functions.fields import FILING_FIELDS, INDEX_FIELDS, Field
+from filingferry.functions.filters import matches_all
 from filingferry.functions.numbers import sum_or_zero, total_amount
 from filingferry.operators.pages import complete_pages, latest_pages, stop_pages
 from filingferry.operators.replies import (
@@ -23,16 +23,17 @@ from filingferry.operators.replies import (
     is_good,
     raw_records,
     read_replies,
-    with_own_schema,
+    spread_records,
 )
+from filingferry.operators.skew import broadcast_if_small
 from filingferry.sources.paged_source import read_pages
 from filingferry.sources.paging import (
-    DEFAULT_PAGE_SIZE,
-    DEFAULT_SLICES,
-    divisible_fields,
-    encode_filters,
+    Filters,
+    Page,
+    Paging,
     follow_pages,
-    slice_filters,
+    open_query,
+    unsendable_filters,
 )
 from filingferry.sources.scratch import materialize
 from filingferry.sources.service import PagedService
@@ -41,9 +42,16 @@ from filingferry.tasks import Concurrency
 
 _log = logging.getLogger(__name__)
 
-_PAGE_COLUMNS = """
-    slice_no int, page_no int, requested_at timestamp, received_at timestamp, body string,
-    is_last boolean"""
+_LOOKUPS = pa.schema({"lookup_no": pa.int64(), "params": pa.map_(pa.string(), pa.string())})
+_PAGES = pa.schema(
+    {
+        "lookup_no": pa.int64(),
+        "page_no": pa.int32(),
+        "requested_at": pa.timestamp("us", "UTC"),
+        "received_at": pa.timestamp("us", "UTC"),
+        "body": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -68,109 +76,120 @@ def query_service(
     spark: SparkSession,
     service: PagedService,
     table: str,
-    filters: Mapping[str, Any],
+    filters: Filters,
     *,
-    fields: Sequence[Field] | None = FILING_FIELDS,
-    page_size: int = DEFAULT_PAGE_SIZE,
-    n_slices: int = DEFAULT_SLICES,
-    split_by: str | None = None,
-    pages_per_task: int = 32,
-    max_workers: int | None = None,
+    fields: Sequence[Field] | None = INDEX_FIELDS,
+    keep_others: bool = False,
     quiet: bool = False,
+    **options: Any,
 ) -> QueryResult:
-    """Fetch all pages of a query on the executors, now, and read their records as ``fields``.
+    """Fetch all pages of a query, now, and read their records as ``fields``.
 
-    A filter on a date or integer field, or else on ``split_by``, is cut into slices that are paged
-    side by side. A slice that still has more after ``pages_per_task`` pages, such as a whole
-    unfiltered table, is given twice as many tasks for its next pages, and so on. Of these, each
-    that starts past the end wastes one request. Replies are saved as they arrive, so reading the
-    rows again costs nothing.
+    The first page is requested from here, and the others on the executors; the further keywords
+    are those of :class:`Paging`. Replies are saved as they arrive, so reading the rows again costs
+    nothing. A filter that can't be sent is applied to the records that come.
 
-    With ``fields=None`` the columns are inferred from all records. Unless ``quiet``, the cost is
-    logged. A page that isn't good fails the query with a ``ValueError``.
+    With ``keep_others``, or without ``fields``, every other field of the records becomes a column
+    too. Unless ``quiet``, the cost is logged. A page that isn't good raises a ``ValueError``.
     """
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    divisible = [split_by] if split_by else divisible_fields(fields)
-    slices = [encode_filters(part) for part in slice_filters(filters, n_slices, divisible)]
-    schema = StructType.fromDDL(_PAGE_COLUMNS)
-    fetch = partial(
-        _fetch_runs, service, table, slices, page_size, pages_per_task, to_arrow_schema(schema)
-    )
-
-    slice_no = F.col("slice_no")
-    unfinished = spark.range(len(slices), numPartitions=1).toDF("slice_no")
-    waves, runs_done = [], 0
-    while not waves or not unfinished.isEmpty():
-        new_runs = F.sequence(F.lit(runs_done), F.lit(2 * runs_done))
-        runs = unfinished.select(slice_no, F.explode(new_runs).alias("run_no"))
-        tasks = Concurrency(max_workers).spread(runs, "slice_no", "run_no")
-        replies = read_replies(tasks.mapInArrow(fetch, schema), fields)
-        if not fields:
-            replies = replies.withColumn("records", raw_records())
-        waves.append(materialize(replies.drop("body", "envelope"), "pages"))
-        ended = waves[-1].groupBy(slice_no).agg(F.bool_or("is_last").alias("ended"))
-        unfinished, runs_done = ended.where(~F.col("ended")), 2 * runs_done + 1
-
-    result = _query_result(reduce(DataFrame.union, waves), is_typed=bool(fields))
+    paging, fields = Paging(**options), fields or ()
+    opening = open_query(service, table, filters, fields, paging)
+    pages = _as_lookup_zero(spark, opening.first)
+    if opening.lookups:
+        numbered = [{"lookup_no": n, "params": p} for n, p in enumerate(opening.lookups, 1)]
+        lookups = spark.createDataFrame(pa.Table.from_pylist(numbered, _LOOKUPS))
+        pages = pages.union(fetch_pages(lookups, service, table, paging.max_workers))
+
+    replies = save_replies(pages)
+    kept = replies if opening.keeps_first else replies.where("lookup_no > 0")
+    records = kept.select(F.explode("records").alias("record"))
+    rows = spread_records(records, fields, keep_others or not fields)
+    result = query_result(_filtered(rows, filters, fields), replies, opening.keeps_first)
     if not quiet:
         _log.info("The query of %s returned %s", table, result)
     return result
 
 
-def _fetch_runs(
-    service: PagedService,
-    table: str,
-    slices: Sequence[Mapping[str, str]],
-    page_size: int,
-    pages_per_task: int,
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for run in (row for batch in batches for row in batch.to_pylist()):
-        first = run["run_no"] * pages_per_task + 1
-        numbers = range(first, first + pages_per_task)
-        for page in follow_pages(service, table, slices[run["slice_no"]], page_size, numbers):
-            yield pa.RecordBatch.from_pylist([run | vars(page)], schema)
-
-
-def _query_result(replies: DataFrame, is_typed: bool) -> QueryResult:
-    # One row per slice, and there are no more slices than the caller asked for.
-    ends = replies.where("is_last").groupBy("slice_no").agg(F.min("page_no").alias("last_page"))
-    replies = replies.join(F.broadcast(ends), "slice_no")
-    is_needed = F.col("page_no") <= F.col("last_page")
-    arrival = F.when(is_good(), F.struct("received_at", "page_no"))
-    failure, *usage = replies.agg(
-        F.min(F.when(is_needed & ~is_good(), failure_reason())),
-        sum_or_zero(F.when(is_needed, F.col("n_records"))),
-        F.count_if(is_good()),
-        total_amount("total_charge"),
-        F.max_by("remaining_balance", arrival),
-        micros_between(F.min("requested_at"), F.max("received_at")) / SECOND_MICROS,
-    ).first()
-    if failure is not None:
-        raise ValueError(failure)
-    records = replies.where(is_needed).select(F.explode("records").alias("record"))
-    return QueryResult(records.select("record.*") if is_typed else with_own_schema(records), *usage)
-
-
 def scan_service(
     spark: SparkSession,
     service: PagedService,
     table: str,
-    filters: Mapping[str, Any],
+    filters: Filters,
     *,
-    fields: Sequence[Field] = FILING_FIELDS,
-    page_size: int = DEFAULT_PAGE_SIZE,
-    n_slices: int = DEFAULT_SLICES,
+    fields: Sequence[Field] = INDEX_FIELDS,
+    **options: Any,
 ) -> DataFrame:
-    """The rows of :func:`query_service` as a lazy scan that saves nothing.
+    """The rows of :func:`query_service` as a scan that saves nothing.
 
-    Every action fetches, and is charged, anew. It suits a result that is written straight on.
+    Only the first page is requested now. Every action fetches the others, and is charged for them,
+    anew. It suits a result that is written straight on.
     """
-    slices = slice_filters(filters, n_slices, divisible_fields(fields))
-    pages = read_pages(spark, service, table, slices, page_size)
-    return read_replies(pages, fields, strict=True).select(F.inline("records"))
+    paging = Paging(**options)
+    opening = open_query(service, table, filters, fields, paging)
+    pages = _as_lookup_zero(spark, opening.first if opening.keeps_first else None).select("body")
+    if opening.lookups:
+        rest = read_pages(spark, service, table, opening.lookups).select("body")
+        pages = pages.union(rest.coalesce(paging.max_workers or len(opening.lookups)))
+    rows = read_replies(pages, fields, strict=True).select(F.inline("records"))
+    return _filtered(rows, filters, fields)
+
+
+def fetch_pages(
+    lookups: DataFrame, service: PagedService, table: str, max_workers: int | None
+) -> DataFrame:
+    """Follow each of the rows ``(lookup_no, params)`` to its last page, on the executors."""
+    tasks = Concurrency(max_workers).spread(lookups.select(_LOOKUPS.names), "lookup_no")
+    return tasks.mapInArrow(partial(_fetch, service, table), from_arrow_schema(_PAGES))
+
+
+def save_replies(pages: DataFrame) -> DataFrame:
+    """Fetch and parse pages once, keeping their whole ``records`` as variants."""
+    replies = read_replies(pages).withColumn("records", raw_records())
+    return materialize(replies.drop("body", "envelope"), "pages")
+
+
+def usage_totals(is_kept: Column) -> list[Column]:
+    """Aggregates: why saved replies failed, if they did, and what they brought and cost."""
+    arrival = F.when(is_good(), F.struct("received_at", "page_no"))
+    elapsed = micros_between(F.min("requested_at"), F.max("received_at")) / SECOND_MICROS
+    return [
+        F.min(F.when(~is_good(), failure_reason())).alias("failure"),
+        sum_or_zero(F.when(is_kept, F.col("n_records"))).alias("n_records"),
+        F.count("*").alias("n_pages"),
+        total_amount("total_charge").alias("total_charge"),
+        F.max_by("remaining_balance", arrival).alias("remaining_balance"),
+        elapsed.alias("elapsed_seconds"),
+    ]
+
+
+def query_result(rows: DataFrame, replies: DataFrame, keeps_first: bool = True) -> QueryResult:
+    """``rows`` with the totals of the replies that they came in; raise if any isn't good."""
+    failure, *usage = replies.agg(*usage_totals((F.col("lookup_no") > 0) | keeps_first)).first()
+    if failure is not None:
+        raise ValueError(failure)
+    return QueryResult(rows, *usage)
+
+
+def _as_lookup_zero(spark: SparkSession, page: Page | None) -> DataFrame:
+    rows = [{"lookup_no": 0, **vars(page)}] if page else []
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _PAGES))
+
+
+def _fetch(
+    service: PagedService, table: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for lookup in (row for batch in batches for row in batch.to_pylist()):
+        for page in follow_pages(service, table, dict(lookup["params"])):
+            yield pa.RecordBatch.from_pylist([lookup | vars(page)], _PAGES)
+
+
+def _filtered(rows: DataFrame, filters: Filters, fields: Sequence[Field]) -> DataFrame:
+    """Apply the filters that weren't sent. Without any record, there may be no column for them."""
+    columns = {field.name: field.column for field in fields}
+    left = {columns.get(name, name): value for name, value in unsendable_filters(filters).items()}
+    if not left.keys() <= set(rows.columns) and rows.isEmpty():
+        return rows
+    return rows.where(matches_all(rows.schema, left))
 
 
 def ingest_pages(
@@ -187,10 +206,11 @@ def ingest_pages(
         read_replies(log, fields).select(
             "reply_id", "query_id", "page_no", "status", "error_text", "has_more", "records",
             F.when(~is_good(), F.col("body")).alias("body"),
+            F.monotonically_increasing_id().alias("row_id"),
         ),
         "replies",
     )
-    rejected = replies.where(~is_good()).drop("has_more", "records").distinct()
+    rejected = replies.where(~is_good()).drop("has_more", "records", "row_id").distinct()
     StoredTable(spark, f"{workspace}/quarantine").replace(rejected)
 
     stops = materialize(stop_pages(latest_pages(replies, "status", "has_more")), "stops")
@@ -199,6 +219,8 @@ def ingest_pages(
     records = StoredTable(spark, f"{workspace}/records")
     if records.exists():
         stops = stops.join(records.read().select("query_id").distinct(), "query_id", "left_anti")
-    pages = complete_pages(latest_pages(replies, "records"), stops)
+    # The replies are chosen by their ids alone, so the records move at most once.
+    chosen = materialize(complete_pages(latest_pages(replies, "row_id"), stops).select("row_id"))
+    pages = replies.join(broadcast_if_small(chosen, 16), "row_id", "left_semi")
     records.append(explode_records(pages, "query_id", "page_no"))
     return records.read()

@@ -1,6 +1,7 @@
 """Looking up rows by keyword filters, and turning the matches into manifests, days and pages."""
 
 from datetime import date, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,11 +15,12 @@ from filingferry.functions.accessions import (
 )
 from filingferry.functions.dates import days_between
 from filingferry.functions.filters import LIST_TYPES, matches_all
-from filingferry.operators.ordered import running_sum, scan_in_order
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE
+from filingferry.sources.scratch import materialize
 
-# Pages up to this position are found by a top-k, which ends in one task.
+# The most rows that a top-k, which ends in one task, passes over to reach a page.
 _MAX_TOP_ROWS = 100_000
+_N_PIVOTS = 100
 
 
 def filter_table(rows: DataFrame, /, **filters: Any) -> DataFrame:
@@ -43,15 +45,6 @@ def check_filing_filters(cik: Any, submission_type: Any, filing_date: Any, acces
         )
 
 
-def accession_filter(accessions: Any) -> Any:
-    """A keyword filter on accession numbers, with every spelling turned into the number."""
-    if isinstance(accessions, LIST_TYPES):
-        return [accession_value(item) for item in accessions]
-    if isinstance(accessions, tuple):
-        return tuple(accession_filter(end) for end in accessions)
-    return None if accessions is None else accession_value(accessions)
-
-
 def lookup_filings(
     filings: DataFrame,
     cik: Any = None,
@@ -72,7 +65,7 @@ def lookup_filings(
         cik=cik,
         submission_type=submission_type,
         filing_date=filing_date,
-        accession_number=accession_filter(accession_number),
+        accession_number=accession_number,
     )
 
 
@@ -135,16 +128,10 @@ def page_of(
         raise ValueError("page and page_size must be at least 1")
     order = order + [name for name in rows.columns if name not in order]
     first, last = (page - 1) * page_size + 1, page * page_size
-    if last < _MAX_TOP_ROWS:
-        top = rows.orderBy(*order).limit(last + 1)
-        placed = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        placed = _rows_at(rows, order, first, last + 1)
-
     pos = F.col("pos")
     reach = F.max(pos).over(Window.partitionBy())
     return (
-        placed.where(pos >= first)
+        _rows_at(rows, order, first, last + 1)
         .select(
             pos,
             *rows.columns,
@@ -156,9 +143,33 @@ def page_of(
 
 
 def _rows_at(rows: DataFrame, order: list[str], first: int, last: int) -> DataFrame:
-    """The rows at a run of positions, however deep in the order."""
-    distinct = rows.groupBy(*order).agg(F.count("*").alias("_copies"))
-    counted = scan_in_order(distinct, [], order, {"_through": running_sum(F.col("_copies"))})
-    start = F.greatest(F.col("_through") - F.col("_copies") + 1, F.lit(first))
-    end = F.least("_through", F.lit(last))
-    return counted.where(start <= end).withColumn("pos", F.explode(F.sequence(start, end)))
+    """The rows at a run of positions, with their ``pos``.
+
+    For a deep run, a few random rows cut the order into ranges. Their rows are counted, and the
+    search goes on in just those that hold the run. So no more than a top-k is ever shuffled.
+    """
+    if first <= max(_MAX_TOP_ROWS, 1):
+        pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.orderBy(*order).limit(last).withColumn("pos", pos).where(F.col("pos") >= first)
+
+    key, lead = F.struct(*order), F.col(order[0])
+    sample = rows.select(key.alias("key"), F.rand().alias("lot")).orderBy("lot").limit(_N_PIVOTS)
+    pivots = materialize(sample.agg(F.collect_set("key").alias("keys")), "pivots").scalar()
+    # Even ranges lie between two pivots. An odd one holds the copies of a pivot.
+    n_below = F.size(F.filter("_pivots", lambda pivot: pivot < key))
+    own_range = 2 * n_below + F.array_contains("_pivots", key).cast("int")
+    ranged = rows.withColumn("_pivots", pivots).withColumn("_range", own_range).drop("_pivots")
+    ranges = ranged.groupBy("_range").agg(F.count("*"), F.min(lead), F.max(lead)).collect()
+
+    parts, n_before = [], 0
+    for number, n_rows, least, greatest in sorted(ranges):
+        low, high = max(first - n_before, 1), min(last - n_before, n_rows)
+        if low <= high:
+            own = ranged.where(F.col("_range") == number).drop("_range")
+            if type(least) in (int, str, date):
+                own = own.where(lead.isNull() | lead.between(least, greatest))
+            skipped = low - 1 if number % 2 else 0
+            found = _rows_at(own, order, low - skipped, high - skipped)
+            parts.append(found.withColumn("pos", F.col("pos") + n_before + skipped))
+        n_before += n_rows
+    return reduce(DataFrame.union, parts or [_rows_at(rows, order, 1, 0)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filingferry.functions.fields import FILING_FIELDS, Field
 from filingferry.functions.json_values import (
+    has_json_type,
     is_missing,
     is_on,
     json_integer,
@@ -50,12 +51,17 @@ def _record_count(envelope: Column) -> Column:
     return F.coalesce(F.array_size(_records(envelope, "boolean")), F.when(is_missing(payload), 0))
 
 
+def _members_type(fields: Sequence[Field]) -> str:
+    return f"struct<{', '.join(f'`{field.name}`: variant' for field in fields)}>"
+
+
+def _typed(members: Column, fields: Sequence[Field]) -> list[Column]:
+    return [field.from_json(members[field.name]).alias(field.column) for field in fields]
+
+
 def _typed_records(envelope: Column, fields: Sequence[Field]) -> Column:
-    members = ", ".join(f"`{field.name}`: variant" for field in fields)
-    return F.transform(
-        _records(envelope, f"struct<{members}>"),
-        lambda record: F.struct(*(f.from_json(record[f.name]).alias(f.column) for f in fields)),
-    )
+    records = _records(envelope, _members_type(fields))
+    return F.transform(records, lambda members: F.struct(*_typed(members, fields)))
 
 
 def read_replies(
@@ -104,14 +110,24 @@ def raw_records() -> Column:
     return F.when(is_good(), _records(F.col("envelope"), "variant"))
 
 
-def with_own_schema(records: DataFrame) -> DataFrame:
-    """Spread a variant column ``record`` into columns, in types that fit all of its values."""
-    record = F.col("record")
-    found = records.agg(F.schema_of_variant_agg(record)).first()[0]
-    if not found.startswith("OBJECT<"):
-        return records.select(record)
-    struct_type = re.sub(r"\bVOID(?=[,>])", "STRING", found.replace("OBJECT<", "STRUCT<"))
-    return records.select(record.try_cast(struct_type).alias("typed")).select("typed.*")
+def spread_records(records: DataFrame, fields: Sequence[Field], keep_others: bool) -> DataFrame:
+    """Turn a variant column ``record`` into the declared ``fields``, and if asked all others too.
+
+    The others get types that fit all their values. Without any field, ``record`` stays as it is.
+    """
+    record, columns = F.col("record"), []
+    if fields:
+        records = records.withColumn("declared", record.try_cast(_members_type(fields)))
+        columns = _typed(F.col("declared"), fields)
+    objects = F.when(has_json_type(record, "object"), record)
+    found = records.agg(F.schema_of_variant_agg(objects)).first()[0] if keep_others else ""
+    if found.startswith("OBJECT<"):
+        struct_type = re.sub(r"\bVOID(?=[,>])", "STRING", found.replace("OBJECT<", "STRUCT<"))
+        records = records.withColumn("found", record.try_cast(struct_type))
+        declared = {name for field in fields for name in (field.name, field.column)}
+        names = [name for name in records.schema["found"].dataType.names if name not in declared]
+        columns += [F.col("found")[name].alias(name) for name in names]
+    return records.select(columns or [record])
 
 
 def is_good() -> Column:

@@ -57,7 +57,13 @@ def _filter_params(item: Column) -> Column:
 
 
 def request_params(lookups: DataFrame) -> DataFrame:
-    """The parameters of each well-formed lookup's first page request, one row each.
+    """The parameters of :func:`first_requests`, one row each."""
+    params = F.explode("params").alias("param_name", "param_value")
+    return first_requests(lookups).select("query_id", params)
+
+
+def first_requests(lookups: DataFrame) -> DataFrame:
+    """Each well-formed lookup's ``query_id``, and the ``params`` of its first page as a map.
 
     Where a name arises twice, the later value wins.
     """
@@ -74,7 +80,7 @@ def request_params(lookups: DataFrame) -> DataFrame:
     return (
         lookups.where(is_well_formed())
         .select("query_id", F.reverse(in_order).alias("params"))
-        .select("query_id", F.inline(winners))
+        .select("query_id", F.map_from_entries(winners).alias("params"))
     )
 
 

@@ -1,9 +1,8 @@
 """The paged service as a Spark data source."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from filingferry.sources.paging import DEFAULT_PAGE_SIZE, Filters, encode_filters, follow_pages
+from filingferry.sources.paging import DEFAULT_PAGE_SIZE, Params, follow_pages
 from filingferry.sources.service import PagedService, WebService
 
 
@@ -35,20 +34,16 @@ class PagedSource(DataSource):
         return WebService(self.options["url"], self.options.get("api_key"))
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _PageReader(
-            self.service(),
-            self.options["table"],
-            json.loads(self.options.get("slices", "[{}]")),
-            int(self.options.get("page_size", DEFAULT_PAGE_SIZE)),
-        )
+        paging = {"page": "1", "pageSize": self.options.get("page_size", str(DEFAULT_PAGE_SIZE))}
+        slices = [paging | params for params in json.loads(self.options.get("slices", "[{}]"))]
+        return _PageReader(self.service(), self.options["table"], slices)
 
 
 @dataclass
 class _PageReader(DataSourceReader):
     service: PagedService
     table: str
-    slices: Sequence[Mapping[str, str]]
-    page_size: int
+    slices: Sequence[Params]
 
     def partitions(self) -> list[InputPartition]:
         return [InputPartition(slice_no) for slice_no in range(len(self.slices))]
@@ -57,19 +52,14 @@ class _PageReader(DataSourceReader):
         if partition is None:
             return
         schema = pa.schema({"slice_no": pa.int32(), "page_no": pa.int32(), "body": pa.string()})
-        params = self.slices[partition.value]
-        for page in follow_pages(self.service, self.table, params, self.page_size, count(1)):
+        for page in follow_pages(self.service, self.table, self.slices[partition.value]):
             yield pa.RecordBatch.from_pylist([{"slice_no": partition.value, **vars(page)}], schema)
 
 
 def read_pages(
-    spark: SparkSession,
-    service: PagedService,
-    table: str,
-    slices: Sequence[Filters],
-    page_size: int = DEFAULT_PAGE_SIZE,
+    spark: SparkSession, service: PagedService, table: str, slices: Sequence[Params]
 ) -> DataFrame:
-    """:class:`PagedSource` for slices of keyword filters and any service object."""
+    """:class:`PagedSource` for any service object."""
     name = f"{PagedSource.name()}_{uuid4().hex}"
 
     class BoundSource(PagedSource):
@@ -81,5 +71,4 @@ def read_pages(
             return service
 
     spark.dataSource.register(BoundSource)
-    encoded = json.dumps([encode_filters(filters) for filters in slices])
-    return spark.read.load(format=name, table=table, slices=encoded, page_size=page_size)
+    return spark.read.load(format=name, table=table, slices=json.dumps(slices))

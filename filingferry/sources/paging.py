@@ -1,38 +1,80 @@
 """The paging protocol: filters as request parameters, and pages followed while more are promised.
 
-The service tells no total, so a query can't be divided by page number in advance. It is divided
-into *slices* instead, disjoint parts of one filter that are paged independently.
+The service tells no total and charges for every page, so no page number is ever guessed. A query
+that outgrows its first page is divided into *slices*: disjoint parts of one filter, which are
+paged independently.
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from itertools import batched, pairwise
+from itertools import batched, count, pairwise
 from math import ceil
 from typing import Any
+from urllib.parse import urlencode
 
+from filingferry.functions.accessions import accession_value
 from filingferry.functions.fields import WHOLE_KINDS, Field
 from filingferry.functions.filters import LIST_TYPES, active_filters
 from filingferry.sources.service import PagedService
 
 DEFAULT_PAGE_SIZE = 25_000
-DEFAULT_SLICES = 32
+
+# The values that each kind of field can take, with days as their ordinals.
+_DOMAINS = {
+    "accession": range(2**63),
+    "bigint": range(-(2**63), 2**63),
+    "int": range(-(2**31), 2**31),
+    "date": range(1, date.max.toordinal() + 1),
+}
 
 Filters = Mapping[str, Any]
+Params = Mapping[str, str]
+
+
+@dataclass(frozen=True)
+class Paging:
+    """How a query is paged.
+
+    One that fits a page costs one request. A longer one is asked again in up to ``n_slices``, which
+    costs its first page once more and a partly filled page for each slice; with ``n_slices=1`` a
+    single task just goes on. ``key`` names a field that no record lacks, by which even a query
+    without filters can be sliced. Lists of ids or dates that would take over ``max_request_bytes``
+    are always sliced. ``max_workers`` limits the requests in flight.
+    """
+
+    page_size: int = DEFAULT_PAGE_SIZE
+    n_slices: int = 16
+    key: str | None = "accessionNumber"
+    max_request_bytes: int = 8000
+    max_workers: int | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.page_size, self.n_slices) < 1:
+            raise ValueError("page_size and n_slices must be at least 1")
 
 
 @dataclass(frozen=True)
 class Page:
-    """One reply, and whether it is the last that its slice should ask for."""
+    """One reply, and whether it is the last that its lookup should ask for."""
 
     page_no: int
     requested_at: datetime
     received_at: datetime
-    body: str
+    body: str | None
     is_last: bool
 
 
+@dataclass(frozen=True)
+class Opening:
+    """How a query began: its ``first`` page, whether that counts, and the lookups still to make."""
+
+    first: Page | None
+    keeps_first: bool
+    lookups: list[Params]
+
+
 def encode_filters(filters: Filters) -> dict[str, str]:
     """Keyword filters as ``k=v``, ``k=a,b`` or ``k_START`` and ``k_END``."""
     params = {}
@@ -41,79 +83,138 @@ def encode_filters(filters: Filters) -> dict[str, str]:
             ends = zip(("START", "END"), value, strict=True)
             params |= {f"{name}_{side}": str(end) for side, end in ends if end is not None}
         else:
-            params[name] = ",".join(map(str, value if isinstance(value, LIST_TYPES) else [value]))
+            params[name] = ",".join(map(str, _listed(value)))
     return params
 
 
-def divisible_fields(fields: Iterable[Field] | None) -> list[str]:
-    """The fields that hold dates or integers, so that no value can fall between two slices."""
-    return [field.name for field in fields or () if field.kind in ("date", *WHOLE_KINDS)]
+def _listed(value: Any) -> list[Any]:
+    return [v for v in value if v is not None] if isinstance(value, LIST_TYPES) else [value]
+
+
+def unsendable_filters(filters: Filters) -> dict[str, Any]:
+    """The filters that parameters can't express: values with a comma, and ranges without ends."""
+    return {
+        name: value
+        for name, value in active_filters(filters).items()
+        if (value == (None, None) if isinstance(value, tuple) else _has_comma(value))
+    }
 
 
-def slice_filters(filters: Filters, n_slices: int, divisible: Collection[str]) -> list[Filters]:
-    """Up to ``n_slices`` sets of filters whose results are disjoint and together are the whole.
+def _has_comma(value: Any) -> bool:
+    return any("," in str(item) for item in _listed(value))
 
-    Of the filters on ``divisible`` fields, the list or closed range that gives most parts is
-    divided. An empty list or reversed range leaves nothing to ask.
+
+def open_query(
+    service: PagedService, table: str, filters: Filters, fields: Sequence[Field], paging: Paging
+) -> Opening:
+    """Request at most the first page of a query, and decide how to get the rest."""
+    held_back = unsendable_filters(filters)
+    filters = {k: v for k, v in active_filters(filters).items() if k not in held_back}
+    kinds = {field.name: field.kind for field in fields if field.kind in _DOMAINS}
+
+    def params(part: Filters, page_no: int = 1) -> Params:
+        return encode_filters(part) | {"page": str(page_no), "pageSize": str(paging.page_size)}
+
+    def fitting(part: Filters) -> list[Filters]:
+        if len(urlencode(params(part, 10**9))) <= paging.max_request_bytes:
+            return [part]
+        lists = [name for name in kinds if isinstance(part.get(name), LIST_TYPES)]
+        name = max(lists, key=lambda name: len(part[name]), default=None)
+        halves = [part | {name: half} for half in _divide_list(_listed(part.get(name)), 2)]
+        return [piece for half in halves for piece in fitting(half)] if halves[1:] else [part]
+
+    if not all(map(_listed, filters.values())):
+        return Opening(None, False, [])
+    if len(parts := fitting(filters)) > 1:
+        return Opening(None, False, [params(part) for part in parts])
+    first = next(follow_pages(service, table, params(filters)))
+    if first.is_last:
+        return Opening(first, True, [])
+    if len(parts := slice_filters(filters, kinds, _records_of(json.loads(first.body)), paging)) > 1:
+        return Opening(first, False, [params(part) for part in parts])
+    return Opening(first, True, [params(filters, 2)])
+
+
+def slice_filters(
+    filters: Filters, kinds: Mapping[str, str], seen: Sequence[Any], paging: Paging
+) -> list[Filters]:
+    """Sets of filters whose results are disjoint and together are the whole.
+
+    Only fields of dates or integers, given with their ``kinds``, are divided, so that no value can
+    fall between two slices. Of their filters, and the key, that which gives most parts is taken.
+    The records ``seen`` so far show where to cut a range that is open.
     """
-    filters = active_filters(filters)
-    parts = {name: _divide(value, n_slices) for name, value in filters.items()}
-    if not all(parts.values()):
-        return []
-    candidates = [name for name in parts if name in divisible]
-    name = max(candidates, key=lambda candidate: len(parts[candidate]), default=None)
-    return [filters] if name is None else [filters | {name: part} for part in parts[name]]
-
-
-def _divide(value: Any, n_parts: int) -> list[Any]:
-    if isinstance(value, LIST_TYPES):
-        return _divide_list(list(value), n_parts)
-    if not isinstance(value, tuple):
-        return [value]
-    if all(type(end) is int for end in value):
-        return _divide_integers(*value, n_parts)
-    try:
-        first, last = (datetime.strptime(str(end), "%Y-%m-%d").toordinal() for end in value)
-    except ValueError:
-        return [value]
-    return [tuple(map(date.fromordinal, part)) for part in _divide_integers(first, last, n_parts)]
+    options = [[filters]]
+    for name in sorted(kinds, key=lambda name: name not in filters):
+        value, parts = filters.get(name, (None, None) if name == paging.key else None), []
+        if isinstance(value, LIST_TYPES):
+            parts = _divide_list(_listed(value), paging.n_slices)
+        elif isinstance(value, tuple):
+            values = (record[name] for record in seen)
+            parts = _divide_range(value, kinds[name], values, paging.n_slices)
+        options.append([{**filters, name: part} for part in parts])
+    return max(options, key=len)
 
 
 def _divide_list(values: list[Any], n_parts: int) -> list[list[Any]]:
     """Spellings that may mean one value, like 7 and '007', stay together so no row comes twice."""
     alike: dict[str, list[Any]] = {}
-    for value in values:
+    for value in dict.fromkeys(values):
         alike.setdefault(str(value).replace("-", "").strip().lstrip("0"), []).append(value)
     groups = batched(alike.values(), max(ceil(len(alike) / n_parts), 1))
     return [[value for spellings in group for value in spellings] for group in groups]
 
 
-def _divide_integers(first: int, last: int, n_parts: int) -> list[tuple[int, int]]:
-    count = max(last - first + 1, 0)
-    cuts = sorted({first + count * part // n_parts for part in range(n_parts + 1)})
-    return [(start, end - 1) for start, end in pairwise(cuts)]
-
+def _divide_range(ends: tuple, kind: str, seen: Iterator[Any], n_parts: int) -> list[tuple]:
+    def number(value: Any) -> int:
+        if kind in WHOLE_KINDS:
+            return accession_value(value) if kind == "accession" else int(str(value))
+        return datetime.strptime(str(value), "%Y-%m-%d").toordinal()
 
-def follow_pages(
-    service: PagedService,
-    table: str,
-    params: Mapping[str, str],
-    page_size: int,
-    page_numbers: Iterable[int],
-) -> Iterator[Page]:
-    """Inside a task: request the given pages in order, until one promises no more."""
-    for page_no in page_numbers:
+    try:
+        low, high = (None if end is None else number(end) for end in ends)
+        if None in (low, high):
+            cuts = _likely_cuts([number(value) for value in seen], n_parts)
+        else:
+            cuts = [low + (high + 1 - low) * part // n_parts for part in range(1, n_parts)]
+    except (LookupError, TypeError, ValueError):
+        return [ends]
+    low = _DOMAINS[kind][0] if low is None else low
+    high = _DOMAINS[kind][-1] if high is None else high
+    cuts = sorted({cut for cut in cuts if low < cut <= high})
+    spelt = date.fromordinal if kind == "date" else int
+    starts, stops = [ends[0], *map(spelt, cuts)], [*(spelt(cut - 1) for cut in cuts), ends[1]]
+    return list(zip(starts, stops, strict=True))
+
+
+def _likely_cuts(values: list[int], n_parts: int) -> list[int]:
+    """Quantiles of a page's values or, if they come in order, ever wider steps beyond them."""
+    if len({one < other for one, other in pairwise(values) if one != other}) > 1:
+        return [sorted(values)[len(values) * part // n_parts] for part in range(1, n_parts)]
+    return [values[-1] + (values[-1] - values[0]) * part**3 for part in range(1, n_parts)]
+
+
+def follow_pages(service: PagedService, table: str, params: Params) -> Iterator[Page]:
+    """Request a lookup's pages in order, from that in ``params``, until one promises no more."""
+    for page_no in count(int(params["page"])):
         requested_at = datetime.now(UTC)
-        body = service.page(table, {**params, "page": str(page_no), "pageSize": str(page_size)})
+        body = service.page(table, {**params, "page": str(page_no)})
         page = Page(page_no, requested_at, datetime.now(UTC), body, not _promises_more(body))
         yield page
         if page.is_last:
             return
 
 
-def _promises_more(body: str) -> bool:
+def _records_of(reply: Mapping[str, Any]) -> Any:
+    data = reply.get("data")
+    data = data.get("data", data) if isinstance(data, dict) else data
+    return [] if data is None else data
+
+
+def _promises_more(body: str | None) -> bool:
     try:
         reply = json.loads(body)
-        return bool(reply["success"] and reply["metadata"]["pagination"]["hasMore"])
+        is_good = reply["success"] and isinstance(_records_of(reply), list)
+        return bool(is_good and reply["metadata"]["pagination"]["hasMore"])
     except (KeyError, TypeError, ValueError):
         return False

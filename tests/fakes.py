@@ -120,6 +120,9 @@ class FakeWeb(requests.adapters.BaseAdapter):
         self._tables, self._tickets, self._files = dict(tables), dict(tickets), dict(files)
         self._refusals, self._cut = dict(refusals), cut
 
+    def add_table(self, name, records):
+        self._tables[name] = records
+
     def connect(self):
         session = requests.Session()
         session.mount("https://", self)
@@ -132,7 +135,8 @@ class FakeWeb(requests.adapters.BaseAdapter):
     def send(self, request, **options):
         url = urlsplit(request.url)
         path, params = unquote(url.path[1:]), dict(parse_qsl(url.query))
-        earlier, span = len(self.calls(path)), request.headers.get("Range")
+        span = request.headers.get("Range")
+        earlier = 0 if path in self._tables else len(self.calls(path))
         note = self._log / uuid4().hex
         note.write_text(json.dumps({"path": path, "params": params, "range": span}))
         note.rename(note.with_suffix(".json"))

@@ -2,17 +2,20 @@
 
 from datetime import date
 from decimal import Decimal
+from urllib.parse import urlencode
 
 import pytest
 import requests
 from pyspark.errors import SparkRuntimeException
 
-from filingferry import Field, StoredTable, WebService, query_service
+from filingferry import StoredTable, WebService, query_service
 from filingferry.jobs.paged_query import ingest_pages, scan_service
+from filingferry.jobs.service_lookups import export_lookups, resolve_accessions
 from filingferry.operators.replies import field_profile, read_replies
-from filingferry.operators.tickets import resolve_datasets
+from filingferry.operators.tickets import read_tickets, resolve_datasets
+from filingferry.session import REPEATED_NAMES_SETTING, settings
 from filingferry.sources.catalog import dataset_catalog
-from filingferry.sources.paging import divisible_fields, encode_filters, slice_filters
+from filingferry.sources.paging import Paging, encode_filters, slice_filters
 from filingferry.sources.transports import WebTransport
 from tests.fakes import FakeWeb
 from tests.support import at, bag, frame, reply
@@ -26,7 +29,9 @@ RECORDS = [
 @pytest.fixture
 def web(tmp_path):
     others = [{"a b": 1, "tags": ["x"], "none": None}, {"a b": 2.5, "inner": {"ok": True}}]
-    return FakeWeb(tmp_path, tables={"index": RECORDS, "other": others})
+    forms = [{"submissionType": form, "cik": -1} for form in ("a", "b", "a,b", None)]
+    many = [{"accessionNumber": 7 * i % 230} for i in range(230)]
+    return FakeWeb(tmp_path, {"index": RECORDS, "other": others, "forms": forms, "many": many})
 
 
 @pytest.fixture
@@ -51,21 +56,25 @@ def test_filters_become_request_parameters():
     ("value", "parts"),
     [
         ((1, 10), [(1, 3), (4, 6), (7, 10)]),
-        ((1, None), [(1, None)]),
+        ((1, None), [(1, 19), (20, 29), (30, None)]),
+        ((None, 25), [(None, 19), (20, 25)]),
         ([7, 8, "007"], [[7, "007"], [8]]),
         ("x", ["x"]),
-        ([], []),
-        ((2, 1), []),
+        ((0.5, 9), [(0.5, 9)]),
+        ((2, 1), [(2, 1)]),
     ],
 )
 def test_slices_are_disjoint_and_whole(value, parts):
-    assert slice_filters({"a": value, "b": 1}, 3, ["a"]) == [{"a": part, "b": 1} for part in parts]
+    seen = [{"a": 20}, {"a": 10}, {"a": 30}]
+    found = slice_filters({"a": value, "b": (1, 10)}, {"a": "int"}, seen, Paging(n_slices=3))
+    assert found == [{"a": part, "b": (1, 10)} for part in parts]
 
 
-def test_a_range_that_may_hold_fractions_is_not_sliced():
-    divisible = divisible_fields([Field("amount", "amount", "double"), Field("n", "n", "int")])
-    assert slice_filters({"amount": (1, 10)}, 3, divisible) == [{"amount": (1, 10)}]
-    assert slice_filters({}, 3, divisible) == [{}]
+def test_without_a_filter_only_a_key_that_every_record_has_is_sliced():
+    seen, kinds = [{"a": 1}, {"a": 2}], {"a": "int"}
+    assert len(slice_filters({}, kinds, seen, Paging(n_slices=3, key="a"))) == 3
+    assert slice_filters({}, kinds, [*seen, {"a": None}], Paging(key="a")) == [{}]
+    assert slice_filters({}, kinds, seen, Paging()) == [{}]
 
 
 @pytest.mark.parametrize("page_size", [1, 7, 25_000])
@@ -86,14 +95,86 @@ def test_the_rows_do_not_depend_on_the_page_size(spark, service, web, page_size)
     assert sent == {("0,2", "made-up-key")}
 
 
-def test_a_long_slice_is_shared_among_tasks(spark, service, web):
-    result = query_service(spark, service, "index", {}, page_size=3, pages_per_task=3)
-    assert bag(result.rows, "accession_number") == bag((r["accessionNumber"],) for r in RECORDS)
-    assert sorted(int(call["params"]["page"]) for call in web.calls()) == [*range(1, 15), 16, 19]
+@pytest.mark.parametrize("n_records", [33, 230])
+def test_no_page_is_requested_after_the_last(spark, service, web, n_records):
+    filters = {"accessionNumber": (0, n_records - 1)}
+    result = query_service(spark, service, "many", filters, page_size=1)
+    assert bag(result.rows, "accession_number") == bag((n,) for n in range(n_records))
+    # A page for each record, and the first page of the whole query.
+    assert result.n_pages == len(web.calls()) == n_records + 1
 
 
-def test_the_last_balance_is_reported(spark, service):
-    assert query_service(spark, service, "index", {}, page_size=15).remaining_balance == 97
+@pytest.mark.parametrize("filters", [{}, {"accessionNumber": (0, None)}])
+def test_a_long_scan_without_bounds_is_shared_among_tasks(spark, service, filters):
+    rows = scan_service(spark, service, "many", filters, page_size=50, n_slices=4)
+    found = rows.selectExpr("accession_number", "spark_partition_id()").collect()
+    assert sorted(number for number, _ in found) == list(range(230))
+    assert len({task for _, task in found}) == 4
+
+
+def test_a_single_slice_wastes_no_page_and_reports_the_last_balance(spark, service):
+    result = query_service(spark, service, "index", {}, page_size=15, n_slices=1)
+    assert (result.n_records, result.n_pages, result.remaining_balance) == (40, 3, 97)
+
+
+@pytest.mark.parametrize(
+    ("value", "forms"),
+    [(["a,b", "b"], ["a,b", "b"]), ("a,b", ["a,b"]), ((None, None), ["a", "b", "a,b"])],
+)
+def test_filters_that_cannot_be_sent_are_applied_here(spark, service, value, forms):
+    rows = query_service(spark, service, "forms", {"submissionType": value}).rows
+    assert bag(rows, "submission_type", "cik") == bag((form, -1) for form in forms)
+
+
+def test_long_lists_are_sent_in_short_requests(spark, service, web, tmp_path):
+    numbers = [2**62 + i for i in range(0, 80, 2)]
+    filters = {"accessionNumber": numbers}
+    assert query_service(spark, service, "index", filters, max_request_bytes=300).n_records == 20
+
+    web.add_table("sec-filings-lookup", RECORDS * 2)
+    wanted, workspace = [*numbers, f"0-{numbers[0]}", "n/a"], f"{tmp_path}/job"
+    result = resolve_accessions(spark, service, wanted, workspace, max_request_bytes=300)
+    assert bag(result.rows, "accession_number", "n_records") == bag(
+        (number, 2 * (number < 2**62 + 40)) for number in numbers
+    )
+    assert (result.n_pages, StoredTable(spark, f"{workspace}/manifest").read().count()) == (4, 20)
+    assert max(len(urlencode(call["params"])) for call in web.calls()) <= 300
+
+
+def test_a_failed_lookup_stops_no_other(spark, tmp_path):
+    class ByQuery:
+        def page(self, table, params):
+            if (params["id"], params["page"]) == ("2", "2"):
+                raise ConnectionResetError("dropped")
+            if params["page"] == "1":
+                return reply([], has_more=True)
+            return reply([{"b": None, "a": 2**62 + 1}, 7])
+
+    rows = [(n, 1, at(), None, [("cik", "scalar", ["1"] * (n != 3))]) for n in (1, 2, 3)]
+    lookups = frame(spark, "lookup_requests", rows)
+    assert bag(export_lookups(lookups, ByQuery(), str(tmp_path), id_param="id")) == bag(
+        [(1, 2, 1, '{"a":4611686018427387905,"b":null}', ["a", "b"], 2), (1, 2, 2, "7", None, 2)]
+    )
+    assert bag(StoredTable(spark, f"{tmp_path}/usage").read(), "query_id", "failure") == bag(
+        [(1, None), (2, "API request failed: dropped"), (3, "Malformed")]
+    )
+
+
+def test_only_one_whole_object_is_a_readable_body(spark):
+    # Deliberately broken bodies, made up for the test.
+    whole = '{"success":true,"data":{"download_url":"u","data":[]}}'
+    tails = [',"metadata":{}', "}", "]", ",1", ',"x"]', f",{whole}", whole, ',"', "}]]]"]
+    bodies = [whole + tail for tail in tails] + ['{"success":false},"body":' + whole, whole[:-1]]
+    pages = log(spark, (1, 1, f" {whole}\r\n"), *((2, 1, body) for body in bodies))
+    assert bag(read_replies(pages), "query_id", "status") == {(1, "ok"): 1, (2, "unreadable"): 11}
+    errors = bag(read_tickets(pages), "query_id", "error_text")
+    assert errors == {(1, None): 1, (2, "Unreadable reply"): 11}
+
+
+def test_a_session_that_refuses_repeated_names_is_left_so(spark):
+    with settings(spark, {REPEATED_NAMES_SETTING: "false"}):
+        assert read_replies(log(spark, (1, 1, '{"a":1,"a":2}'))).first().status == "unreadable"
+        assert spark.conf.get(REPEATED_NAMES_SETTING) == "false"
 
 
 def test_an_empty_list_asks_for_nothing(spark, service, web):
