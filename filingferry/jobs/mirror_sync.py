@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingferry.functions.accessions import accession_of_name, accession_year
+from filingferry.functions.keys import last_segment
 from filingferry.jobs.reports import report_transfer
 from filingferry.jobs.transfers import Transfer
 from filingferry.operators.mirror import MAIN_PROVIDER, reconcile
@@ -26,9 +28,9 @@ def sync_mirror(
 
     Returns each accession's ``action``, and the size and digest of its copy afterwards.
     """
-    stored = StoredTable(filings.sparkSession, f"{transfer.workspace}/listing")
+    stored = StoredTable(filings.sparkSession, f"{transfer.workspace}/listing", "accession_year")
     if not stored.exists():
-        stored.append(check_schema(listing, "mirror_listing"))
+        stored.append(_by_year(listing))
 
     status, listed, success = F.col("status"), F.col("listed"), F.col("success")
     compared = reconcile(filings, inventory, stored.read(), provider, transfer.prefix)
@@ -40,7 +42,7 @@ def sync_mirror(
     written = results.where(success).withColumns(
         {"provider": F.lit(provider), "etag": F.col("md5")}
     )
-    stored.upsert(check_schema(written, "mirror_listing"), ["provider", "object_key"])
+    stored.upsert(_by_year(written), ["provider", "object_key"])
 
     action = (
         F.when(success.isNull(), "kept")
@@ -54,3 +56,9 @@ def sync_mirror(
         .withColumns({"action": action, "afterwards": F.coalesce(afterwards, listed)})
         .select("accession_number", "object_key", "action", "afterwards.*")
     )
+
+
+def _by_year(listing: DataFrame) -> DataFrame:
+    """Listing rows with their partition, so that a run rewrites only the years that it copied."""
+    year = accession_year(accession_of_name(last_segment(F.col("object_key"))))
+    return check_schema(listing, "mirror_listing").withColumn("accession_year", year)

@@ -2,19 +2,23 @@
 
 import hashlib
 import time
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from http import HTTPStatus
+from tempfile import SpooledTemporaryFile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from filingferry.functions.keys import without_tokens
 from filingferry.functions.numbers import MIB
 from filingferry.sources.documents import DocumentSource, Fetch
-from filingferry.sources.scratch import materialize
+from filingferry.sources.scratch import materialize, materialize_parts
 from filingferry.sources.transports import Refused
-from filingferry.stores import ObjectStore, Provenance, open_store
-from filingferry.stores.base import DEFAULT_CONTENT_TYPE
+from filingferry.stores import Download, ObjectStore, Provenance
+from filingferry.stores.base import DEFAULT_CONTENT_TYPE, read_blocks
+from filingferry.stores.shared import shared_store
 from filingferry.tasks import Concurrency, Record, error_text, with_outcomes
 
 STORED_COLUMNS = {
@@ -31,6 +35,11 @@ COPY_COLUMNS = {"success": "boolean", "attempts": "int", **_ANSWER_COLUMNS, **ST
 
 # Fetched documents are held in memory until their batch is handed back to Spark.
 _FETCHES_PER_BATCH = 64
+# A document with several destinations waits for them in memory up to this size, then on disk.
+_SPOOL_BYTES = 16 * MIB
+
+# What is done, inside a task, with a row's document once the source has answered.
+Use = Callable[[Record, Download], Record]
 
 
 @dataclass(frozen=True)
@@ -84,13 +93,17 @@ class _Fingerprint:
         }
 
 
+def _fingerprint(blocks: Iterable[bytes]) -> Record:
+    fingerprint = _Fingerprint()
+    for block in blocks:
+        fingerprint.add(block)
+    return fingerprint.record()
+
+
 def describe_object(store: ObjectStore, key: str) -> Record:
     """Inside a task: read an object and return its ``STORED_COLUMNS``."""
-    fingerprint = _Fingerprint()
     with store.get(key) as download:
-        for block in download.blocks:
-            fingerprint.add(block)
-    return fingerprint.record() | vars(store.provenance(key))
+        return _fingerprint(download.blocks) | vars(store.provenance(key))
 
 
 def store_object(
@@ -115,37 +128,26 @@ def expect_bytes(blocks: Iterable[bytes], expected: int | None) -> Iterator[byte
         raise OSError(f"Received {received} of {expected} bytes")
 
 
-def _failure(error: Exception, status: int | None) -> Record:
-    status = error.status if isinstance(error, Refused) else status
-    return {"success": False, "http_status": status, "error": error_text(error)}
-
-
-def _copy_once(
-    fetch: Fetch, store: ObjectStore, read_back: bool, attempt_no: int, row: Record
-) -> Record:
-    attempts = row.get("attempts", 0) + attempt_no
-    status = None
+def _try_once(fetch: Fetch, use: Use, attempt_no: int, row: Record) -> Record:
+    attempts, status = row.get("attempts", 0) + attempt_no, None
     try:
         with fetch(row, attempts) as download:
             status = HTTPStatus.OK.value
             blocks = expect_bytes(download.blocks, download.size_bytes)
-            provenance = Provenance.now(download.content_type, row["url"])
-            stored = store_object(store, row["object_key"], blocks, provenance, read_back)
+            outcome = {"success": True, **use(row, replace(download, blocks=blocks))}
     except Exception as error:
-        return {"attempts": attempts, **_failure(error, status)}
-    return {"attempts": attempts, "success": True, "http_status": status, **stored}
+        status = error.status if isinstance(error, Refused) else status
+        outcome = {"success": False, "error": error_text(error)}
+    return {"attempts": attempts, "http_status": status, **outcome}
 
 
-def _copy_batch(
-    fetch: Fetch, store: ObjectStore, settings: CopySettings, rows: list[Record]
-) -> list[Record]:
+def _try_batch(fetch: Fetch, use: Use, settings: CopySettings, rows: list[Record]) -> list[Record]:
     """Try all rows, then all that failed, and so on, so that a batch sits out each wait once."""
     outcomes: dict[int, Record] = {}
     pending = range(len(rows))
     for attempt_no in range(1, settings.retry_errors + 2):
         settings.wait_before(attempt_no)
-        attempt = partial(_copy_once, fetch, store, settings.read_back, attempt_no)
-        tried = settings.map(attempt, [rows[i] for i in pending])
+        tried = settings.map(partial(_try_once, fetch, use, attempt_no), [rows[i] for i in pending])
         outcomes.update(zip(pending, tried, strict=True))
         pending = [i for i in pending if not outcomes[i]["success"]]
         if not pending:
@@ -153,6 +155,27 @@ def _copy_batch(
     return list(outcomes.values())
 
 
+def _use_documents(
+    manifest: DataFrame,
+    source: DocumentSource,
+    settings: CopySettings,
+    use: Use,
+    inputs: Sequence[str],
+    outputs: Mapping[str, str],
+    **options: int,
+) -> DataFrame:
+    """Request each row's ``url`` with retries, now, and save the rows with the ``outputs``."""
+    manifest = manifest.withColumn("_origin", without_tokens(F.col("url")))
+    requests = source.request(manifest, settings)
+    private = ["_origin", *requests.private_columns]
+    inputs = ["url", *inputs, *private, *({"attempts"} & set(manifest.columns))]
+    action = partial(_try_batch, requests.fetch, use, settings)
+    return materialize_parts(
+        (with_outcomes(p, action, inputs, outputs, private, **options) for p in requests.parts),
+        "documents",
+    )
+
+
 def copy_objects(
     manifest: DataFrame,
     source: DocumentSource,
@@ -165,45 +188,83 @@ def copy_objects(
     column from an earlier pass, counting goes on from there. Keys are fixed and objects appear
     atomically, so a task that is run again after a lost executor only rewrites the same bytes.
     """
-    requests = source.request(manifest, settings)
-    earlier = ["attempts"] if "attempts" in manifest.columns else []
-    outcomes = with_outcomes(
-        requests.rows,
-        partial(_copy_batch, requests.fetch, open_store(destination), settings),
-        inputs=["url", "object_key", *earlier, *requests.private_columns],
-        outputs=COPY_COLUMNS,
-        drop=requests.private_columns,
-    )
-    return materialize(outcomes, "copies")
+    store = shared_store(manifest.sparkSession, destination)
 
+    def copy(row: Record, download: Download) -> Record:
+        origin = Provenance.now(download.content_type, row["_origin"])
+        return store_object(store, row["object_key"], download.blocks, origin, settings.read_back)
 
-def _fetch_once(fetch: Fetch, row: Record) -> Record:
-    status = None
-    try:
-        with fetch(row, 1) as download:
-            status = HTTPStatus.OK.value
-            payload = b"".join(expect_bytes(download.blocks, download.size_bytes))
-    except Exception as error:
-        return _failure(error, status)
-    content_type = DEFAULT_CONTENT_TYPE if download.content_type is None else download.content_type
-    return {"http_status": status, "payload": payload, "content_type": content_type}
+    return _use_documents(manifest, source, settings, copy, ["object_key"], COPY_COLUMNS)
+
+
+def measure_objects(
+    manifest: DataFrame, source: DocumentSource, settings: CopySettings
+) -> DataFrame:
+    """Like :func:`copy_objects`, but only find each document's size and hashes."""
+
+    def measure(row: Record, download: Download) -> Record:
+        return _fingerprint(download.blocks)
+
+    return _use_documents(manifest, source, settings, measure, [], COPY_COLUMNS)
+
+
+def copy_to_many(
+    manifest: DataFrame,
+    source: DocumentSource,
+    destinations: Mapping[str, str | ObjectStore],
+    settings: CopySettings,
+) -> DataFrame:
+    """Fetch each row's ``url`` once for all its ``targets``, each a provider and an object key.
+
+    Returns a row for each target, with its fields and outcome. Only the fetch is retried, and a
+    target that can't be written stops no other.
+    """
+    stores = {name: shared_store(manifest.sparkSession, at) for name, at in destinations.items()}
+
+    def copy(row: Record, download: Download) -> Record:
+        origin, copies = Provenance.now(download.content_type, row["_origin"]), []
+        with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+            for block in download.blocks:
+                spool.write(block)
+            for target in row["targets"]:
+                spool.seek(0)
+                try:
+                    place = stores[target["provider"]], target["object_key"]
+                    facts = store_object(*place, read_blocks(spool), origin, settings.read_back)
+                except Exception as error:
+                    facts = {"fault": error_text(error)}
+                copies.append(facts)
+        return {"copies": copies}
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in STORED_COLUMNS.items())
+    copies = f"array<struct<fault: string, {fields}>>"
+    outputs = {"attempts": "int", **_ANSWER_COLUMNS, "copies": copies}
+    error = F.coalesce("error", "fault")
+    return (
+        _use_documents(manifest, source, settings, copy, ["targets"], outputs)
+        .select("*", F.posexplode("targets").alias("_place", "_target"))
+        .withColumn("_copy", F.get("copies", "_place"))
+        .select("*", "_target.*", "_copy.*")
+        .withColumns({"error": error, "success": error.isNull()})
+        .drop("targets", "copies", "fault", "_place", "_target", "_copy")
+    )
 
 
 def fetch_objects(
     manifest: DataFrame, source: DocumentSource, concurrency: Concurrency
 ) -> DataFrame:
-    """Request each ``url`` once, adding ``http_status``, ``payload``, ``content_type``, ``error``.
+    """Request each ``url`` once, now, into a table of bytes.
 
-    The result is lazy and every action on it fetches again, so save it as a table.
+    Adds ``http_status``, ``error``, ``payload`` and ``content_type``.
     """
-    requests = source.request(manifest, concurrency)
-    return with_outcomes(
-        requests.rows,
-        partial(concurrency.map, partial(_fetch_once, requests.fetch)),
-        inputs=["url", *requests.private_columns],
-        outputs=_FETCH_COLUMNS,
-        drop=requests.private_columns,
-        rows_per_call=_FETCHES_PER_BATCH,
+
+    def keep(row: Record, download: Download) -> Record:
+        kind = DEFAULT_CONTENT_TYPE if download.content_type is None else download.content_type
+        return {"payload": b"".join(download.blocks), "content_type": kind}
+
+    once = CopySettings(concurrency.max_workers, concurrency.threads_per_task, retry_errors=0)
+    return _use_documents(
+        manifest, source, once, keep, [], _FETCH_COLUMNS, rows_per_call=_FETCHES_PER_BATCH
     )
 
 
@@ -219,13 +280,14 @@ def write_objects(
 
     An object that is already at a key is replaced, and any failure fails the job. Returns the
     rows without payloads, with what was stored. The rows are written from the tasks that hold
-    them, and only shuffled to keep a limit on workers.
+    them, and never shuffled.
     """
+    store = shared_store(objects.sparkSession, destination)
     if settings.max_workers is not None:
-        objects = settings.spread(objects, "object_key")
+        objects = objects.coalesce(settings.max_workers)
     written = with_outcomes(
         objects,
-        partial(settings.map, partial(_write_once, open_store(destination), settings.read_back)),
+        partial(settings.map, partial(_write_once, store, settings.read_back)),
         inputs=["object_key", "payload", "content_type", "source_url"],
         outputs=STORED_COLUMNS,
         drop=["payload"],

@@ -1,18 +1,20 @@
 """Sources of filing documents: a server or bucket that is read by URL, or a table of bytes."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from http import HTTPStatus
+from itertools import pairwise, starmap
+from math import ceil
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.functions.accessions import ARCHIVE_URL, accession_of_name, object_name
+from filingferry.functions.accessions import ARCHIVE_URL, accession_of_name
 from filingferry.functions.keys import url_key
-from filingferry.functions.numbers import sum_or_zero
+from filingferry.functions.numbers import MIB, sum_or_zero
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused, Transport, transport_for
 from filingferry.stores import Download
@@ -22,18 +24,21 @@ from filingferry.tasks import Concurrency
 # The two names under which the bucket of filing documents is known.
 SOURCE_NAMES = ("filings_sgml_r2", "sec_filings_sgml_r2")
 
+# Up to so many accessions are named in the filter of a scan. Of more, only their range is.
+_MAX_PUSHED_KEYS = 1000
+
 Fetch = Callable[[Mapping[str, Any], int], AbstractContextManager[Download]]
 
 
 @dataclass(frozen=True)
 class Requests:
-    """A manifest that is ready to be fetched.
+    """A manifest that is ready to be fetched, in one or more ``parts`` to be worked on in turn.
 
     Tasks call ``fetch(row, request_no)`` with the row's ``url`` and its ``private_columns``,
     which the source has added and which belong in no result.
     """
 
-    rows: DataFrame
+    parts: Iterable[DataFrame]
     fetch: Fetch
     private_columns: tuple[str, ...] = ()
 
@@ -71,17 +76,17 @@ class UrlSource:
         """Spread the URLs evenly."""
         transport = self._transport
         rows = concurrency.spread(manifest, "url")
-        return Requests(rows, lambda row, request_no: transport.get(row["url"]))
+        return Requests([rows], lambda row, request_no: transport.get(row["url"]))
 
 
 class ArchiveSource:
     """Documents packed in a table ``(accession_number, payload, content_type)``.
 
-    A URL is served by the object whose name is the URL's key. If the table records ``fail_first``,
-    the number of requests that the bucket refuses before it serves an object, so does this source.
+    A URL is served by the object whose name is the URL's key.
     """
 
-    max_broadcast_bytes = 64 << 20
+    max_broadcast_bytes = 64 * MIB
+    served_columns = ("payload", "content_type")
 
     def __init__(
         self, objects: DataFrame, base_url: str = ARCHIVE_URL, name: str = SOURCE_NAMES[0]
@@ -91,41 +96,57 @@ class ArchiveSource:
         self._objects = objects
 
     def request(self, manifest: DataFrame, concurrency: Concurrency) -> Requests:
-        """Join the manifest with the payloads, which are shuffled only once.
+        """Bring the manifest to the payloads, which are copied in the tasks that read them.
 
-        A manifest that is measured to be small is broadcast, so that only the payloads that it
-        names leave the scan. A large one is joined by shuffle and copied where the join ends.
-        Either way, the scan skips the parts of the table outside the manifest's range of numbers.
+        The manifest is cut into ranges of accessions that are each measured to fit a broadcast,
+        and the scan for a range skips the rest of the table. No payload is shuffled or sorted.
         """
-        wanted = materialize(manifest.withColumn("_name", url_key(F.col("url"))), "manifest")
-        number = accession_of_name(F.col("_name"))
+        number = F.ifnull(accession_of_name(url_key(F.col("url"))), F.lit(-1))
+        wanted = materialize(manifest.withColumn("_number", number), "manifest")
+        parts = starmap(self._with_objects, self._small_parts(wanted))
+        if concurrency.max_workers is not None:
+            parts = (rows.coalesce(concurrency.max_workers) for rows in parts)
+        return Requests(parts, self.serve, ("_object",))
+
+    @staticmethod
+    def serve(row: Mapping[str, Any], request_no: int) -> AbstractContextManager[Download]:
+        """Inside a task: answer a request from the object that has been joined to its row."""
+        found = row["_object"]
+        if found is None or (payload := found["payload"]) is None:
+            raise Refused(HTTPStatus.NOT_FOUND)
+        return nullcontext(Download([payload], len(payload), found["content_type"]))
+
+    def _small_parts(self, wanted: DataFrame) -> Iterator[tuple[DataFrame, Column]]:
+        """Parts of the manifest that fit a broadcast, each with a filter for their objects."""
+        number, accession = F.col("_number"), F.col("accession_number")
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        size, low, high = wanted.agg(sum_or_zero(row_bytes), F.min(number), F.max(number)).first()
-        is_small = size <= self.max_broadcast_bytes
-
-        objects = self._objects_between(low, high)
-        found = objects.join(wanted.hint("broadcast" if is_small else "merge"), "_name")
-        absent = wanted.join(objects.select("_name"), "_name", "left_anti")
-        rows = found.unionByName(absent, allowMissingColumns=True).drop("_name")
-        if is_small or concurrency.max_workers is not None:
-            rows = concurrency.spread(rows, "url")
-        return Requests(rows, _serve_row, ("_payload", "_content_type", "_refusals"))
-
-    def _objects_between(self, low: int | None, high: int | None) -> DataFrame:
-        number = F.col("accession_number")
-        refusals = F.col("fail_first") if "fail_first" in self._objects.columns else F.lit(0)
-        return self._objects.where(number.between(low, high)).select(
-            object_name(number).alias("_name"),
-            F.col("payload").alias("_payload"),
-            F.col("content_type").alias("_content_type"),
-            F.zeroifnull(refusals).alias("_refusals"),
+        facts = sum_or_zero(row_bytes), F.count("*"), F.min(number), F.max(number)
+        size, n_rows, low, high = wanted.agg(*facts).first()
+        if size <= self.max_broadcast_bytes or n_rows == 1:
+            if n_rows <= _MAX_PUSHED_KEYS:
+                keys = ", ".join(f"{row[0]}L" for row in wanted.select(number).collect())
+                yield wanted, F.expr(f"accession_number IN ({keys or 'NULL'})")
+            else:
+                yield wanted, accession.between(low, high)
+            return
+
+        n_parts = ceil(1.5 * size / self.max_broadcast_bytes)
+        if low == high:
+            for part in range(n_parts):
+                yield wanted.where(F.pmod(F.hash("url"), F.lit(n_parts)) == part), accession == low
+            return
+        shares = [cut / n_parts for cut in range(1, n_parts)]
+        cuts = wanted.agg(F.percentile_approx(number, shares)).first()[0]
+        ordered = materialize(wanted.orderBy(number), "manifest")
+        for start, stop in pairwise(sorted({low - 1, *(min(c, high - 1) for c in cuts), high})):
+            yield from self._small_parts(ordered.where((number > start) & (number <= stop)))
+
+    def _with_objects(self, wanted: DataFrame, may_be_wanted: Column) -> DataFrame:
+        objects = self._objects.where(may_be_wanted).select(
+            F.col("accession_number").alias("_number"),
+            F.struct(*self.served_columns).alias("_object"),
         )
-
-
-def _serve_row(row: Mapping[str, Any], request_no: int) -> AbstractContextManager[Download]:
-    payload = row["_payload"]
-    if payload is None:
-        raise Refused(HTTPStatus.NOT_FOUND)
-    if request_no <= row["_refusals"]:
-        raise Refused(HTTPStatus.SERVICE_UNAVAILABLE)
-    return nullcontext(Download([payload], len(payload), row["_content_type"]))
+        found = objects.join(F.broadcast(wanted), "_number")
+        # These numbers are no more than the part has rows, and are read without their payloads.
+        absent = wanted.join(F.broadcast(found.select("_number")), "_number", "left_anti")
+        return found.unionByName(absent, allowMissingColumns=True).drop("_number")

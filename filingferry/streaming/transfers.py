@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingferry.functions.keys import dataset_locator, fallback_filename, prefixed_key
-from filingferry.jobs.reports import error_entries
+from filingferry.jobs.reports import note_failures
 from filingferry.jobs.transfers import Transfer
 from filingferry.operators.copying import CopySettings, write_objects
 from filingferry.operators.lookups import lookup_filings
-from filingferry.sources.error_files import write_error_file
-from filingferry.sources.folders import Folder
 from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import Notes, StoredTable
 from filingferry.stores import ObjectStore
@@ -34,10 +32,7 @@ class IncrementalTransfer(StreamJob):
 
     def apply(self, changes: DataFrame, table: StoredTable, notes: Notes) -> None:
         results = self._transfer.copy(changes)
-        if self._transfer.errors_path:
-            errors = f"{self._transfer.errors_path}/batch-{notes['batch_id']}"
-            if not Folder(changes.sparkSession, errors).exists("_SUCCESS"):
-                write_error_file(error_entries(results), errors)
+        note_failures(results, self._transfer.errors_path)
         self._transfer.record(results, **notes)
 
 

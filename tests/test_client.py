@@ -4,10 +4,10 @@ import pytest
 
 from filingferry import Ferry, UrlSource, WebService
 from filingferry.cli import filter_value, main
-from filingferry.plans import lookups_sql, transfers_sql
+from filingferry.plans import lookups_sql
 from filingferry.sources.transports import WebTransport
 from tests.fakes import FakeWeb
-from tests.support import assert_matches_sql, bag, document_name, files_in, reply, run_sql
+from tests.support import assert_matches_sql, bag, document_name, files_in, frame, reply, run_sql
 
 
 @pytest.fixture
@@ -19,6 +19,7 @@ def ferry(spark, tmp_path):
             "submissionType": form,
             "filingDate": f"202{n}-06-01",
             "containsXBRL": 1,
+            "size": 100 + n,
         }
         for n, form in enumerate(["10-K", "10-Q", "10-K", "10-K", "10-K"])
     ]
@@ -35,7 +36,7 @@ def ferry(spark, tmp_path):
     )
 
 
-def test_querying_the_service(ferry):
+def test_a_small_lookup_costs_one_request_and_keeps_every_field(ferry, tmp_path):
     rows = ferry.query_database(
         "sec-filings-lookup",
         cik=7,
@@ -43,7 +44,24 @@ def test_querying_the_service(ferry):
         filingDate=("2024-01-01", "2024-12-31"),
         containsXBRL=1,
     )
-    assert bag(rows, "accession_number") == bag([(4,)])
+    assert bag(rows, "accession_number", "size") == bag([(4, 104)])
+    assert len(files_in(tmp_path / "calls")) == 1
+
+
+def test_a_table_of_accessions_needs_no_local_index(spark, ferry, tmp_path):
+    wanted = frame(spark, "accession_text string", [("0-1",), ("1",), ("4",), ("9",), ("n/a",)])
+    ferry.bucket_transfer("filings_sgml_r2", f"{tmp_path}/bucket", accession_number=wanted)
+    assert set(files_in(tmp_path / "bucket")) == {document_name(1), document_name(4)}
+
+
+def test_a_local_lookup_takes_every_spelling_of_an_accession(spark, lake):
+    [(number, n_rows)] = run_sql(
+        lake, "SELECT accession_number, count(*) FROM filings GROUP BY ALL ORDER BY ALL LIMIT 1"
+    )[1]
+    digits = f"{number:018d}"
+    for spelling in (number, digits, [f"{digits[:10]}-{digits[10:12]}-{digits[12:]}"]):
+        rows = Ferry(spark, lake).query_database("sec-filings-lookup", accessionNumber=spelling)
+        assert rows.count() == n_rows
 
 
 @pytest.mark.parametrize("force_daily", [True, False])
@@ -96,12 +114,14 @@ def test_the_query_command(spark, lake, tmp_path):
 
 
 def test_the_transfer_command_reports_failures_in_its_status(spark, lake, tmp_path):
-    filters = ["--cik=9000001", "--submission-type=10-K", "--filing-date=2001-01-01..2024-01-01"]
+    filters = ["--cik=9000001"]
     assert main(
         ["--lake", lake, "transfer", str(tmp_path), *filters, "--one-batch", "--retry-errors=0"]
     ) == 1
     _, expected = run_sql(
-        lake, f"SELECT accession_number FROM ({transfers_sql.BUCKET_TRANSFER}) WHERE attempts = 1"
+        lake,
+        """SELECT accession_number FROM filings JOIN filing_objects USING (accession_number)
+        WHERE cik = 9000001""",
     )
     assert set(files_in(tmp_path)) == {document_name(number) for (number,) in expected}
 

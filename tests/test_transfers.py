@@ -13,11 +13,12 @@ from filingferry import ArchiveSource, CopySettings, Transfer, UrlSource, open_s
 from filingferry.jobs.mirror_sync import sync_mirror
 from filingferry.operators import copying
 from filingferry.operators.mirror import source_inventory
+from filingferry.session import settings
 from filingferry.sources.error_files import read_error_files, write_error_file
 from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import StoredTable
 from filingferry.sources.transports import StorageTransport, WebTransport
-from filingferry.stores import Provenance
+from filingferry.stores import Provenance, shared
 from tests.fakes import FakeWeb
 from tests.support import NO_WAIT, at, bag, document_name, files_in, filing, frame, json_lines
 
@@ -36,8 +37,8 @@ def filings(spark):
 
 @pytest.fixture
 def objects(spark):
-    rows = [(n, payload, "text/plain", at(), REFUSALS.get(n, 0)) for n, payload in PAYLOADS.items()]
-    return frame(spark, "filing_objects", rows)
+    rows = [(n, PAYLOADS[n], "text/plain", at(), 0) for n in PAYLOADS]
+    return materialize(frame(spark, "filing_objects", rows))
 
 
 @pytest.fixture
@@ -56,12 +57,8 @@ def copied(*numbers, prefix=""):
     return {prefix + document_name(number): PAYLOADS[number] for number in numbers}
 
 
-@pytest.mark.parametrize("kind", ["web", "archive", "archive with a large manifest"])
-def test_each_document_is_copied_once_with_retries(filings, objects, web, tmp_path, kind):
-    source = web if kind == "web" else ArchiveSource(objects, web.base_url)
-    if "large" in kind:
-        source.max_broadcast_bytes = 0
-    report = route(source, tmp_path, "in//").copy_matching(filings)
+def test_each_document_is_copied_once_with_retries(filings, web, tmp_path):
+    report = route(web, tmp_path, "in//").copy_matching(filings)
 
     assert files_in(tmp_path / "bucket") == copied(1, 2, 3, prefix="in/")
     assert str(report) == "copied 3 of 5 (11 bytes)"
@@ -126,9 +123,85 @@ def test_waits_double(monkeypatch):
 def test_a_worker_limit_bounds_the_tasks(spark, objects, web):
     manifest = spark.range(50).selectExpr("cast(id AS string) AS url")
     for source in (ArchiveSource(objects), UrlSource(web.base_url)):
-        assert source.request(
-            manifest, CopySettings(max_workers=3)
-        ).rows.rdd.getNumPartitions() == 3
+        [rows] = source.request(manifest, CopySettings(max_workers=3)).parts
+        assert rows.rdd.getNumPartitions() == 3
+
+
+def operators_with_payloads(plan):
+    """The names of the physical operators that get bytes from the table of documents."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [plan.nodeName()] * any("binary" in child.schema().catalogString() for child in children)
+    return own + [name for child in children for name in operators_with_payloads(child)]
+
+
+@pytest.mark.parametrize("max_workers", [None, 2])
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 300])
+def test_payloads_are_copied_where_they_are_read(
+    spark, objects, tmp_path, as_if_large, max_workers, max_broadcast_bytes
+):
+    source, limit = ArchiveSource(objects), replace(NO_WAIT, max_workers=max_workers)
+    source.max_broadcast_bytes = max_broadcast_bytes
+    rows = [(f"https://h/{document_name(n)}", document_name(n)) for n in (1, 2, 4, 5)]
+    manifest = frame(spark, "url string, object_key string", rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parts = list(source.request(manifest, limit).parts)
+        plans = [part._jdf.queryExecution().executedPlan() for part in parts]
+    names = {name for plan in plans for name in operators_with_payloads(plan)}
+    assert (len(parts) > 1) == (max_broadcast_bytes == 300)
+    assert "BroadcastHashJoin" in names
+    assert not [name for name in names if "Exchange" in name or "Sort" in name]
+
+    results = copying.copy_objects(manifest, source, f"{tmp_path}/bucket", limit)
+    assert bag(results, "http_status") == {(200,): 3, (404,): 1}
+    assert files_in(tmp_path / "bucket") == copied(1, 2, 4)
+
+
+def test_the_error_file_lists_each_open_failure_once(spark, filings, web, tmp_path):
+    def listed():
+        return sorted(int(entry["url"][-23:-5]) for entry in json_lines(tmp_path / "errors"))
+
+    transfer = route(web, tmp_path)
+    transfer.copy_matching(filings, filing_date=("2024-01-01", "2024-01-03"))
+    assert listed() == [4, 5]
+    transfer.copy_matching(filings, filing_date="2024-01-01")
+    assert listed() == [5]
+    assert str(transfer.retry_error_files(spark)) == "copied 0 of 1 (0 bytes)"
+    assert listed() == [5]
+    mended = route(FakeWeb(tmp_path / "calls", files={document_name(5): b"5"}), tmp_path)
+    assert str(mended.retry_error_files(spark)) == "copied 1 of 1 (1 bytes)"
+    assert listed() == []
+
+
+@pytest.mark.parametrize("layout", ["lines", "compact", "indented"])
+def test_a_cut_error_file_fails_the_retry(spark, web, tmp_path, layout):
+    entries = [{"success": False, "url": f"https://h/{n}", "error": "x"} for n in range(50)]
+    text = json.dumps(entries, indent=2 if layout == "indented" else None)
+    text = "\n".join(map(json.dumps, entries)) if layout == "lines" else text
+    # Deliberately cut short for the test.
+    (tmp_path / "cut.json").write_text(text[:-20])
+    with pytest.raises(Exception, match="cut.json"):
+        route(web, tmp_path).retry_error_files(spark, f"{tmp_path}/cut.json")
+
+
+def test_urls_with_one_key_have_a_fixed_winner_and_leave_no_token(spark, tmp_path):
+    web = FakeWeb(tmp_path / "calls", files={"b/k": b"1", "c/k": b"1", "d/k": b"2"})
+    # The signature is made up for the test.
+    urls = [f"{web.base_url}/{folder}/k?sig=made-up" for folder in "abcd"]
+    results = route(web, tmp_path).copy_urls(frame(spark, "url string", zip(urls))).results
+    assert bag(results, "url", "success") == bag(zip(urls, [False, True, True, False], strict=True))
+    assert results.where("error LIKE '%another URL%'").count() == 1
+    assert files_in(tmp_path / "bucket") == {"k": b"1"}
+    assert open_store(f"{tmp_path}/bucket").provenance("k").source_url == f"{web.base_url}/b/k"
+
+
+def test_a_cluster_refuses_a_folder_that_its_tasks_do_not_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shared, "is_local", lambda spark: False)
+    assert shared.shared_store(spark, f"{tmp_path}/bucket").root == f"{tmp_path}/bucket"
+    # Each process has a folder of its own under this name.
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(ValueError, match="isn't shared"):
+        shared.shared_store(spark, "/proc/self/cwd/bucket")
+    assert files_in(tmp_path) == {}
 
 
 def test_running_a_day_again_replaces_only_its_results(spark, filings, web, tmp_path):
@@ -204,7 +277,7 @@ def test_a_second_sync_copies_nothing(spark, filings, objects, tmp_path):
     listing = frame(
         spark, "mirror_listing", [listed(1, 6), listed(2, 9), listed(4, 9), listed(3, 9, "gcs")]
     )
-    transfer = route(ArchiveSource(objects), tmp_path, "m")
+    transfer = route(ArchiveSource(objects.where("accession_number < 4")), tmp_path, "m")
 
     def actions():
         synced = sync_mirror(transfer, filings, source_inventory(objects), listing)
