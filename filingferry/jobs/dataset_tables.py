@@ -6,11 +6,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingferry.functions.accessions import accession_year
 from filingferry.operators.index import compare_with_index
+from filingferry.operators.skew import broadcast_if_small
 from filingferry.sources.exports import ExportBinding
-from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import Notes, StoredTable
 
+_PARTITION = "key_group"
+_N_HASHED_PARTITIONS = 64
+
 
 class DatasetTable:
     """The table that a dataset's exports are loaded into, kept in ``<workspace>/<dataset>``.
@@ -24,14 +28,14 @@ class DatasetTable:
     def __init__(self, spark: SparkSession, binding: ExportBinding, workspace: str):
         self._spark = spark
         self._binding = binding
-        self._rows, self._files, self._quarantine = (
-            StoredTable(spark, f"{workspace}/{binding.dataset}/{name}")
-            for name in ("rows", "files", "quarantine")
-        )
+        folder = f"{workspace}/{binding.dataset}"
+        self._rows = StoredTable(spark, f"{folder}/rows", _PARTITION)
+        self._files = StoredTable(spark, f"{folder}/files")
+        self._quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def read(self) -> DataFrame:
         """The rows loaded so far."""
-        return self._rows.read()
+        return self._rows.read().drop(_PARTITION)
 
     def quarantine(self) -> DataFrame:
         """Bad lines and unreadable files, with ``file_id`` and ``reason``."""
@@ -39,26 +43,37 @@ class DatasetTable:
 
     def load(self, files: DataFrame | None = None) -> DataFrame:
         """Append the good lines of new files, and return the table."""
-        return self._take_in(files, lambda good, _, notes: self._rows.append(good, notes))
+
+        def append(good: DataFrame, new_files: DataFrame, notes: Notes) -> None:
+            self._rows.append(good.withColumn(_PARTITION, F.lit(0)), notes)
+
+        return self._take_in(files, append)
 
     def merge(self, key: Sequence[str], files: DataFrame | None = None) -> DataFrame:
         """Upsert the good lines of new files by ``key``, and return the table.
 
         The line from the latest file wins, and within a file that with the greatest values, so the
         order of merging doesn't matter. ``n_files`` counts the files that have stated a key.
+
+        Only the partitions with a new line are rewritten. They go by the year in the key's
+        accession number or, for other keys, by a hash.
         """
+        if "accession_number" in key:
+            partition = accession_year(F.col("accession_number"))
+        else:
+            partition = F.pmod(F.hash(*key), F.lit(_N_HASHED_PARTITIONS))
         values = [name for name in self._binding.columns if name not in key]
         winner = F.max(F.struct("published_at", "file_id", *values)).alias("winner")
 
         def combine(rows: DataFrame) -> DataFrame:
             merged = rows.groupBy(*key).agg(winner, F.sum("n_files").alias("n_files"))
-            return merged.select(*key, "winner.*", "n_files")
+            return merged.select(*key, "winner.*", "n_files", partition.alias(_PARTITION))
 
         def upsert(good: DataFrame, new_files: DataFrame, notes: Notes) -> None:
-            dated = good.join(new_files.select("file_id", "published_at"), "file_id")
-            per_file = dated.groupBy(*key, "file_id").agg(winner)
+            dates = broadcast_if_small(new_files.select("file_id", "published_at"), 32)
+            per_file = good.join(dates, "file_id").groupBy(*key, "file_id").agg(winner)
             changes = per_file.select(*key, "winner.*", F.lit(1).cast("bigint").alias("n_files"))
-            self._rows.merge(changes, combine, notes)
+            self._rows.merge(changes.withColumn(_PARTITION, partition), combine, notes)
 
         return self._take_in(files, upsert)
 
@@ -83,7 +98,7 @@ class DatasetTable:
         )
         new_files = self._files.read().where(F.col("load_id") == load_id)
 
-        lines = parse_once(self._binding, new_files)
+        lines = self._binding.parse(new_files)
         is_good = F.col("reason").isNull()
         self._quarantine.append(
             lines.where(~is_good).select("file_id", "line", "reason", this_load)
@@ -93,12 +108,6 @@ class DatasetTable:
         return self.read()
 
 
-def parse_once(binding: ExportBinding, files: DataFrame) -> DataFrame:
-    """The parsed lines of ``files`` as a saved table, with raw text only where a line is bad."""
-    raw_if_bad = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return materialize(binding.parse(files).withColumn("line", raw_if_bad), "lines")
-
-
 def reconcile_links(
     binding: ExportBinding, files: DataFrame, filings: DataFrame, workspace: str
 ) -> DataFrame:
@@ -106,14 +115,22 @@ def reconcile_links(
 
     The lines that the index lacks or contradicts are written to ``<workspace>/mismatches``.
     """
-    links = parse_once(binding, files).where(F.col("reason").isNull()).drop("line", "reason")
-    compared = materialize(compare_with_index(links, filings), "links")
+    links = binding.parse(files).where(F.col("reason").isNull()).drop("line", "reason")
     finding = F.col("finding")
     mismatches = StoredTable(files.sparkSession, f"{workspace}/mismatches")
-    mismatches.replace(compared.where(finding != "equal"))
-    counts = [F.count_if(finding == f).alias(f"n_{f}") for f in ("unindexed", "equal", "different")]
+    mismatches.replace(compare_with_index(links, filings).where(finding != "equal"))
+    n_lines, n_unindexed, n_different = (
+        F.count_if(finding == name) for name in ("line", "unindexed", "different")
+    )
     return (
-        compared.unionByName(files.select("file_id"), allowMissingColumns=True)
+        links.select("file_id", F.lit("line").alias("finding"))
+        .union(mismatches.read().select("file_id", finding))
+        .unionByName(files.select("file_id"), allowMissingColumns=True)
         .groupBy("file_id")
-        .agg(F.count(finding).alias("n_lines"), *counts)
+        .agg(
+            n_lines.alias("n_lines"),
+            n_unindexed.alias("n_unindexed"),
+            (n_lines - n_unindexed - n_different).alias("n_equal"),
+            n_different.alias("n_different"),
+        )
     )

@@ -10,7 +10,9 @@ from filingferry.functions.fields import Field
 from filingferry.functions.json_values import is_missing, member, with_json_object
 from filingferry.functions.keys import last_segment
 from filingferry.functions.text import computed_once
+from filingferry.operators.skew import broadcast_if_small
 from filingferry.sources.lines import read_lines
+from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Transport
 
 FILER_LINK_FIELDS = (
@@ -28,7 +30,9 @@ REPORTED_FACT_FIELDS = (
     Field("amount", "amount", "decimal(20,2)"),
 )
 
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+# A field may start with a quoted part. After it, or without it, quotes are text but come in pairs.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_CSV_FIELD = rf'((?:{_QUOTED})?+(?:[^",]++|"[^",]*+")*+)'
 
 
 @dataclass(frozen=True)
@@ -70,14 +74,22 @@ class ExportBinding:
     def parse(self, files: DataFrame) -> DataFrame:
         """Every non-empty line of ``files`` as ``(file_id, line, reason, typed columns...)``.
 
-        ``reason`` is null for a good line. An unreadable file gives one row with only a reason.
+        The files are read now, once. A bad line has a ``reason`` and keeps its text in ``line``.
+        An unreadable file gives one row with only a reason.
         """
         lines, damaged = read_lines(files, self.transport)
-        parsed = _PARSERS[self.format](lines.where(F.col("line") != ""), self.fields)
-        unreadable = F.concat(F.lit("unreadable file: "), "damage")
-        return parsed.select("file_id", "line", "reason", *self.columns).unionByName(
-            damaged.select("file_id", unreadable.alias("reason")), allowMissingColumns=True
+        raw_if_bad = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        unreadable = F.concat(F.lit("unreadable file: "), "damage").alias("reason")
+        parsed = materialize(
+            _PARSERS[self.format](lines, self.fields)
+            .select("file_id", "place", raw_if_bad, "reason", *self.columns)
+            .unionByName(damaged.select("file_id", unreadable), allowMissingColumns=True),
+            "lines",
         )
+        if self.format == "csv":
+            headers = parsed.groupBy("file_id").agg(F.min("place").alias("place"))
+            parsed = parsed.join(broadcast_if_small(headers, 32), headers.columns, "left_anti")
+        return parsed.where(~F.col("line").eqNullSafe("")).drop("place")
 
 
 def _first_fault(is_malformed: Column, fields: Sequence[Field], absent: Sequence[Column]) -> Column:
@@ -95,13 +107,14 @@ def _parse_csv(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     split = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{_CSV_FIELD}"))
 
     def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(cell.startswith('"'), inner).otherwise(cell), F.lit(""))
+        inner = F.regexp_extract(cell, _QUOTED, 1)
+        rest = F.substr(cell, F.length(inner) + 3)
+        text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.nullif(F.when(cell.startswith('"'), text).otherwise(cell), F.lit(""))
 
     texts = [unquoted(cells[i]) for i in range(len(fields))]
     return (
-        lines.where(~F.col("is_first"))
-        .withColumn("cells", computed_once(F.when(is_whole, split)))
+        lines.withColumn("cells", computed_once(F.when(is_whole, split)))
         .withColumns({f.column: f.from_text(text) for f, text in zip(fields, texts, strict=True)})
         .withColumn("reason", _first_fault(cells.isNull(), fields, [t.isNull() for t in texts]))
     )

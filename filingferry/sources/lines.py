@@ -1,107 +1,87 @@
-"""Reading text exports as lines, whatever their names and however damaged.
+"""Reading text exports as lines with Spark's text source, whatever their names.
 
-Spark's text reader knows gzip only by a file's extension, fails or stops silently on a damaged
-file, and can't tell which line was a file's first. Downloads are named by their links, so here
-compression is told from the first bytes. Python only cuts files into blocks of whole lines;
-Spark splits the lines.
+That source goes by a file's name: it inflates by extension and skips what looks hidden. Downloads
+are named by their links, so compression is told from the first bytes here. A compressed or
+misleadingly named file is first unpacked into the shared folder; any other is read where it lies.
 """
 
 import gzip
 import io
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.functions.numbers import MIB, ceil_div
-from filingferry.sources.scratch import materialize
+from filingferry.operators.skew import broadcast_if_small
+from filingferry.sources.folders import literal_path
+from filingferry.sources.scratch import scratch_folder
 from filingferry.sources.transports import StorageTransport, Transport
-from filingferry.tasks import Concurrency, Record
+from filingferry.stores import Provenance, open_store
+from filingferry.stores.base import read_blocks, split_location
+from filingferry.tasks import Concurrency, Record, with_outcomes
 
-SPLIT_BYTES = 128 * MIB
-
-# Small, because Spark reads thousands of rows at a time.
-_BLOCK_BYTES = 32 << 10
 _GZIP_START = b"\x1f\x8b"
-_BLOCK_COLUMNS = "file_id bigint, starts_file boolean, block binary, damage string"
-_BLOCK_SCHEMA = pa.schema(
-    {"file_id": pa.int64(), "starts_file": pa.bool_(), "block": pa.binary(), "damage": pa.string()}
-)
+_MISLEADING_NAME = re.compile(r"(?i)\A[._]|:|\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)\Z")
 
 
 def read_lines(
-    files: DataFrame, transport: Transport | None = None, split_bytes: int = SPLIT_BYTES
+    files: DataFrame, transport: Transport | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read files ``(file_id, url, size_bytes)``, plain or gzip, with LF or CRLF line ends.
 
-    Returns the lines ``(file_id, is_first, line)`` of the readable files, and ``(file_id, damage)``
-    for the others. A plain file is read in splits by many tasks. A compressed one has to be
-    inflated by one task, but in bounded blocks, which are then parsed by many.
+    Returns the lines ``(file_id, line, place)`` of the readable files, and ``(file_id, damage)``
+    for the others. Once the lines are saved, a file's first is that with its least ``place``.
+    Files that need their own ``transport`` are all fetched into the shared folder first.
     """
-    last_split = ceil_div(F.col("size_bytes"), split_bytes) - 1
-    splits = files.where(F.col("size_bytes") > 0).select(
-        "file_id", "url", "size_bytes",
-        F.explode(F.sequence(F.lit(0), last_split)).alias("split_no"),
-    )
-    read = partial(_read_splits, transport or StorageTransport(), split_bytes)
-    blocks = Concurrency().spread(splits, "file_id", "split_no").mapInArrow(read, _BLOCK_COLUMNS)
-    blocks = materialize(blocks, "blocks")
-
-    damaged = blocks.select("file_id", "damage").dropna()
-    is_first = F.col("starts_file") & (F.col("pos") == 0)
-    line = F.col("line")
-    lines = (
-        blocks.join(damaged, "file_id", "left_anti")
-        .select(
-            "file_id", "starts_file",
-            F.posexplode(F.split(F.col("block").cast("string"), r"\r?\n")).alias("pos", "line"),
-        )
-        .select(
-            "file_id",
-            is_first.alias("is_first"),
-            F.when(is_first, F.regexp_replace(line, "\\A\ufeff", "")).otherwise(line).alias("line"),
-        )
+    spark, concurrency = files.sparkSession, Concurrency()
+    prepare = partial(_make_readable, transport, scratch_folder(spark, "unpacked"))
+    inputs = ["file_id", "url", "size_bytes"]
+    filled = concurrency.spread(files.select(inputs).where("size_bytes > 0"), "file_id")
+    outputs = {"path": "string", "damage": "string"}
+    # One row per file, as Spark's reader has to be given their paths.
+    listing = with_outcomes(filled, partial(concurrency.map, prepare), inputs, outputs).toArrow()
+    paths = [literal_path(path) for path in listing["path"].drop_null().unique().to_pylist()]
+    prepared = spark.createDataFrame(listing)
+
+    ids = prepared.select("file_id", _without_scheme(F.col("path")).alias("path")).dropna()
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    line, in_first_split = F.col("value"), F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(paths, lineSep="\n").select(
+        _without_scheme(uri).alias("path"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        F.when(in_first_split, F.monotonically_increasing_id()).alias("place"),
     )
-    return lines, damaged
-
-
-def _read_splits(
-    transport: Transport, split_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for split in (row for batch in batches for row in batch.to_pylist()):
-        try:
-            for i, block in enumerate(_blocks(transport, split, split_bytes)):
-                starts_file = i == 0 and split["split_no"] == 0
-                yield _block_row(split, starts_file=starts_file, block=block)
-        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-            yield _block_row(split, damage=str(error))
+    unknown = F.raise_error(F.concat(F.lit("Give the full URL, with its host, of "), "path"))
+    lines = lines.join(broadcast_if_small(ids, 32 + F.octet_length("path")), "path", "left")
+    lines = lines.select(F.coalesce("file_id", unknown).alias("file_id"), "line", "place")
+    return lines, prepared.select("file_id", "damage").dropna()
 
 
-def _block_row(split: Record, **values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"file_id": split["file_id"], **values}], _BLOCK_SCHEMA)
+def _without_scheme(url: Column) -> Column:
+    return F.regexp_replace(url, r"\A\w+:/*", "")
 
 
-def _blocks(transport: Transport, split: Record, split_bytes: int) -> Iterator[bytes]:
-    """The lines that start within a split. The first split of a compressed file has them all."""
-    url, size, start = split["url"], split["size_bytes"], split["split_no"] * split_bytes
-    with transport.get(url, range(min(len(_GZIP_START), size))) as head:
+def _make_readable(own_transport: Transport | None, folder: str, file: Record) -> Record:
+    """Inside a task: the ``path`` at which a file can be read as plain text, or its ``damage``."""
+    transport, url = own_transport or StorageTransport(), file["url"]
+    with transport.get(url, range(min(len(_GZIP_START), file["size_bytes"]))) as head:
         is_compressed = b"".join(head.blocks) == _GZIP_START
-    if is_compressed and start:
-        return
-    with transport.get(url, range(max(start - 1, 0), size)) as download:
-        stream = io.BufferedReader(_BlockStream(download.blocks))
-        if is_compressed:
-            stream, left = gzip.GzipFile(fileobj=stream), float("inf")
-        else:
-            left = split_bytes - (len(stream.readline()) - 1 if start else 0)
-        while left > 0 and (block := stream.read(min(left, _BLOCK_BYTES))):
-            if not block.endswith(b"\n"):
-                block += stream.readline()
-            left -= len(block)
-            yield block
+    if not (is_compressed or own_transport or _MISLEADING_NAME.search(url.rpartition("/")[2])):
+        return {"path": url if split_location(url)[0] else f"file:{url}"}
+
+    name = f"{file['file_id']}.txt"
+    try:
+        with transport.get(url) as download:
+            blocks = download.blocks
+            if is_compressed:
+                blocks = read_blocks(gzip.GzipFile(fileobj=io.BufferedReader(_BlockStream(blocks))))
+            open_store(folder).put(name, blocks, Provenance.now("text/plain", None))
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        return {"damage": str(error)}
+    return {"path": f"{folder}/{name}"}
 
 
 class _BlockStream(io.RawIOBase):

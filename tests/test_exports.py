@@ -11,6 +11,7 @@ import pytest
 
 from filingferry import DatasetTable, ExportBinding, StoredTable
 from filingferry.jobs.dataset_tables import reconcile_links
+from filingferry.session import settings
 from filingferry.sources.exports import FILER_LINK_FIELDS, REPORTED_FACT_FIELDS
 from filingferry.sources.lines import read_lines
 from tests.support import bag, filing, frame
@@ -22,9 +23,11 @@ GOOD_LINES = {
     ),
     '" 2 ",007,"",, Société\\ ': (2, 7, None, None, " Société\\ "),
     "3,7,4,,": (3, 7, "4", None, None),
+    '4,7,"4"/A,,The "Best" Co': (4, 7, "4/A", None, 'The "Best" Co'),
 }
 BAD_LINES = {
     '1,7,4,,"open': "malformed line",
+    '1,7,4,,a 5" disk': "malformed line",
     "1,7,4": "malformed line",
     "1,7,4,,a,b": "malformed line",
     HEADER: "bad accession",
@@ -54,12 +57,26 @@ def test_every_line_is_read_once_wherever_splits_fall(spark, exports, split_byte
     for i, content in enumerate(contents):
         (exports / str(i)).write_bytes(content)
     rows = [(i, f"{exports}/{i}", len(content)) for i, content in enumerate(contents)]
-    found, damaged = read_lines(
-        frame(spark, "file_id long, url string, size_bytes long", rows), None, split_bytes
-    )
+    found, damaged = read_lines(frame(spark, "file_id long, url string, size_bytes long", rows))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        read = found.collect()
     assert damaged.isEmpty()
-    expected = [(i, line == "first", line) for i in (0, 1) for line in [*lines, "last"]]
-    assert bag(found.where("line <> ''")) == bag(expected)
+    expected = [(i, line) for i in (0, 1) for line in [*lines, "last"]]
+    assert bag(row[:2] for row in read if row.line) == bag(expected)
+    for i in (0, 1):
+        placed = [(row.place, row.line) for row in read if row[0] == i and row.place is not None]
+        assert min(placed)[1] == "first"
+    assert sum("my%20exports" in file for file in found.inputFiles()) == 1
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, exports, tmp_path):
+    table = DatasetTable(spark, links(exports), str(tmp_path))
+    (exports / "a [1]").write_text(f"{HEADER}\n1-23-000001,7,,,\n1-24-000001,7,,,")
+    before = set(table.merge(["accession_number"]).inputFiles())
+    (exports / "b").write_text(f"{HEADER}\n1-24-000002,7,,,")
+    merged = table.merge(["accession_number"])
+    assert merged.count() == 3
+    assert [file.split("/")[-2] for file in before & set(merged.inputFiles())] == ["key_group=23"]
 
 
 def test_csv_exports_load_alike_in_any_packing_and_only_once(spark, exports, tmp_path):
@@ -73,7 +90,7 @@ def test_csv_exports_load_alike_in_any_packing_and_only_once(spark, exports, tmp
 
     assert bag(table.load().drop("file_id")) == bag(list(GOOD_LINES.values()) * 2)
     (exports / "later.csv").write_text(f"{HEADER}\n9,9,,,")
-    assert table.load().count() == table.load().count() == 7
+    assert table.load().count() == table.load().count() == 9
     set_aside = table.quarantine()
     assert bag(set_aside.dropna(), "line", "reason") == bag(list(BAD_LINES.items()) * 2)
     assert set_aside.where("reason LIKE 'unreadable file%'").count() == 1
@@ -107,6 +124,7 @@ def test_restated_facts_win_in_any_order_of_merging(spark, exports, tmp_path, or
         fact(None, 1),
         fact("d", 1, accession=1),
         fact("d", 1) + "x",
+        fact("a", None) + ',"amount":5',
     ]
     files = [
         [fact("a", 5), fact("b", 5), fact("c", -1.005), fact("c", None), *bad],
@@ -131,8 +149,8 @@ def test_links_are_checked_against_the_index(spark, exports, tmp_path):
     filings = frame(spark, "filings", [filing(1, cik=7, form="10-k"), filing(3, 7, "4", day=None)])
     binding = links(exports)
     counts = reconcile_links(binding, binding.list_files(spark), filings, str(tmp_path))
-    assert bag(counts.drop("file_id")) == bag([(4, 1, 2, 1), (0, 0, 0, 0)])
+    assert bag(counts.drop("file_id")) == bag([(5, 2, 2, 1), (0, 0, 0, 0)])
     mismatches = StoredTable(spark, f"{tmp_path}/mismatches").read()
     assert bag(mismatches, "accession_number", "finding") == bag(
-        [(1, "different"), (2, "unindexed")]
+        [(1, "different"), (2, "unindexed"), (4, "unindexed")]
     )
