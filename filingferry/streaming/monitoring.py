@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingferry.functions.accessions import accession_of_name
+from filingferry.functions.accessions import accession_of_name, accession_year
 from filingferry.functions.dates import micros_between, utc_midnight, utc_month
 from filingferry.functions.keys import url_key
 from filingferry.functions.numbers import sum_or_zero
@@ -20,6 +20,16 @@ from filingferry.streaming.base import StreamJob
 _MICROSECOND = timedelta(microseconds=1)
 
 
+def _later(instant: Column, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
+def _months(since: Column, until: Column) -> Column:
+    """A row for each ``month`` that a period touches."""
+    months = F.sequence(utc_month(since), utc_month(until), F.expr("INTERVAL 1 MONTH"))
+    return F.explode(months).alias("month")
+
+
 class FailureWindows(StreamJob):
     """Attempts, failures and bytes per provider over a sliding window, which late rows correct.
 
@@ -96,10 +106,18 @@ class FailureBursts(StreamJob):
         )
 
     def apply(self, changes: DataFrame, table: StoredTable, notes: Notes) -> None:
-        nearby = self._within_reach(table.read(), changes) if table.exists() else None
+        nearby, longest = None, table.notes().get("longest_micros", 0)
+        if table.exists():
+            # Bursts are stored by their start, which lies at most the longest one's length back.
+            at, gap = F.col("first_at"), self._gap_micros
+            months = _months(_later(at, -longest - gap), _later(at, gap))
+            stored = table.read(table.partitions_of(changes.select(months)))
+            nearby = self._within_reach(stored, changes)
         bursts = changes if nearby is None else changes.union(nearby.select(changes.columns))
-        merged = self._merge(bursts).withColumn(self.partition_by, utc_month(F.col("first_at")))
-        table.upsert(materialize(merged), ["job_id", "first_at"], nearby, notes)
+        merged = materialize(self._merge(bursts).withColumn("month", utc_month(F.col("first_at"))))
+        length = merged.agg(F.max(micros_between(F.col("first_at"), F.col("last_at")))).first()[0]
+        notes = {**notes, "longest_micros": max(longest, length or 0)}
+        table.upsert(merged, ["job_id", "first_at"], nearby, notes)
 
     def _within_reach(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The stored bursts that lie in, or just beside, the period of their job's new failures."""
@@ -137,10 +155,11 @@ class CopyLag(StreamJob):
     A late index row can move a filing's first time back, and with it the copies that count, so a
     stream-to-stream join with a watermark would not do. Spark's state keeps each filing's first
     time and ``<workspace>/copies`` keeps the copies by month. The filings that a batch touches,
-    from either side, are then worked out again.
+    from either side, are then worked out again. Results are divided by the year in their accession
+    numbers, so a batch reads only the years that it has.
     """
 
-    partition_by = "month"
+    partition_by = "accession_year"
 
     def __init__(self, workspace: str, since: date, deadline: timedelta = timedelta(hours=72)):
         super().__init__(workspace)
@@ -160,28 +179,28 @@ class CopyLag(StreamJob):
 
     def apply(self, changes: DataFrame, table: StoredTable, notes: Notes) -> None:
         first, finished = F.col("first_indexed_at"), F.col("finished_at")
-        copies = StoredTable(changes.sparkSession, f"{self.workspace}/copies", self.partition_by)
+        copies = StoredTable(changes.sparkSession, f"{self.workspace}/copies", "month")
         # Only minimums are taken from the copies, so appending a batch twice does no harm.
         new_copies = changes.select("accession_number", finished).dropna()
-        copies.append(self._by_month(new_copies, finished))
+        copies.append(new_copies.withColumn("month", utc_month(finished)))
 
         listed, earlier = changes.select("accession_number", first), None
         if table.exists():
             touched = changes.select("accession_number").distinct()
-            earlier = materialize(table.read().join(touched, "accession_number", "left_semi"))
+            stored = table.read(table.partitions_of(self._by_year(changes)))
+            earlier = materialize(stored.join(touched, "accession_number", "left_semi"))
             listed = listed.union(earlier.select(listed.columns))
         listed = listed.groupBy("accession_number").agg(F.min(first).alias("first_indexed_at"))
         lags = self._lags(listed.where(first >= utc_midnight(self._since)), copies)
-        table.upsert(materialize(self._by_month(lags, first)), ["accession_number"], earlier, notes)
+        table.upsert(materialize(self._by_year(lags)), ["accession_number"], earlier, notes)
 
-    def _by_month(self, rows: DataFrame, instant: Column) -> DataFrame:
-        return rows.withColumn(self.partition_by, utc_month(instant))
+    def _by_year(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by, accession_year(F.col("accession_number")))
 
     def _lags(self, listed: DataFrame, copies: StoredTable) -> DataFrame:
         first, finished = F.col("first_indexed_at"), F.col("finished_at")
-        due = F.timestamp_micros(F.unix_micros(first) + self._deadline // _MICROSECOND)
-        months = F.explode(F.sequence(utc_month(first), utc_month(due), F.expr("INTERVAL 1 MONTH")))
-        in_reach = copies.read(copies.partitions_of(listed.select(months.alias(self.partition_by))))
+        due = _later(first, self._deadline // _MICROSECOND)
+        in_reach = copies.read(copies.partitions_of(listed.select(_months(first, due))))
         return (
             salted_join(in_reach, listed, ["accession_number"], spread_by=["finished_at"])
             .where(finished.between(first, due))

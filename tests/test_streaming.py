@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filingferry import Transfer, UrlSource
+from filingferry import StoredTable, Transfer, UrlSource
 from filingferry.sources.tables import stream_table
 from filingferry.sources.transports import WebTransport
 from filingferry.streaming.monitoring import CopyLag, FailureBursts, FailureWindows
@@ -156,3 +156,34 @@ def test_copy_lags_follow_whichever_side_comes_late(deliver, tmp_path):
     assert bag(lags, "accession_number", "lag_micros") == bag(
         [(1, hour), (3, 72 * hour), (4, 10 * hour), (5, None)]
     )
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions of result tables that are opened from now on."""
+    names, read = set(), StoredTable.read
+
+    def noting(table, partitions=None):
+        rows = read(table, partitions)
+        names.update(file.split("/")[-2] for file in rows.inputFiles() if "/results/" in file)
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", noting)
+    return names
+
+
+def test_a_batch_of_failures_reads_only_the_months_in_reach(spark, tmp_path, partitions_read):
+    job = FailureBursts(str(tmp_path))
+    table = StoredTable(spark, f"{tmp_path}/results", job.partition_by)
+    for batch in ([attempt(1, at(days=-90)), attempt(2, at(days=9))], [attempt(3, at(days=10))]):
+        job.apply(job.changes(frame(spark, "transfer_attempts", batch)), table, {})
+    assert partitions_read == {"month=2024-07-01"}
+
+
+def test_a_batch_of_filings_reads_only_the_lags_of_their_years(spark, tmp_path, partitions_read):
+    job = CopyLag(str(tmp_path), since=date(2024, 7, 1))
+    table = StoredTable(spark, f"{tmp_path}/results", job.partition_by)
+    attempts = frame(spark, "transfer_attempts", [])
+    for batch in ([filing(23_000001), filing(24_000001)], [filing(24_000002)]):
+        job.apply(job.changes(frame(spark, "filings", batch), attempts), table, {})
+    assert partitions_read == {"accession_year=24"}
