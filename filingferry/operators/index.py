@@ -1,10 +1,14 @@
 """Views of the filings index, which has one row per filing, filer and version."""
 
+from datetime import datetime
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingferry.functions.accessions import dashed_accession
 from filingferry.functions.dates import utc_day
+from filingferry.functions.filters import matches_all
 from filingferry.operators.ordered import last_before, running_sum, scan_in_order
 from filingferry.operators.skew import salted_join, top_per_group
 
@@ -85,6 +89,12 @@ def index_as_of(history: DataFrame, instant: Column) -> DataFrame:
     )
 
 
+def lookup_as_of(filings: DataFrame, instant: datetime, /, **filters: Any) -> DataFrame:
+    """The rows that a lookup by keyword filters would have matched in the index of that time."""
+    rows = newest_rows(filings.where(F.col("indexed_at") <= instant), INDEX_KEY)
+    return rows.where(matches_all(rows.schema, filters))
+
+
 def top_filers_by_bytes(filings: DataFrame, sizes: DataFrame, limit: int = 10) -> DataFrame:
     """The filers of each year whose documents take most bytes. A shared filing counts for all."""
     dated = (

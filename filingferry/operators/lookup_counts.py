@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from filingferry.functions import cells
 from filingferry.functions.accessions import parse_accession
 from filingferry.functions.dates import parse_day
-from filingferry.functions.numbers import ceil_div, whole_number
+from filingferry.functions.numbers import ceil_div, sum_or_zero, whole_number
+from filingferry.operators.index import INDEX_KEY, INDEX_VALUES, newest_rows, version_history
+from filingferry.operators.ordered import running_sum, scan_in_order
 from filingferry.operators.skew import salted_join
 from filingferry.operators.stored_lookups import given_filters, is_range, is_well_formed
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE
@@ -36,26 +38,16 @@ _DAYS = (cells.DAY_SHIFTS, -(2**23), 2**23 - 1)
 
 # A scope says which id a lookup is narrowed by, and whether it also has to check the filer.
 _SCOPE = ["by_accession", "checks_cik", "id_cell"]
+# What totals are kept apart by, because cells don't settle the conditions on it.
+_UNSETTLED = ["filer", "submission_type", "contains_xbrl"]
 
 
 def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
     """For each lookup: whether it is ``valid``, and the ``n_rows`` and ``n_pages`` it returns."""
-    conditions = materialize(
-        lookups.select(
-            "query_id", "page_size", _is_valid().alias("valid"), *map(_condition, _READERS)
-        ),
-        "lookups",
-    )
+    conditions = _conditions(lookups, "page_size")
     probes = materialize(_probes(conditions.where("valid")), "probes")
-    totals = _index_totals(filings, probes.select(_SCOPE).distinct())
-    counts = (
-        salted_join(probes, totals, [*_SCOPE, "day_cell"], spread_by=["query_id"])
-        .where(_allows("cik", F.col("filer")))
-        .where(_allows("submissionType", F.col("submission_type")))
-        .where(_allows("containsXBRL", F.col("contains_xbrl").cast("bigint")))
-        .groupBy("query_id")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    totals = _index_totals(filings.withColumn("n_rows", F.lit(1)), probes)
+    counts = _matching(probes, totals).groupBy("query_id").agg(F.sum("n_rows").alias("n_rows"))
 
     valid, n_rows = F.col("valid"), F.zeroifnull("n_rows")
     page_size = F.when(F.col("page_size") > 0, F.col("page_size")).otherwise(DEFAULT_PAGE_SIZE)
@@ -67,6 +59,76 @@ def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
+def count_changes(lookups: DataFrame, filings: DataFrame) -> DataFrame:
+    """For each lookup: what it matched when it was submitted, and how that has changed since.
+
+    The counts ``n_rows``, ``n_added`` and ``n_removed`` are of filings and filers, each in the
+    version that was in force. A version enters its totals when it begins and leaves them when it
+    ends, so a lookup reads running sums at its own time.
+    """
+    conditions = _conditions(lookups, "submitted_at")
+    probes = materialize(_probes(conditions.where("valid"), "submitted_at", "filingDate"), "probes")
+    cell = [*_SCOPE, "day_cell"]
+    steps = _index_totals(_version_steps(filings), probes, "now", "at")
+    steps = materialize(steps.join(probes.select(cell).distinct(), cell, "left_semi"), "steps")
+
+    group, now = [*cell, *_UNSETTLED, "now"], F.col("now")
+    still_matches = now.isNull() | (
+        _allows("submissionType", now["submission_type"])
+        & _allows("filingDate", F.unix_date(now["filing_date"]))
+        & _allows("containsXBRL", now["contains_xbrl"].cast("bigint"))
+    )
+    readings = _matching(probes, steps.groupBy(group).agg(F.sum("n_rows").alias("n_now"))).select(
+        *group, "query_id", "n_now", F.col("submitted_at").alias("at"), still_matches.alias("stays")
+    )
+    # Steps have no query_id, and so come before the readings of the same instant.
+    timeline = steps.unionByName(readings, allowMissingColumns=True)
+    then = {"n_then": running_sum(F.col("n_rows"))}
+    n_both = sum_or_zero(F.when(F.col("stays"), F.col("n_then")))
+    counts = {
+        "n_rows": F.sum("n_then"),
+        "n_added": F.sum("n_now") - n_both,
+        "n_removed": F.sum("n_then") - n_both,
+    }
+    totals = (
+        scan_in_order(timeline, group, ["at", "query_id"], then)
+        .dropna(subset="query_id")
+        .groupBy("query_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    if_valid = (F.when(F.col("valid"), F.zeroifnull(name)).alias(name) for name in counts)
+    return conditions.join(totals, "query_id", "left").select("query_id", "valid", *if_valid)
+
+
+def _version_steps(filings: DataFrame) -> DataFrame:
+    """Each version's beginning and end, with the values that hold ``now`` if they are others."""
+    history, values = version_history(filings), F.struct(*INDEX_VALUES)
+    current = newest_rows(filings, INDEX_KEY).select(*INDEX_KEY, values.alias("now"))
+    ends = (("valid_from", 1), ("valid_to", -1))
+    steps = [F.struct(F.col(end).alias("at"), F.lit(step).alias("n_rows")) for end, step in ends]
+    return (
+        salted_join(history, current, INDEX_KEY, spread_by=["version_no"])
+        .withColumn("now", F.nullif(F.col("now"), values))
+        .select(*INDEX_KEY, *INDEX_VALUES, "now", F.inline(F.array(*steps)))
+        .dropna(subset="at")
+    )
+
+
+def _conditions(lookups: DataFrame, *columns: str) -> DataFrame:
+    conditions = [_is_valid().alias("valid"), *map(_condition, _READERS)]
+    return materialize(lookups.select("query_id", *columns, *conditions), "lookups")
+
+
+def _matching(probes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each probe with the totals of its cell that meet its other conditions."""
+    return (
+        salted_join(probes, totals, [*_SCOPE, "day_cell"], spread_by=["query_id"])
+        .where(_allows("cik", F.col("filer")))
+        .where(_allows("submissionType", F.col("submission_type")))
+        .where(_allows("containsXBRL", F.col("contains_xbrl").cast("bigint")))
+    )
+
+
 def _is_valid() -> Column:
     """Whether all filters are well-formed, name a known field and have readable values."""
 
@@ -123,11 +185,11 @@ def _cells_of(name: str, shifts: tuple[int, ...], lowest: int, highest: int) ->
     )
 
 
-def _probes(conditions: DataFrame) -> DataFrame:
+def _probes(conditions: DataFrame, *columns: str) -> DataFrame:
     """One row per lookup, scope and date cell, with the conditions that cells don't settle."""
     by_accession = F.col("accessionNumber").isNotNull()
     in_cells = conditions.withColumn("id", F.coalesce("accessionNumber", "cik")).select(
-        "query_id", "submissionType", "containsXBRL",
+        "query_id", "submissionType", "containsXBRL", *columns,
         F.when(by_accession, F.col("cik")).alias("cik"),
         by_accession.alias("by_accession"),
         (by_accession & F.col("cik").isNotNull()).alias("checks_cik"),
@@ -139,8 +201,9 @@ def _probes(conditions: DataFrame) -> DataFrame:
     return per_scope.withColumn("day_cell", F.explode_outer("day_cell")).dropna(subset="id_cell")
 
 
-def _index_totals(filings: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Row counts per scope, date cell, type and flag, for the scopes that some lookup has."""
+def _index_totals(filings: DataFrame, probes: DataFrame, *columns: str) -> DataFrame:
+    """Sums of ``n_rows`` per scope, date cell, type, flag and ``columns``, for probed scopes."""
+    scopes = probes.select(_SCOPE).distinct()
     # There are at most 49 kinds of scope, and rows are only repeated for those in use.
     kinds = scopes.select("by_accession", "checks_cik", "id_cell.shift").distinct().collect()
     own_scopes = [
@@ -151,13 +214,13 @@ def _index_totals(filings: DataFrame, scopes: DataFrame) -> DataFrame:
         )
         for by_accession, checks_cik, shift in kinds or [(False, False, cells.EVERYTHING_SHIFT)]
     ]
-    group = [*_SCOPE, "filer", "submission_type", "contains_xbrl"]
+    group = [*_SCOPE, *_UNSETTLED, *columns]
     day_cells = cells.cells_holding(F.unix_date("filing_date"), cells.DAY_SHIFTS)
     return (
         filings.select("*", F.inline(F.array(*own_scopes)))
         .withColumn("filer", F.when(F.col("checks_cik"), F.col("cik")))
         .groupBy(*group, "filing_date")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows"))
         .join(scopes, _SCOPE, "left_semi")
         .withColumn("day_cell", F.explode(day_cells))
         .groupBy(*group, "day_cell")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from filingferry.operators import lookups, stored_lookups
-from filingferry.operators.lookup_counts import count_matches
+from filingferry.operators.lookup_counts import count_changes, count_matches
 from filingferry.sources.catalog import query_table
 from filingferry.sources.scratch import materialize, set_aside
 from filingferry.sources.tables import load_table, load_tables
@@ -115,6 +115,11 @@ def lookup_batch(spark: SparkSession, lake: str) -> DataFrame:
     return count_matches(*load_tables(spark, lake, "lookup_requests", "filings"))
 
 
+def index_as_of(spark: SparkSession, lake: str) -> DataFrame:
+    """What each stored lookup matched when it was submitted, and what has come and gone since."""
+    return count_changes(*load_tables(spark, lake, "lookup_requests", "filings"))
+
+
 def request_params(spark: SparkSession, lake: str) -> DataFrame:
     """Each stored lookup as request parameters. Malformed lookups are set aside."""
     requests = load_table(spark, lake, "lookup_requests")

@@ -1,6 +1,13 @@
 """The results of :mod:`filingferry.plans.lookups` in SQL."""
 
-from filingferry.plans.common_sql import OBJECT_URL, REPLIES, accession_number, day, whole_number
+from filingferry.plans.common_sql import (
+    NEWEST_FIRST,
+    OBJECT_URL,
+    REPLIES,
+    accession_number,
+    day,
+    whole_number,
+)
 
 TABLE_QUERY = """
 SELECT * FROM filings
@@ -81,8 +88,7 @@ def _field_holds(field_name: str, value: str) -> str:
 
 
 # By brute force: every lookup is tried on every row, with all values as text that sorts rightly.
-LOOKUP_BATCH = f"""
-WITH {_FILTERS},
+_CHECKED = f"""{_FILTERS},
 typed AS (
     SELECT *, [CASE field_name
                    WHEN 'accessionNumber' THEN printf('%019d', {accession_number("v")})
@@ -96,23 +102,40 @@ checked AS (
                well_formed AND list_count(sortable) = list_count(vals) AND field_name IN
                ('accessionNumber', 'cik', 'submissionType', 'filingDate', 'containsXBRL')) AS valid,
            list({{field_name: field_name, kind: kind, vals: sortable}}) AS conditions
-    FROM lookup_requests LEFT JOIN typed USING (query_id) GROUP BY query_id, page_size),
-indexed AS MATERIALIZED (
-    SELECT printf('%019d', accession_number) AS accession, printf('%019d', cik) AS filer,
-           submission_type, filing_date::VARCHAR AS filed, printf('%019d', contains_xbrl) AS flag
-    FROM filings),
-matched AS (
-    SELECT query_id, count(*) AS n FROM checked JOIN indexed
-      ON {_field_holds("cik", "filer")} AND {_field_holds("filingDate", "filed")}
-     AND {_field_holds("accessionNumber", "accession")} AND {_field_holds("containsXBRL", "flag")}
-     AND {_field_holds("submissionType", "submission_type")}
-    GROUP BY query_id)
+    FROM lookup_requests LEFT JOIN typed USING (query_id) GROUP BY query_id, page_size)"""
+_SORTABLE = """printf('%019d', accession_number) AS accession, printf('%019d', cik) AS filer,
+    submission_type, filing_date::VARCHAR AS filed, printf('%019d', contains_xbrl) AS flag"""
+_MATCHES = f"""{_field_holds("cik", "filer")} AND {_field_holds("filingDate", "filed")}
+    AND {_field_holds("accessionNumber", "accession")} AND {_field_holds("containsXBRL", "flag")}
+    AND {_field_holds("submissionType", "submission_type")}"""
+
+LOOKUP_BATCH = f"""
+WITH {_CHECKED},
+indexed AS MATERIALIZED (SELECT {_SORTABLE} FROM filings),
+matched AS (SELECT query_id, count(*) AS n FROM checked JOIN indexed ON {_MATCHES} GROUP BY ALL)
 SELECT query_id, valid, CASE WHEN valid THEN coalesce(n, 0) END AS n_rows,
        CASE WHEN valid THEN greatest(ceil(n_rows / if(page_size > 0, page_size, 25000)), 1)::BIGINT
        END AS n_pages
 FROM checked LEFT JOIN matched USING (query_id)
 """
 
+INDEX_AS_OF = f"""
+WITH {_CHECKED},
+versions AS MATERIALIZED (
+    SELECT {_SORTABLE}, indexed_at, lag(indexed_at) OVER (
+        PARTITION BY accession_number, cik ORDER BY {NEWEST_FIRST}) AS replaced_at
+    FROM filings),
+pairs AS (
+    SELECT query_id, accession, filer, bool_or(replaced_at IS NULL) AS is_now,
+           bool_or(indexed_at <= submitted_at AND (replaced_at > submitted_at) IS NOT FALSE) AS was
+    FROM checked JOIN versions ON {_MATCHES} JOIN lookup_requests USING (query_id)
+    GROUP BY query_id, accession, filer)
+SELECT query_id, valid, CASE WHEN valid THEN count(*) FILTER (was) END AS n_rows,
+       CASE WHEN valid THEN count(*) FILTER (is_now AND NOT was) END AS n_added,
+       CASE WHEN valid THEN count(*) FILTER (was AND NOT is_now) END AS n_removed
+FROM checked LEFT JOIN pairs USING (query_id) GROUP BY query_id, valid
+"""
+
 REQUEST_PARAMS = f"""
 WITH {_FILTERS},
 params(query_id, place, param_name, param_value) AS (

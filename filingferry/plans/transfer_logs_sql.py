@@ -49,8 +49,7 @@ SELECT job_id, generate_subscripts(days, 1)::INTEGER AS pos, unnest(days) AS fil
 """
 
 # By brute force: every job is tried on every row.
-TRANSFER_JOB_PLAN = f"""
-WITH {_JOBS}, {SOURCE},
+SELECTED_BY_JOBS = f"""{_JOBS},
 queue AS MATERIALIZED (SELECT * FROM jobs WHERE verdict = 'valid'),
 selected AS (
     SELECT DISTINCT job_id, accession_number FROM queue JOIN filings
@@ -58,7 +57,10 @@ selected AS (
      AND (submission_types IS NULL OR list_contains(submission_types, submission_type))
      AND (numbers IS NULL OR list_contains(numbers, accession_number))
      AND (date_kind IS NULL OR if(date_kind = 'range', filing_date BETWEEN dates[1] AND dates[2],
-                                  list_contains(dates, filing_date))))
+                                  list_contains(dates, filing_date))))"""
+
+TRANSFER_JOB_PLAN = f"""
+WITH {SELECTED_BY_JOBS}, {SOURCE}
 SELECT job_id, count(accession_number) AS n_objects, n_objects - count(name) AS n_absent,
        coalesce(sum(source_bytes), 0)::BIGINT AS total_bytes
 FROM queue LEFT JOIN selected USING (job_id) LEFT JOIN source USING (accession_number)
