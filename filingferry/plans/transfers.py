@@ -1,111 +1,18 @@
-"""Copies of the lake's documents into a new folder, described as they are read back from it."""
+"""Unpacking the lake's documents into a new folder, described as they are read back from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingferry.functions.accessions import object_url
-from filingferry.jobs.mirror_sync import sync_mirror
-from filingferry.jobs.transfers import Transfer
-from filingferry.operators.copying import CopySettings, fetch_objects, write_objects
-from filingferry.operators.lookups import lookup_filings, with_urls
-from filingferry.operators.mirror import MAIN_PREFIX, source_inventory, with_mirror_key
-from filingferry.plans.lookups import COMPANY_REPORTS, FOUR_YEARS, LARGEST_FILER
-from filingferry.sources.documents import ArchiveSource
-from filingferry.sources.scratch import materialize, scratch_folder
-from filingferry.sources.tables import load_table, load_tables
+from filingferry.operators.copying import CopySettings, write_objects
+from filingferry.operators.mirror import with_mirror_key
+from filingferry.sources.scratch import scratch_folder
+from filingferry.sources.tables import load_table
 from filingferry.tasks import fill_slots
 
 # A table has no latency for threads to hide, and needs no time to recover between attempts.
 FROM_TABLE = CopySettings(threads_per_task=1, first_wait_seconds=0, read_back=True)
 
-RECEIPT = ["accession_number", "object_key", "success", "attempts", "size_bytes", "sha256"]
-
-
-def lake_transfer(spark: SparkSession, lake: str, prefix: str | None = None) -> Transfer:
-    """A route from the lake's table of documents to a new folder."""
-    folder = scratch_folder(spark, "transfer")
-    source = ArchiveSource(load_table(spark, lake, "filing_objects"))
-    return Transfer(source, f"{folder}/bucket", folder, prefix, FROM_TABLE)
-
-
-def bucket_transfer(spark: SparkSession, lake: str) -> DataFrame:
-    """Copy one filer's annual reports of 23 years in one batch."""
-    report = lake_transfer(spark, lake, MAIN_PREFIX).copy_matching(
-        load_table(spark, lake, "filings"),
-        cik=LARGEST_FILER,
-        submission_type="10-K",
-        filing_date=("2001-01-01", "2024-01-01"),
-        force_daily=False,
-    )
-    return report.results.select(
-        "accession_number", "url", "object_key", "success", "attempts", "http_status",
-        "size_bytes", "sha256", "content_type",
-    )
-
-
-def daily_transfer(spark: SparkSession, lake: str) -> DataFrame:
-    """Copy four years of company reports day by day, and total each day."""
-    report = lake_transfer(spark, lake).copy_matching(
-        load_table(spark, lake, "filings"), submission_type=COMPANY_REPORTS, filing_date=FOUR_YEARS
-    )
-    return report.by_day
-
-
-def accession_transfer(spark: SparkSession, lake: str) -> DataFrame:
-    """Copy the wanted accessions, and tell what became of each."""
-    wanted, filings = load_tables(spark, lake, "wanted_accessions", "filings")
-    outcomes = lake_transfer(spark, lake).copy_wanted(wanted, filings)
-    return outcomes.select(
-        "accession_number", "n_lines", "status", "object_key", "size_bytes", "sha256"
-    )
-
-
-def copy_objects(spark: SparkSession, lake: str) -> DataFrame:
-    """Rebuild a mirror from its provenance: copy every source URL that its listing names."""
-    urls = load_table(spark, lake, "mirror_listing").select(F.col("source_url").alias("url"))
-    results = lake_transfer(spark, lake, MAIN_PREFIX).copy_urls(urls).results
-    return results.select(
-        "url", "object_key", "success", "attempts", "http_status", "size_bytes", "sha256"
-    )
-
-
-def transfer_resume(spark: SparkSession, lake: str) -> DataFrame:
-    """Stop a backfill of the index after a third, then finish it from the recorded results."""
-    transfer, filings = lake_transfer(spark, lake, "filings"), load_table(spark, lake, "filings")
-    transfer.resume(filings, n_slices=3, stop_after=1)
-    transfer.resume(filings)
-    return transfer.results_table(spark).read().select(*RECEIPT, "run_no")
-
-
-def retry_rounds(spark: SparkSession, lake: str) -> DataFrame:
-    """Copy the filings of 2024, then the failures again and again while that recovers any."""
-    filings = load_table(spark, lake, "filings")
-    selected = lookup_filings(filings, filing_date=("2024-01-01", "2024-12-31"))
-    results = lake_transfer(spark, lake).copy_until_settled(selected).results
-    last_pass = F.col("last_pass").alias("last_round")
-    return results.select("accession_number", "success", last_pass, "attempts", "size_bytes")
-
-
-def mirror_sync(spark: SparkSession, lake: str) -> DataFrame:
-    """Copy only what the S3 mirror lacks or holds stale, and update its listing."""
-    filings, objects, listing = load_tables(
-        spark, lake, "filings", "filing_objects", "mirror_listing"
-    )
-    transfer = lake_transfer(spark, lake, MAIN_PREFIX)
-    return sync_mirror(transfer, filings, source_inventory(objects), listing)
-
-
-def object_fetch(spark: SparkSession, lake: str) -> DataFrame:
-    """Fetch every indexed document once into a table of bytes, and describe what came."""
-    filings, objects = load_tables(spark, lake, "filings", "filing_objects")
-    manifest = with_urls(filings.select("accession_number").distinct())
-    fetched = materialize(fetch_objects(manifest, ArchiveSource(objects), FROM_TABLE), "fetched")
-    return fetched.select(
-        "accession_number", "url", "http_status", "content_type",
-        F.octet_length("payload").cast("bigint").alias("size_bytes"),
-        F.sha2("payload", 256).alias("sha256"),
-    )
-
 
 def object_sink(spark: SparkSession, lake: str) -> DataFrame:
     """Unpack the table of documents into one object each, with provenance."""

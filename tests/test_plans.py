@@ -5,7 +5,6 @@ from importlib.util import find_spec
 
 import pytest
 
-from filingferry.plans import transfers, transfers_sql
 from filingferry.plans.registry import all_plans
 from filingferry.session import settings
 from tests import awkward_lake
@@ -38,9 +37,3 @@ def test_matches_sql_with_odd_rows_hot_keys_and_a_foreign_time_zone(
 ):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(PLANS[name](spark, awkward), awkward, statement_of(name))
-
-
-def test_a_resumed_backfill_equals_an_unbroken_one(spark, lake):
-    rows = transfers.transfer_resume(spark, lake)
-    assert set(bag(rows, "run_no")) == {(1,), (2,)}
-    assert_matches_sql(rows.drop("run_no"), lake, transfers_sql.UNBROKEN_BACKFILL)
