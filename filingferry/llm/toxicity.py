@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from filingferry.llm.arrays import mix
 from filingferry.llm.features import Indicators, SampleLimit, labelled_sample
 from filingferry.llm.frames import text_function
 from filingferry.llm.linear import folds, log_loss, minimize, sigmoid
@@ -32,8 +31,10 @@ _FEATURES_PER_LINK = 500
 def toxicity_features(texts: pa.Array) -> Indicators:
     """Words and their beginnings, which stand in for stems in any language."""
     words = Words.of(texts, ALPHANUMERIC)
-    stems = [(words.hashes(n_bytes), 1) for n_bytes in _STEM_BYTES]
-    return Indicators.of_ngrams(words, [(mix(words.hashes()), 1), *stems], _FEATURE_BITS)
+    lengths = words.ends - words.starts
+    # A stem differs from the whole word with the same letters, which may be harmless.
+    stems = [(words.hashes(n_bytes) + (lengths > n_bytes), 1) for n_bytes in _STEM_BYTES]
+    return Indicators.of_ngrams(words, [(words.hashes(), 1), *stems], _FEATURE_BITS)
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def fit_to_sample(
 
 def _has_any(texts: Indicators, seeds: Sequence[str]) -> np.ndarray:
     words = Words.of(pa.array([" ".join(seeds)]), ALPHANUMERIC)
-    features = Indicators.of_ngrams(words, [(mix(words.hashes()), 1)], _FEATURE_BITS)
+    features = Indicators.of_ngrams(words, [(words.hashes(), 1)], _FEATURE_BITS)
     return np.diff(texts.narrowed(features.columns).offsets) > 0
 
 
