@@ -70,11 +70,18 @@ def drop_near_duplicates(
     Of repeated rows one stays. Documents without words are in no group, and stay.
     """
     groups = _groups(docs, _similarity(threshold, shingle_words))
-    affected = groups.where((F.col("key") != F.col("leader")) | (F.col("n_rows") > 1))
+    is_leader, is_repeated = F.col("key") == F.col("leader"), F.col("n_rows") > 1
     name = unused_name(docs, "_group")
-    marked = with_facts(docs, row_key(), affected, KEY_BYTES, lambda group: {name: group})
-    repeated_leaders = marked.where(F.col(name)["key"] == F.col(name)["leader"])
-    return marked.where(F.isnull(name)).union(repeated_leaders.dropDuplicates([name])).drop(name)
+
+    def marked(condition: Column) -> DataFrame:
+        keys = groups.where(condition).select("key")
+        return with_facts(docs, row_key(), keys, 0, lambda found: {name: found})
+
+    kept = marked(~is_leader | is_repeated).where(F.isnull(name))
+    if not groups.where(is_leader & is_repeated).isEmpty():
+        repeated = marked(is_leader & is_repeated).where(F.isnotnull(name))
+        kept = kept.union(repeated.dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def _similarity(threshold: float, shingle_words: int) -> Similarity:
