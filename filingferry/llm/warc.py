@@ -23,6 +23,7 @@ from filingferry.llm.arrays import text_slices
 from filingferry.llm.frames import SLICE_BYTES, staged, with_facts
 from filingferry.operators.skew import salted_join
 from filingferry.stores import ObjectStore, Provenance, open_store
+from filingferry.stores.shared import shared_store
 from filingferry.tasks import Record, task_count
 
 _RECORDS = """
@@ -62,7 +63,7 @@ def write_archives(
     Files appear whole and are named by their content. A task that is run again replaces its files
     or, if its rows come in another order, leaves some that aren't in the returned list.
     """
-    store = open_store(destination)
+    store = shared_store(pages.sparkSession, destination)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
