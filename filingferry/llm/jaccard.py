@@ -29,8 +29,7 @@ from filingferry.llm.frames import (
 )
 from filingferry.llm.screening import crowded_sets
 from filingferry.llm.segments import Similarity
-from filingferry.llm.tiles import verified_forests
-from filingferry.operators.components import connected_roots
+from filingferry.llm.tiles import Candidates
 from filingferry.operators.skew import broadcast_if_small, hot_keys, rows_per_slice, salted_join
 from filingferry.sources.scratch import scratch_folder, short_lived_scratch
 from filingferry.sources.tables import save_table
@@ -40,26 +39,26 @@ from filingferry.tasks import task_count
 _SHINGLES_PER_TASK = 1_000_000
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = False
+) -> DataFrame:
     """Link all documents whose shingle sets reach a Jaccard ``threshold``, from 0.5 to 1.
 
     Words are separated by ASCII white space, with A to Z lowered. A text with fewer words than a
     shingle has one shingle of them all; one without words has none and is linked with nothing.
-    Adds ``n_shingles``, ``component_id`` (the least id that links lead to, null only if all are
-    null) and ``n_links`` (the other documents that it is linked with, copies included). Repeated
-    rows are one document, but rows that share only their id are not.
+    Adds ``n_shingles`` and ``component_id``, the least id that links lead to, which is null only if
+    all are null. Repeated rows are one document, but rows that share only their id are not.
+
+    ``count_links`` adds ``n_links``, the other documents that each is linked with. Every link then
+    has to be verified, and a group of near copies takes work that grows with its square.
     """
-    return with_facts(
-        docs,
-        row_key(),
-        _groups(docs, _similarity(threshold, shingle_words)),
-        KEY_BYTES,
-        lambda group: {
-            "n_shingles": group["n_shingles"],
-            "component_id": group["leader"]["id"],
-            "n_links": group["n_links"],
-        },
-    )
+
+    def columns(group: Column) -> dict[str, Column]:
+        counts = {"n_links": group["n_links"]} if count_links else {}
+        return {"n_shingles": group["n_shingles"], "component_id": group["leader"]["id"], **counts}
+
+    groups = _groups(docs, _similarity(threshold, shingle_words), count_links)
+    return with_facts(docs, row_key(), groups, KEY_BYTES, columns)
 
 
 def drop_near_duplicates(
@@ -69,7 +68,7 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Documents without words are in no group, and stay.
     """
-    groups = _groups(docs, _similarity(threshold, shingle_words))
+    groups = _groups(docs, _similarity(threshold, shingle_words), count_links=False)
     is_leader, is_repeated = F.col("key") == F.col("leader"), F.col("n_rows") > 1
     name = unused_name(docs, "_group")
 
@@ -90,8 +89,8 @@ def _similarity(threshold: float, shingle_words: int) -> Similarity:
     return Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per document ``key``, with ``n_rows``, ``n_shingles``, ``leader`` and ``n_links``."""
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """One row per document ``key``, with ``n_rows``, ``n_shingles`` and its group's ``leader``."""
     spark = docs.sparkSession
     docs = docs.select(row_key().alias("key"), "text")
     with short_lived_scratch(spark):
@@ -105,11 +104,13 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumn("set_id", F.monotonically_increasing_id()),
             "classes",
         )
-        linked = _linked_sets(classes.where("lost IS NOT NULL"), docs, similarity)
-        outcomes = classes.join(linked, "set_id", "left").select(
+        candidates = _candidates(classes.where("lost IS NOT NULL"), docs, similarity)
+        linked = candidates.count_links() if count_links else candidates.connect()
+        n_near = F.zeroifnull("n_links") if count_links else F.lit(None)
+        outcomes = classes.join(_with_leaders(linked, classes), "set_id", "left").select(
             "digest",
             F.coalesce("leader", "key").alias("leader"),
-            (F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+            (F.col("n_copies") - 1 + n_near).alias("n_links"),
         )
         groups = salted_join(profiles, outcomes, ["digest"], "left", spread_by=["key"]).select(
             "key",
@@ -140,27 +141,19 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return profiles.groupBy(*profiles.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _linked_sets(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``set_id`` with links to other sets: ``n_links`` and its component's ``leader``."""
+def _candidates(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> Candidates:
     wanted = sets.select("key", "set_id", "n_shingles", "n_copies")
     texts = docs.join(broadcast_if_small(wanted, KEY_BYTES + 24), "key").drop("key")
     texts = staged(texts.dropDuplicates(["set_id"]), "texts")
     index, hot_signatures = _index(texts, similarity)
-    entries = staged(_allocate(index), "entries")
-    forests = staged(verified_forests(entries, texts, similarity, hot_signatures), "forests")
-
-    roots = connected_roots(forests.where("child != parent").select("child", "parent"))
-    linked = staged(
-        forests.groupBy("child")
-        .agg(F.sum("n").alias("n_links"))
-        .join(roots, "child", "left")
-        .join(sets, F.col("child") == F.col("set_id"))
-        .select("set_id", "key", "n_links", F.coalesce("parent", "child").alias("root")),
-        "linked",
-    )
+    return Candidates(staged(_allocate(index), "entries"), hot_signatures, texts, similarity)
+
+
+def _with_leaders(linked: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the least document key of each set's component as ``leader``."""
+    linked = staged(linked.join(sets.select("set_id", "key"), "set_id"), "linked")
     leaders = linked.groupBy("root").agg(F.min("key").alias("leader"))
-    led = salted_join(linked, leaders, ["root"], spread_by=["set_id"])
-    return led.select("set_id", "leader", "n_links")
+    return salted_join(linked, leaders, ["root"], spread_by=["set_id"]).drop("key")
 
 
 def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -27,8 +27,7 @@ reached AS (
     SELECT r.one, l.other FROM reached r JOIN links l ON r.other = l.one)
 SELECT d.doc_id,
     coalesce(s.n, 0) AS n_shingles,
-    coalesce((SELECT min(other) FROM reached WHERE one = d.doc_id), d.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = d.doc_id) AS n_links
+    coalesce((SELECT min(other) FROM reached WHERE one = d.doc_id), d.doc_id) AS component_id
 FROM documents d LEFT JOIN sizes s ON s.doc_id = d.doc_id
 """
 

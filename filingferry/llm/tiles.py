@@ -5,15 +5,17 @@ task verifies with a matrix product. It returns a spanning forest and counts, so
 pairs of a large group of near copies.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingferry.functions.numbers import ceil_div
 from filingferry.llm.frames import staged
 from filingferry.llm.segments import Similarity
-from filingferry.operators.components import least_linked
+from filingferry.operators.components import connected_roots, least_linked
 from filingferry.operators.skew import broadcast_if_small, salted_join
 
 # Each set counts for some more shingles than it has, which bounds the sets in a cell.
@@ -21,48 +23,116 @@ _SHINGLES_PER_CELL = 250_000
 _SET_OVERHEAD = 250
 _SHINGLES_PER_PRODUCT = 4096
 
+# The ``part`` of the sets that aren't yet known to be connected with most of their home.
+_UNSETTLED = -1
+
 
-def verified_forests(
-    entries: DataFrame, texts: DataFrame, similarity: Similarity, hot_signatures: DataFrame
-) -> DataFrame:
-    """Verify each set that ``probes`` a list of ``entries`` against the sets that wait in it.
+@dataclass(frozen=True)
+class Candidates:
+    """Each set that ``probes`` a list of ``entries`` may be similar to the sets that wait in it.
 
-    For each tile where a set has links, it gets a row with its id as ``child``, the least set that
-    it reaches there as ``parent``, and the number ``n`` of documents that it is linked with there.
+    Both methods return each linked ``set_id`` with its component's least set as ``root``.
     """
-    cells = broadcast_if_small(staged(_cells(entries, texts), "cells"), 48)
-    placed = entries.join(cells, "set_id").drop("anchor")
-    present = placed.drop("set_id").distinct()
-    others = present.select("signature", F.struct("deleted", "probes", "cell").alias("other"))
+
+    entries: DataFrame
+    hot_signatures: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+
+    def count_links(self) -> DataFrame:
+        """Verify all candidates, and add ``n_links``, the documents that a set is linked with."""
+        cells = _cells(self._homes().withColumn("part", F.lit(_UNSETTLED)))
+        forests = staged(self._verified(self._meeting(cells)), "forests")
+        counts = forests.groupBy(F.col("child").alias("set_id")).agg(F.sum("n").alias("n_links"))
+        return counts.join(_components(forests), "set_id")
+
+    def connect(self) -> DataFrame:
+        """Verify only the candidates that could still join two components.
+
+        First each cell meets itself and its two neighbours, which connects most of a group of near
+        copies in linear time. Candidates within that connected ``part`` are then passed over.
+        """
+        homes, number = self._homes(), F.col("number")
+        around = F.sequence(F.greatest(number - 1, F.lit(0)), F.least(number + 1, F.col("last")))
+        neighbours = _cells(homes.withColumn("part", F.lit(_UNSETTLED))).select(
+            "set_id", "cell", F.explode(F.transform(around, _cell)).alias("other")
+        )
+        known = _components(self._verified(neighbours))
+
+        rooted = staged(homes.join(known, "set_id", "left"), "rooted")
+        sizes = rooted.dropna(subset="root").groupBy("home", "root").count()
+        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+        part = F.when(F.col("root") == F.col("main"), F.col("root")).otherwise(_UNSETTLED)
+        parted = salted_join(rooted, largest, ["home"], "left", spread_by=["set_id"])
+        cells = _cells(staged(parted.withColumn("part", part), "parts"))
+        rest = self._verified(self._meeting(cells)).select("child", "parent")
+        return _components(rest.union(known))
+
+    def _homes(self) -> DataFrame:
+        """Give each set a ``home``. Any choice gives the same links.
+
+        A set's anchor is the first set in the lists that it probes. Going by the anchor's own
+        anchor brings a group of near copies together, so that each text is sent to few tiles.
+        """
+        sizes = self.texts.select("set_id", "n_shingles")
+        anchors = self.entries.groupBy("set_id").agg(F.min("anchor").alias("anchor"))
+        anchors = staged(anchors.join(sizes, "set_id"), "anchors")
+        onward = anchors.select("set_id", "anchor").toDF("anchor", "further")
+        homes = salted_join(anchors, onward, ["anchor"], "left", spread_by=["set_id"])
+        return staged(homes.withColumn("home", F.coalesce("further", "anchor")), "homes")
+
+    def _meeting(self, cells: DataFrame) -> DataFrame:
+        """Each set with its ``cell`` and each ``other`` cell that holds a candidate for it."""
+        cells = broadcast_if_small(staged(cells.select("set_id", "part", "cell"), "cells"), 56)
+        placed = self.entries.drop("anchor").join(cells, "set_id")
+        side = F.struct("deleted", "probes", "part").alias("side")
+        others = placed.select("signature", side, F.col("cell").alias("other")).distinct()
+
+        def joined(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+            hot = self.hot_signatures
+            return salted_join(rows, lookup, ["signature"], spread_by=["set_id"], hot=hot)
+
+        # Parts are matched before cells, so the many cells of one part are never paired up.
+        opposed = (
+            joined(placed, others.select("signature", F.col("side").alias("far")).distinct())
+            .where("deleted = far.deleted AND probes != far.probes")
+            .where((F.col("part") != F.col("far.part")) | (F.col("part") == _UNSETTLED))
+        )
+        met = joined(opposed, others).where("far = side")
+        return met.select("set_id", "cell", "other").distinct()
+
+    def _verified(self, members: DataFrame) -> DataFrame:
+        """For each tile where a set has links: its id, the least that it reaches, and a count."""
+        similarity = self.similarity
+        return (
+            members.join(self.texts.drop("n_shingles"), "set_id")
+            .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
+            .groupBy("low", "high")
+            .applyInArrow(lambda tile: _verify(tile, similarity), "child long, parent long, n long")
+        )
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    links = connected_roots(forests.select("child", "parent").where("child != parent"))
+    roots = links.select("parent").distinct()
+    return links.union(roots.select("parent", "parent")).toDF("set_id", "root")
+
+
+def _cell(number: Column) -> Column:
+    return F.xxhash64("home", "part", number)
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    """Deal the sets of each home and part into cells, with a ``number`` from 0 to ``last``."""
+    n_cells = ceil_div(F.sum(F.col("n_shingles") + _SET_OVERHEAD), _SHINGLES_PER_CELL)
+    sizes = sets.groupBy("home", "part").agg((n_cells - 1).alias("last"))
     return (
-        salted_join(placed, others, ["signature"], spread_by=["set_id"], hot=hot_signatures)
-        .where("deleted = other.deleted AND probes != other.probes")
-        .select("set_id", "cell", F.col("other.cell").alias("other"))
-        .distinct()
-        .join(texts.drop("n_shingles"), "set_id")
-        .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: _verify(tile, similarity), "child long, parent long, n long")
+        salted_join(sets, sizes, ["home", "part"], spread_by=["set_id"])
+        .withColumn("number", F.pmod(F.xxhash64("set_id"), F.col("last") + 1))
+        .withColumn("cell", _cell(F.col("number")))
     )
 
 
-def _cells(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Put each set in a ``cell``. Any division gives the same links.
-
-    A set's anchor is the first set in the lists that it probes. Going by the anchor's own anchor
-    brings a group of near copies into few cells, so that each text is sent to few tiles.
-    """
-    anchors = entries.groupBy("set_id").agg(F.min("anchor").alias("anchor"))
-    anchors = staged(anchors.join(texts.select("set_id", "n_shingles"), "set_id"), "anchors")
-    onward = anchors.select("set_id", "anchor").toDF("anchor", "further")
-    homes = salted_join(anchors, onward, ["anchor"], "left", spread_by=["set_id"])
-    homes = staged(homes.withColumn("home", F.coalesce("further", "anchor")), "homes")
-    load = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
-    sizes = homes.groupBy("home").agg(ceil_div(load, _SHINGLES_PER_CELL).alias("n_cells"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_cells")).alias("cell")
-    return salted_join(homes, sizes, ["home"], spread_by=["set_id"]).select("set_id", cell)
-
-
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Find the links between a tile's two cells, or within its only one."""
     tile = tile.sort_by("set_id")

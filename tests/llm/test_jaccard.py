@@ -59,21 +59,35 @@ def families():
     return list(enumerate(texts))
 
 
-def results(rows):
-    return bag([(r.doc_id, r.text, r.n_shingles, r.component_id, r.n_links) for r in rows])
+def test_every_component_is_found_among_odd_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(tiles, "_SHINGLES_PER_CELL", 2000)
+    rows = [*families(), *corpus.odd_documents(), (9100, corpus.prose("no id", 30))]
+    joined = jaccard_join(corpus.with_clashes(spark, corpus.DOCUMENTS, rows))
+    found = [(*r[:2], r.n_shingles, r.component_id) for r in corpus.collect_unclashed(joined)]
+    assert bag(found) == bag(row[:-1] for row in all_pairs(rows))
 
 
-def test_every_link_is_found_among_odd_rows(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize(("threshold", "width"), [("0.8", 5), ("0.5", 3)])
+def test_every_link_is_counted(spark, monkeypatch, threshold, width):
     monkeypatch.setattr(tiles, "_SHINGLES_PER_CELL", 8000)
-    rows = [*families(), *corpus.odd_documents(), (9100, corpus.prose("no id", 30))]
-    joined = jaccard_join(corpus.with_clashes(spark, corpus.DOCUMENTS, rows))
-    assert results(corpus.collect_unclashed(joined)) == bag(all_pairs(rows))
+    rows = families() + corpus.odd_documents()
+    docs = frame(spark, corpus.DOCUMENTS, rows)
+    joined = jaccard_join(docs, float(threshold), width, count_links=True)
+    assert bag(joined) == bag(all_pairs(rows, Fraction(threshold), width))
 
 
-def test_another_threshold_and_width(spark):
-    rows = families()
-    joined = jaccard_join(frame(spark, corpus.DOCUMENTS, rows), threshold=0.5, shingle_words=3)
-    assert results(joined.collect()) == bag(all_pairs(rows, Fraction(1, 2), 3))
+def test_a_large_group_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    n_sent, verified = [], tiles.Candidates._verified
+
+    def counting(candidates, members):
+        n_sent.append(members.count())
+        return verified(candidates, members)
+
+    monkeypatch.setattr(tiles, "_SHINGLES_PER_CELL", 8000)
+    monkeypatch.setattr(tiles.Candidates, "_verified", counting)
+    rows = [(n, f"{corpus.prose('template', 100)} {n}") for n in range(1000)]
+    assert bag(jaccard_join(frame(spark, corpus.DOCUMENTS, rows)), "component_id") == {(0,): 1000}
+    assert sum(n_sent) <= 3 * len(rows)
 
 
 def test_one_document_of_each_group_stays(spark):
