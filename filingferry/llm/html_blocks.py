@@ -32,11 +32,15 @@ _ENDED_BY = {
 
 # Words by which tags, roles, classes and ids declare what surrounds an article.
 _FURNITURE = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer
-    contentinfo copyright aside sidebar complementary related share social notice alert cookie
-    cookies consent dialog modal popup ad ads advert adverts advertisement sponsor sponsored promo
+    """nav navbar navigation menu toolbar topbar breadcrumb breadcrumbs pagination
+    header masthead banner footer contentinfo copyright disclaimer
+    aside sidebar complementary related recommended trending share social
+    notice announcement alert cookie cookies consent gdpr dialog modal popup
+    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion
     form search login signup subscribe newsletter comment comments reply replies""".split()
 )
+# Words by which they declare the main content.
+_CONTENT = set("main content article post entry story".split())
 # Words that make a class say something about its element, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = set("has with without no tag category".split())
 
@@ -126,13 +130,13 @@ class _Reader:
             self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body") or attributes[-1:] == "/" and tag != "a":
             return
-        names, furniture, is_hidden = _declared(attributes) if attributes else ((), None, False)
+        words, is_hidden = _declared(attributes) if attributes else (frozenset(), False)
         _, path, in_link, is_unseen = self._stack[-1]
         if tag in _BLOCKS:
-            if (step := (path.id, tag, names)) not in self._paths:
-                self._paths[step] = _extended(path, len(self._paths) + 1, tag, furniture)
+            if (step := (path.id, tag, words)) not in self._paths:
+                self._paths[step] = _extended(path, len(self._paths) + 1, tag, words)
             path = self._paths[step]
-        elif furniture and path.tag not in _PROSE:
+        elif words & _FURNITURE and path.tag not in _PROSE:
             is_hidden = True
         is_unseen = is_unseen or is_hidden or tag in _UNSEEN
         self._stack.append(_Element(tag, path, in_link or tag == "a", is_unseen))
@@ -148,18 +152,20 @@ class _Reader:
             self._n_open[self._stack.pop().tag] -= 1
 
 
-def _declared(attributes: str) -> tuple[tuple, str | None, bool]:
-    """An element's names without digits, the furniture that they declare, and if it is hidden."""
+def _declared(attributes: str) -> tuple[frozenset[str], bool]:
+    """The words by which an element's classes, id and role name it, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    names = [frozenset(map(str.lower, _WORD.findall(label))) for label in labels.split()]
-    declared = [word for words in names if not words & _QUALIFIERS for word in words & _FURNITURE]
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return tuple(names), min(declared, default=None), is_hidden
+    names = [set(map(str.lower, _WORD.findall(label))) for label in labels.split()]
+    words = frozenset(word for name in names if not name & _QUALIFIERS for word in name)
+    return words, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
-def _extended(parent: TagPath, number: int, tag: str, furniture: str | None) -> TagPath:
-    region = _region(parent.region, tag, tag if tag in _FURNITURE else furniture)
+def _extended(parent: TagPath, number: int, tag: str, words: frozenset[str]) -> TagPath:
+    furniture = tag if tag in _FURNITURE else min(words & _FURNITURE, default=None)
+    region = _region(parent.region, tag, furniture)
+    if region == "page" and words & _CONTENT:
+        region = "main"
     if tag in _WRAPPERS and not parent.region.startswith("article"):
         return TagPath(number, tag, region, number, parent.container)
     return TagPath(number, tag, region, parent.container, parent.outer)
@@ -173,8 +179,10 @@ def _region(around: str, tag: str, furniture: str | None) -> str:
     """
     if tag == "main" and around != "article":
         return "main"
-    if around == "article header" or (around, furniture) == ("article", "header"):
-        return "article" if tag in ("h1", "h2", "h3") else "article header"
+    if around in ("main", "article") and furniture == "header":
+        around += " header"
+    if around == "article header" and tag in ("h1", "h2") or (around, tag) == ("main header", "h1"):
+        return around.removesuffix(" header")
     if around not in ("page", "main", "article") and (around, tag) != ("form", "article"):
         return around
     if tag == "article" and not furniture:

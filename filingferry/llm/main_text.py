@@ -97,8 +97,9 @@ def _closeness(path: Column, other: Column) -> Column:
     is_beside = other["outer"] == path["outer"]
     introduces = path["tag"].isin("h1", "h2") & is_inside | (path["tag"] == "h1") & is_beside
     return (
-        F.when(other["region"] != path["region"], 0.0)
-        .when((other["container"] == path["container"]) | introduces, 1.0)
+        F.when(introduces & (other["region"] != "article"), 1.0)
+        .when(other["region"] != path["region"], 0.0)
+        .when(other["container"] == path["container"], 1.0)
         .when(is_inside | (other["container"] == path["outer"]), _NEIGHBOUR_WEIGHT)
         .otherwise(0.0)
     )

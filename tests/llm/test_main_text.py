@@ -33,6 +33,11 @@ CASES = {
         <div class="f"><p>All rights reserved</p></div>""",
         ["Flood", ONE, "Next", TWO, "Weir", "Dam"],
     ),
+    "a short text in a named wrapper": (
+        f"""<div class="x">{ONE} {TWO}</div><h1>Flood</h1><div id="postBody"><p>{ONE}<p>{TWO}</div>
+        <div class="y">{ONE}</div><div class="reader-comments"><p class="content">{ONE}</div>""",
+        ["Flood", ONE, TWO],
+    ),
     "a form around everything": (f"<form><p>Log in<article><p>{ONE}</article></form>", [ONE]),
     "references and white space": (
         "<p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600; &amp;amp; x<b>y</b><br>z 1 < 2&nbsp;3 </p>",
