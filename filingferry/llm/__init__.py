@@ -4,5 +4,8 @@ The document operators take any DataFrame with the columns ``doc_id`` and ``text
 row for each row that they get, with all its columns and some more; an input column that has the
 name of an added one is replaced. Rows with the same id and text count as one document and get the
 same result. Ids may be null or repeated, a null text reads as an empty one, and an empty table
-gives an empty result. Nothing else in the library depends on this package.
+gives an empty result. Most operators read their input more than once, so it should be a written
+table, which gives the same rows in the same order each time.
+
+Nothing else in the library depends on this package.
 """
