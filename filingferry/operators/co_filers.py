@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filingferry.operators.components import connected_roots
 from filingferry.operators.index import INDEX_KEY
-from filingferry.operators.skew import salted_join
+from filingferry.operators.skew import hot_keys, salted_join
 from filingferry.sources.scratch import materialize
 
 
@@ -50,16 +50,21 @@ def related_filings(filings: DataFrame, cik: int, max_distance: int = 3) -> Data
     pairs = filings.select(INDEX_KEY)
     reached = pairs.where(F.col("cik") == cik).select("cik", F.lit(0).alias("distance")).distinct()
     frontier = reached = materialize(reached, "filers")
+    busy_filers = materialize(hot_keys(pairs, ["cik"]), "busy-filers")
+
+    def by_filer(filers: DataFrame, how: str) -> DataFrame:
+        return salted_join(pairs, filers, ["cik"], how, spread_by=INDEX_KEY, hot=busy_filers)
+
     for distance in range(1, max_distance + 1):
         # Both lists are written first, so Spark broadcasts one only if it proves to be small.
-        shared = pairs.join(frontier, "cik", "left_semi").select("accession_number").distinct()
+        shared = by_filer(frontier, "left_semi").select("accession_number").distinct()
         co_filers = pairs.join(materialize(shared, "filings"), "accession_number", "left_semi")
         new = co_filers.select("cik").distinct().join(reached, "cik", "left_anti")
         frontier = materialize(new.withColumn("distance", F.lit(distance)), "filers")
         reached = reached.union(frontier)
     nearest = F.min(F.struct("distance", F.col("cik").alias("via_cik"))).alias("nearest")
     return (
-        pairs.join(reached, "cik")
+        by_filer(reached, "inner")
         .groupBy("accession_number")
         .agg(nearest)
         .select("accession_number", "nearest.*")
