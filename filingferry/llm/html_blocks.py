@@ -42,7 +42,7 @@ _FURNITURE = set(
 # Words by which they declare the main content.
 _CONTENT = set("main content article post entry story".split())
 # Words that make a class say something about its element, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = set("has with without no tag category".split())
+_QUALIFIERS = set("has with without no open closed layout tag category".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
