@@ -7,12 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingferry.functions.accessions import (
-    ARCHIVE_URL,
-    accession_value,
-    object_url,
-    parse_accession,
-)
+from filingferry.functions.accessions import ARCHIVE_URL, object_url, parse_accession
 from filingferry.functions.dates import days_between
 from filingferry.functions.filters import LIST_TYPES, matches_all
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE

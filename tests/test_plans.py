@@ -8,7 +8,7 @@ import pytest
 from filingferry.plans.registry import all_plans
 from filingferry.session import settings
 from tests import awkward_lake
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql
 
 PLANS = all_plans()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filingferry import StoredTable
 from filingferry.jobs.index_tables import CurrentIndex, publish_index
-from filingferry.operators.index import index_as_of, version_history
+from filingferry.operators.index import index_as_of, lookup_as_of, version_history
 from filingferry.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support import at, bag, files_in, filing, frame
 
@@ -116,3 +116,9 @@ def test_a_past_lookup_can_be_repeated(spark):
     for second, expected in ((-1, []), (1, [("A", 1)]), (2, [("B", 2)]), (9, [("A", 3)])):
         found = index_as_of(history, F.lit(at(second)))
         assert bag(found, "submission_type", "version_no") == bag(expected)
+
+
+def test_a_lookup_as_of_a_time_never_matches_a_replaced_version(spark):
+    filings = frame(spark, "filings", [filing(1, form="4"), filing(1, indexed=at(5))])
+    found = [lookup_as_of(filings, at(s), submissionType="4").count() for s in (-1, 0, 4, 5)]
+    assert found == [0, 1, 1, 0]
