@@ -14,12 +14,13 @@ from filingferry.llm.frames import text_function
 from filingferry.llm.linear import folds
 from filingferry.llm.words import NOT_SPACE, Words
 
+_FEATURE_BITS = 18
 _SMOOTHING_COUNT = 0.5
 _CONFIDENCES = np.append(0, np.geomspace(0.01, 4, 24))
 
 
 def _features(words: Words) -> Indicators:
-    return Indicators.of_ngrams(words, [(words.hashes(), 1)])
+    return Indicators.of_ngrams(words, [(words.hashes(), 1)], _FEATURE_BITS)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Hashed indicator features of texts, and the bounded samples that classifiers are fitted on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,8 @@ from filingferry.llm.arrays import arrow_lists, list_sums, offsets_of, owners_of
 from filingferry.llm.frames import row_key, text_function
 from filingferry.llm.words import Words, window_hashes
 
+_ROWS_PER_PART = 256
+
 
 @dataclass(frozen=True)
 class Indicators:
@@ -47,12 +49,26 @@ class Indicators:
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
-        return list_sums(weights[self.columns], self.offsets)
+        sums = np.zeros(len(self), weights.dtype)
+        for rows, part in self._parts():
+            sums[rows] = list_sums(weights.take(part.columns), part.offsets)
+        return sums
 
     def counts(self, texts: np.ndarray) -> np.ndarray:
         """For each feature, how many of the marked texts have it."""
-        marked = self.columns[np.repeat(texts, np.diff(self.offsets))]
-        return np.bincount(marked, minlength=self.n_columns)
+        counts = np.zeros(self.n_columns, np.float32)
+        for rows, part in self._parts():
+            marked = part.columns[np.repeat(texts[rows], np.diff(part.offsets))]
+            np.add.at(counts, marked, np.float32(1))
+        return counts
+
+    def _parts(self) -> Iterator[tuple[slice, "Indicators"]]:
+        """Runs of rows, so that no temporary array is as large as a whole sample."""
+        for first in range(0, len(self), _ROWS_PER_PART):
+            offsets = self.offsets[first : first + _ROWS_PER_PART + 1]
+            columns = self.columns[offsets[0] : offsets[-1]]
+            part = Indicators(offsets - offsets[0], columns, self.n_columns)
+            yield slice(first, first + len(part)), part
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each feature, the sum of the values of the texts that have it."""
@@ -113,9 +129,9 @@ def labelled_sample(
         .select("place", text_function(listed, "array<int>")("text").alias("features"))
         .dropDuplicates(["place"])
         .toArrow()
-        .sort_by("place")
     )
-    lists = sample["features"].combine_chunks()
-    offsets, n_columns = offsets_of(lists.value_lengths()), featurize(pa.array([""])).n_columns
-    features = Indicators(offsets, lists.flatten().to_numpy(), n_columns)
+    lists = [sample["features"][row].values.to_numpy() for row in np.argsort(sample["place"])]
+    none = featurize(pa.array([""]))
+    offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
+    features = Indicators(offsets, np.concatenate([none.columns, *lists]), none.n_columns)
     return features, pa.Table.from_struct_array(chosen["labels"].combine_chunks())

@@ -85,7 +85,10 @@ def text_function(
     """Make a column function of one that maps a bounded Arrow array of texts to their results."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = [function(texts[part]) for part in text_slices(texts, slice_bytes)]
+        # Workers outlive their tasks, and would otherwise keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimizer from repeating the call in a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
