@@ -42,7 +42,7 @@ def crowded_sets(docs: DataFrame, similarity: Similarity, n_buckets: int) -> Dat
         docs.select("text")
         .mapInArrow(scatter, schema)
         .groupBy("bucket")
-        .applyInArrow(_lost_shares, "owner long, share double")
+        .applyInArrow(_lost_shares, "owner long, share float")
         .groupBy("owner")
         .agg(F.sum("share").alias("lost"))
         .where("lost > 0.999")
@@ -82,14 +82,13 @@ def _scattered_signatures(texts: pa.Array, similarity: Similarity, n: int) -> pa
 
 
 def _lost_shares(bucket: pa.Table) -> pa.Table:
+    """A row for each signature of a set that another set has too."""
     signatures, owners, shares = (
         bucket[name].combine_chunks().flatten().to_numpy()
         for name in ("signatures", "owners", "shares")
     )
     kept, _, is_shared = _compare(signatures.view(np.uint64), owners)
-    losers, places = np.unique(owners[kept[is_shared]], return_inverse=True)
-    lost = np.bincount(places, shares[kept[is_shared]])
-    return pa.table({"owner": losers, "share": lost.astype(np.float64)})
+    return pa.table({"owner": owners[kept[is_shared]], "share": shares[kept[is_shared]]})
 
 
 def _compare(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
