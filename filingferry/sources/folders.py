@@ -63,11 +63,15 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give the file ``draft`` a name in the folder, in one step, even if that name is taken."""
+        source, target = self._path_class(draft), self._resolve(name)
+        # A plain rename replaces a local file, and is much quicker there.
+        if self.uri.startswith("file:") and self._files.rename(source, target):
+            return
         hadoop = self._context._jvm.org.apache.hadoop.fs
         options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(self._root.toUri(), self._files.getConf())
-        files.rename(self._path_class(draft), self._resolve(name), options)
+        files.rename(source, target, options)
 
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:
