@@ -1,5 +1,10 @@
-"""Removing runs of lines that repeat anywhere in a corpus, with DataFrame functions alone."""
+"""Removing runs of lines that repeat anywhere in a corpus, with DataFrame functions alone.
 
+A *place* numbers the lines of a text that aren't blank. A *run* goes from the place ``start`` to
+the place ``end``, both included.
+"""
+
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +15,7 @@ from filingferry.operators.skew import hot_keys, salted_join
 from filingferry.sources.scratch import scratch_folder, short_lived_scratch
 from filingferry.sources.tables import save_table
 
-_CHUNK_BYTES = 48
+_RUN_BYTES = 40
 
 
 def remove_repeated_chunks(
@@ -19,12 +24,16 @@ def remove_repeated_chunks(
     """Cut texts into chunks of lines, and remove every chunk that has occurred before.
 
     A chunk ends where the rolling hash of the last ``window`` lines is a multiple of
-    ``mean_lines``, so a passage is cut alike wherever it stands. The lines before its first cut and
-    after its last may stay, as they share a chunk with other text. A chunk of one line takes in the
+    ``mean_lines``, so a passage is cut alike wherever it stands. A chunk of one line takes in the
     line before it, so a line that repeats by itself is never removed. Blank lines decide no cut and
     go with the line before them.
 
-    Chunks are compared byte for byte. The occurrence in the document with the least id, and there
+    A passage's first and last lines share their chunks with other text. So where a stretch of
+    repeated chunks ends, the lines of the chunks on both sides are also compared two at a time. A
+    passage that is too short to hold a whole chunk may stay, and so may a second copy of its edges
+    if the first lies inside a longer repeated stretch.
+
+    Lines are compared byte for byte. The occurrence in the document with the least id, and there
     the first, stays, so no line vanishes from the corpus. Replaces ``text``, and adds the number
     of lines removed as ``count_column``. Null, empty and one-line texts are left as they are, and
     repeated rows are no occurrences of each other.
@@ -34,27 +43,45 @@ def remove_repeated_chunks(
     spark = docs.sparkSession
     texts = docs.select(row_key().alias("key"), "text")
     with short_lived_scratch(spark):
-        cut = let(_lines(), lambda lines: _chunks(lines, mean_lines, window))
+        hashes = F.transform(F.filter(_lines(), _is_filled), lambda line: F.xxhash64(line))
+        cut = let(hashes, lambda hashes: _chunks(hashes, mean_lines, window))
         chunks = staged(texts.select("key", F.inline(cut)), "chunks")
         repeats = _later_occurrences(texts, _with_repeated_hash(chunks))
-        removals = save_table(_by_document(repeats), scratch_folder(spark, "repeated-chunks"))
+        removals = repeats.groupBy("key").agg(F.collect_list("run").alias("runs"))
+        removals = save_table(removals, scratch_folder(spark, "repeated-chunks"))
 
     def shortened(facts: Column) -> dict[str, Column]:
-        spans = F.transform(facts["chunks"], lambda c: F.sequence(c["first"], c["next"] - 1))
-        removed = F.array_distinct(F.flatten(spans))
-        rest = let(_lines(), lambda lines: _joined(lines, F.array_except(_numbers(lines), removed)))
+        def rest(lines: Column, filled: Column) -> Column:
+            removed = _covered(facts["runs"], lines, filled)
+            return _joined(lines, F.array_except(_numbers(lines), removed))
+
+        n_removed = _of_lines(lambda lines, filled: F.size(_covered(facts["runs"], lines, filled)))
         return {
-            "text": F.when(facts.isNull(), F.col("text")).otherwise(rest),
-            count_column: F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+            "text": F.when(facts.isNull(), F.col("text")).otherwise(_of_lines(rest)),
+            count_column: F.when(facts.isNull(), 0).otherwise(n_removed).cast("long"),
         }
 
-    return with_facts(docs, row_key(), removals, _CHUNK_BYTES * F.size("chunks"), shortened)
+    return with_facts(docs, row_key(), removals, _RUN_BYTES * F.size("runs"), shortened)
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _of_lines(body: Callable[[Column, Column], Column]) -> Column:
+    """Evaluate ``body`` on a text's lines, and on the numbers of those that aren't blank."""
+
+    def with_filled(lines: Column) -> Column:
+        filled = F.filter(_numbers(lines), lambda number: _is_filled(lines[number]))
+        return let(filled, lambda filled: body(lines, filled))
+
+    return let(_lines(), with_filled)
+
+
 def _numbers(items: Column) -> Column:
     return F.transform(items, lambda _, number: number)
 
@@ -63,74 +90,101 @@ def _joined(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
 
-def _chunks(lines: Column, mean_lines: int, window: int) -> Column:
-    """A text's chunks, each with a ``hash`` and its ``first``, ``last`` and ``next`` line."""
+def _run(start: Column, end: Column, *more: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), *more)
+
+
+def _covered(runs: Column, lines: Column, filled: Column) -> Column:
+    """The numbers of the lines in any of the runs, and of the blank lines after them."""
+
+    def numbers(run: Column) -> Column:
+        following = F.coalesce(F.get(filled, run["end"] + 1), F.size(lines))
+        return F.sequence(filled[run["start"]], following - 1)
 
-    def describe(line: Column, number: Column) -> Column:
-        is_filled = F.btrim(line, F.lit(" \t\r")) != ""
-        return F.when(is_filled, F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+    return F.array_distinct(F.flatten(F.transform(runs, numbers)))
 
-    def cut(filled: Column) -> Column:
-        def is_end(place: Column) -> Column:
-            is_boundary = F.pmod(_rolling_hash(filled, place, window), mean_lines) == 0
-            return (place > 0) & (is_boundary | (place == F.size(filled) - 1))
 
-        def chunk(previous_end: Column, end: Column) -> Column:
-            start = F.least(F.coalesce(previous_end + 1, F.lit(0)), end - 1)
-            hashes = F.transform(F.sequence(start, end), lambda place: filled[place]["hash"])
-            bounds = F.struct(
-                filled[start]["number"].alias("first"),
-                filled[end]["number"].alias("last"),
-                F.coalesce(F.get(filled, end + 1)["number"], F.size(lines)).alias("next"),
-            )
-            return F.struct(F.xxhash64(hashes).alias("hash"), bounds.alias("chunk"))
+def _chunks(hashes: Column, mean_lines: int, window: int) -> Column:
+    """A text's chunks with their hashes. A chunk's neighbours span ``before`` to ``after``."""
 
-        return let(
-            F.filter(_numbers(filled), is_end),
-            lambda ends: F.transform(ends, lambda end, i: chunk(F.get(ends, i - 1), end)),
-        )
+    def is_end(place: Column) -> Column:
+        is_boundary = F.pmod(_rolling_hash(hashes, place, window), mean_lines) == 0
+        return (place > 0) & (is_boundary | (place == F.size(hashes) - 1))
 
-    return let(F.filter(F.transform(lines, describe), lambda line: line.isNotNull()), cut)
+    def chunk(ends: Column, number: Column) -> Column:
+        def opening(number: Column) -> Column:
+            return F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
 
+        end = ends[number]
+        start, after = F.least(opening(number), end - 1), F.coalesce(F.get(ends, number + 1), end)
+        bounds = _run(start, end, opening(number - 1).alias("before"), after.alias("after"))
+        own = F.transform(F.sequence(start, end), lambda place: hashes[place])
+        return F.struct(F.xxhash64(own).alias("hash"), bounds.alias("chunk"))
 
-def _rolling_hash(lines: Column, place: Column, window: int) -> Column:
+    return let(
+        F.filter(_numbers(hashes), is_end),
+        lambda ends: F.transform(ends, lambda _, number: chunk(ends, number)),
+    )
+
+
+def _rolling_hash(hashes: Column, place: Column, window: int) -> Column:
     """A cyclic polynomial hash of the lines up to ``place``; null until the window is full."""
 
     def rotated(back: int) -> Column:
-        own = F.get(lines, place - back)["hash"]
+        own = F.get(hashes, place - back)
         return F.shiftleft(own, back).bitwiseOR(F.shiftrightunsigned(own, 64 - back))
 
     return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(window)))
 
 
-def _by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
-
-
 def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
-    """For each document, the ``chunks`` whose hash occurs more than once."""
-    counts = staged(chunks.groupBy("hash").count().where("count > 1"), "repeated-hashes")
+    """For each document, the ``runs`` to compare: chunks whose hash repeats, and their edges."""
+    occurrence = F.xxhash64("key", "chunk")
+    counts = chunks.groupBy("hash").agg(
+        F.count("*").alias("count"), (F.min(occurrence) < F.max(occurrence)).alias("repeats")
+    )
+    counts = staged(counts.where("repeats"), "repeated-hashes")
     hot = hot_keys(counts, ["hash"], F.col("count"))
     found = salted_join(chunks, counts, ["hash"], "left_semi", spread_by=["key", "chunk"], hot=hot)
-    return staged(_by_document(found), "suspect-chunks")
+    runs = let(F.sort_array(F.collect_set("chunk")), _with_edges)
+    return staged(found.groupBy("key").agg(runs.alias("runs")), "suspect-runs")
+
+
+def _with_edges(chunks: Column) -> Column:
+    """The runs of sorted chunks, and each pair of lines around the ends of a stretch of them."""
+
+    def pair_ends(chunk: Column, number: Column) -> Column:
+        has_previous = F.get(chunks, number - 1)["after"].eqNullSafe(chunk["end"])
+        has_next = F.get(chunks, number + 1)["end"].eqNullSafe(chunk["after"])
+        leading = F.sequence(F.greatest(chunk["before"], F.lit(1)), chunk["end"])
+        trailing = F.sequence(chunk["start"] + 1, chunk["after"])
+        return F.array_compact(F.array(F.when(~has_previous, leading), F.when(~has_next, trailing)))
+
+    ends = F.array_distinct(F.flatten(F.flatten(F.transform(chunks, pair_ends))))
+    return F.concat(
+        F.transform(chunks, lambda chunk: _run(chunk["start"], chunk["end"])),
+        F.transform(ends, lambda end: _run(end - 1, end)),
+    )
 
 
 def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspect chunks whose very bytes also stand at an earlier place."""
-    size = _CHUNK_BYTES * F.size("chunks")
-    marked = with_facts(texts, F.col("key"), suspects, size, lambda f: {"chunks": f["chunks"]})
+    """The suspect runs whose very bytes also stand at an earlier place."""
+    size = _RUN_BYTES * F.size("runs")
+    marked = with_facts(texts, F.col("key"), suspects, size, lambda f: {"runs": f["runs"]})
+
+    def contents(lines: Column, filled: Column) -> Column:
+        def with_content(run: Column) -> Column:
+            content = _joined(lines, F.sequence(filled[run["start"]], filled[run["end"]]))
+            return F.struct(run.alias("run"), content.cast("binary").alias("content"))
 
-    def with_content(lines: Column, chunk: Column) -> Column:
-        content = _joined(lines, F.sequence(chunk["first"], chunk["last"]))
-        return F.struct(chunk.alias("chunk"), content.cast("binary").alias("content"))
+        return F.transform("runs", with_content)
 
-    contents = let(_lines(), lambda lines: F.transform("chunks", lambda c: with_content(lines, c)))
     firsts = (
-        marked.where(F.isnotnull("chunks"))
-        .select("key", F.inline(contents))
+        marked.where(F.isnotnull("runs"))
+        .select("key", F.inline(_of_lines(contents)))
         .groupBy("content")
-        .agg(F.min(F.struct("key", "chunk")).alias("place"))
+        .agg(F.min(F.struct("key", "run")).alias("place"))
         .select("place.*")
     )
-    every = suspects.select("key", F.explode("chunks").alias("chunk"))
-    return every.join(firsts, ["key", "chunk"], "left_anti")
+    every = suspects.select("key", F.explode("runs").alias("run"))
+    return every.join(firsts, ["key", "run"], "left_anti")

@@ -1,5 +1,8 @@
 """The removal of repeated chunks of lines, against a sequential version."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,23 +19,43 @@ def line_hash(line, rotation):
     return rotated - 2**64 * (rotated >> 63)
 
 
-def sequentially(rows):
+def chunks_of(filled):
+    """Each chunk as the places that it is cut around, and as the lines that it compares."""
+    start = 0
+    for end in range(1, len(filled)):
+        rolling = line_hash(filled[end], 0) ^ line_hash(filled[end - 1], 1)
+        if rolling % 3 == 0 or end == len(filled) - 1:
+            yield range(start, end + 1), tuple(filled[min(start, end - 1) : end + 1])
+            start = end + 1
+
+
+def runs_of(chunks, is_suspect):
+    """The first and last place of each suspect chunk, and of the pairs at a stretch's ends."""
+    runs = {(places[-1] - len(own) + 1, places[-1]) for places, own in chunks if is_suspect(own)}
+    nothing = (range(0), None)
+    for (left, one), (right, other) in pairwise([nothing, *chunks, nothing]):
+        if is_suspect(one) != is_suspect(other):
+            ends = [*left[1 - len(one) :], *right] if is_suspect(one) else [*left, *right]
+            runs |= {(end - 1, end) for end in ends if end}
+    return sorted(runs)
+
+
+def sequentially(rows, least_count=2):
     """Each row's id, remaining text and number of removed lines, going through them by id."""
+    split = {row: (row[1] or "").split("\n") for row in rows}
+    chunks = {row: list(chunks_of([x for x in split[row] if x.strip(" \t\r")])) for row in split}
+    counts = Counter(own for each in chunks.values() for _, own in each)
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        lines, removed, start = (text or "").split("\n"), set(), 0
-        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for place in range(1, len(filled)):
-            rolling = line_hash(lines[filled[place]], 0) ^ line_hash(lines[filled[place - 1]], 1)
-            is_last = place == len(filled) - 1
-            if rolling % 3 == 0 or is_last:
-                first = filled[min(start, place - 1)]
-                chunk, start = tuple(lines[first : filled[place] + 1]), place + 1
-                if chunk in seen:
-                    removed.update(range(first, len(lines) if is_last else filled[start]))
-                seen.add(chunk)
+    for row in sorted(split, key=lambda row: (row[0] is None, row[0] or 0)):
+        lines, removed = split[row], set()
+        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")] + [len(lines)]
+        for start, end in runs_of(chunks[row], lambda own: counts[own] >= least_count):
+            content = tuple(lines[filled[start] : filled[end] + 1])
+            if content in seen:
+                removed.update(range(filled[start], filled[end + 1]))
+            seen.add(content)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
-        results[doc_id, text] = doc_id, text and rest, len(removed)
+        results[row] = row[0], row[1] and rest, len(removed)
     return [results[row] for row in rows]
 
 
@@ -68,13 +91,23 @@ def test_odd_rows(spark, as_if_large):
     assert before == after
 
 
+def test_a_passage_goes_whole_and_all_around_it_stays(spark):
+    rows, expected = [], []
+    for number in range(120):
+        passage, is_first = lines(f"passage {number // 12}", 25), number % 12 == 0
+        before, after = lines(f"before {number}", number % 5), lines(f"after {number}", number % 7)
+        rows.append((number, "\n".join(before + passage + after)))
+        expected.append((*rows[-1], 0) if is_first else (number, "\n".join(before + after), 25))
+    assert bag(remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, rows))) == bag(expected)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def all_colliding(chunks, original=line_chunks._with_repeated_hash):
         return original(chunks.withColumn("hash", F.lit(0)))
 
     monkeypatch.setattr(line_chunks, "_with_repeated_hash", all_colliding)
     shortened = remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, ROWS))
-    assert bag(shortened) == bag(sequentially(ROWS))
+    assert bag(shortened) == bag(sequentially(ROWS, least_count=1))
 
 
 def test_an_empty_table_and_bad_settings(spark):
