@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingferry.functions.fields import FILING_FIELDS
 from filingferry.functions.numbers import sum_or_zero
 from filingferry.operators.replies import explode_records, is_good, read_replies
-from filingferry.operators.skew import salted_join
+from filingferry.operators.skew import broadcast_if_small, salted_join
 from filingferry.sources.scratch import materialize
 
 
@@ -77,10 +77,15 @@ def query_completeness(lookups: DataFrame, log: DataFrame) -> DataFrame:
 def page_overlap(log: DataFrame, key: Sequence[str] = ("accession_number", "cik")) -> DataFrame:
     """Records that one query received on several pages, a sign that its order wasn't stable."""
     fields = [field for field in FILING_FIELDS if field.column in key]
-    pages = latest_pages(read_replies(log, fields), "records")
+    # The replies that a later fetch replaced are found by ids alone, without moving any record.
+    latest = log.groupBy("query_id", "page_no").agg(F.max("reply_id").alias("reply_id"))
+    replaced = log.select("reply_id").subtract(latest.select("reply_id"))
+    replaced = broadcast_if_small(materialize(replaced.toDF("replaced_id"), "replaced"), 16)
     return (
-        explode_records(pages, "query_id", "page_no")
+        explode_records(read_replies(log, fields), "reply_id", "query_id", "page_no")
         .dropna(subset=list(key))
+        .join(replaced, F.col("reply_id") == F.col("replaced_id"), "left")
+        .where(F.isnull("replaced_id"))
         .groupBy("query_id", *key)
         .agg(
             F.count_distinct("page_no").alias("n_pages"),

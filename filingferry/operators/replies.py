@@ -150,8 +150,9 @@ def reply_facts(pages: DataFrame, *columns: str) -> DataFrame:
 
 def explode_records(replies: DataFrame, *keep: str) -> DataFrame:
     """One row per typed record, with its ``pos`` in the reply, from 1."""
-    placed = replies.select(*keep, F.posexplode("records").alias("pos", "record"))
-    return placed.select(*keep, (F.col("pos") + 1).alias("pos"), "record.*")
+    # For a plain explode Spark adds a filter on the array, which would type all records again.
+    placed = replies.select(*keep, F.posexplode_outer("records").alias("pos", "record"))
+    return placed.dropna(subset="pos").select(*keep, (F.col("pos") + 1).alias("pos"), "record.*")
 
 
 def reply_records(pages: DataFrame, fields: Sequence[Field] = FILING_FIELDS) -> DataFrame:
