@@ -15,8 +15,9 @@ from filingferry.operators.copying import (
     expect_bytes,
     store_object,
 )
-from filingferry.sources.scratch import materialize
+from filingferry.sources.scratch import materialize, materialize_parts
 from filingferry.sources.transports import Refused, Transport
+from filingferry.sources.turns import in_turns
 from filingferry.stores import ObjectStore, Provenance
 from filingferry.stores.shared import shared_store
 from filingferry.tasks import Record, error_text, with_outcomes
@@ -65,13 +66,14 @@ def copy_files(
     ``link`` is passed on as a failure.
     """
     store = shared_store(files.sparkSession, destination)
-    opened = with_outcomes(
-        settings.spread(files, "object_key", "link"),
-        partial(settings.map, partial(_copy_or_start, transport, store, settings)),
+    copy_or_start = partial(
+        with_outcomes,
+        action=partial(settings.map, partial(_copy_or_start, transport, store, settings)),
         inputs=["link", "object_key", "source_url"],
         outputs={"source_bytes": "bigint", "upload_id": "string", **_FILE_COLUMNS},
     )
-    opened = materialize(opened, "files")
+    turns = in_turns(files, settings, "object_key", "link")
+    opened = materialize_parts(map(copy_or_start, turns), "files")
     is_chunked = F.col("upload_id").isNotNull()
     uploads = opened.where(is_chunked)
     if uploads.isEmpty():
@@ -100,16 +102,17 @@ def _copy_chunks(
         uploads = uploads.withColumn("retry_errors", F.lit(settings.retry_errors))
     uploads = uploads.select("upload_id", "object_key", "link", "retry_errors", size)
     chunks = plan_chunks(uploads, size, 0, chunk_bytes)
-    staged = with_outcomes(
-        settings.spread(chunks, "upload_id", "chunk_no"),
-        partial(settings.map, partial(_copy_chunk, transport, store, settings)),
+    stage = partial(
+        with_outcomes,
+        action=partial(settings.map, partial(_copy_chunk, transport, store, settings)),
         inputs=chunks.columns,
         outputs={"error": "string"},
     )
-    first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("chunk_no")))
-    arrivals = staged.groupBy("upload_id", "n_chunks").agg(first_error.alias("chunk_error"))
+    turns = in_turns(chunks, settings, "upload_id", "chunk_no")
     # Written before any commit, so that a lost executor can't restage chunks of a finished upload.
-    return materialize(arrivals, "chunks")
+    staged = materialize_parts(map(stage, turns), "chunks")
+    first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("chunk_no")))
+    return staged.groupBy("upload_id", "n_chunks").agg(first_error.alias("chunk_error"))
 
 
 def _copy_or_start(

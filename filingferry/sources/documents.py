@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import reduce
 from http import HTTPStatus
 from itertools import pairwise, starmap
 from math import ceil
@@ -17,6 +18,7 @@ from filingferry.functions.keys import url_key
 from filingferry.functions.numbers import MIB, sum_or_zero
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused, Transport, transport_for
+from filingferry.sources.turns import in_turns
 from filingferry.stores import Download
 from filingferry.stores.base import split_location
 from filingferry.tasks import Concurrency
@@ -26,6 +28,8 @@ SOURCE_NAMES = ("filings_sgml_r2", "sec_filings_sgml_r2")
 
 # Up to so many accessions are named in the filter of a scan. Of more, only their range is.
 _MAX_PUSHED_KEYS = 1000
+# So many otherwise idle tasks may share the documents of one split. Each of them reads it.
+_MAX_TASKS_PER_SPLIT = 8
 
 Fetch = Callable[[Mapping[str, Any], int], AbstractContextManager[Download]]
 
@@ -75,8 +79,8 @@ class UrlSource:
     def request(self, manifest: DataFrame, concurrency: Concurrency) -> Requests:
         """Spread the URLs evenly."""
         transport = self._transport
-        rows = concurrency.spread(manifest, "url")
-        return Requests([rows], lambda row, request_no: transport.get(row["url"]))
+        parts = in_turns(manifest, concurrency, "url")
+        return Requests(parts, lambda row, request_no: transport.get(row["url"]))
 
 
 class ArchiveSource:
@@ -146,7 +150,16 @@ class ArchiveSource:
             F.col("accession_number").alias("_number"),
             F.struct(*self.served_columns).alias("_object"),
         )
-        found = objects.join(F.broadcast(wanted), "_number")
+        found = self._over_idle_slots(objects).join(F.broadcast(wanted), "_number")
         # These numbers are no more than the part has rows, and are read without their payloads.
-        absent = wanted.join(F.broadcast(found.select("_number")), "_number", "left_anti")
+        present = objects.join(F.broadcast(wanted), "_number").select("_number")
+        absent = wanted.join(F.broadcast(present), "_number", "left_anti")
         return found.unionByName(absent, allowMissingColumns=True).drop("_number")
+
+    def _over_idle_slots(self, objects: DataFrame) -> DataFrame:
+        """Share out a table with few splits, since storing a document takes longer than reading."""
+        slots = objects.sparkSession.sparkContext.defaultParallelism
+        n_splits = max(self._objects.rdd.getNumPartitions(), 1)
+        n_shares = min(max(slots // n_splits, 1), _MAX_TASKS_PER_SPLIT)
+        share = F.pmod(F.hash("_number"), F.lit(n_shares))
+        return reduce(DataFrame.union, (objects.where(share == n) for n in range(n_shares)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
@@ -39,16 +39,19 @@ def fill_slots(scan: DataFrame, *by: str) -> DataFrame:
 class Concurrency:
     """How many requests may be in flight.
 
-    ``max_workers`` limits the whole cluster, for a source that throttles. Without it every task
-    slot is used, and each task overlaps ``threads_per_task`` requests to hide their latency.
+    ``max_workers`` limits the whole cluster, for a source that throttles. Each worker then saves
+    its outcomes after about ``rows_per_task`` URLs or chunks. Without a limit every task slot is
+    used, and each task overlaps ``threads_per_task`` requests to hide their latency.
     """
 
     max_workers: int | None = None
     threads_per_task: int = 8
+    rows_per_task: int = field(default=5000, kw_only=True)
 
     def __post_init__(self) -> None:
-        if self.threads_per_task < 1 or (self.max_workers is not None and self.max_workers < 1):
-            raise ValueError("max_workers and threads_per_task must be at least 1")
+        limits = (self.max_workers, self.threads_per_task, self.rows_per_task)
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("max_workers, threads_per_task and rows_per_task must be at least 1")
 
     def spread(self, rows: DataFrame, *by: str) -> DataFrame:
         """Divide rows among tasks by a hash, so that a retried task gets the same rows again.

@@ -8,16 +8,18 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingferry import ArchiveSource, CopySettings, Transfer, UrlSource, open_store
 from filingferry.jobs.mirror_sync import sync_mirror
 from filingferry.operators import copying
+from filingferry.operators.chunks import copy_files
 from filingferry.operators.mirror import source_inventory
 from filingferry.session import settings
 from filingferry.sources.error_files import read_error_files, write_error_file
 from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import StoredTable
-from filingferry.sources.transports import StorageTransport, WebTransport
+from filingferry.sources.transports import StorageTransport, WebTransport, transport_for
 from filingferry.stores import Provenance, shared
 from tests.fakes import FakeWeb
 from tests.support import NO_WAIT, at, bag, document_name, files_in, filing, frame, json_lines
@@ -127,6 +129,48 @@ def test_a_worker_limit_bounds_the_tasks(spark, objects, web):
         assert rows.rdd.getNumPartitions() == 3
 
 
+def test_limited_workers_take_a_long_job_in_turns(spark, tmp_path):
+    store = open_store(f"{tmp_path}/source")
+    for number in range(60):
+        store.put(str(number), [b"%d" % number], Provenance())
+    rows = [(f"{tmp_path}/source/{number}", str(number)) for number in range(60)]
+    manifest = frame(spark, "url string, object_key string", rows)
+    source = UrlSource(f"{tmp_path}/source")
+    limit = replace(NO_WAIT, max_workers=2, rows_per_task=10)
+
+    parts = source.request(manifest, limit).parts
+    turns = [bag(part.select(F.spark_partition_id())) for part in parts]
+    assert [len(tasks) for tasks in turns] == [2, 2, 2]
+    assert max(n_rows for tasks in turns for n_rows in tasks.values()) < 25
+
+    results = copying.copy_objects(manifest, source, f"{tmp_path}/bucket", limit)
+    assert bag(results, "success", "attempts") == {(True, 1): 60}
+    assert files_in(tmp_path / "bucket") == files_in(tmp_path / "source")
+
+
+def test_chunks_that_are_copied_in_turns_make_whole_files(spark, tmp_path):
+    store = open_store(f"{tmp_path}/source")
+    for size in range(0, 100, 20):
+        store.put(str(size), [bytes(range(size))], Provenance())
+    rows = [(f"{tmp_path}/source/{size}", str(size), None) for size in range(0, 100, 20)]
+    files = frame(spark, "link string, object_key string, source_url string", rows)
+    limit = CopySettings(max_workers=2, rows_per_task=2, chunk_threshold_bytes=30, chunk_bytes=16)
+    results = copy_files(files, transport_for(str(tmp_path)), f"{tmp_path}/bucket", limit)
+    assert bag(results, "success") == {(True,): 5}
+    assert files_in(tmp_path / "bucket") == files_in(tmp_path / "source")
+
+
+def test_idle_slots_share_a_table_with_one_split(spark, tmp_path):
+    columns = "id AS accession_number", "binary('x') AS payload", "'text/plain' AS content_type"
+    spark.range(200, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/objects")
+    source = ArchiveSource(spark.read.parquet(f"{tmp_path}/objects"))
+    manifest = frame(spark, "url string", [(f"https://h/{document_name(n)}",) for n in range(210)])
+    [rows] = source.request(manifest, NO_WAIT).parts
+    assert bag(rows, "url") == bag(manifest)
+    tasks = bag(rows.where("_object IS NOT NULL").select(F.spark_partition_id()))
+    assert len(tasks) == min(spark.sparkContext.defaultParallelism, 8)
+
+
 def operators_with_payloads(plan):
     """The names of the physical operators that get bytes from the table of documents."""
     children = [plan.children().apply(i) for i in range(plan.children().size())]
