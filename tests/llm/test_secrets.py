@@ -53,6 +53,17 @@ def test_spans_in_odd_rows(spark, as_if_large):
     assert {span[2] for row in expected for span in row[2]} == {r.kind for r in DEFAULT_RULES}
 
 
+def test_the_span_of_a_private_key_holds_the_key_itself(spark):
+    # Made up for the test; these are no real keys.
+    opening, closing = "-----BEGIN EC PRIVATE KEY-----", "-----END EC PRIVATE KEY-----"
+    headers = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,XX\n"
+    keys = [f"{opening}{body}{closing}" for body in ("\nxxxx+/==\n", headers + "x" * 100_000)]
+    texts = [f"a {key} b" for key in keys] + [f"a {opening} cut" + " x-" * 100_000]
+    found = find_secrets(frame(spark, corpus.DOCUMENTS, [*enumerate(texts)]))
+    expected = [[(2, 2 + len(secret), "private_key")] for secret in (*keys, opening)]
+    assert bag(found, "doc_id", "secrets") == bag([*enumerate(expected)])
+
+
 def test_rules_without_trigrams_scan_everything(spark):
     docs = frame(spark, corpus.DOCUMENTS, [(1, "7"), (2, "none")])
     found = find_secrets(docs, [Rule("digit", r"\p{Digit}")])
