@@ -53,10 +53,12 @@ def test_toxicity_on_held_out_documents(spark, large_lake):
     docs, labels = (queries.read_table(spark, large_lake, name) for name in ("documents", "labels"))
     chain = fit_toxicity_chain(docs, labels.where("doc_id % 4 != 0"))
     is_flagged = chain.probabilities("text")["toxic"] >= queries.MIN_TOXICITY
-    # Junk can be labelled toxic without holding an abusive word, so recall is measured on prose.
-    held_out = labels.where("doc_id % 4 = 0 AND (quality = 1 OR toxic = 0)")
-    outcomes = bag(docs.join(held_out, "doc_id").select("toxic", is_flagged))
+    held_out = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    rows = held_out.select("quality", "toxic", is_flagged).collect()
+    # Junk can be labelled toxic without holding an abusive word, so recall is highest on prose.
+    outcomes = bag([row[1:] for row in rows if row.quality == 1 or row.toxic == 0])
     assert outcomes[1, True] >= 19 * max(outcomes[1, False], outcomes[0, True], 1)
+    assert np.mean([flagged for _, toxic, flagged in rows if toxic]) >= 0.85
 
 
 def test_the_toxicity_query_scores_every_document(spark, lake):
