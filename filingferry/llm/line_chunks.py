@@ -28,10 +28,9 @@ def remove_repeated_chunks(
     line before it, so a line that repeats by itself is never removed. Blank lines decide no cut and
     go with the line before them.
 
-    A passage's first and last lines share their chunks with other text. So where a stretch of
-    repeated chunks ends, the lines of the chunks on both sides are also compared two at a time. A
-    passage that is too short to hold a whole chunk may stay, and so may a second copy of its edges
-    if the first lies inside a longer repeated stretch.
+    A passage's first and last lines share their chunks with other text, and a short passage may
+    hold no whole chunk. So every two neighbouring lines are compared as well, and a repeated
+    passage of two or more lines that aren't blank goes whole, wherever the cuts fall.
 
     Lines are compared byte for byte. The occurrence in the document with the least id, and there
     the first, stays, so no line vanishes from the corpus. Replaces ``text``, and adds the number
@@ -44,9 +43,9 @@ def remove_repeated_chunks(
     texts = docs.select(row_key().alias("key"), "text")
     with short_lived_scratch(spark):
         hashes = F.transform(F.filter(_lines(), _is_filled), lambda line: F.xxhash64(line))
-        cut = let(hashes, lambda hashes: _chunks(hashes, mean_lines, window))
-        chunks = staged(texts.select("key", F.inline(cut)), "chunks")
-        repeats = _later_occurrences(texts, _with_repeated_hash(chunks))
+        cut = let(hashes, lambda hashes: _hashed_runs(hashes, mean_lines, window))
+        runs = staged(texts.select("key", F.inline(cut)), "runs")
+        repeats = _later_occurrences(texts, _with_repeated_hash(runs))
         removals = repeats.groupBy("key").agg(F.collect_list("run").alias("runs"))
         removals = save_table(removals, scratch_folder(spark, "repeated-chunks"))
 
@@ -90,8 +89,8 @@ def _joined(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
 
-def _run(start: Column, end: Column, *more: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"), *more)
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _covered(runs: Column, lines: Column, filled: Column) -> Column:
@@ -104,22 +103,29 @@ def _covered(runs: Column, lines: Column, filled: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(runs, numbers)))
 
 
+def _hashed_runs(hashes: Column, mean_lines: int, window: int) -> Column:
+    """Each ``run`` to look for, once and with its ``hash``: all chunks and all pairs of lines."""
+
+    def with_hash(run: Column) -> Column:
+        own = F.transform(F.sequence(run["start"], run["end"]), lambda place: hashes[place])
+        return F.struct(F.xxhash64(own).alias("hash"), run.alias("run"))
+
+    ends = F.filter(_numbers(hashes), lambda place: place > 0)
+    pairs = F.transform(ends, lambda end: _run(end - 1, end))
+    longer = F.filter(_chunks(hashes, mean_lines, window), lambda c: c["end"] - c["start"] > 1)
+    return F.transform(F.concat(longer, pairs), with_hash)
+
+
 def _chunks(hashes: Column, mean_lines: int, window: int) -> Column:
-    """A text's chunks with their hashes. A chunk's neighbours span ``before`` to ``after``."""
+    """The runs that a text is cut into."""
 
     def is_end(place: Column) -> Column:
         is_boundary = F.pmod(_rolling_hash(hashes, place, window), mean_lines) == 0
         return (place > 0) & (is_boundary | (place == F.size(hashes) - 1))
 
     def chunk(ends: Column, number: Column) -> Column:
-        def opening(number: Column) -> Column:
-            return F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
-
-        end = ends[number]
-        start, after = F.least(opening(number), end - 1), F.coalesce(F.get(ends, number + 1), end)
-        bounds = _run(start, end, opening(number - 1).alias("before"), after.alias("after"))
-        own = F.transform(F.sequence(start, end), lambda place: hashes[place])
-        return F.struct(F.xxhash64(own).alias("hash"), bounds.alias("chunk"))
+        opening, end = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0)), ends[number]
+        return _run(F.least(opening, end - 1), end)
 
     return let(
         F.filter(_numbers(hashes), is_end),
@@ -137,34 +143,16 @@ def _rolling_hash(hashes: Column, place: Column, window: int) -> Column:
     return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(window)))
 
 
-def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
-    """For each document, the ``runs`` to compare: chunks whose hash repeats, and their edges."""
-    occurrence = F.xxhash64("key", "chunk")
-    counts = chunks.groupBy("hash").agg(
+def _with_repeated_hash(runs: DataFrame) -> DataFrame:
+    """For each document, the ``runs`` to compare: those whose hash repeats."""
+    occurrence = F.xxhash64("key", "run")
+    counts = runs.groupBy("hash").agg(
         F.count("*").alias("count"), (F.min(occurrence) < F.max(occurrence)).alias("repeats")
     )
     counts = staged(counts.where("repeats"), "repeated-hashes")
     hot = hot_keys(counts, ["hash"], F.col("count"))
-    found = salted_join(chunks, counts, ["hash"], "left_semi", spread_by=["key", "chunk"], hot=hot)
-    runs = let(F.sort_array(F.collect_set("chunk")), _with_edges)
-    return staged(found.groupBy("key").agg(runs.alias("runs")), "suspect-runs")
-
-
-def _with_edges(chunks: Column) -> Column:
-    """The runs of sorted chunks, and each pair of lines around the ends of a stretch of them."""
-
-    def pair_ends(chunk: Column, number: Column) -> Column:
-        has_previous = F.get(chunks, number - 1)["after"].eqNullSafe(chunk["end"])
-        has_next = F.get(chunks, number + 1)["end"].eqNullSafe(chunk["after"])
-        leading = F.sequence(F.greatest(chunk["before"], F.lit(1)), chunk["end"])
-        trailing = F.sequence(chunk["start"] + 1, chunk["after"])
-        return F.array_compact(F.array(F.when(~has_previous, leading), F.when(~has_next, trailing)))
-
-    ends = F.array_distinct(F.flatten(F.flatten(F.transform(chunks, pair_ends))))
-    return F.concat(
-        F.transform(chunks, lambda chunk: _run(chunk["start"], chunk["end"])),
-        F.transform(ends, lambda end: _run(end - 1, end)),
-    )
+    found = salted_join(runs, counts, ["hash"], "left_semi", spread_by=["key", "run"], hot=hot)
+    return staged(found.groupBy("key").agg(F.collect_set("run").alias("runs")), "suspect-runs")
 
 
 def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
 """The removal of repeated chunks of lines, against a sequential version."""
 
-from collections import Counter
-from itertools import pairwise
-
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -20,36 +17,28 @@ def line_hash(line, rotation):
 
 
 def chunks_of(filled):
-    """Each chunk as the places that it is cut around, and as the lines that it compares."""
+    """The first and last place of each chunk."""
     start = 0
     for end in range(1, len(filled)):
         rolling = line_hash(filled[end], 0) ^ line_hash(filled[end - 1], 1)
         if rolling % 3 == 0 or end == len(filled) - 1:
-            yield range(start, end + 1), tuple(filled[min(start, end - 1) : end + 1])
+            yield min(start, end - 1), end
             start = end + 1
 
 
-def runs_of(chunks, is_suspect):
-    """The first and last place of each suspect chunk, and of the pairs at a stretch's ends."""
-    runs = {(places[-1] - len(own) + 1, places[-1]) for places, own in chunks if is_suspect(own)}
-    nothing = (range(0), None)
-    for (left, one), (right, other) in pairwise([nothing, *chunks, nothing]):
-        if is_suspect(one) != is_suspect(other):
-            ends = [*left[1 - len(one) :], *right] if is_suspect(one) else [*left, *right]
-            runs |= {(end - 1, end) for end in ends if end}
-    return sorted(runs)
+def runs_of(filled):
+    """The first and last place of each chunk, and of each pair of lines."""
+    return sorted({*chunks_of(filled), *((end - 1, end) for end in range(1, len(filled)))})
 
 
-def sequentially(rows, least_count=2):
+def sequentially(rows):
     """Each row's id, remaining text and number of removed lines, going through them by id."""
     split = {row: (row[1] or "").split("\n") for row in rows}
-    chunks = {row: list(chunks_of([x for x in split[row] if x.strip(" \t\r")])) for row in split}
-    counts = Counter(own for each in chunks.values() for _, own in each)
     seen, results = set(), {}
     for row in sorted(split, key=lambda row: (row[0] is None, row[0] or 0)):
         lines, removed = split[row], set()
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")] + [len(lines)]
-        for start, end in runs_of(chunks[row], lambda own: counts[own] >= least_count):
+        for start, end in runs_of([lines[number] for number in filled[:-1]]):
             content = tuple(lines[filled[start] : filled[end] + 1])
             if content in seen:
                 removed.update(range(filled[start], filled[end + 1]))
@@ -101,13 +90,35 @@ def test_a_passage_goes_whole_and_all_around_it_stays(spark):
     assert bag(remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, rows))) == bag(expected)
 
 
+def test_short_passages_go_whole_wherever_the_cuts_fall(spark):
+    rows, expected = [], []
+    for number in range(210):
+        group, n_lines = number // 3, 2 + number // 3 % 7
+        passage = [corpus.prose(f"short {group} {line}", 26) for line in range(n_lines)]
+        before, after = lines(f"before {number}", 1 + number % 4), lines(f"after {number}", 2)
+        rows.append((number, "\n".join(before + passage + after)))
+        shortened = (number, "\n".join(before + after), n_lines)
+        expected.append(shortened if number % 3 else (*rows[-1], 0))
+    assert bag(remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, rows))) == bag(expected)
+
+
+def test_two_lines_from_inside_a_longer_repeated_passage_go(spark):
+    rows = [(0, "\n".join(PASSAGE)), (1, "\n".join(PASSAGE))]
+    expected = [(*rows[0], 0), (1, "", len(PASSAGE))]
+    for stop in range(2, len(PASSAGE) + 1):
+        before, after = lines(f"before {stop}", 2), lines(f"after {stop}", 2)
+        rows.append((stop, "\n".join(before + PASSAGE[stop - 2 : stop] + after)))
+        expected.append((stop, "\n".join(before + after), 2))
+    assert bag(remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, rows))) == bag(expected)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def all_colliding(chunks, original=line_chunks._with_repeated_hash):
         return original(chunks.withColumn("hash", F.lit(0)))
 
     monkeypatch.setattr(line_chunks, "_with_repeated_hash", all_colliding)
     shortened = remove_repeated_chunks(frame(spark, corpus.DOCUMENTS, ROWS))
-    assert bag(shortened) == bag(sequentially(ROWS, least_count=1))
+    assert bag(shortened) == bag(sequentially(ROWS))
 
 
 def test_an_empty_table_and_bad_settings(spark):
