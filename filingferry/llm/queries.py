@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, lake: str) -> DataFrame:
-    """Which documents are copies or near copies of each other?"""
-    joined = jaccard.jaccard_join(read_table(spark, lake, "documents"))
-    return joined.select("doc_id", "n_shingles", "component_id")
+    """Which documents are copies or near copies of each other, and of how many?"""
+    joined = jaccard.jaccard_join(read_table(spark, lake, "documents"), count_links=True)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def secret_scan(spark: SparkSession, lake: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_thresholds_that_the_size_bands_cannot_serve_are_refused(spark):
 def test_the_query_matches_its_sql(spark, lake):
     rows = queries.jaccard_join(spark, lake)
     corpus.assert_matches_sql(rows, lake, queries_sql.SIMILAR_DOCUMENTS)
+
+
+def test_the_query_counts_direct_links_only(spark, tmp_path):
+    words = corpus.words("chain", 120)
+    rows = [(n, " ".join(words[start : start + 100])) for n, start in enumerate([0, 0, 8, 16])]
+    frame(spark, corpus.DOCUMENTS, [*rows, (4, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = bag(queries.jaccard_join(spark, tmp_path), "doc_id", "component_id", "n_links")
+    assert found == bag([(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0)])
