@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filingferry.operators.skew import rows_per_slice, salted_join
 from filingferry.sources.scratch import materialize
+from filingferry.tasks import task_count
 
 # About two million links, at Spark's default size of an Arrow batch.
 _BATCHES_PER_MERGE = 200
@@ -24,11 +25,15 @@ def connected_roots(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which never add links and shorten chains geometrically. After
     each, tasks also merge the links that they happen to hold, as a partial aggregation would.
     """
+    spark = links.sparkSession
     links = materialize(links.distinct(), "links")
-    n_tasks = 1 + links.count() // (_SLICES_PER_TASK * rows_per_slice(links.sparkSession))
+    links_per_task = _SLICES_PER_TASK * rows_per_slice(spark)
+    n_tasks = max(task_count(spark), 1 + links.count() // links_per_task)
 
     def merged(links: DataFrame) -> DataFrame:
-        return materialize(links.coalesce(n_tasks).mapInArrow(_merge_links, links.schema), "links")
+        # By both ends, since either alone would send all the links of a hub to one task.
+        spread = links.repartition(n_tasks, "child", "parent")
+        return materialize(spread.mapInArrow(_merge_links, links.schema), "links")
 
     links = merged(links)
     while not _is_flat(links):

@@ -6,6 +6,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from filingferry.operators import components
 from filingferry.operators.components import connected_roots
 from filingferry.operators.ordered import (
     last_before,
@@ -14,7 +15,9 @@ from filingferry.operators.ordered import (
     running_sum,
     scan_in_order,
 )
-from filingferry.operators.skew import salted_join, top_per_group
+from filingferry.operators.skew import ROWS_PER_SLICE_SETTING, salted_join, top_per_group
+from filingferry.session import settings
+from filingferry.tasks import task_count
 from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -86,3 +89,26 @@ def test_long_chains_and_large_stars_are_connected(spark):
     )
     expected = [(i, min(group)) for group in (chain, star, ring) for i in group if i != min(group)]
     assert bag(found) == bag(expected)
+
+
+def test_a_small_graph_with_a_hub_is_spread_over_all_slots(spark, monkeypatch):
+    n_busy, merge = spark.sparkContext.accumulator(0), components._merge_links
+    seen, is_flat = [], components._is_flat
+
+    def counting(batches):
+        for batch in merge(batches):
+            n_busy.add(1)
+            yield batch
+
+    def noting(links):
+        seen.append(n_busy.value)
+        return is_flat(links)
+
+    monkeypatch.setattr(components, "_merge_links", counting)
+    monkeypatch.setattr(components, "_is_flat", noting)
+    hub = 50 * task_count(spark)
+    links = frame(spark, "child long, parent long", [(hub, other) for other in range(hub)])
+    with settings(spark, {ROWS_PER_SLICE_SETTING: "50000"}):
+        found = connected_roots(links)
+    assert seen[0] == task_count(spark)
+    assert bag(found) == bag((child, 0) for child in range(1, hub + 1))
