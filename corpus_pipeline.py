@@ -44,7 +44,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each language has its share; ``copy`` numbers the repeats."""
+    """Draw documents until each source and language has its share; ``copy`` numbers the repeats."""
     return language_mix(spark, sf_dir, docs).sample(docs)
 
 

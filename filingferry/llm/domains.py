@@ -63,13 +63,19 @@ class DomainModel:
 
 
 def fit_domain_model(
-    docs: DataFrame, labels: DataFrame, domains: Sequence[str], limit: SampleLimit = SampleLimit()
+    docs: DataFrame,
+    labels: DataFrame,
+    domains: Sequence[str] | None = None,
+    limit: SampleLimit = SampleLimit(),
 ) -> DomainModel:
-    """Learn ``domains`` from ``labels`` of ``(doc_id, domain)``, on a bounded sample.
+    """Learn domains from ``labels`` of ``(doc_id, domain)``, on a bounded sample.
 
-    Labels of other domains are ignored. The model has only the domains that the sample has.
+    If ``domains`` are given, other labels are ignored. The model has only the domains that the
+    sample has.
     """
-    labels = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
+    labels = labels.select("doc_id", "domain")
+    if domains is not None:
+        labels = labels.where(F.col("domain").isin(list(domains)))
     texts, sample = labelled_sample(
         docs, labels, lambda texts: _features(Words.of(texts, NOT_SPACE)), limit
     )

@@ -2,7 +2,8 @@
 
 A document counts towards each domain by its posterior probability. Rates are fitted by least
 squares on the domains' expected token totals, with accelerated projected gradient steps (Beck and
-Teboulle, 2009). The rates stay in a table; each step gathers one total per domain.
+Teboulle, 2009). Sources are known for certain, and their totals can enter the same fit. The rates
+stay in a table; each step gathers one total per source and domain.
 """
 
 import logging
@@ -10,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,27 +75,45 @@ def fit_mix(
     model: DomainModel,
     weights: Mapping[str, float],
     settings: MixSettings = MixSettings(),
+    *,
+    keep_unweighted: bool = False,
+    source: str | None = None,
 ) -> Mix:
     """Fit a sampling rate for each document, so that tokens fall to domains by their ``weights``.
 
     Weights are scaled to a sum of 1 over the model's domains, and a domain without one gets none.
     Targets that can't be met are approached as closely as possible, with a warning. Texts without
     tokens get a rate of 0, and each of repeated rows counts. If the model knows no domain with a
-    weight, all other texts get the same rate.
+    weight, the domains keep their shares.
+
+    With ``keep_unweighted``, a domain without a weight keeps its share, and the weights divide the
+    rest. ``source`` names a column whose values are to get equal numbers of tokens as well; one
+    that is too small for that gets what ``max_rate`` allows. Rows without a source keep their
+    share, and repeated rows count towards the least of their sources.
     """
     if min(weights.values(), default=0) < 0 or not 0 < settings.size <= settings.max_rate:
         raise ValueError("Weights can't be negative, and size must be above 0 and up to max_rate")
     spark = docs.sparkSession
-    shares = np.array([weights.get(domain, 0) for domain in model.domains], np.float64)
+    origin = (F.lit(None) if source is None else docs[source]).cast("string").alias("source")
     with short_lived_scratch(spark):
         members = staged(
-            docs.select(row_key().alias("key"), model.membership("text").alias("member"))
+            docs.select(row_key().alias("key"), origin, model.membership("text").alias("member"))
             .groupBy("key")
-            .agg(F.first("member").alias("member"), F.count("*").alias("n_rows"))
-            .select("key", "member.*", "n_rows"),
+            .agg(
+                F.first("member").alias("member"),
+                F.min("source").alias("source"),
+                F.count("*").alias("n_rows"),
+            )
+            .select("key", "member.*", "source", "n_rows"),
             "memberships",
         )
-        rates, *tokens = _fit_rates(members, shares, settings)
+        members, n_sources = _with_numbered_sources(members)
+        n_domains = len(model.domains)
+        supply = _totals(members, F.lit(1.0), n_domains, n_sources)
+        own = np.array([weights.get(d, np.nan if keep_unweighted else 0.0) for d in model.domains])
+        targets = _targets(supply, own, settings)
+        rates, totals = _fit_rates(members, supply, targets, n_domains, settings)
+        tokens = targets[:n_domains], totals[:n_domains]
         draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(settings.seed)), 11) / float(1 << 53)
         domains = F.lit(list(model.domains)).cast("array<string>")
         rates = rates.select(
@@ -107,31 +127,80 @@ def fit_mix(
     return Mix(rates, *(dict(zip(model.domains, each.tolist(), strict=True)) for each in tokens))
 
 
-def _totals(members: DataFrame, rate: Column, n_domains: int) -> np.ndarray:
-    """The tokens that each domain is expected to get."""
+def _with_numbered_sources(members: DataFrame) -> tuple[DataFrame, int]:
+    """Number the sources from 1, with 0 for none, and count the numbers if there is any source."""
+    names = sorted(name for (name,) in members.select("source").dropna().distinct().collect())
+    if not names:
+        return members.withColumn("source", F.lit(0)), 0
+    numbers = pa.table({"source": names, "number": np.arange(1, len(names) + 1, dtype=np.int32)})
+    known = F.broadcast(members.sparkSession.createDataFrame(numbers))
+    numbered = members.join(known, "source", "left").withColumn("source", F.zeroifnull("number"))
+    return staged(numbered.drop("number"), "memberships"), len(names) + 1
+
+
+def _totals(members: DataFrame, rate: Column, n_domains: int, n_sources: int) -> np.ndarray:
+    """The tokens that each domain, and after them each source, is expected to get."""
     tokens = rate * F.col("n_tokens") * F.col("n_rows")
     sums = [F.sum(tokens * F.col("posteriors")[domain]) for domain in range(n_domains)]
-    return np.array([total or 0.0 for total in members.agg(F.array(*sums)).first()[0]])
+    by_source = members.groupBy("source").agg(F.sum(tokens), F.array(*sums))
+    totals = np.zeros(n_domains + n_sources)
+    for source, total, by_domain in sorted(by_source.coalesce(1).collect()):
+        totals[:n_domains] += by_domain
+        if n_sources:
+            totals[n_domains + source] = total
+    return totals
 
 
-def _fit_rates(
-    members: DataFrame, shares: np.ndarray, settings: MixSettings
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The members with their ``rate``, and the domains' target and expected tokens.
+def _targets(supply: np.ndarray, weights: np.ndarray, settings: MixSettings) -> np.ndarray:
+    """The tokens that each domain, and after them each source, should get.
 
-    Each domain's squared error is divided by at least its supply of tokens, and each document's
-    step by its tokens. The gradient's Lipschitz constant is then at most 1, so steps need no line
-    search.
+    A domain whose weight is NaN keeps its share.
+    """
+    targets, most = settings.size * supply, settings.max_rate * supply
+    domains, sources = targets[: len(weights)], targets[len(weights) :]
+    weighted = ~np.isnan(weights)
+    if weights[weighted].sum():
+        domains[weighted] = weights[weighted] / weights[weighted].sum() * domains[weighted].sum()
+    if sources.sum():
+        # The sources must not make up for the tokens that a scarce domain lacks.
+        lacking = np.maximum(domains - most[: len(weights)], 0).sum()
+        sources *= 1 - lacking / sources.sum()
+        sources[1:] = _level(sources[1:].sum(), most[len(weights) + 1 :])
+    return targets
+
+
+def _level(total: float, limits: np.ndarray) -> np.ndarray:
+    """Divide a total into parts that are as equal as their limits allow."""
+    parts = np.zeros(len(limits))
+    for n_done, place in enumerate(np.argsort(limits)):
+        parts[place] = min(limits[place], total / (len(limits) - n_done))
+        total -= parts[place]
+    return parts
+
+
+def _fit_rates(
+    members: DataFrame,
+    supply: np.ndarray,
+    targets: np.ndarray,
+    n_domains: int,
+    settings: MixSettings,
+) -> tuple[DataFrame, np.ndarray]:
+    """The members with their ``rate``, and the expected tokens of the domains and sources.
+
+    Each squared error is divided by at least its supply of tokens, and each document's step by its
+    tokens. With sources every token counts twice, and the step is halved. The gradient's Lipschitz
+    constant is then at most 1, so steps need no line search.
     """
     rate, previous = F.col("rate"), F.col("previous")
     even = F.when(F.col("n_tokens") > 0, float(settings.size)).otherwise(0.0)
     ceiling = F.when(F.col("n_tokens") > 0, float(settings.max_rate)).otherwise(0.0)
     members = members.withColumns({"rate": even, "previous": even})
-    supply = _totals(members, F.lit(1.0), len(shares))
     totals = earlier = settings.size * supply
-    if not (shares.sum() and supply.sum()):
-        return members, totals, totals
-    targets, leeway = shares / shares.sum() * totals.sum(), settings.tolerance * totals.sum()
+    if not supply.sum():
+        return members, totals
+    n_sources = len(supply) - n_domains
+    n_counts = bool(n_domains) + bool(n_sources)
+    leeway = settings.tolerance * totals.sum() / n_counts
     # A domain that is too scarce to reach its target must not pull the others away from theirs.
     scales = np.maximum(supply, np.maximum(targets / settings.max_rate, 1e-9))
 
@@ -143,18 +212,21 @@ def _fit_rates(
         if np.abs(totals - targets).max() <= leeway:
             break
         momentum = n_gains / (n_gains + 3)
-        errors = (totals + momentum * (totals - earlier) - targets) / scales
-        slope = sum(F.col("posteriors")[k] * error for k, error in enumerate(errors.tolist()))
+        errors = (totals + momentum * (totals - earlier) - targets) / scales / n_counts
+        slope = sum(F.col("posteriors")[k] * float(errors[k]) for k in range(n_domains))
+        if n_sources:
+            slope += F.lit(errors[n_domains:])[F.col("source")]
         moved = rate + momentum * (rate - previous) - slope
         projected = F.least(F.greatest(moved, F.lit(0.0)), ceiling)
         members = members.withColumns({"rate": projected, "previous": rate})
         if step % _STEPS_PER_TABLE == 0:
             members = staged(members, "rates")
-        earlier, totals = totals, _totals(members, rate, len(shares))
+        earlier, totals = totals, _totals(members, rate, n_domains, n_sources)
         has_gained = loss(totals) < (1 - settings.tolerance) * loss(earlier)
         if not (has_gained or momentum):
             break
         n_gains = n_gains + 1 if has_gained else 0
     if np.abs(totals - targets).max() > leeway:
-        _log.warning("The mix gets %s tokens by domain, not %s", totals.round(), targets.round())
-    return members, targets, totals
+        message = "The mix gets %s tokens by domain, then by any source, not %s"
+        _log.warning(message, totals.round(), targets.round())
+    return members, totals

@@ -131,19 +131,24 @@ def toxicity(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def language_mix(spark: SparkSession, lake: str, docs: DataFrame) -> Mix:
-    """Rates that bring ``docs`` to the target weights, with languages learnt from the lake."""
+    """Rates that bring ``docs`` to the languages' weights, and its sources to equal shares.
+
+    The languages are learnt from the lake. One without a weight keeps the share that it has.
+    """
     labelled = read_table(spark, lake, "documents")
-    labels = labelled.select("doc_id", F.col("lang").alias("domain"))
-    return fit_mix(docs, fit_domain_model(labelled, labels, [*LANGUAGE_WEIGHTS]), LANGUAGE_WEIGHTS)
+    language = F.nullif(F.lower(F.trim("lang")), F.lit(""))
+    model = fit_domain_model(labelled, labelled.select("doc_id", language.alias("domain")))
+    return fit_mix(docs, model, LANGUAGE_WEIGHTS, keep_unweighted=True, source="source")
 
 
 def source_mixing(spark: SparkSession, lake: str) -> DataFrame:
-    """How often should each document be drawn, for every language to get its share of tokens?"""
+    """How often should each document be drawn, for every source and language to get its share?"""
     docs = read_table(spark, lake, "documents")
-    rated = language_mix(spark, lake, docs).annotate(docs)
+    mix = language_mix(spark, lake, docs)
+    rated = mix.annotate(docs)
     posteriors = [
         F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0)).alias(f"p_{name}")
-        for name in LANGUAGE_WEIGHTS
+        for name in LANGUAGE_WEIGHTS | mix.target_tokens
     ]
     return rated.select("doc_id", "source", "n_tokens", "rate", "n_copies", *posteriors)
 

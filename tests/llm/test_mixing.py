@@ -70,3 +70,23 @@ def test_the_query_brings_the_true_languages_to_their_weights(spark, large_lake)
     for language, weight in queries.LANGUAGE_WEIGHTS.items():
         drawn = sum(r.n_copies * r.n_tokens for r in rows if languages[r.doc_id] == language)
         assert drawn / budget == pytest.approx(weight, abs=0.02)
+
+
+def test_the_query_levels_sources_and_keeps_a_language_without_a_weight(spark, tmp_path):
+    # Made up for the test: each language's words are its code and a number.
+    rng, rows = random.Random(0), []
+    for n, source in enumerate(["hot"] * 250 + ["one", "other"] * 100 + [None] * 45 + ["tiny"] * 5):
+        language = ["en", "de", "es", "fr", "it"][n % 5]
+        text = " ".join(f"{language}{rng.randrange(40)}" for _ in range(20))
+        rows.append((n, text, language, source))
+    docs = frame(spark, f"{corpus.DOCUMENTS}, lang string, source string", rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rated = {row.doc_id: row for row in queries.source_mixing(spark, tmp_path).collect()}
+
+    def share(name):
+        return sum(rated[n].rate for n, _, *names in rows if name in names) / len(rows)
+
+    expected = {None: 0.09, "tiny": 0.08, **dict.fromkeys(["hot", "one", "other"], 0.83 / 3)}
+    expected |= {"it": 0.2, "en": 0.32, "de": 0.16, "es": 0.16, "fr": 0.16}
+    assert {name: share(name) for name in expected} == pytest.approx(expected, abs=1e-3)
+    assert all(rated[n].p_it > 0.99 for n, _, language, _ in rows if language == "it")
