@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import json
+import os
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -103,6 +104,19 @@ def files_in(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def attributes_fit_inodes(folder):
+    """Whether no file has more extended attributes than the 88 bytes of an ext4 inode hold."""
+
+    def entry_bytes(path, name):
+        parts = name.removeprefix("user."), os.getxattr(path, name)
+        return 16 + sum(len(part) + -len(part) % 4 for part in parts)
+
+    def own_bytes(path):
+        return sum(entry_bytes(path, n) for n in os.listxattr(path) if n.startswith("user."))
+
+    return max(own_bytes(Path(folder, name)) for name in files_in(folder)) <= 88
+
+
 def json_lines(folder):
     lines = (
         line for path in Path(folder).rglob("*.json") for line in path.read_text().splitlines()

@@ -1,5 +1,6 @@
 """Every kind of object store keeps the same promises."""
 
+import json
 import os
 import pickle
 
@@ -7,7 +8,7 @@ import pytest
 
 from filingferry.stores import ArrowStore, FolderStore, GcsStore, Provenance, S3Store, open_store
 from tests.fakes import FakeGcsClient, FakeS3Client
-from tests.support import files_in
+from tests.support import attributes_fit_inodes, files_in
 
 ORIGIN = Provenance.now(None, "https://archive.example/a.sgml")
 
@@ -120,3 +121,28 @@ def test_a_store_travels_without_its_connection():
     store.put("k", [b"x"], ORIGIN)
     with pytest.raises(FileNotFoundError):
         read(pickle.loads(pickle.dumps(store)), "k")
+
+
+@pytest.mark.parametrize("content_type", [None, "text/sgml", "text/html; charset=utf-8"])
+def test_provenance_takes_no_block_of_its_own(tmp_path, content_type):
+    store = FolderStore(str(tmp_path))
+    origin = Provenance.now(content_type, "https://archive.example/193847561024739582.sgml")
+    store.put("k", [b"x"], origin)
+    assert store.provenance("k") == origin
+    assert attributes_fit_inodes(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [None, "", 'é"\n', "2024-01-01", "2024-01-01T00:00:00.000000+01:00", "0001-01-01T00:00+01:00"],
+)
+def test_a_folder_keeps_any_provenance_letter_for_letter(tmp_path, text):
+    store = FolderStore(str(tmp_path))
+    store.put("k", [b"x"], Provenance(text, text, text))
+    assert store.provenance("k") == Provenance(text, text, text)
+
+
+def test_provenance_in_plain_json_is_still_read(tmp_path):
+    (tmp_path / "k").write_bytes(b"x")
+    os.setxattr(tmp_path / "k", "user.provenance", json.dumps(vars(ORIGIN)).encode())
+    assert FolderStore(str(tmp_path)).provenance("k") == ORIGIN
