@@ -10,7 +10,7 @@ from filingferry.functions.accessions import dashed_accession
 from filingferry.functions.dates import utc_day
 from filingferry.functions.filters import matches_all
 from filingferry.operators.ordered import last_before, running_sum, scan_in_order
-from filingferry.operators.skew import salted_join, top_per_group
+from filingferry.operators.skew import salted_join, shuffled, top_per_group
 
 INDEX_KEY = ["accession_number", "cik"]
 INDEX_VALUES = ["submission_type", "filing_date", "contains_xbrl"]
@@ -76,7 +76,7 @@ def version_history(filings: DataFrame) -> DataFrame:
     endings = versions.where(number > 1).select(
         *INDEX_KEY, (number - 1).alias("version_no"), since.alias("valid_to")
     )
-    return versions.join(endings, [*INDEX_KEY, "version_no"], "left").select(
+    return versions.join(shuffled(endings), [*INDEX_KEY, "version_no"], "left").select(
         *INDEX_KEY, number.cast("int"), *INDEX_VALUES, since.alias("valid_from"), "valid_to"
     )
 

@@ -17,7 +17,7 @@ from filingferry.functions.dates import parse_day
 from filingferry.functions.numbers import ceil_div, sum_or_zero, whole_number
 from filingferry.operators.index import INDEX_KEY, INDEX_VALUES, newest_rows, version_history
 from filingferry.operators.ordered import running_sum, scan_in_order
-from filingferry.operators.skew import salted_join
+from filingferry.operators.skew import salted_join, shuffled
 from filingferry.operators.stored_lookups import given_filters, is_range, is_well_formed
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE
 from filingferry.sources.scratch import materialize
@@ -51,7 +51,7 @@ def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
 
     valid, n_rows = F.col("valid"), F.zeroifnull("n_rows")
     page_size = F.when(F.col("page_size") > 0, F.col("page_size")).otherwise(DEFAULT_PAGE_SIZE)
-    return conditions.join(counts, "query_id", "left").select(
+    return conditions.join(shuffled(counts), "query_id", "left").select(
         "query_id",
         valid,
         F.when(valid, n_rows).alias("n_rows"),
@@ -69,8 +69,12 @@ def count_changes(lookups: DataFrame, filings: DataFrame) -> DataFrame:
     conditions = _conditions(lookups, "submitted_at")
     probes = materialize(_probes(conditions.where("valid"), "submitted_at", "filingDate"), "probes")
     cell = [*_SCOPE, "day_cell"]
-    steps = _index_totals(_version_steps(filings), probes, "now", "at")
-    steps = materialize(steps.join(probes.select(cell).distinct(), cell, "left_semi"), "steps")
+    # No lookup can tell the instants before the first one apart, so their steps merge or cancel.
+    since = conditions.agg(F.min(F.unix_micros("submitted_at"))).first()[0]
+    instant = F.greatest("at", F.timestamp_micros(F.lit(since).cast("bigint")))
+    steps = _index_totals(_version_steps(filings).withColumn("at", instant), probes, "now", "at")
+    probed = shuffled(probes.select(cell).distinct())
+    steps = materialize(steps.where("n_rows != 0").join(probed, cell, "left_semi"), "steps")
 
     group, now = [*cell, *_UNSETTLED, "now"], F.col("now")
     still_matches = now.isNull() | (
@@ -78,8 +82,15 @@ def count_changes(lookups: DataFrame, filings: DataFrame) -> DataFrame:
         & _allows("filingDate", F.unix_date(now["filing_date"]))
         & _allows("containsXBRL", now["contains_xbrl"].cast("bigint"))
     )
-    readings = _matching(probes, steps.groupBy(group).agg(F.sum("n_rows").alias("n_now"))).select(
-        *group, "query_id", "n_now", F.col("submitted_at").alias("at"), still_matches.alias("stays")
+    groups = steps.groupBy(group).agg(
+        F.sum("n_rows").alias("n_now"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
+    # A total that is back at zero counts only between its first step and its last.
+    asked_at = F.col("submitted_at")
+    readings = (
+        _matching(probes, groups)
+        .where((F.col("n_now") != 0) | asked_at.between(F.col("first_at"), F.col("last_at")))
+        .select(*group, "query_id", "n_now", asked_at.alias("at"), still_matches.alias("stays"))
     )
     # Steps have no query_id, and so come before the readings of the same instant.
     timeline = steps.unionByName(readings, allowMissingColumns=True)
@@ -97,7 +108,8 @@ def count_changes(lookups: DataFrame, filings: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     if_valid = (F.when(F.col("valid"), F.zeroifnull(name)).alias(name) for name in counts)
-    return conditions.join(totals, "query_id", "left").select("query_id", "valid", *if_valid)
+    answered = conditions.join(shuffled(totals), "query_id", "left")
+    return answered.select("query_id", "valid", *if_valid)
 
 
 def _version_steps(filings: DataFrame) -> DataFrame:
@@ -107,7 +119,7 @@ def _version_steps(filings: DataFrame) -> DataFrame:
     ends = (("valid_from", 1), ("valid_to", -1))
     steps = [F.struct(F.col(end).alias("at"), F.lit(step).alias("n_rows")) for end, step in ends]
     return (
-        salted_join(history, current, INDEX_KEY, spread_by=["version_no"])
+        salted_join(history, current, INDEX_KEY, spread_by=["version_no"], may_broadcast=False)
         .withColumn("now", F.nullif(F.col("now"), values))
         .select(*INDEX_KEY, *INDEX_VALUES, "now", F.inline(F.array(*steps)))
         .dropna(subset="at")
@@ -121,8 +133,9 @@ def _conditions(lookups: DataFrame, *columns: str) -> DataFrame:
 
 def _matching(probes: DataFrame, totals: DataFrame) -> DataFrame:
     """Each probe with the totals of its cell that meet its other conditions."""
+    cell = [*_SCOPE, "day_cell"]
     return (
-        salted_join(probes, totals, [*_SCOPE, "day_cell"], spread_by=["query_id"])
+        salted_join(probes, totals, cell, spread_by=["query_id"], may_broadcast=False)
         .where(_allows("cik", F.col("filer")))
         .where(_allows("submissionType", F.col("submission_type")))
         .where(_allows("containsXBRL", F.col("contains_xbrl").cast("bigint")))
@@ -221,7 +234,7 @@ def _index_totals(filings: DataFrame, probes: DataFrame, *columns: str) -> DataF
         .withColumn("filer", F.when(F.col("checks_cik"), F.col("cik")))
         .groupBy(*group, "filing_date")
         .agg(F.sum("n_rows").alias("n_rows"))
-        .join(scopes, _SCOPE, "left_semi")
+        .join(shuffled(scopes), _SCOPE, "left_semi")
         .withColumn("day_cell", F.explode(day_cells))
         .groupBy(*group, "day_cell")
         .agg(F.sum("n_rows").alias("n_rows"))

@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -82,6 +84,22 @@ def evaluate(spark, function, values, data_type="string"):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def broadcast_keys(spark, action):
+    """For each broadcast join that is planned while ``action`` runs, the names of its keys."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(i) for i in reversed(range(listed.size())))
+
+    latest = next((run.executionId() for run in executions()), -1)
+    action()
+    runs = takewhile(lambda run: run.executionId() > latest, executions())
+    plans = "".join(run.physicalPlanDescription() for run in runs)
+    joins = re.findall(r"BroadcastHashJoin.*\nLeft keys.*?: (.*)", plans)
+    return [set(re.findall(r"(\w+)#", keys)) for keys in joins]
+
+
 def run_sql(lake, statement):
     """The column names and rows of a DuckDB statement over a lake."""
     with duckdb.connect() as connection:

@@ -6,10 +6,11 @@ import pytest
 
 from filingferry import query_table
 from filingferry.jobs.index_tables import publish_index
-from filingferry.operators import lookups
+from filingferry.operators import lookup_counts, lookups
 from filingferry.operators.lookups import day_table, filter_table, lookup_filings, page_of
+from filingferry.operators.ordered import scan_in_order
 from filingferry.plans.registry import all_plans
-from tests.support import bag, filing, frame
+from tests.support import at, bag, broadcast_keys, filing, frame
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,26 @@ def test_row_by_row_plans_need_no_shuffle_and_no_python(spark, lake, capsys, nam
 @pytest.mark.parametrize("name", ["envelope_status", "envelope_rows", "chunk_plan"])
 def test_a_body_is_parsed_once(spark, lake, capsys, name):
     assert plan_text(all_plans()[name](spark, lake), capsys).count("parseJson") == 1
+
+
+def test_past_lookups_broadcast_no_table_and_read_no_ended_version(spark, monkeypatch):
+    timelines = []
+
+    def scan(rows, *arguments):
+        timelines.append(rows)
+        return scan_in_order(rows, *arguments)
+
+    monkeypatch.setattr(lookup_counts, "scan_in_order", scan)
+    versions = [filing(1, form=str(n), indexed=at(10 * n)) for n in range(20)]
+    asked = [(n, 1, at(n), None, []) for n in (50, 105, 500)]
+    asked.append((1, 1, at(105), None, [("submissionType", "scalar", ["10"])]))
+    tables = frame(spark, "lookup_requests", asked), frame(spark, "filings", versions)
+    counts = []
+    keys = broadcast_keys(
+        spark, lambda: counts.extend(lookup_counts.count_changes(*tables).collect())
+    )
+    assert bag(counts) == bag([(1, True, 1, 0, 1), *((n, True, 1, 0, 0) for n in (50, 105, 500))])
+    # Only the bounded lists of hot keys may be broadcast.
+    hot = [{"accession_number", "cik"}, {"by_accession", "checks_cik", "id_cell", "day_cell"}]
+    assert keys and all(names in hot for names in keys)
+    assert timelines[0].dropna(subset="query_id").count() <= 7
