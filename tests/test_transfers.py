@@ -22,7 +22,17 @@ from filingferry.sources.stored_table import StoredTable
 from filingferry.sources.transports import StorageTransport, WebTransport, transport_for
 from filingferry.stores import Provenance, shared
 from tests.fakes import FakeWeb
-from tests.support import NO_WAIT, at, bag, document_name, files_in, filing, frame, json_lines
+from tests.support import (
+    NO_WAIT,
+    at,
+    attributes_fit_inodes,
+    bag,
+    document_name,
+    files_in,
+    filing,
+    frame,
+    json_lines,
+)
 
 PAYLOADS = {1: b"one\r\n\xff", 2: b"", 3: b"three", 4: b"four"}
 REFUSALS = {3: 3, 4: 4}
@@ -285,6 +295,14 @@ def test_a_resumed_run_requests_nothing_that_was_recorded(spark, filings, web, t
     assert files_in(tmp_path / "bucket") == copied(1, 2, 3)
 
 
+def test_a_resumed_backfill_spends_no_block_on_provenance(filings, objects, tmp_path):
+    transfer = route(ArchiveSource(objects), tmp_path)
+    transfer.resume(filings, n_slices=2, stop_after=1)
+    transfer.resume(filings)
+    assert files_in(tmp_path / "bucket") == copied(1, 2, 3, 4)
+    assert attributes_fit_inodes(tmp_path / "bucket")
+
+
 def test_passes_go_on_while_they_recover_something(filings, web, tmp_path):
     results = route(web, tmp_path).copy_until_settled(filings).results
     assert bag(results, "accession_number", "last_pass", "attempts") == bag(
