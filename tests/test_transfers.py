@@ -101,6 +101,15 @@ def test_fetched_bytes_can_be_written_out_unchanged_and_twice(spark, web, tmp_pa
     assert files_in(tmp_path / "bucket") == copied(1, 2)
 
 
+def test_written_objects_spend_no_block_on_provenance(spark, tmp_path):
+    rows = [(k, data, None, f"https://archive.example/{k}") for k, data in copied(1, 2).items()]
+    schema = "object_key string, payload binary, content_type string, source_url string"
+    written = copying.write_objects(frame(spark, schema, rows), str(tmp_path), NO_WAIT)
+    assert bag(written, "source_url") == bag(row[3:] for row in rows)
+    assert files_in(tmp_path) == copied(1, 2)
+    assert attributes_fit_inodes(tmp_path)
+
+
 def test_a_source_folder_may_be_relative(filings, tmp_path, monkeypatch):
     open_store(f"{tmp_path}/source").put(document_name(1), [PAYLOADS[1]], Provenance())
     monkeypatch.chdir(tmp_path)
