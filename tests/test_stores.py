@@ -146,3 +146,21 @@ def test_provenance_in_plain_json_is_still_read(tmp_path):
     (tmp_path / "k").write_bytes(b"x")
     os.setxattr(tmp_path / "k", "user.provenance", json.dumps(vars(ORIGIN)).encode())
     assert FolderStore(str(tmp_path)).provenance("k") == ORIGIN
+
+
+def test_linked_keys_are_replaced_one_by_one(tmp_path):
+    store = FolderStore(str(tmp_path))
+    store.put("a", [b"first"], ORIGIN)
+    store.put("in/b", [b"older"], Provenance())
+    assert store.link("in/b", store, "a") and store.link("in/b", store, "a")
+    store.put("a", [b"second"], Provenance())
+    assert files_in(tmp_path) == {"a": b"second", "in/b": b"first"}
+    assert store.provenance("in/b") == ORIGIN
+
+
+def test_no_link_is_made_that_would_lose_the_provenance(tmp_path, monkeypatch):
+    monkeypatch.delattr(os, "setxattr")
+    store = FolderStore(str(tmp_path))
+    store.put("a", [b"x"], ORIGIN)
+    assert not store.link("b", store, "a")
+    assert "b" not in files_in(tmp_path)

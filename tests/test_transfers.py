@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from filingferry import ArchiveSource, CopySettings, Transfer, UrlSource, open_store
 from filingferry.jobs.mirror_sync import sync_mirror
+from filingferry.jobs.transfer_queue import run_queue
 from filingferry.operators import copying
 from filingferry.operators.chunks import copy_files
 from filingferry.operators.mirror import source_inventory
@@ -219,6 +220,34 @@ def test_payloads_are_copied_where_they_are_read(
     assert files_in(tmp_path / "bucket") == copied(1, 2, 4)
 
 
+def test_a_large_manifest_is_joined_once_and_not_broadcast(spark, objects):
+    source = ArchiveSource(objects)
+    source.max_broadcast_bytes = 300
+    names = ["other", *map(document_name, range(30))]
+    rows = [(f"https://{host}/{name}", name) for name in names for host in "ab"]
+    [part] = source.request(frame(spark, "url string, object_key string", rows), NO_WAIT).parts
+    served = [(url, found and bytes(found.payload)) for url, _, found in part.collect()]
+    assert bag(served) == bag((url, copied(*PAYLOADS).get(name)) for url, name in rows)
+    assert "SortMergeJoin" in part._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("read_back", [True, False])
+def test_a_queue_keeps_one_file_for_all_keys_of_a_document(
+    spark, filings, objects, tmp_path, read_back
+):
+    job = {"submitted_at": at(), "source_bucket": "filings_sgml_r2"}
+    places = [{"provider": name, "key_prefix": to} for name in ("s3", "gcs") for to in "ab"]
+    jobs = frame(spark, "transfer_jobs", [job | to | {"job_id": n} for n, to in enumerate(places)])
+    folders = {name: f"{tmp_path}/{name}" for name in ("s3", "gcs")}
+    copies = replace(NO_WAIT, read_back=read_back)
+    report = run_queue(jobs, filings, ArchiveSource(objects), folders, str(tmp_path), copies)
+
+    assert str(report) == "copied 16 of 20 (60 bytes)"
+    for folder in folders.values():
+        assert files_in(folder) == copied(*PAYLOADS, prefix="a/") | copied(*PAYLOADS, prefix="b/")
+    assert len({path.stat().st_ino for path in tmp_path.rglob("*.sgml")}) == len(PAYLOADS)
+
+
 def test_the_error_file_lists_each_open_failure_once(spark, filings, web, tmp_path):
     def listed():
         return sorted(int(entry["url"][-23:-5]) for entry in json_lines(tmp_path / "errors"))
