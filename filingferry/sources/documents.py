@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filingferry.functions.accessions import ARCHIVE_URL, accession_of_name
 from filingferry.functions.keys import url_key
 from filingferry.functions.numbers import MIB, sum_or_zero
-from filingferry.operators.skew import salted_join
+from filingferry.operators.skew import likely_matches, salted_join
 from filingferry.sources.scratch import materialize
 from filingferry.sources.transports import Refused, Transport, transport_for
 from filingferry.sources.turns import in_turns
@@ -160,7 +160,7 @@ class ArchiveSource:
         )
 
     def _with_shuffled_objects(self, wanted: DataFrame, may_be_wanted: Column) -> DataFrame:
-        objects = self._numbered_objects(may_be_wanted)
+        objects = likely_matches(self._numbered_objects(may_be_wanted), wanted, "_number")
         return salted_join(
             wanted, objects, ["_number"], "left", spread_by=["url"], may_broadcast=False
         ).drop("_number")

@@ -16,6 +16,7 @@ from filingferry.jobs.transfer_queue import run_queue
 from filingferry.operators import copying
 from filingferry.operators.chunks import copy_files
 from filingferry.operators.mirror import source_inventory
+from filingferry.operators.skew import likely_matches
 from filingferry.session import settings
 from filingferry.sources.error_files import read_error_files, write_error_file
 from filingferry.sources.scratch import materialize
@@ -390,6 +391,34 @@ def test_a_second_sync_copies_nothing(spark, filings, objects, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/listing").read().count() == 5
 
 
+class CountsScans(ArchiveSource):
+    """A table of documents for which a few rows are a large manifest."""
+
+    max_broadcast_bytes = 300
+    n_scans = 0
+
+    def request(self, manifest, concurrency):
+        requests = super().request(manifest, concurrency)
+        parts = list(requests.parts)
+        self.n_scans += len(parts)
+        return replace(requests, parts=parts)
+
+
+def test_a_long_sync_scans_the_documents_once(spark, objects, tmp_path):
+    filings, source = frame(spark, "filings", map(filing, range(12))), CountsScans(objects)
+    listing = frame(spark, "mirror_listing", [])
+    synced = sync_mirror(route(source, tmp_path), filings, source_inventory(objects), listing)
+    assert bag(synced, "action") == {("added",): 4, ("failed",): 8}
+    assert files_in(tmp_path / "bucket") == copied(1, 2, 3, 4)
+    assert source.n_scans == 1
+
+
+def test_few_unwanted_rows_are_left_to_shuffle(spark):
+    kept = likely_matches(spark.range(-5000, 5000), spark.range(-5000, 5000, 10), "id")
+    assert kept.where("id % 10 = 0").count() == 1000
+    assert kept.count() < 1010
+
+
 class DiesOnce(StorageTransport):
     """Kills its process in the middle of the first download, as a lost executor would end."""
 
