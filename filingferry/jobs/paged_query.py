@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from filingferry.functions.dates import SECOND_MICROS, micros_between
 from filingferry.functions.fields import FILING_FIELDS, INDEX_FIELDS, Field
 from filingferry.functions.filters import matches_all
-from filingferry.functions.numbers import sum_or_zero, total_amount
+from filingferry.functions.numbers import MIB, sum_or_zero, total_amount
 from filingferry.operators.pages import complete_pages, latest_pages, stop_pages
 from filingferry.operators.replies import (
     explode_records,
@@ -52,6 +52,9 @@ _PAGES = pa.schema(
         "body": pa.string(),
     }
 )
+# Fetched pages are handed back to Spark once they are so many, or have so much text.
+_PAGES_PER_BATCH = 1000
+_TEXT_PER_BATCH = MIB
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,8 @@ def fetch_pages(
 ) -> DataFrame:
     """Follow each of the rows ``(lookup_no, params)`` to its last page, on the executors."""
     tasks = Concurrency(max_workers).spread(lookups.select(_LOOKUPS.names), "lookup_no")
-    return tasks.mapInArrow(partial(_fetch, service, table), from_arrow_schema(_PAGES))
+    in_order = tasks.sortWithinPartitions("lookup_no")
+    return in_order.mapInArrow(partial(_fetch, service, table), from_arrow_schema(_PAGES))
 
 
 def save_replies(pages: DataFrame) -> DataFrame:
@@ -178,9 +182,16 @@ def _as_lookup_zero(spark: SparkSession, page: Page | None) -> DataFrame:
 def _fetch(
     service: PagedService, table: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    pages, length = [], 0
     for lookup in (row for batch in batches for row in batch.to_pylist()):
         for page in follow_pages(service, table, dict(lookup["params"])):
-            yield pa.RecordBatch.from_pylist([lookup | vars(page)], _PAGES)
+            pages.append(lookup | vars(page))
+            length += len(page.body or "")
+            if len(pages) == _PAGES_PER_BATCH or length >= _TEXT_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pages, _PAGES)
+                pages, length = [], 0
+    if pages:
+        yield pa.RecordBatch.from_pylist(pages, _PAGES)
 
 
 def _filtered(rows: DataFrame, filters: Filters, fields: Sequence[Field]) -> DataFrame:

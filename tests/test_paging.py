@@ -9,6 +9,7 @@ import requests
 from pyspark.errors import SparkRuntimeException
 
 from filingferry import StoredTable, WebService, query_service
+from filingferry.jobs import paged_query
 from filingferry.jobs.paged_query import ingest_pages, scan_service
 from filingferry.jobs.service_lookups import export_lookups, resolve_accessions
 from filingferry.operators.replies import field_profile, read_replies
@@ -18,7 +19,7 @@ from filingferry.sources.catalog import dataset_catalog
 from filingferry.sources.paging import Paging, encode_filters, slice_filters
 from filingferry.sources.transports import WebTransport
 from tests.fakes import FakeWeb
-from tests.support import at, bag, frame, reply
+from tests.support import arrow_table, at, bag, frame, reply
 
 RECORDS = [
     {"accessionNumber": 2**62 + i, "cik": i % 3, "filingDate": f"2024-01-{i % 9 + 1:02d}"}
@@ -248,3 +249,14 @@ def test_ingesting_again_adds_only_newly_complete_queries(spark, tmp_path):
 
     pages.append((2, 2, reply([{"cik": 3}])))
     assert bag(ingest_pages(log(spark, *pages), str(tmp_path)), "cik") == bag([(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(("length", "sizes"), [(10, [5]), (600_000, [2, 2, 1])])
+def test_pages_go_back_to_spark_in_batches_of_bounded_size(spark, length, sizes):
+    class OnePage:
+        def page(self, table, params):
+            return reply(["x" * length])
+
+    rows = [(n, {"page": "1"}) for n in range(5)]
+    lookups = arrow_table("lookup_no bigint, params map<string, string>", rows).to_batches()
+    assert [len(pages) for pages in paged_query._fetch(OnePage(), "index", lookups)] == sizes
