@@ -413,6 +413,14 @@ def test_a_long_sync_scans_the_documents_once(spark, objects, tmp_path):
     assert source.n_scans == 1
 
 
+def test_a_long_list_of_urls_scans_the_documents_once(spark, objects, tmp_path):
+    urls = frame(spark, "url string", [(f"https://h/{document_name(n)}",) for n in range(12)])
+    source = CountsScans(objects)
+    assert str(route(source, tmp_path).copy_urls(urls)) == "copied 4 of 12 (15 bytes)"
+    assert files_in(tmp_path / "bucket") == copied(1, 2, 3, 4)
+    assert source.n_scans == 1
+
+
 def test_few_unwanted_rows_are_left_to_shuffle(spark):
     kept = likely_matches(spark.range(-5000, 5000), spark.range(-5000, 5000, 10), "id")
     assert kept.where("id % 10 = 0").count() == 1000
