@@ -421,6 +421,13 @@ def test_a_long_list_of_urls_scans_the_documents_once(spark, objects, tmp_path):
     assert source.n_scans == 1
 
 
+def test_each_pass_scans_the_documents_once(spark, objects, tmp_path):
+    filings, source = frame(spark, "filings", map(filing, range(12))), CountsScans(objects)
+    results = route(source, tmp_path).copy_until_settled(filings).results
+    assert bag(results, "success", "last_pass", "attempts") == {(True, 1, 1): 4, (False, 2, 8): 8}
+    assert source.n_scans == 2
+
+
 def test_few_unwanted_rows_are_left_to_shuffle(spark):
     kept = likely_matches(spark.range(-5000, 5000), spark.range(-5000, 5000, 10), "id")
     assert kept.where("id % 10 = 0").count() == 1000
