@@ -100,6 +100,12 @@ def broadcast_keys(spark, action):
     return [set(re.findall(r"(\w+)#", keys)) for keys in joins]
 
 
+def shuffle_files(spark):
+    """The shuffle outputs that a local session holds on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
 def run_sql(lake, statement):
     """The column names and rows of a DuckDB statement over a lake."""
     with duckdb.connect() as connection:

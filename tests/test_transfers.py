@@ -2,7 +2,7 @@
 
 import json
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -34,6 +34,7 @@ from tests.support import (
     filing,
     frame,
     json_lines,
+    shuffle_files,
 )
 
 PAYLOADS = {1: b"one\r\n\xff", 2: b"", 3: b"three", 4: b"four"}
@@ -342,6 +343,25 @@ def test_a_resumed_backfill_spends_no_block_on_provenance(filings, objects, tmp_
     assert attributes_fit_inodes(tmp_path / "bucket")
 
 
+def test_a_backfill_keeps_no_scratch_of_its_committed_slices(spark, tmp_path):
+    payloads = {number: os.urandom(20_000) for number in range(12)}
+    rows = [(number, payload, None, at(), 0) for number, payload in payloads.items()]
+    source = ArchiveSource(materialize(frame(spark, "filing_objects", rows)))
+    source.max_broadcast_bytes = 100
+    filings, earlier = frame(spark, "filings", map(filing, range(13))), shuffle_files(spark)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "filingferry")
+    tables = set(os.listdir(scratch))
+    report = route(source, tmp_path).resume(filings, n_slices=2)
+
+    assert [name.split("-")[0] for name in set(os.listdir(scratch)) - tables] == ["pending"]
+    for path in shuffle_files(spark) - earlier:
+        with suppress(FileNotFoundError):
+            assert path.stat().st_size < 20_000
+    assert bag(report.results, "size_bytes") == {(20_000,): 12, (None,): 1}
+    assert files_in(tmp_path / "bucket") == {document_name(n): p for n, p in payloads.items()}
+    assert len(json_lines(tmp_path / "errors")) == 1
+
+
 def test_passes_go_on_while_they_recover_something(filings, web, tmp_path):
     results = route(web, tmp_path).copy_until_settled(filings).results
     assert bag(results, "accession_number", "last_pass", "attempts") == bag(
