@@ -299,4 +299,5 @@ def write_objects(
         outputs=STORED_COLUMNS,
         drop=["payload"],
     )
-    return materialize(written, "objects")
+    # Hex digests are most of these rows. Snappy leaves them as they are, and zstd halves them.
+    return materialize(written, "objects", compression="zstd")

@@ -8,7 +8,7 @@ from filingferry.operators.copying import CopySettings, write_objects
 from filingferry.operators.mirror import with_mirror_key
 from filingferry.sources.scratch import scratch_folder
 from filingferry.sources.tables import load_table
-from filingferry.tasks import fill_slots
+from filingferry.tasks import share_splits
 
 # A table has no latency for threads to hide, and needs no time to recover between attempts.
 FROM_TABLE = CopySettings(threads_per_task=1, first_wait_seconds=0, read_back=True)
@@ -16,7 +16,7 @@ FROM_TABLE = CopySettings(threads_per_task=1, first_wait_seconds=0, read_back=Tr
 
 def object_sink(spark: SparkSession, lake: str) -> DataFrame:
     """Unpack the table of documents into one object each, with provenance."""
-    documents = fill_slots(load_table(spark, lake, "filing_objects"), "accession_number")
+    documents = share_splits(load_table(spark, lake, "filing_objects"), "accession_number")
     objects = with_mirror_key(documents, "raw///").select(
         "object_key", "payload", "content_type",
         object_url(F.col("accession_number")).alias("source_url"),

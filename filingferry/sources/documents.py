@@ -4,7 +4,6 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import reduce
 from http import HTTPStatus
 from itertools import pairwise
 from math import ceil
@@ -22,15 +21,13 @@ from filingferry.sources.transports import Refused, Transport, transport_for
 from filingferry.sources.turns import in_turns
 from filingferry.stores import Download
 from filingferry.stores.base import split_location
-from filingferry.tasks import Concurrency
+from filingferry.tasks import Concurrency, share_splits
 
 # The two names under which the bucket of filing documents is known.
 SOURCE_NAMES = ("filings_sgml_r2", "sec_filings_sgml_r2")
 
 # Up to so many accessions are named in the filter of a scan. Of more, only their range is.
 _MAX_PUSHED_KEYS = 1000
-# So many otherwise idle tasks may share the documents of one split. Each of them reads it.
-_MAX_TASKS_PER_SPLIT = 8
 # A manifest of up to so many times the size of a broadcast is cut up. Each part costs a scan.
 _MAX_BROADCASTS = 2
 
@@ -167,16 +164,8 @@ class ArchiveSource:
 
     def _with_objects(self, wanted: DataFrame, may_be_wanted: Column) -> DataFrame:
         objects = self._numbered_objects(may_be_wanted)
-        found = self._over_idle_slots(objects).join(F.broadcast(wanted), "_number")
+        found = share_splits(objects, "_number").join(F.broadcast(wanted), "_number")
         # These numbers are no more than the part has rows, and are read without their payloads.
         present = objects.join(F.broadcast(wanted), "_number").select("_number")
         absent = wanted.join(F.broadcast(present), "_number", "left_anti")
         return found.unionByName(absent, allowMissingColumns=True).drop("_number")
-
-    def _over_idle_slots(self, objects: DataFrame) -> DataFrame:
-        """Share out a table with few splits, since storing a document takes longer than reading."""
-        slots = objects.sparkSession.sparkContext.defaultParallelism
-        n_splits = max(self._objects.rdd.getNumPartitions(), 1)
-        n_shares = min(max(slots // n_splits, 1), _MAX_TASKS_PER_SPLIT)
-        share = F.pmod(F.hash("_number"), F.lit(n_shares))
-        return reduce(DataFrame.union, (objects.where(share == n) for n in range(n_shares)))

@@ -5,7 +5,9 @@ import os
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from filingferry.operators import copying
 from filingferry.operators.chunks import copy_files
 from filingferry.operators.mirror import source_inventory
 from filingferry.operators.skew import likely_matches
+from filingferry.plans.transfers import object_sink
 from filingferry.session import settings
 from filingferry.sources.error_files import read_error_files, write_error_file
 from filingferry.sources.scratch import materialize
@@ -35,6 +38,7 @@ from tests.support import (
     frame,
     json_lines,
     shuffle_files,
+    write_table,
 )
 
 PAYLOADS = {1: b"one\r\n\xff", 2: b"", 3: b"three", 4: b"four"}
@@ -113,6 +117,19 @@ def test_written_objects_spend_no_block_on_provenance(spark, tmp_path):
     assert attributes_fit_inodes(tmp_path)
 
 
+def test_unpacking_puts_little_but_the_objects_on_disk(spark, tmp_path):
+    rows = [(number, b"%d" % number, None, at(), 0) for number in range(8000)]
+    write_table(tmp_path / "filing_objects.parquet", "filing_objects", rows)
+    earlier = shuffle_files(spark)
+    written = object_sink(spark, str(tmp_path))
+
+    assert shuffle_files(spark) <= earlier
+    saved_bytes = sum(os.path.getsize(urlsplit(file).path) for file in written.inputFiles())
+    assert saved_bytes < (64 + 32) * len(rows)
+    expected = ((f"raw/{document_name(n)}", sha256(data).hexdigest()) for n, data, *_ in rows)
+    assert bag(written, "object_key", "sha256") == bag(expected)
+
+
 def test_a_source_folder_may_be_relative(filings, tmp_path, monkeypatch):
     open_store(f"{tmp_path}/source").put(document_name(1), [PAYLOADS[1]], Provenance())
     monkeypatch.chdir(tmp_path)
