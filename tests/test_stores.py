@@ -65,6 +65,13 @@ def test_a_failed_write_leaves_the_old_object(stored):
     assert contents() == {"k": b"old"}
 
 
+def test_a_folder_completes_short_writes(tmp_path, monkeypatch):
+    write = os.write
+    monkeypatch.setattr(os, "write", lambda descriptor, data: write(descriptor, data[:3]))
+    FolderStore(str(tmp_path)).put("new/k", [b"12345678", b"", b"9"], ORIGIN)
+    assert files_in(tmp_path) == {"new/k": b"123456789"}
+
+
 def test_chunks_may_come_in_any_order_and_twice(stored):
     store, contents = stored
     data = bytes(range(140))

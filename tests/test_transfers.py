@@ -24,7 +24,7 @@ from filingferry.session import settings
 from filingferry.sources.error_files import read_error_files, write_error_file
 from filingferry.sources.scratch import materialize
 from filingferry.sources.stored_table import StoredTable
-from filingferry.sources.transports import StorageTransport, WebTransport, transport_for
+from filingferry.sources.transports import Refused, StorageTransport, WebTransport, transport_for
 from filingferry.stores import Provenance, shared
 from tests.fakes import FakeWeb
 from tests.support import (
@@ -465,6 +465,40 @@ def test_each_pass_scans_the_documents_once(spark, objects, tmp_path):
     assert source.n_scans == 2
 
 
+class RecoversSlowly(ArchiveSource):
+    """Refuses the documents 1, 2 and 3 for as many passes of four attempts."""
+
+    @staticmethod
+    def serve(row, request_no):
+        number = int(row["url"][-23:-5])
+        if number <= 3 and request_no <= 4 * number:
+            raise Refused(503)
+        return ArchiveSource.serve(row, request_no)
+
+
+def test_further_passes_do_not_scan_all_documents_again(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def payload(number):
+        n_read.add(number == 10)
+        return b"%d" % number
+
+    numbers = spark.range(1200, numPartitions=spark.sparkContext.defaultParallelism)
+    columns = "id", payload("id"), F.lit("text/plain")
+    objects = numbers.select(*columns).toDF("accession_number", "payload", "content_type")
+    # More documents are missing than the filter of a scan can name.
+    filings = frame(spark, "filings", map(filing, range(1200 + 1001)))
+    transfer = route(RecoversSlowly(objects), tmp_path)
+    results = transfer.copy_until_settled(filings).results
+
+    recovered = {(True, n + 1, 4 * n + 1): 1 for n in (1, 2, 3)}
+    expected = {(True, 1, 1): 1197, **recovered, (False, 5, 20): 1001}
+    assert bag(results, "success", "last_pass", "attempts") == expected
+    assert (tmp_path / "bucket" / document_name(3)).read_bytes() == b"3"
+    assert n_read.value == 2
+
+
 def test_few_unwanted_rows_are_left_to_shuffle(spark):
     kept = likely_matches(spark.range(-5000, 5000), spark.range(-5000, 5000, 10), "id")
     assert kept.where("id % 10 = 0").count() == 1000
