@@ -22,7 +22,7 @@ from filingferry.jobs.paged_query import (
 from filingferry.operators.lookups import check_filing_filters, wanted_numbers
 from filingferry.operators.ordered import running_sum, scan_in_order
 from filingferry.operators.replies import spread_records
-from filingferry.operators.skew import salted_join
+from filingferry.operators.skew import salted_join, shuffled
 from filingferry.operators.stored_lookups import first_requests, malformed_lookups
 from filingferry.sources.catalog import FILINGS_LOOKUP
 from filingferry.sources.paging import Paging, Params
@@ -81,7 +81,7 @@ def resolve_accessions(
 
     counts = result.rows.groupBy(number).agg(F.count("*").alias("n_records"))
     url = F.when(F.col("n_records") > 0, object_url(number, base_url))
-    rows = asked.join(counts, "accession_number", "left").fillna(0, "n_records")
+    rows = asked.join(shuffled(counts), "accession_number", "left").fillna(0, "n_records")
     rows = materialize(rows.withColumn("url", url), "accessions")
     StoredTable(spark, f"{workspace}/manifest").replace(rows.dropna(subset="url"))
     _log.info("The lookups of accessions returned %s", result)

@@ -6,6 +6,7 @@ from urllib.parse import urlencode
 
 import pytest
 import requests
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from filingferry import StoredTable, WebService, query_service
@@ -18,8 +19,9 @@ from filingferry.session import REPEATED_NAMES_SETTING, settings
 from filingferry.sources.catalog import dataset_catalog
 from filingferry.sources.paging import Paging, encode_filters, slice_filters
 from filingferry.sources.transports import WebTransport
+from filingferry.tasks import task_count
 from tests.fakes import FakeWeb
-from tests.support import arrow_table, at, bag, frame, reply
+from tests.support import arrow_table, at, bag, broadcast_keys, frame, reply
 
 RECORDS = [
     {"accessionNumber": 2**62 + i, "cik": i % 3, "filingDate": f"2024-01-{i % 9 + 1:02d}"}
@@ -142,6 +144,31 @@ def test_long_lists_are_sent_in_short_requests(spark, service, web, tmp_path):
     assert max(len(urlencode(call["params"])) for call in web.calls()) <= 300
 
 
+@pytest.mark.parametrize("max_workers", [None, 3])
+def test_lookups_of_accessions_are_shared_by_all_tasks(spark, tmp_path, max_workers):
+    class NotingTasks:
+        def page(self, table, params):
+            (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+            return reply([{"accessionNumber": n} for n in params["accessionNumber"].split(",")])
+
+    n_tasks = max_workers or task_count(spark)
+    numbers, options = range(100 * n_tasks), {"max_request_bytes": 150, "max_workers": max_workers}
+    # As on a cluster, every shuffle has just as many partitions as there are to be tasks.
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        result = resolve_accessions(spark, NotingTasks(), numbers, f"{tmp_path}/job", **options)
+    assert bag(result.rows, "accession_number", "n_records") == bag((n, 1) for n in numbers)
+    assert len(list(tmp_path.glob("task-*"))) == n_tasks
+
+
+def test_the_counts_of_accessions_are_not_broadcast(spark, service, web, tmp_path):
+    web.add_table("sec-filings-lookup", RECORDS)
+    numbers, workspace = [record["accessionNumber"] for record in RECORDS], f"{tmp_path}/job"
+    keys = broadcast_keys(spark, lambda: resolve_accessions(spark, service, numbers, workspace))
+    assert {"accession_number"} not in keys
+    manifest = StoredTable(spark, f"{workspace}/manifest").read()
+    assert bag(manifest, "accession_number", "n_records") == bag((n, 1) for n in numbers)
+
+
 def test_a_failed_lookup_stops_no_other(spark, tmp_path):
     class ByQuery:
         def page(self, table, params):
