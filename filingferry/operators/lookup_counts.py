Hold fewer index totals in each task of index_as_of

Symptom: index_as_of spilled to disk once the index grew, while it totalled the versions for the lookups.
Evidence: Every total was repeated in all seven date cells, 2.8 million rows from 0.6 million filings, and lookups without ids drew all versions into one task. On 50 times sf0.1 both stages that spilled were working on these totals.
Fix: Totals are made only for the dates that lookups read: per day for ids that few lookups ask for, and in the cell sizes in use for the others. The whole index is totalled where it is read, without a join, and the versions are worked out once for both. lookup_batch shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 1054 s, shuffle 4.35 -> 2.51 GB, spill 0.09 -> 0.00 GB, read 0.89 -> 0.90 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 1141 -> 353 MB; at 6 GB of input CPU 5262 -> 3700 s, shuffle 25.82 -> 15.22 GB, spill 1.19 -> 0.02 GB, read 5.47 -> 5.53 GB, longest task 206 -> 54 s, peak JVM execution memory of a task 4329 -> 1040 MB; with hot keys, at 1 GB of input CPU 1045 -> 1061 s, shuffle 4.14 -> 2.43 GB, spill 0.09 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1108 -> 403 MB.

@@ -3,6 +3,7 @@
 No lookup is ever paired with the rows that it matches. The index is totalled per id cell, date
 cell, type and flag (see :mod:`filingferry.functions.cells`), and each lookup adds up the few
 totals that make up its conditions. Its cost is the same for the busiest filer as for any other.
+Dates are only cut into cells for ids that many lookups ask for. Other ids are totalled per day.
 """
 
 from functools import reduce
@@ -17,7 +18,7 @@ from filingferry.functions.dates import parse_day
 from filingferry.functions.numbers import ceil_div, sum_or_zero, whole_number
 from filingferry.operators.index import INDEX_KEY, INDEX_VALUES, newest_rows, version_history
 from filingferry.operators.ordered import running_sum, scan_in_order
-from filingferry.operators.skew import salted_join, shuffled
+from filingferry.operators.skew import hot_keys, salted_join, shuffled
 from filingferry.operators.stored_lookups import given_filters, is_range, is_well_formed
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE
 from filingferry.sources.scratch import materialize
@@ -39,7 +40,9 @@ _DAYS = (cells.DAY_SHIFTS, -(2**23), 2**23 - 1)
 # A scope says which id a lookup is narrowed by, and whether it also has to check the filer.
 _SCOPE = ["by_accession", "checks_cik", "id_cell"]
 # What totals are kept apart by, because cells don't settle the conditions on it.
-_UNSETTLED = ["filer", "submission_type", "contains_xbrl"]
+_UNSETTLED = ["filer", "day", "submission_type", "contains_xbrl"]
+# Pairing a day's total with so many lookups makes no more rows than repeating it in all its cells.
+_FEW_LOOKUPS = len(cells.DAY_SHIFTS) + 1
 
 
 def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
@@ -72,8 +75,9 @@ def count_changes(lookups: DataFrame, filings: DataFrame) -> DataFrame:
     # No lookup can tell the instants before the first one apart, so their steps merge or cancel.
     since = conditions.agg(F.min(F.unix_micros("submitted_at"))).first()[0]
     instant = F.greatest("at", F.timestamp_micros(F.lit(since).cast("bigint")))
-    steps = _index_totals(_version_steps(filings).withColumn("at", instant), probes, "now", "at")
-    probed = shuffled(probes.select(cell).distinct())
+    versions = materialize(_version_steps(filings).withColumn("at", instant), "versions")
+    steps = _index_totals(versions, probes, "now", "at")
+    probed = shuffled(materialize(probes.select(cell).distinct(), "cells"))
     steps = materialize(steps.where("n_rows != 0").join(probed, cell, "left_semi"), "steps")
 
     group, now = [*cell, *_UNSETTLED, "now"], F.col("now")
@@ -118,8 +122,12 @@ def _version_steps(filings: DataFrame) -> DataFrame:
     current = newest_rows(filings, INDEX_KEY).select(*INDEX_KEY, values.alias("now"))
     ends = (("valid_from", 1), ("valid_to", -1))
     steps = [F.struct(F.col(end).alias("at"), F.lit(step).alias("n_rows")) for end, step in ends]
+    # A pair has no more versions than rows, so its rows tell whether it is hot.
+    hot = hot_keys(filings, INDEX_KEY)
     return (
-        salted_join(history, current, INDEX_KEY, spread_by=["version_no"], may_broadcast=False)
+        salted_join(
+            history, current, INDEX_KEY, spread_by=["version_no"], hot=hot, may_broadcast=False
+        )
         .withColumn("now", F.nullif(F.col("now"), values))
         .select(*INDEX_KEY, *INDEX_VALUES, "now", F.inline(F.array(*steps)))
         .dropna(subset="at")
@@ -137,6 +145,7 @@ def _matching(probes: DataFrame, totals: DataFrame) -> DataFrame:
     return (
         salted_join(probes, totals, cell, spread_by=["query_id"], may_broadcast=False)
         .where(_allows("cik", F.col("filer")))
+        .where(_allows("days", F.col("day")))
         .where(_allows("submissionType", F.col("submission_type")))
         .where(_allows("containsXBRL", F.col("contains_xbrl").cast("bigint")))
     )
@@ -198,50 +207,100 @@ def _cells_of(name: str, shifts: tuple[int, ...], lowest: int, highest: int) ->
     )
 
 
-def _probes(conditions: DataFrame, *columns: str) -> DataFrame:
-    """One row per lookup, scope and date cell, with the conditions that cells don't settle."""
+def _per_scope(conditions: DataFrame) -> DataFrame:
+    """One row per lookup and scope. ``cik`` keeps its condition if the scope leaves it open."""
     by_accession = F.col("accessionNumber").isNotNull()
-    in_cells = conditions.withColumn("id", F.coalesce("accessionNumber", "cik")).select(
-        "query_id", "submissionType", "containsXBRL", *columns,
-        F.when(by_accession, F.col("cik")).alias("cik"),
-        by_accession.alias("by_accession"),
-        (by_accession & F.col("cik").isNotNull()).alias("checks_cik"),
-        _cells_of("id", *_IDS).alias("id_cell"),
-        _cells_of("filingDate", *_DAYS).alias("day_cell"),
+    in_cells = conditions.withColumn("id", F.coalesce("accessionNumber", "cik")).withColumns(
+        {
+            "cik": F.when(by_accession, F.col("cik")),
+            "by_accession": by_accession,
+            "checks_cik": by_accession & F.col("cik").isNotNull(),
+            "id_cell": _cells_of("id", *_IDS),
+        }
     )
     # An inner explode would make Spark compute the cells twice, first to see if there are any.
-    per_scope = in_cells.withColumn("id_cell", F.explode_outer("id_cell"))
-    return per_scope.withColumn("day_cell", F.explode_outer("day_cell")).dropna(subset="id_cell")
+    return in_cells.withColumn("id_cell", F.explode_outer("id_cell")).dropna(subset="id_cell")
+
+
+def _probes(conditions: DataFrame, *columns: str) -> DataFrame:
+    """One row per lookup, scope and date cell, with the conditions that cells don't settle.
+
+    In a scope that few lookups ask for, dates aren't cut into cells but checked as ``days``. Its
+    totals then meet in one task, so the whole index and scopes with totals per filer are excepted.
+    """
+    asked, by_day = _per_scope(conditions), F.col("by_day")
+    is_narrow = (F.col("id_cell.shift") != cells.EVERYTHING_SHIFT) & ~F.col("checks_cik")
+    ways = asked.groupBy(_SCOPE).agg((is_narrow & (F.count("*") <= _FEW_LOOKUPS)).alias("by_day"))
+    uncut = F.array(cells.everything_cell())
+    day_cells = F.when(by_day, uncut).otherwise(_cells_of("filingDate", *_DAYS))
+    return asked.join(shuffled(materialize(ways, "ways")), _SCOPE).select(
+        "query_id", "cik", "submissionType", "containsXBRL", *columns, *_SCOPE,
+        F.when(by_day, F.col("filingDate")).alias("days"),
+        F.explode_outer(day_cells).alias("day_cell"),
+    )
+
+
+def _scopes(probes: DataFrame) -> DataFrame:
+    """The probed scopes, with the sizes of their date cells and the span of their ``days``."""
+    days, (_, lowest, highest) = F.col("days"), _DAYS
+    first = F.coalesce(F.array_min(days["choices"]), days["low"], F.lit(lowest))
+    last = F.coalesce(F.array_max(days["choices"]), days["high"], F.lit(highest))
+    scopes = probes.groupBy(_SCOPE).agg(
+        F.collect_set("day_cell.shift").alias("day_shifts"),
+        F.min(F.when(days.isNotNull(), first)).alias("first_day"),
+        F.max(F.when(days.isNotNull(), last)).alias("last_day"),
+    )
+    # Written, since Spark can't split the hot keys of a join whose other side was just grouped.
+    return materialize(scopes, "scopes")
 
 
 def _index_totals(filings: DataFrame, probes: DataFrame, *columns: str) -> DataFrame:
-    """Sums of ``n_rows`` per scope, date cell, type, flag and ``columns``, for probed scopes."""
-    scopes = probes.select(_SCOPE).distinct()
-    # There are at most 49 kinds of scope, and rows are only repeated for those in use.
+    """Sums of ``n_rows`` per probed scope, date cell, unsettled values and ``columns``."""
+    scopes, is_whole = _scopes(probes), F.col("id_cell.shift") == cells.EVERYTHING_SHIFT
+    rows = _in_id_scopes(filings, scopes.where(~is_whole))
+    if whole := scopes.where(is_whole).first():
+        in_whole = _in_whole_index(filings, whole.day_shifts)
+        rows = rows.unionByName(in_whole, allowMissingColumns=True)
+    day = F.unix_date("filing_date")
+    # Days that no probe checks are left null, and so share one total.
+    return (
+        rows.withColumn("day", F.when(day.between(F.col("first_day"), F.col("last_day")), day))
+        .withColumn("day_cell", F.explode(cells.cells_holding(day, cells.DAY_SHIFTS)))
+        .where(F.array_contains("day_shifts", F.col("day_cell.shift")))
+        .groupBy(*_SCOPE, *_UNSETTLED, *columns, "day_cell")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+
+
+def _in_id_scopes(filings: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Each row with each scope of accessions or filers that holds it."""
+    # There are at most 48 kinds of scope, and rows are only repeated for those in use.
     kinds = scopes.select("by_accession", "checks_cik", "id_cell.shift").distinct().collect()
     own_scopes = [
         F.struct(
             F.lit(by_accession).alias("by_accession"),
             F.lit(checks_cik).alias("checks_cik"),
-            _id_cell(F.col("accession_number" if by_accession else "cik"), shift).alias("id_cell"),
+            _id_cell(by_accession, shift).alias("id_cell"),
         )
-        for by_accession, checks_cik, shift in kinds or [(False, False, cells.EVERYTHING_SHIFT)]
+        for by_accession, checks_cik, shift in kinds or [(False, False, 0)]
     ]
-    group = [*_SCOPE, *_UNSETTLED, *columns]
-    day_cells = cells.cells_holding(F.unix_date("filing_date"), cells.DAY_SHIFTS)
-    return (
-        filings.select("*", F.inline(F.array(*own_scopes)))
-        .withColumn("filer", F.when(F.col("checks_cik"), F.col("cik")))
-        .groupBy(*group, "filing_date")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .join(shuffled(scopes), _SCOPE, "left_semi")
-        .withColumn("day_cell", F.explode(day_cells))
-        .groupBy(*group, "day_cell")
-        .agg(F.sum("n_rows").alias("n_rows"))
+    rows = filings.select("*", F.inline(F.array(*own_scopes)))
+    rows = rows.withColumn("filer", F.when(F.col("checks_cik"), F.col("cik")))
+    rows = rows.join(shuffled(scopes), _SCOPE)
+    return rows if kinds else rows.limit(0)
+
+
+def _in_whole_index(filings: DataFrame, day_shifts: list[int]) -> DataFrame:
+    """Each row with the scope of lookups without ids. A join would take them all to one task."""
+    return filings.withColumns(
+        {
+            "by_accession": F.lit(False),
+            "checks_cik": F.lit(False),
+            "id_cell": cells.everything_cell(),
+            "day_shifts": F.lit(day_shifts),
+        }
     )
 
 
-def _id_cell(value: Column, shift: int) -> Column:
-    if shift == cells.EVERYTHING_SHIFT:
-        return cells.everything_cell()
-    return cells.cell_of(value, shift)
+def _id_cell(by_accession: bool, shift: int) -> Column:
+    return cells.cell_of(F.col("accession_number" if by_accession else "cik"), shift)

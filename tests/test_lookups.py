@@ -1,6 +1,6 @@
 """Keyword filters, day selections and pages, and the plans that they compile to."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -159,3 +159,75 @@ def test_past_lookups_broadcast_no_table_and_read_no_ended_version(spark, monkey
     hot = [{"accession_number", "cik"}, {"by_accession", "checks_cik", "id_cell", "day_cell"}]
     assert keys and all(names in hot for names in keys)
     assert timelines[0].dropna(subset="query_id").count() <= 7
+
+
+def stored_lookups(spark, filters):
+    """A table of lookups with the given filters by id, all submitted at second 5."""
+    return frame(spark, "lookup_requests", [(n, 1, at(5), None, own) for n, own in filters])
+
+
+def of_filer(cik):
+    return "cik", "scalar", [str(cik)]
+
+
+def filed(kind, *days):
+    return "filingDate", kind, list(days)
+
+
+@pytest.fixture
+def totals(monkeypatch):
+    """The tables of index totals that are made during a test."""
+    made, make = [], lookup_counts._index_totals
+
+    def noting(*arguments, **options):
+        made.append(make(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(lookup_counts, "_index_totals", noting)
+    return made
+
+
+def test_past_lookups_total_only_the_days_that_they_ask_for(spark, totals):
+    daily = [filing(n, day=date(2023, 1, 1) + timedelta(n)) for n in range(400)]
+    asked = stored_lookups(spark, [(1, [of_filer(1), filed("range", "2023-02-01", "2023-02-10")])])
+    counts = lookup_counts.count_changes(asked, frame(spark, "filings", daily))
+    assert bag(counts) == bag([(1, True, 10, 0, 0)])
+    assert totals[0].count() == 10 + 1
+
+
+def test_past_lookups_without_ids_join_no_versions_to_their_scope(spark, filings, totals, capsys):
+    counts = lookup_counts.count_changes(stored_lookups(spark, [(1, [])]), filings)
+    assert bag(counts) == bag([(1, True, 4, 0, 0)])
+    assert "Join" not in plan_text(totals[0], capsys)
+
+
+def test_odd_rows_count_alike_for_rarely_and_often_asked_filers(spark):
+    days = [date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 31), date(2020, 5, 5), None]
+    rows = [filing(n, cik, day=day) for cik in (1, 2, None) for n, day in enumerate(days)]
+    for cik in (1, 2):
+        rows += [filing(0, cik), filing(2, cik, day=None, indexed=at(9)), filing(None, cik, None)]
+    # The filters on dates, with the stored rows that they match and the counts as of second 5.
+    cases = [
+        ([], 8, (5, 0, 0)),
+        ([filed("range", None, None)], 6, (4, 0, 1)),
+        ([filed("range", "2024-01-02", "2024-01-31")], 3, (2, 0, 1)),
+        ([filed("list", "2020-05-05", "2024-01-01")], 3, (2, 0, 0)),
+        ([filed("range", "2024-01-31", "2024-01-01")], 0, (0, 0, 0)),
+        ([filed("list")], 0, (0, 0, 0)),
+    ]
+    ciks = [1, 2, 2]
+    asks = list(enumerate((cik, *case) for cik in ciks for case in cases))
+    asked = [(n, [of_filer(cik), *own]) for n, (cik, own, *_) in asks]
+    # An id that comes twice gets two rows, each with the sum of both answers.
+    tables = stored_lookups(spark, [*asked, asked[-4]]), frame(spark, "filings", rows)
+    twice = asked[-4][0]
+    stored = [(n, True, n_rows, 1) for n, (*_, n_rows, _) in asks if n != twice]
+    past = [(n, True, *counts) for n, (*_, counts) in asks if n != twice]
+    assert bag(lookup_counts.count_matches(*tables)) == bag(stored + [(twice, True, 6, 1)] * 2)
+    assert bag(lookup_counts.count_changes(*tables)) == bag(past + [(twice, True, 4, 0, 2)] * 2)
+
+
+@pytest.mark.parametrize("asked", [[], [(1, [("ticker", "scalar", ["x"])])]], ids=["none", "bad"])
+def test_counting_needs_no_valid_lookup(spark, filings, asked):
+    counts = lookup_counts.count_matches(stored_lookups(spark, asked), filings)
+    assert bag(counts) == bag((n, False, None, None) for n, _ in asked)
