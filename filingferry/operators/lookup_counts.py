Keep unasked index rows out of the shuffle of lookup_batch

Symptom: lookup_batch shuffled 144 MB for 11 MB of input.
Evidence: 90 MB were totals repeated in all date cells, which the previous commit cut. Another 25 MB were index rows, sent once for each kind of id before those that no lookup asks for were dropped.
Fix: The rows are sifted at the scan with a bitmap of the asked ids. It has a fixed limit of 16 million bits at any data size, and the join behind it keeps the counts exact. With tens of millions of ids it fills up and lets more rows through.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 465 s, shuffle 1.59 -> 0.34 GB, spill 0.04 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 814 -> 160 MB; at 6 GB of input CPU 2197 -> 1006 s, shuffle 9.35 -> 2.05 GB, spill 1.23 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1382 -> 740 MB; with hot keys, at 1 GB of input CPU 650 -> 397 s, shuffle 1.46 -> 0.33 GB, spill 0.04 -> 0.00 GB, read 0.09 -> 0.10 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 814 -> 243 MB.

@@ -18,7 +18,7 @@ from filingferry.functions.dates import parse_day
 from filingferry.functions.numbers import ceil_div, sum_or_zero, whole_number
 from filingferry.operators.index import INDEX_KEY, INDEX_VALUES, newest_rows, version_history
 from filingferry.operators.ordered import running_sum, scan_in_order
-from filingferry.operators.skew import hot_keys, salted_join, shuffled
+from filingferry.operators.skew import hot_keys, likely_matches, salted_join, shuffled
 from filingferry.operators.stored_lookups import given_filters, is_range, is_well_formed
 from filingferry.sources.paging import DEFAULT_PAGE_SIZE
 from filingferry.sources.scratch import materialize
@@ -49,7 +49,7 @@ def count_matches(lookups: DataFrame, filings: DataFrame) -> DataFrame:
     """For each lookup: whether it is ``valid``, and the ``n_rows`` and ``n_pages`` it returns."""
     conditions = _conditions(lookups, "page_size")
     probes = materialize(_probes(conditions.where("valid")), "probes")
-    totals = _index_totals(filings.withColumn("n_rows", F.lit(1)), probes)
+    totals = _index_totals(filings.withColumn("n_rows", F.lit(1)), probes, sift=True)
     counts = _matching(probes, totals).groupBy("query_id").agg(F.sum("n_rows").alias("n_rows"))
 
     valid, n_rows = F.col("valid"), F.zeroifnull("n_rows")
@@ -254,10 +254,15 @@ def _scopes(probes: DataFrame) -> DataFrame:
     return materialize(scopes, "scopes")
 
 
-def _index_totals(filings: DataFrame, probes: DataFrame, *columns: str) -> DataFrame:
-    """Sums of ``n_rows`` per probed scope, date cell, unsettled values and ``columns``."""
+def _index_totals(
+    filings: DataFrame, probes: DataFrame, *columns: str, sift: bool = False
+) -> DataFrame:
+    """Sums of ``n_rows`` per probed scope, date cell, unsettled values and ``columns``.
+
+    With ``sift``, a broadcast bitmap of bounded size keeps most other rows out of the shuffle.
+    """
     scopes, is_whole = _scopes(probes), F.col("id_cell.shift") == cells.EVERYTHING_SHIFT
-    rows = _in_id_scopes(filings, scopes.where(~is_whole))
+    rows = _in_id_scopes(filings, scopes.where(~is_whole), sift)
     if whole := scopes.where(is_whole).first():
         in_whole = _in_whole_index(filings, whole.day_shifts)
         rows = rows.unionByName(in_whole, allowMissingColumns=True)
@@ -272,7 +277,7 @@ def _index_totals(filings: DataFrame, probes: DataFrame, *columns: str) -> DataF
     )
 
 
-def _in_id_scopes(filings: DataFrame, scopes: DataFrame) -> DataFrame:
+def _in_id_scopes(filings: DataFrame, scopes: DataFrame, sift: bool) -> DataFrame:
     """Each row with each scope of accessions or filers that holds it."""
     # There are at most 48 kinds of scope, and rows are only repeated for those in use.
     kinds = scopes.select("by_accession", "checks_cik", "id_cell.shift").distinct().collect()
@@ -286,6 +291,8 @@ def _in_id_scopes(filings: DataFrame, scopes: DataFrame) -> DataFrame:
     ]
     rows = filings.select("*", F.inline(F.array(*own_scopes)))
     rows = rows.withColumn("filer", F.when(F.col("checks_cik"), F.col("cik")))
+    if sift:
+        rows = likely_matches(rows, scopes, "id_cell")
     rows = rows.join(shuffled(scopes), _SCOPE)
     return rows if kinds else rows.limit(0)
 

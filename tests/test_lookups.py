@@ -6,11 +6,11 @@ import pytest
 
 from filingferry import query_table
 from filingferry.jobs.index_tables import publish_index
-from filingferry.operators import lookup_counts, lookups
+from filingferry.operators import lookup_counts, lookups, skew
 from filingferry.operators.lookups import day_table, filter_table, lookup_filings, page_of
 from filingferry.operators.ordered import scan_in_order
 from filingferry.plans.registry import all_plans
-from tests.support import at, bag, broadcast_keys, filing, frame
+from tests.support import at, bag, broadcast_keys, filing, frame, shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -231,3 +231,19 @@ def test_odd_rows_count_alike_for_rarely_and_often_asked_filers(spark):
 def test_counting_needs_no_valid_lookup(spark, filings, asked):
     counts = lookup_counts.count_matches(stored_lookups(spark, asked), filings)
     assert bag(counts) == bag((n, False, None, None) for n, _ in asked)
+
+
+def test_rows_that_no_lookup_asks_for_are_not_shuffled(spark):
+    rows = frame(spark, "filings", [filing(n, cik=n) for n in range(40_000)])
+    asked = [(1, [of_filer(7)]), (2, [("accessionNumber", "list", ["8", "9", "40000"])])]
+    earlier = shuffle_files(spark)
+    counts = lookup_counts.count_matches(stored_lookups(spark, asked), rows)
+    assert bag(counts) == bag([(1, True, 1, 1), (2, True, 2, 1)])
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < 40_000
+
+
+def test_counts_stay_exact_when_the_bitmap_lets_every_row_through(spark, filings, monkeypatch):
+    monkeypatch.setattr(skew, "_BITMAP_BITS", 1)
+    asked = [(1, [of_filer(10)]), (2, [("accessionNumber", "list", ["3", "20"])])]
+    counts = lookup_counts.count_matches(stored_lookups(spark, asked), filings)
+    assert bag(counts) == bag([(1, True, 2, 1), (2, True, 1, 1)])
